@@ -115,4 +115,4 @@ def _value(marked: Column) -> tuple[Column, Column]:
         .when(first.isin("{", "["), F.regexp_replace(marked, _UNESCAPED_QUOTE + " ", '"'))
         .otherwise(marked)
     )
-    return kind.alias("kind"), text.alias("text")
+    return kind.otherwise("number").alias("kind"), text.alias("text")

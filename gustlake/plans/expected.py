@@ -1,13 +1,13 @@
 """The DuckDB SQL that states what the plans return.
 
 Each `<area>/<plan>.sql` runs over views named after the source tables. Where one says `$name`, the
-common table expressions of `common/<name>.sql` are filled in.
+fragment `common/<name>.sql` is filled in.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
-from string import Template
 
 _PLANS = Path(__file__).parent
 _COMMON = _PLANS / "common"
@@ -15,9 +15,10 @@ _COMMON = _PLANS / "common"
 
 def expected_sql() -> dict[str, str]:
     """The complete statement of each plan that has one, by the plan's name."""
-    common = {path.stem: path.read_text("utf-8").strip() for path in _COMMON.glob("*.sql")}
-    return {
-        path.stem: Template(path.read_text("utf-8")).safe_substitute(common)
-        for path in sorted(_PLANS.glob("*/*.sql"))
-        if path.parent != _COMMON
-    }
+    paths = sorted(_PLANS.glob("*/*.sql"))
+    return {path.stem: _filled_in(path) for path in paths if path.parent != _COMMON}
+
+
+def _filled_in(path: Path) -> str:
+    text = path.read_text("utf-8").strip()
+    return re.sub(r"\$(\w+)", lambda name: _filled_in(_COMMON / f"{name[1]}.sql"), text)
