@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,14 @@ def once(value: Column) -> Column:
     mention. It does not do so through a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def unpacked(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Work out named steps, each from those before, and add the fields of the last, a struct.
+
+    As with `once`, no later filter makes Spark evaluate a step again.
+    """
+    staged = rows
+    for name, value in steps.items():
+        staged = staged.withColumn(name, value)
+    return staged.select(*rows.columns, F.inline(F.array(list(steps)[-1])))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,17 +22,16 @@ from gustlake.functions.json_text import as_json, elements, json_string, members
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
-def parse_if_plain(text: Column, schema: StructType) -> Column:
-    """Parse an object if it is plain to see that nothing of it is lost; null otherwise.
+def plainly_fits(text: Column, parsed: Column, schema: StructType) -> Column:
+    """Whether it is plain to see that `parsed`, the exact value of `text`, has lost nothing of it.
 
-    This is the fast way for nearly all records. Every key ends in a quote and a colon, so when
-    the text has no more of those than the result has values, no key is unknown or repeated.
+    This spares nearly all records from being split. Unless white space comes before a colon, every
+    key ends in a quote and a colon. So when the text has no more of those than the result has
+    values, no key is unknown or repeated.
     """
-    key_ends = F.regexp_count(text, F.lit(r'"\s*:'))
-    return let(
-        parse_exactly(text, schema),
-        lambda parsed: F.when(_value_count(parsed, schema) == key_ends, parsed),
-    )
+    key_ends = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit(":")))
+    spaced = reduce(or_, [text.contains(f"{space}:") for space in " \t\r\n"])
+    return F.isnotnull(parsed) & (_value_count(parsed, schema) == key_ends) & ~spaced
 
 
 def split_members(found: Column, schema: StructType) -> Column:
@@ -114,7 +115,8 @@ def _split_array(text: Column, element_type: DataType) -> Column:
 
 
 def _split(fitting: Column | None, rest: Column | None) -> Column:
-    return F.struct(F.lit(fitting), F.lit(rest)).cast("struct<fitting:string,rest:string>")
+    sides = {"fitting": fitting, "rest": rest}
+    return F.struct(*[F.lit(json).cast("string").alias(side) for side, json in sides.items()])
 
 
 def _enclosed(body: Column, brackets: str) -> Column:

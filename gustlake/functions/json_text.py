@@ -25,21 +25,27 @@ _UNESCAPED_QUOTE = r'(?<!\\)"'
 _KINDS = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_exactly(text: Column, data_type: DataType) -> Column:
-    """`text` as `data_type`; null unless it is one JSON value that converts without any error.
+def attempt_parse(text: Column, data_type: DataType) -> Column:
+    """An attempt to parse `text` as `data_type`, of which `exact_value` gives the outcome.
 
     `from_json` alone ignores whatever follows the first value. Parsing the text as the first of
     two array elements makes it read to the end.
     """
     wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(",null]}"))
     schema = StructType().add("wrapped", ArrayType(data_type)).add("error", "string")
+    return F.from_json(wrapped, schema, _STRICT)
+
 
-    def sole_value(parsed: Column) -> Column:
-        values = parsed["wrapped"]
-        whole = F.isnull(parsed["error"]) & (F.size(values) == 2) & F.isnull(F.get(values, 1))
-        return F.when(whole, F.get(values, 0))
+def exact_value(attempt: Column) -> Column:
+    """The parsed value; null unless the text was one JSON value that converted without error."""
+    values = attempt["wrapped"]
+    whole = F.isnull(attempt["error"]) & (F.size(values) == 2) & F.isnull(F.get(values, 1))
+    return F.when(whole, F.get(values, 0))
 
-    return let(F.from_json(wrapped, schema, _STRICT), sole_value)
+
+def parse_exactly(text: Column, data_type: DataType) -> Column:
+    """Both of the above in one expression. As two projections they are faster, being compiled."""
+    return let(attempt_parse(text, data_type), exact_value)
 
 
 def object_keys(text: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.functions.evaluation import let, once
-from gustlake.functions.json_fit import parse_if_plain, split_member, split_members
-from gustlake.functions.json_text import last_members, parse_exactly
+from gustlake.functions.evaluation import let, unpacked
+from gustlake.functions.json_fit import plainly_fits, split_member, split_members
+from gustlake.functions.json_text import attempt_parse, exact_value, last_members
 from gustlake.telemetry import (
     ENQUEUED_TS,
     INGEST_TS,
@@ -40,7 +40,7 @@ def inspect_messages(envelopes: DataFrame, schema: StructType = RECORD) -> DataF
     The reasons, of which the first that applies is given, are `no_payload`, `not_utf8`,
     `not_object` and `misfit`.
     """
-    return envelopes.select("*", _parsed_payload(schema)).select(*envelopes.columns, "parsed.*")
+    return unpacked(envelopes, _parsing_steps(schema))
 
 
 def message_rows(inspected: DataFrame, *keep: str) -> DataFrame:
@@ -80,14 +80,15 @@ def encode_messages(rows: DataFrame) -> DataFrame:
 
 def schema_drift(envelopes: DataFrame, schema: StructType = RECORD) -> DataFrame:
     """Count what parsing under `schema` loses, per key and JSON kind, and tell when it was seen."""
-    suspects = envelopes.where(F.isnull(parse_if_plain(payload_text(), schema)))
+    text = payload_text()
+    is_plain = plainly_fits(text, exact_value(F.col("attempt")), schema)
     lost = F.filter(
-        last_members(payload_text()),
-        lambda member: F.isnotnull(split_member(member, schema)["rest"]),
+        last_members(text), lambda member: F.isnotnull(split_member(member, schema)["rest"])
     )
     problem = F.when(F.col("key").isin(schema.names), "misfit").otherwise("unknown")
     return (
-        suspects.select("timestamp", F.inline(lost))
+        envelopes.withColumn("attempt", attempt_parse(text, schema))
+        .select("timestamp", F.inline(F.when(~is_plain, lost)))
         .groupBy(
             F.col("key").alias("field_name"),
             F.col("kind").alias("json_kind"),
@@ -102,16 +103,13 @@ def schema_drift(envelopes: DataFrame, schema: StructType = RECORD) -> DataFrame
 
 
 @lru_cache(maxsize=32)
-def _parsed_payload(schema: StructType) -> Column:
+def _parsing_steps(schema: StructType) -> dict[str, Column]:
     """Well-typed payloads are parsed once; only the others are taken apart member by member."""
-    text = payload_text()
+    text, exact = payload_text(), F.col("exact")
 
     def outcome(fields: Column | None, reason: Column | None) -> Column:
         return F.struct(F.lit(fields).alias("fields"), F.lit(reason).alias("reason"))
 
-    def well_typed(fields: Column) -> Column:
-        return F.when(F.isnotnull(fields), outcome(fields, None))
-
     def partly_typed(parts: Column) -> Column:
         fitting = parts["fitting"]
         reason = F.when(F.isnotnull(parts["rest"]), "misfit")
@@ -123,9 +121,12 @@ def _parsed_payload(schema: StructType) -> Column:
         .when(F.isnull(text), "not_utf8")
         .otherwise("not_object")
     )
-    parsed = F.coalesce(
-        let(parse_exactly(text, schema), well_typed),
-        let(split_members(known, schema), partly_typed),
-        outcome(None, unreadable),
-    )
-    return once(parsed).alias("parsed")
+    return {
+        "attempt": attempt_parse(text, schema),
+        "exact": exact_value(F.col("attempt")),
+        "parsed": F.coalesce(
+            F.when(F.isnotnull(exact), outcome(exact, None)),
+            let(split_members(known, schema), partly_typed),
+            outcome(None, unreadable),
+        ),
+    }

@@ -38,7 +38,7 @@ def file_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_content_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored messages whose values differ from the log, which a reload will not repair."""
-    messages = parse_messages(read_log(spark, sf_dir))
+    messages = parse_messages(read_log(spark, sf_dir, spread=True))
     return audits.content_differences(messages, read_source(spark, sf_dir, "hub_bronze"))
 
 
@@ -88,10 +88,10 @@ def cross_path_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unknown fields and ill-typed values that the fixed message schema silently loses."""
-    return schema_drift(read_log(spark, sf_dir))
+    return schema_drift(read_log(spark, sf_dir, spread=True))
 
 
 def approx_distinct_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the log's distinct turbines and readings, per day and in all, to watch resends."""
     schema = record_schema("device_id", "event_time")
-    return distinct_readings(parse_messages(read_log(spark, sf_dir), schema))
+    return distinct_readings(parse_messages(read_log(spark, sf_dir, spread=True), schema))

@@ -73,4 +73,4 @@ def wind_speed_imputation(
 
 
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return first_readings(read_source(spark, sf_dir, "hub_bronze"))
+    return first_readings(read_source(spark, sf_dir, "hub_bronze", spread=True))

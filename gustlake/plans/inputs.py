@@ -35,12 +35,12 @@ def growing_log(
     By default it pauses at the mean enqueue time. A job that is run at both steps has to resume
     from its checkpoint and to revise what it wrote before.
     """
-    envelopes = read_log(namespace.spark, sf_dir)
     if pause_at is None:
-        (mean_seconds,) = envelopes.agg(F.avg(F.unix_seconds("timestamp"))).first()
-        is_early = F.unix_seconds("timestamp") < (mean_seconds or 0)
-    else:
-        is_early = F.col("timestamp") < pause_at
+        mean_seconds = F.avg(F.unix_seconds("timestamp"))
+        (seconds,) = read_log(namespace.spark, sf_dir).agg(mean_seconds).first()
+        pause_at = datetime.fromtimestamp(seconds or 0, UTC)
+    envelopes = read_log(namespace.spark, sf_dir, spread=True)
+    is_early = F.col("timestamp") < pause_at
     log = StoredLog(namespace.folder / "log")
     for arrives in (is_early, ~is_early):
         log.append(envelopes.where(arrives))

@@ -95,9 +95,9 @@ def message_ingest_resume_expired(spark: SparkSession, sf_dir: str) -> DataFrame
 def message_ingest_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop the load between its second write and that commit, restart it, and count per partition."""
     namespace = Namespace.fresh(spark, "crash_recovery")
-    envelopes = read_log(spark, sf_dir)
+    a_third = max(read_log(spark, sf_dir).count() // 3, 1)
     log = StoredLog(namespace.folder / "log")
-    log.append(envelopes, messages_per_file=max(envelopes.count() // 3, 1))
+    log.append(read_log(spark, sf_dir, spread=True), messages_per_file=a_third)
     in_thirds = log.stream(files_per_batch=max(log.file_count() // 3, 1))
     with suppress(Interruption):
         ingest_messages(namespace, in_thirds, after_write=stop_at(1))

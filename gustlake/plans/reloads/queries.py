@@ -71,13 +71,13 @@ def safe_reload_consumed_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_present_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that `hub_bronze` has, which a plain append would duplicate."""
-    log, stored = read_log(spark, sf_dir), _stored_keys(spark, sf_dir)
+    log, stored = read_log(spark, sf_dir, spread=True), _stored_keys(spark, sf_dir)
     return parse_messages(present_rows(log, stored, _LOG_KEY, unique=True))
 
 
 def reload_missing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that a reload would insert into `hub_bronze`. Only they are parsed."""
-    log, stored = read_log(spark, sf_dir), _stored_keys(spark, sf_dir)
+    log, stored = read_log(spark, sf_dir, spread=True), _stored_keys(spark, sf_dir)
     return parse_messages(missing_rows(log, stored, _LOG_KEY, unique=True))
 
 
