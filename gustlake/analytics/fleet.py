@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustlake.functions.times import HOUR, micros, time_slot, utc_day
 from gustlake.operators.copies import READING_KEY
 from gustlake.operators.timeline import SLICE_KEY, SLICE_WIDTH, in_slice, sliced, trailing_sum
-from gustlake.session import materialize
+from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import STATUSES, has_status, if_in_range, in_range
 
 # Turbines report every ten minutes, so a reading says nothing about the time after that.

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.evaluation import let
-from gustlake.operators.skew import broadcast_if_small
-from gustlake.session import materialize
+from gustlake.storage.intermediate import broadcast_if_small, materialize
 from gustlake.telemetry import MEASURES, if_finite
 
 DEVIATIONS = 3

@@ -19,7 +19,8 @@ from gustlake.analytics.fleet import wind_bin
 from gustlake.functions.times import HOUR, micros
 from gustlake.operators.copies import READING_KEY
 from gustlake.operators.timeline import earliest_since, sliced, trailing_sum
-from gustlake.session import materialize, report_frame
+from gustlake.session import report_frame
+from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import (
     MEASURE_RANGES,
     MEASURES,

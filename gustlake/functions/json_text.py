@@ -87,6 +87,17 @@ def elements(text: Column) -> Column:
     return F.transform(marked, lambda element: F.struct(*_value(element)))
 
 
+def shape(text: Column) -> Column:
+    """A text that JSON values share if they have the same keys with the same kinds of values.
+
+    The value is parsed as the first of two members, so that one with more text after it never has
+    the shape of one without.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":0}'))
+    described = F.schema_of_variant(F.try_parse_json(wrapped))
+    return F.regexp_replace(described, r" DECIMAL\(\d+,\d+\)", " DOUBLE")
+
+
 def json_string(content: Column) -> Column:
     """Text as a quoted and escaped JSON string."""
     return F.btrim(F.to_json(F.array(content)), F.lit("[]"))

@@ -1,72 +1,65 @@
-"""Consumer positions, lag, and holes in the offsets of a bronze table."""
+"""Which offsets of the log a bronze table holds, and the holes between them.
+
+Offsets are dense, so sets of them are packed into 64-bit words, one bit each. Tasks pack their own
+rows before anything is shuffled, however often a message is stored or however full a partition is.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustlake.operators.skew import broadcast_if_small
-from gustlake.telemetry import OFFSET, PARTITION
+from gustlake.storage.intermediate import broadcast_if_small
+from gustlake.telemetry import MESSAGE_KEY, OFFSET, PARTITION
+
+# What identifies a message while it is still an envelope.
+ENVELOPE_KEY = ("partition", "offset")
 
 # With more partitions in a batch than this, one offset range stands for all of them.
 MAX_LISTED_PARTITIONS = 128
 
-# Offsets are packed into 64-bit words, and a task orders at most this many words of a partition.
+# A task orders at most this many words of a partition.
 WORDS_PER_BLOCK = 1 << 18
 
 
-def committed_positions(commits: DataFrame) -> DataFrame:
-    """Each partition's `committed_offset`: where its finished batches end, null if it has none."""
-    finished = F.when(F.isnotnull("committed_ts"), F.col("next_offset"))
-    return commits.groupBy("partition").agg(F.max(finished).alias("committed_offset"))
+@dataclass(frozen=True)
+class StoredOffsets:
+    """The keys of a message table, to hold replayed messages against.
 
+    The methods take messages whose partition and offset are in the two columns `key`.
+    """
 
-def unread_messages(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or above their partition's position, and all of a partition without one."""
-    placed = envelopes.join(broadcast_if_small(positions), "partition", "left")
-    return placed.where(_is_unread()).select(*envelopes.columns)
+    words: DataFrame
 
+    @classmethod
+    def of(cls, bronze: DataFrame) -> StoredOffsets:
+        place = F.col(PARTITION).alias("_partition"), F.shiftright(OFFSET, 6).alias("_word")
+        return cls(bronze.groupBy(*place).agg(F.expr(f"bit_or({_bit(OFFSET)}) AS _stored")))
 
-def consumed_rows(bronze: DataFrame, positions: DataFrame) -> DataFrame:
-    """The rows below their partition's position."""
-    passed = broadcast_if_small(positions)
-    below = (bronze[PARTITION] == passed["partition"]) & (bronze[OFFSET] < passed["committed_offset"])
-    return bronze.join(passed, below, "left_semi")
+    def computed(self) -> StoredOffsets:
+        """The same, read from the table once and for all.
 
+        Up to some 60 million messages the words can be broadcast, and no message is shuffled.
+        """
+        return StoredOffsets(broadcast_if_small(self.words))
 
-def consumer_lag(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per partition the retained and the unread messages, and its share of the whole log."""
-    unread = _is_unread()
-    backlog = (
-        envelopes.select("partition", "offset", "timestamp", F.length("value").alias("size"))
-        .join(broadcast_if_small(positions), "partition", "left")
-        .groupBy("partition")
-        .agg(
-            F.count("*").alias("retained_messages"),
-            F.min("offset").alias("oldest_offset"),
-            F.max("offset").alias("newest_offset"),
-            F.count_if(unread).alias("unread_messages"),
-            F.sum(F.when(unread, F.col("size"))).alias("unread_bytes"),
-            F.min(F.when(unread, F.col("timestamp"))).alias("oldest_unread_ts"),
-        )
-    )
-    log_size = envelopes.agg(F.count("*")).scalar()
-    share = F.coalesce(F.try_divide("retained_messages", log_size), F.lit(0.0))
-    return (
-        positions.join(backlog, "partition", "full")
-        .fillna(0, ["retained_messages", "unread_messages", "unread_bytes"])
-        .withColumn("log_share", share)
-    )
+    def present(self, messages: DataFrame, key: tuple[str, str] = MESSAGE_KEY) -> DataFrame:
+        """The messages that the table has, which a plain append would duplicate."""
+        return messages.join(self.words, _is_stored(*key), "left_semi")
 
+    def missing(self, messages: DataFrame, key: tuple[str, str] = MESSAGE_KEY) -> DataFrame:
+        """The messages that the table lacks."""
+        return messages.join(self.words, _is_stored(*key), "left_anti")
 
-def expired_offsets(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per partition of the log its position, and the `skipped_offsets` that expired unread."""
-    oldest = envelopes.groupBy("partition").agg(F.min("offset").alias("oldest_offset"))
-    return oldest.join(positions, "partition", "left").selectExpr(
-        "partition",
-        "committed_offset",
-        "greatest(oldest_offset - committed_offset, 0) AS skipped_offsets",
-    )
+    def reconcile(self, messages: DataFrame, key: tuple[str, str] = MESSAGE_KEY) -> DataFrame:
+        """Count the `staged_rows`, `present_rows` and `missing_rows` in one scan of the keys."""
+        return messages.join(self.words, _is_stored(*key), "left").selectExpr(
+            "count(*) AS staged_rows",
+            "count(_stored) AS present_rows",
+            "count_if(_stored IS NULL) AS missing_rows",
+        )
 
 
 def near_offsets_of(bronze: DataFrame, batch: DataFrame) -> DataFrame:
@@ -124,8 +117,14 @@ def offset_gaps(
     )
 
 
-def _is_unread() -> Column:
-    return F.expr("committed_offset IS NULL OR offset >= committed_offset")
+def _bit(offset: str) -> str:
+    """The word in which only this offset's bit is set."""
+    return f"shiftleft(1L, int({offset} & 63))"
+
+
+def _is_stored(partition: str, offset: str) -> Column:
+    same_word = f"{partition} = _partition AND shiftright({offset}, 6) = _word"
+    return F.expr(f"{same_word} AND (_stored & {_bit(offset)}) != 0")
 
 
 def _offset_words(envelopes: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def _offset_words(envelopes: DataFrame, bronze: DataFrame) -> DataFrame:
     marks = envelopes.selectExpr("partition", "offset", "false AS in_table").union(
         bronze.selectExpr(PARTITION, OFFSET, "true")
     )
-    bit = "shiftleft(1L, int(offset & 63))"
+    bit = _bit("offset")
     return marks.groupBy("partition", F.shiftright("offset", 6).alias("word")).agg(
         F.expr(f"bit_or(IF(in_table, 0L, {bit})) AS retained"),
         F.expr(f"bit_or(IF(in_table, {bit}, 0L)) AS stored"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.text import quoted_name
-from gustlake.session import materialize
 
 # A key with more rows than this is hot, and is spread over one salt per this many rows.
 ROWS_PER_SALT = 100_000
@@ -17,9 +16,6 @@ MAX_SALTS = 4096
 # Any key outside the hottest thousand has under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 << 20
-
 
 def join_per_key(
     rows: DataFrame,
@@ -56,15 +52,3 @@ def join_per_key(
     )
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.selectExpr(*map(quoted_name, [*rows.columns, *added]))
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute one side of a join once, and mark it for broadcast if it proves small.
-
-    A larger one is written to the shared folder. Both sides of its join are then plain shuffles,
-    the shape in which adaptive execution splits skewed partitions.
-    """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.analytics.estimates import distinct_readings
-from gustlake.operators import audits, offsets, rescue
+from gustlake.operators import audits, offsets, positions, rescue
 from gustlake.operators.payloads import parse_messages, schema_drift
 from gustlake.sources.datasets import read_commits, read_log, read_source
 from gustlake.sources.landing import record_count
@@ -38,7 +38,7 @@ def file_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_content_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored messages whose values differ from the log, which a reload will not repair."""
-    messages = parse_messages(read_log(spark, sf_dir, spread=True))
+    messages = parse_messages(read_log(spark, sf_dir))
     return audits.content_differences(messages, read_source(spark, sf_dir, "hub_bronze"))
 
 
@@ -55,8 +55,8 @@ def approx_reload_precheck(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per partition how far the consumer is behind, how old its backlog is, and the log's skew."""
-    positions = offsets.committed_positions(read_commits(spark, sf_dir))
-    lag = offsets.consumer_lag(read_log(spark, sf_dir), positions)
+    committed = positions.committed_positions(read_commits(spark, sf_dir))
+    lag = positions.consumer_lag(read_log(spark, sf_dir), committed)
     return lag.withColumnRenamed("partition", "msg_partition")
 
 
@@ -88,10 +88,10 @@ def cross_path_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unknown fields and ill-typed values that the fixed message schema silently loses."""
-    return schema_drift(read_log(spark, sf_dir, spread=True))
+    return schema_drift(read_log(spark, sf_dir))
 
 
 def approx_distinct_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the log's distinct turbines and readings, per day and in all, to watch resends."""
     schema = record_schema("device_id", "event_time")
-    return distinct_readings(parse_messages(read_log(spark, sf_dir, spread=True), schema))
+    return distinct_readings(parse_messages(read_log(spark, sf_dir), schema))

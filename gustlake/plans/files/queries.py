@@ -14,9 +14,10 @@ from gustlake.operators.inference import Profile, profile_records
 from gustlake.operators.rescue import IS_BROKEN, parse_records, rescued_keys, rescued_values
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import land_all, land_waves
-from gustlake.session import materialize, report_frame
+from gustlake.session import report_frame
 from gustlake.sources.datasets import read_source
-from gustlake.sources.landing import export_json, inventory, list_files, read_records
+from gustlake.sources.landing import export_json, inventory, read_records
+from gustlake.storage.intermediate import materialize
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import DEFAULT_HINTS, FileIngest
 from gustlake.streaming.runbook import run_file_path

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.operators.offsets import committed_positions, expired_offsets
 from gustlake.operators.payloads import inspect_messages, payload_text
+from gustlake.operators.positions import committed_positions, expired_offsets
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import growing_log, restored_table
 from gustlake.sources.datasets import read_commits, read_log, stream_log, stream_source
@@ -97,7 +97,7 @@ def message_ingest_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame
     namespace = Namespace.fresh(spark, "crash_recovery")
     a_third = max(read_log(spark, sf_dir).count() // 3, 1)
     log = StoredLog(namespace.folder / "log")
-    log.append(read_log(spark, sf_dir, spread=True), messages_per_file=a_third)
+    log.append(read_log(spark, sf_dir), messages_per_file=a_third)
     in_thirds = log.stream(files_per_batch=max(log.file_count() // 3, 1))
     with suppress(Interruption):
         ingest_messages(namespace, in_thirds, after_write=stop_at(1))

@@ -7,9 +7,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.operators.merge import merge_missing, missing_rows, present_rows
-from gustlake.operators.offsets import committed_positions
+from gustlake.operators.merge import merge_missing
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import parse_messages
+from gustlake.operators.positions import committed_positions
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import growing_log, land_all, restored_table
 from gustlake.session import report_frame
@@ -19,9 +20,7 @@ from gustlake.storage.tables import LOAD_ID
 from gustlake.streaming.file_ingest import FileIngest
 from gustlake.streaming.message_ingest import MESSAGE_TABLE, ingest_messages, merge_messages
 from gustlake.streaming.reload import reload_messages
-from gustlake.telemetry import FIELDS, INGEST_TS, MESSAGE_KEY, OFFSET, PARTITION
-
-_LOG_KEY = ("partition", "offset")
+from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION
 
 
 def safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,14 +70,14 @@ def safe_reload_consumed_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_present_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that `hub_bronze` has, which a plain append would duplicate."""
-    log, stored = read_log(spark, sf_dir, spread=True), _stored_keys(spark, sf_dir)
-    return parse_messages(present_rows(log, stored, _LOG_KEY, unique=True))
+    stored = StoredOffsets.of(read_source(spark, sf_dir, "hub_bronze")).computed()
+    return parse_messages(stored.present(read_log(spark, sf_dir), ENVELOPE_KEY))
 
 
 def reload_missing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that a reload would insert into `hub_bronze`. Only they are parsed."""
-    log, stored = read_log(spark, sf_dir, spread=True), _stored_keys(spark, sf_dir)
-    return parse_messages(missing_rows(log, stored, _LOG_KEY, unique=True))
+    stored = StoredOffsets.of(read_source(spark, sf_dir, "hub_bronze")).computed()
+    return parse_messages(stored.missing(read_log(spark, sf_dir), ENVELOPE_KEY))
 
 
 def insert_only_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +115,3 @@ def stream_merge_two_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count("*").alias("rows_after"),
         F.count_distinct(OFFSET).alias("distinct_offsets"),
     )
-
-
-def _stored_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_source(spark, sf_dir, "hub_bronze").select(*MESSAGE_KEY).toDF(*_LOG_KEY)

@@ -1,9 +1,7 @@
-"""Spark session set-up and the shared folder that holds intermediate results."""
+"""Spark session set-up."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -52,34 +50,6 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        return f"{configured.rstrip('/')}/{context.applicationId}"
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    The result has no lineage, survives the loss of any executor and has a size that Spark knows
-    when it chooses a join strategy.
-    """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn the few figures that a job reports about itself into a DataFrame."""
     schema = StructType.fromDDL(ddl)

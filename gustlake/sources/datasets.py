@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustlake.sources.landing import ANY_FILE_AGE
-from gustlake.storage.locations import Location, escape_glob
+from gustlake.storage.locations import escape_glob
 
 _RECORD = (
     "device_id string, event_time string, wind_speed_mps double, rotor_rpm double, "
@@ -46,27 +46,22 @@ ENVELOPE_NAMES = {
     "timestampType": "timestamp_type",
 }
 
-# Spark splits Parquet by row groups, so a table up to this size may get only a task or two.
-MAX_UNSPLIT_BYTES = 64 << 20
-MIN_BYTES_PER_TASK = 128 << 10
 
-
-def read_source(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """A source table. Jobs with much to do per row `spread` a small one over the idle cores."""
-    rows = spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(folder))}/{name}.parquet")
-    return _spread(rows, folder, name) if spread else rows
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A source table. Its schema is declared, so no job runs to discover it."""
+    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(folder))}/{name}.parquet")
 
 
 def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A source table as a stream."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
     # A file stream accepts a single file only through a pattern, hence the braces.
-    return _spread(reader.parquet(f"{escape_glob(str(folder))}/{{{name}.parquet}}"), folder, name)
+    return reader.parquet(f"{escape_glob(str(folder))}/{{{name}.parquet}}")
 
 
-def read_log(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The retained messages as envelopes."""
-    return _as_envelopes(read_source(spark, folder, "hub_messages", spread))
+    return _as_envelopes(read_source(spark, folder, "hub_messages"))
 
 
 def stream_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,11 +77,3 @@ def read_commits(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_envelopes(messages: DataFrame) -> DataFrame:
     return messages.selectExpr(*[f"{stored} AS {name}" for name, stored in ENVELOPE_NAMES.items()])
-
-
-def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Share out a small table. A large one is split by the scan, and is never shuffled for this."""
-    spark = rows.sparkSession
-    size = (Location(spark, folder) / f"{name}.parquet").size()
-    tasks = min(size // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= MAX_UNSPLIT_BYTES else rows

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import lru_cache
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that begin with a dot or, but for partitions, an underscore.
+_HIDDEN_NAME = re.compile(r"\.|_[^=]*$")
+
 
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark's readers take it literally and not as a pattern."""
@@ -28,15 +33,15 @@ class Location:
     def __repr__(self) -> str:
         return self.path
 
-    def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def absolute(self) -> Location:
         """The same place, with its file system and whole path spelled out."""
         system, path = self._hadoop()
         return Location(self.spark, system.makeQualified(path).toString())
 
+    def scheme(self) -> str:
+        """The kind of file system, such as `hdfs`, or `file` for a mounted one."""
+        return self.absolute().path.partition(":")[0]
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -54,7 +59,7 @@ class Location:
             return []
         entries = system.listStatus(path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not re.match(r"\.|_[^=]*$", name))
+        return sorted(name for name in names if not _HIDDEN_NAME.match(name))
 
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
@@ -99,6 +104,9 @@ class Location:
         authority = uri.getAuthority() or ""
         return arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(uri.getPath())}")
 
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
+        return _hadoop_handles(self.spark, self.path)
+
 
 class ScratchFolder(Location):
     """A hidden folder with a random new name, and the only thing the library ever removes.
@@ -118,3 +126,10 @@ class ScratchFolder(Location):
     def remove(self) -> None:
         system, path = self._hadoop()
         system.delete(path, True)
+
+
+@lru_cache(maxsize=256)
+def _hadoop_handles(spark: SparkSession, text: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which every batch of a stream asks for again."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gustlake.session import shared_folder
+from gustlake.storage.intermediate import shared_folder
 from gustlake.storage.keyed_tables import KeyedTable
 from gustlake.storage.locations import Location, ScratchFolder
 from gustlake.storage.schemas import SchemaStore

@@ -66,9 +66,6 @@ class Table:
     def loads(self) -> list[str]:
         return [name.removeprefix(f"{LOAD_ID}=") for name in self.data_folder().names()]
 
-    def has_load(self, load: str) -> bool:
-        return self.exists() and _load_folder(self.data_folder(), load).exists()
-
     def read(self, with_load_id: bool = False) -> DataFrame:
         """The rows committed by now. Later writes do not change the returned DataFrame.
 
@@ -83,21 +80,12 @@ class Table:
 
     def create(self, schema: StructType, layout: DayLayout | None = None) -> Table:
         """Create the table empty if it is absent, or else add the columns that it lacks."""
-        if not self.exists():
-            with ScratchFolder(self.folder) as draft:
-                _schemas(draft).extend(_with_layout(schema, layout))
-                draft.rename(self._next_data_folder())
+        if self.exists():
+            self._widen(self.data_folder(), schema)
             return self
-        schemas = _schemas(self.data_folder())
-        stored = {field.name.lower(): field.dataType.simpleString() for field in schemas.load()}
-        for field in schema:
-            given = field.dataType.simpleString()
-            if stored.get(field.name.lower(), given) != given:
-                raise TypeError(
-                    f"{self.name}.{field.name} is {stored[field.name.lower()]}, not {given}"
-                )
-        if any(name.lower() not in stored for name in schema.names):
-            schemas.extend(_with_layout(schema, None))
+        with ScratchFolder(self.folder) as draft:
+            _schemas(draft).extend(_with_layout(schema, layout))
+            draft.rename(self._next_data_folder())
         return self
 
     def append(self, rows: DataFrame) -> str:
@@ -114,11 +102,14 @@ class Table:
 
         `check` runs once the rows are written. If it raises, they never become visible.
         """
-        if self.has_load(load):
+        if not self.exists():
+            self.create(rows.schema)
+        data = self.data_folder()
+        if _load_folder(data, load).exists():
             return False
-        data = self.create(rows.schema).data_folder()
+        layout = _layout_of(self._widen(data, rows.schema))
         with ScratchFolder(self.folder) as draft:
-            _write(rows, draft, _layout_of(_schemas(data).load()))
+            _write(rows, draft, layout)
             if check:
                 check()
             draft.rename(_load_folder(data, load))
@@ -166,6 +157,18 @@ class Table:
             raise ValueError(f"The catalog already has an unrelated table named {self.name}")
         return True
 
+    def _widen(self, data: Location, schema: StructType) -> StructType:
+        """Add the columns of `schema` that the table lacks, and return the schema it had."""
+        stored = _schemas(data).load()
+        types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+        for field in schema:
+            given = field.dataType.simpleString()
+            if (known := types.get(field.name.lower(), given)) != given:
+                raise TypeError(f"{self.name}.{field.name} is {known}, not {given}")
+        if any(name.lower() not in types for name in schema.names):
+            _schemas(data).extend(_with_layout(schema, None))
+        return stored
+
     def _next_data_folder(self) -> Location:
         return self.folder / f"{max(map(int, self.folder.names()), default=0) + 1:06d}"
 

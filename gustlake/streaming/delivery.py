@@ -21,10 +21,11 @@ from gustlake.operators.payloads import message_readings, parse_messages
 from gustlake.operators.skew import join_per_key
 from gustlake.operators.timeline import SLICE_KEY, SLICE_WIDTH, spans
 from gustlake.session import report_frame
+from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout, Table
-from gustlake.streaming.runs import AfterWrite, cached, drain
+from gustlake.streaming.runs import AfterWrite, drain
 from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.operators.merge import missing_rows
-from gustlake.operators.offsets import near_offsets_of, unread_messages
+from gustlake.operators.offsets import StoredOffsets, near_offsets_of
 from gustlake.operators.payloads import inspect_messages, message_rows, parse_messages, stamped
+from gustlake.operators.positions import unread_messages
+from gustlake.storage.intermediate import cached
 from gustlake.storage.namespace import Namespace
-from gustlake.streaming.runs import AfterWrite, BatchReport, append_stream, cached, drain
-from gustlake.telemetry import INGEST_TS, MESSAGE_KEY, RECORD
+from gustlake.streaming.runs import AfterWrite, BatchReport, append_stream, drain
+from gustlake.telemetry import INGEST_TS, RECORD
 
 MESSAGE_TABLE = "message_bronze"
 
@@ -59,8 +60,8 @@ def merge_messages(
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            stored = near_offsets_of(table.read(), batch)
-            table.append_once(missing_rows(batch, stored, MESSAGE_KEY, unique=True), load)
+            stored = StoredOffsets.of(near_offsets_of(table.read(), batch))
+            table.append_once(stored.missing(batch), load)
 
     return drain(rows, namespace.checkpoint(f"{name}_{consumer}"), write, [table], after_write)
 

@@ -30,10 +30,11 @@ from gustlake.operators.timeline import (
     spans,
     trailing_sum,
 )
+from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout
-from gustlake.streaming.runs import AfterWrite, cached, drain
+from gustlake.streaming.runs import AfterWrite, drain
 from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,

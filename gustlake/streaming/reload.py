@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gustlake.operators.merge import merge_missing, reconcile
-from gustlake.operators.offsets import consumed_rows
+from gustlake.operators.offsets import StoredOffsets
 from gustlake.operators.payloads import parse_messages, stamped
+from gustlake.operators.positions import consumed_rows
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.message_ingest import MESSAGE_TABLE
 from gustlake.streaming.runs import append_stream
@@ -61,13 +61,14 @@ def reload_messages(
     after_step("staged")
 
     table = namespace.table(name).create(rows.schema)
-    staged, before = staging.table.read(), table.read()
-    comparison = reconcile(staged, before, MESSAGE_KEY).first()
-    load = None
+    staged, main = staging.table.read(), table.read()
+    stored = StoredOffsets.of(main).computed()
+    comparison = stored.reconcile(staged).first()
+    rows_before, load = main.count(), None
     if comparison.missing_rows:
         wanted = staged if positions is None else consumed_rows(staged, positions)
-        load = merge_missing(table, wanted, MESSAGE_KEY, unique=True)
-    report = ReloadReport(*comparison, before.count(), table.read().count(), load)
+        load = table.append(stored.missing(wanted))
+    report = ReloadReport(*comparison, rows_before, table.read().count(), load)
     log.info("Reloaded %s: %s", table.name, report)
     after_step("merged")
 

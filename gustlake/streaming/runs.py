@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
@@ -25,6 +24,17 @@ BatchWriter = Callable[[DataFrame, str], int | None]
 # Is called with a batch's id once the batch is written, before the checkpoint records it as done.
 AfterWrite = Callable[[int], None]
 
+# On a mounted file system these two take a third off the fixed cost of a batch.
+_MOUNTED_SETTINGS = {
+    # Looking up a few hundred files is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 512,
+    # The default manager starts several processes for each rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class BatchReport(NamedTuple):
     batch_id: int
@@ -63,7 +73,7 @@ def drain(
             raise
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    with settings(spark, _run_settings(stream)):
+    with settings(spark, _run_settings(checkpoint)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
         try:
             stream_id.set_result(query.id)
@@ -109,18 +119,9 @@ def batch_reports(query: StreamingQuery, counted: dict[int, int | None]) -> list
     return reports
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep part of a batch while several jobs use it. Lost blocks are recomputed from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def _run_settings(stream: DataFrame) -> dict[str, object]:
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    return {
+def _run_settings(checkpoint: Location) -> dict[str, object]:
+    cores = checkpoint.spark.sparkContext.defaultParallelism
+    everywhere = {
         # By default Spark forgets all but the last 100 batches.
         "spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1,
         # By default each batch starts one task per file just to look up its size.
@@ -128,3 +129,4 @@ def _run_settings(stream: DataFrame) -> dict[str, object]:
         # Lets a cached part of a small batch have few partitions, and so be written to few files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
     }
+    return everywhere | _MOUNTED_SETTINGS if checkpoint.scheme() == "file" else everywhere
