@@ -25,22 +25,26 @@ def row_counts(bronze: DataFrame, column: str) -> tuple[int, int]:
     return tuple(bronze.agg(F.count("*"), F.count(value)).first())
 
 
-def column_fill(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per UTC load day and column, how many of the day's rows are not null in it."""
-    filled = [
-        F.struct(F.lit(name).alias("column_name"), F.count(quoted_name(name)).alias("filled_rows"))
-        for name in columns
-    ]
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, UTC load day and column, how many of the day's rows are not null in it."""
+    return reduce(DataFrame.union, [_column_fill(name, rows) for name, rows in tables.items()])
+
+
+def _column_fill(table_name: str, bronze: DataFrame) -> DataFrame:
+    columns = [name for name in bronze.columns if name != INGEST_TS]
+    counts = [F.count(quoted_name(name)) for name in columns]
+    filled = F.map_from_arrays(F.lit(columns), F.array(*counts))
     return (
         bronze.groupBy(utc_day(INGEST_TS).alias("load_day"))
-        .agg(F.count("*").alias("row_count"), F.array(*filled).alias("filled"))
-        .select("load_day", "row_count", F.inline("filled"))
-        .selectExpr(
+        .agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("load_day", "row_count", F.explode("filled").alias("column_name", "filled_rows"))
+        .select(
+            F.lit(table_name).alias("table_name"),
             "load_day",
             "column_name",
             "row_count",
             "filled_rows",
-            "filled_rows / row_count AS filled_share",
+            F.expr("filled_rows / row_count AS filled_share"),
         )
     )
 

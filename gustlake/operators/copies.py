@@ -1,4 +1,4 @@
-"""Choose one row among the copies of a message or of a reading."""
+"""Find the copies of a message, a reading or a file, and choose one of them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.functions.text import quoted_name
+from gustlake.functions.text import file_name, quoted_name
+from gustlake.operators.skew import join_per_key
+from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import (
     ENQUEUED_TS,
     FIELDS,
@@ -71,3 +73,50 @@ def unified_readings(rows: DataFrame) -> DataFrame:
     return first_per_key(ranked, READING_KEY, order).select(
         *READING_KEY, *MEASURES, "status", source_kind, "copy_count"
     )
+
+
+def fullest_loads(bronze: DataFrame) -> DataFrame:
+    """Of each file the rows of one load: the one that brought the most, or else came first.
+
+    File rows have no key, and a file may repeat a record, so whole loads are chosen and not rows.
+    """
+    named = bronze.withColumn("_file_name", file_name(SOURCE_FILE))
+    chosen = (
+        named.groupBy("_file_name", INGEST_TS)
+        .count()
+        .groupBy("_file_name")
+        .agg(F.min_by(INGEST_TS, F.struct(-F.col("count"), INGEST_TS)).alias(INGEST_TS))
+    )
+    return join_per_key(named, chosen, chosen.columns, "left_semi").drop("_file_name")
+
+
+def copied_files(records: DataFrame) -> DataFrame:
+    """The files that hold the same records, in any order, as the `first_file` of a lower name.
+
+    A file's fingerprint is the sum of its records' 120-bit digests. A large file is thus read by
+    many tasks, and each of them sends one row to the shuffle.
+    """
+    halves = {"high": 1, "low": 16}
+    sums = [
+        F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(20, 0)")).alias(half)
+        for half, start in halves.items()
+    ]
+    files = materialize(
+        records.select(SOURCE_FILE, F.sha2("record", 256).alias("digest"))
+        .groupBy(SOURCE_FILE)
+        .agg(F.count("*").alias("record_count"), *sums)
+        .withColumn("file_name", file_name(SOURCE_FILE))
+    )
+    fingerprint = ["record_count", *halves]
+    repeated = (
+        files.groupBy(*fingerprint)
+        .agg(F.min(F.struct("file_name", SOURCE_FILE)).alias("first"), F.count("*").alias("files"))
+        .where("files > 1")
+    )
+    return (
+        join_per_key(files, repeated, fingerprint)
+        .where(F.col(SOURCE_FILE) != F.col("first")[SOURCE_FILE])
+        .selectExpr(
+            "file_name", "first.file_name AS first_file", "record_count", "files AS equal_files"
+        )
+    )

@@ -10,7 +10,7 @@ from gustlake.operators import audits, offsets, positions, rescue
 from gustlake.operators.payloads import parse_messages, schema_drift
 from gustlake.sources.datasets import read_commits, read_log, read_source
 from gustlake.sources.landing import record_count
-from gustlake.telemetry import FIELDS, RESCUED_DATA, record_schema
+from gustlake.telemetry import FIELDS, INGEST_TS, RESCUED_DATA, record_schema
 
 
 def rescued_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,12 +20,9 @@ def rescued_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_column_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per table, load day and column the share of filled rows, to see a field appear or dry up."""
-
-    def fill(table: str, *columns: str) -> DataFrame:
-        filled = audits.column_fill(read_source(spark, sf_dir, table), columns)
-        return filled.select(F.lit(table).alias("table_name"), "*")
-
-    return fill("hub_bronze", *FIELDS).union(fill("file_bronze", *FIELDS, RESCUED_DATA))
+    messages = read_source(spark, sf_dir, "hub_bronze").select(*FIELDS, INGEST_TS)
+    files = read_source(spark, sf_dir, "file_bronze").select(*FIELDS, RESCUED_DATA, INGEST_TS)
+    return audits.column_fill({"hub_bronze": messages, "file_bronze": files})
 
 
 def file_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StructType
 
 from gustlake.functions.text import file_name
 from gustlake.operators.audits import row_counts
+from gustlake.operators.copies import copied_files
 from gustlake.operators.inference import Profile, profile_records
 from gustlake.operators.rescue import IS_BROKEN, parse_records, rescued_keys, rescued_values
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import land_all, land_waves
 from gustlake.session import report_frame
 from gustlake.sources.datasets import read_source
-from gustlake.sources.landing import export_json, inventory, read_records
+from gustlake.sources.landing import RECORDS_PER_FILE, export_json, inventory, read_records
 from gustlake.storage.intermediate import materialize
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import DEFAULT_HINTS, FileIngest
@@ -45,7 +46,7 @@ def file_ingest_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     ingest = FileIngest(Namespace.fresh(spark, "schema_evolution"))
     waves, rows_before = [], 0
     for wave in land_waves(ingest.namespace, sf_dir):
-        added = ingest.run_until_loaded()
+        added = ingest.run_until_loaded().new_columns
         rows, with_pitch = row_counts(ingest.table.read(), BLADE_PITCH)
         new_columns = ",".join(sorted(added)) if added else None
         waves.append((wave, bool(added), new_columns, rows - rows_before, rows, with_pitch))
@@ -117,6 +118,13 @@ def landing_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory(namespace.landing)
 
 
+def landing_copied_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed files that repeat another under a new name, and so would be loaded twice."""
+    namespace = Namespace.fresh(spark, "copied_files")
+    land_all(namespace, sf_dir)
+    return copied_files(read_records(spark, [namespace.landing.path]))
+
+
 def schema_inference_with_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each upload's columns on their own, and show their types before and after the hint."""
     namespace = Namespace.fresh(spark, "inference")
@@ -164,7 +172,9 @@ def rescue_nested_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rescued_values(_load_declared(spark, sf_dir, schema), schema, _file_name())
 
 
-def json_file_export(spark: SparkSession, sf_dir: str, records_per_file: int = 1000) -> DataFrame:
+def json_file_export(
+    spark: SparkSession, sf_dir: str, records_per_file: int = RECORDS_PER_FILE
+) -> DataFrame:
     """Write `turbine_outbox` as JSON files of bounded size, and read it back as a file load would."""
     folder = Namespace.fresh(spark, "export").landing
     export_json(read_source(spark, sf_dir, "turbine_outbox"), folder, records_per_file)

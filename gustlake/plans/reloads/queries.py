@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.operators.merge import merge_missing
+from gustlake.operators.merge import merge_missing, present_rows, reconcile
 from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.positions import committed_positions
@@ -17,23 +17,30 @@ from gustlake.session import report_frame
 from gustlake.sources.datasets import read_commits, read_log, read_source, stream_log
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import LOAD_ID
+from gustlake.streaming.archive import LogArchive
 from gustlake.streaming.file_ingest import FileIngest
 from gustlake.streaming.message_ingest import MESSAGE_TABLE, ingest_messages, merge_messages
-from gustlake.streaming.reload import reload_messages
+from gustlake.streaming.reload import ReloadReport, reload_messages
 from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION
 
+# The outbox has no offsets, so its rows are matched by turbine and by the text of their time.
+OUTBOX_KEY = ("device_id", "event_time")
+
 
 def safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload `hub_bronze` from the log; count what was staged, present and missing, and the table."""
     namespace = Namespace.fresh(spark, "reload")
     restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
-    *counts, _load = reload_messages(namespace, stream_log(spark, sf_dir))
-    return report_frame(
-        spark,
-        [counts],
-        "staged_rows bigint, present_rows bigint, missing_rows bigint, "
-        "rows_before bigint, rows_after bigint",
-    )
+    return _counts(spark, reload_messages(namespace, stream_log(spark, sf_dir)))
+
+
+def safe_reload_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the log and reload `hub_bronze` from those files, as after the log has expired."""
+    namespace = Namespace.fresh(spark, "archive_reload")
+    restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
+    archive = LogArchive(namespace)
+    archive.add(stream_log(spark, sf_dir))
+    return _counts(spark, reload_messages(namespace, archive.stream()))
 
 
 def safe_reload_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,10 +92,22 @@ def insert_only_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = Namespace.fresh(spark, "backfill").table("telemetry")
     table.append(read_source(spark, sf_dir, "hub_bronze").select(*FIELDS))
     outbox = read_source(spark, sf_dir, "turbine_outbox").select(*FIELDS)
-    load = merge_missing(table, outbox, ["device_id", "event_time"])
+    load = merge_missing(table, outbox, OUTBOX_KEY)
     return table.read(with_load_id=True).select(*FIELDS, (F.col(LOAD_ID) == load).alias("inserted"))
 
 
+def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count what a backfill of `hub_bronze` from the outbox would insert, without writing."""
+    outbox = read_source(spark, sf_dir, "turbine_outbox")
+    return reconcile(outbox, read_source(spark, sf_dir, "hub_bronze"), OUTBOX_KEY)
+
+
+def outbox_delivered_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outbox rows that `hub_bronze` has already, and that need not be published again."""
+    outbox = read_source(spark, sf_dir, "turbine_outbox")
+    return present_rows(outbox, read_source(spark, sf_dir, "hub_bronze"), OUTBOX_KEY)
+
+
 def file_safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repair `file_bronze` from the landing folder, and count each file's rows at every step."""
     ingest = FileIngest(Namespace.fresh(spark, "file_reload"))
@@ -115,3 +134,13 @@ def stream_merge_two_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count("*").alias("rows_after"),
         F.count_distinct(OFFSET).alias("distinct_offsets"),
     )
+
+
+def _counts(spark: SparkSession, report: ReloadReport) -> DataFrame:
+    *counts, _load = report
+    return report_frame(
+        spark,
+        [counts],
+        "staged_rows bigint, present_rows bigint, missing_rows bigint, "
+        "rows_before bigint, rows_after bigint",
+    )

@@ -1,8 +1,2 @@
-WITH $placed_messages
-SELECT *, rows_before + missing_rows AS rows_after
-FROM (
-    SELECT count(*) AS staged_rows, count(*) FILTER (is_stored) AS present_rows,
-           count(*) FILTER (NOT is_stored) AS missing_rows,
-           (SELECT count(*) FROM hub_bronze) AS rows_before
-    FROM placed
-)
+WITH $reload_counts
+SELECT *, rows_before + missing_rows AS rows_after FROM reload_counts

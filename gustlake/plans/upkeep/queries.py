@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from gustlake import upkeep
 from gustlake.functions.times import utc_day
 from gustlake.plans.inputs import restored_table
-from gustlake.sources.datasets import read_source
+from gustlake.sources.datasets import read_log, read_source
 from gustlake.storage.namespace import Namespace
-from gustlake.telemetry import BLADE_PITCH, FIELDS, INGEST_TS, MESSAGE_KEY, RESCUED_DATA, SOURCE_FILE
+from gustlake.telemetry import (
+    BLADE_PITCH,
+    FIELDS,
+    INGEST_TS,
+    MESSAGE_KEY,
+    RESCUED_DATA,
+    SOURCE_FILE,
+    record_schema,
+)
 
 
 def bronze_schema_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +37,18 @@ def bronze_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select(*kept.columns, "removed_copies")
 
 
+def file_bronze_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`file_bronze` with one load of each file, for a lost checkpoint loads files twice."""
+    table = restored_table(Namespace.fresh(spark, "file_copies"), sf_dir, "file_bronze", "bronze")
+    return upkeep.deduplicate_files(table).read()
+
+
+def message_field_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`hub_bronze` with the blade pitch that its fixed schema dropped, as far as the log has it."""
+    table = restored_table(Namespace.fresh(spark, "new_field"), sf_dir, "hub_bronze", "bronze")
+    return upkeep.backfill_fields(table, read_log(spark, sf_dir), record_schema(BLADE_PITCH)).read()
+
+
 def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build `hub_bronze` by one append per load day, then compact it into enqueue days."""
     table = Namespace.fresh(spark, "compaction").table("bronze")

@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# Offset ranges are split at this length, so that one flooded partition is read by many tasks.
+MAX_MESSAGES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class BrokerTopic:
-    """A topic reached over TLS with a user name and password. The password is never printed."""
+    """A topic reached over TLS with a user name and password. The password is never printed.
+
+    `connector` is the name of Spark's data source. Without `messages_per_batch`, a batch takes all
+    that is new.
+    """
 
+    spark: SparkSession = field(repr=False)
     servers: str
     topic: str
     user: str
     password: str = field(repr=False)
+    messages_per_batch: int | None = None
+    connector: str = "kafka"
 
     def __post_init__(self) -> None:
         for name in ("servers", "topic", "user", "password"):
@@ -28,7 +38,26 @@ class BrokerTopic:
         if "," in self.topic:
             raise ValueError("Partition and offset identify a message only within one topic")
 
-    def connection_options(self) -> dict[str, str]:
+    def read(self) -> DataFrame:
+        """The envelopes that the topic retains now."""
+        return self.spark.read.format(self.connector).options(**self._consumer_options()).load()
+
+    def stream(self) -> DataFrame:
+        """The envelopes as a stream. A new checkpoint starts at the oldest retained message.
+
+        Offsets that have expired since the last run do not fail it.
+        """
+        reader = self.spark.readStream.format(self.connector).options(**self._consumer_options())
+        if self.messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        return reader.load()
+
+    def send(self, messages: DataFrame) -> None:
+        """Send a batch of `value`s. A retried task may send its messages again."""
+        options = {**self._connection_options(), "topic": self.topic, "kafka.acks": "all"}
+        messages.write.format(self.connector).options(**options).mode("append").save()
+
+    def _connection_options(self) -> dict[str, object]:
         login = f"username={_login_text(self.user)} password={_login_text(self.password)}"
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -37,27 +66,15 @@ class BrokerTopic:
             "kafka.sasl.jaas.config": f"{_PLAIN_LOGIN} required {login};",
         }
 
-    def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
-        """The topic's envelopes. A new checkpoint starts at the oldest retained message.
-
-        Offsets that have expired do not fail the stream. Offset ranges are split over all cores, so
-        a topic with few partitions, or one flooded partition, is still read in parallel.
-        """
-        reader = spark.readStream.format("kafka").options(
-            **self.connection_options(),
-            subscribe=self.topic,
-            startingOffsets="earliest",
-            failOnDataLoss=False,
-            minPartitions=spark.sparkContext.defaultParallelism,
-        )
-        if messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", messages_per_batch)
-        return reader.load()
-
-    def send(self, messages: DataFrame) -> None:
-        """Send a batch of `value`s. A retried task may send its messages again."""
-        options = {**self.connection_options(), "topic": self.topic, "kafka.acks": "all"}
-        messages.write.format("kafka").options(**options).mode("append").save()
+    def _consumer_options(self) -> dict[str, object]:
+        return {
+            **self._connection_options(),
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": False,
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            "maxRecordsPerPartition": MAX_MESSAGES_PER_TASK,
+        }
 
 
 def _login_text(text: str) -> str:

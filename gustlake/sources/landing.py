@@ -16,7 +16,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.functions.text import plain_path
+from gustlake.functions.text import file_name, plain_path
 from gustlake.functions.times import utc_day
 from gustlake.operators.payloads import JSON_TIME_FORMATS
 from gustlake.storage.locations import Location, escape_glob
@@ -25,6 +25,8 @@ from gustlake.telemetry import SOURCE_FILE
 # Spark's default of a week would silently skip a new file with an old modification time.
 ANY_FILE_AGE = "3650000d"
 
+RECORDS_PER_FILE = 1000
+
 _NAMES_PER_BATCH = 10_000
 
 
@@ -118,6 +120,14 @@ def inventory(folder: Location) -> DataFrame:
     )
 
 
+def landed_records(folder: Location) -> DataFrame:
+    """Per `file_name` in the folder its number of `landed_records`, which may be none."""
+    files = list_files(folder).select(file_name("path"), F.lit(0))
+    records = read_records(folder.spark, [folder.path]).select(file_name(SOURCE_FILE), F.lit(1))
+    both = files.union(records).toDF("file_name", "records")
+    return both.groupBy("file_name").agg(F.sum("records").alias("landed_records"))
+
+
 def land_files(files: DataFrame, folder: Location) -> None:
     """Write each row of `file_name`, `file_text` and `modified_ts` as a file, from the executors.
 
@@ -146,7 +156,9 @@ def land_files(files: DataFrame, folder: Location) -> None:
     contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
-def export_json(rows: DataFrame, folder: Location, records_per_file: int = 1000) -> None:
+def export_json(
+    rows: DataFrame, folder: Location, records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Add rows to a folder as JSON lines that the file load reads back unchanged."""
     if records_per_file < 1:
         raise ValueError("records_per_file must be at least 1")

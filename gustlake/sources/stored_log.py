@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 
 from gustlake.sources.landing import ANY_FILE_AGE
@@ -14,6 +16,16 @@ ENVELOPE_DDL = (
 )
 
 
+class MessageLog(Protocol):
+    """A source of envelopes: a broker's topic, a stored log or an archive."""
+
+    def read(self) -> DataFrame:
+        """The envelopes that it holds now."""
+
+    def stream(self) -> DataFrame:
+        """The envelopes as a stream, which under a new checkpoint starts at the oldest."""
+
+
 class StoredLog:
     """A growing folder of envelopes. A stream reads earlier appends before later ones."""
 
@@ -27,8 +39,11 @@ class StoredLog:
     def file_count(self) -> int:
         return len(self.folder.names())
 
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(ENVELOPE_DDL).parquet(escape_glob(self.folder.path))
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(ENVELOPE_DDL).option("maxFileAge", ANY_FILE_AGE)
+        reader = self.folder.spark.readStream.schema(ENVELOPE_DDL)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(escape_glob(self.folder.path))
+        return reader.option("maxFileAge", ANY_FILE_AGE).parquet(escape_glob(self.folder.path))

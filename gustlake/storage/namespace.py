@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -14,17 +15,29 @@ from gustlake.storage.locations import Location, ScratchFolder
 from gustlake.storage.schemas import SchemaStore
 from gustlake.storage.tables import DayLayout, Table
 
+log = logging.getLogger(__name__)
+
+# These object stores rename a folder by copying its files one by one.
+_WITHOUT_ATOMIC_RENAME = ("s3", "s3a", "gs", "wasb", "wasbs")
+
 
 class Namespace:
-    """Tables are named `<catalog>.<schema>.<name>`; files lie under `<root>/<catalog>/<schema>`."""
+    """Tables are named `<catalog>.<schema>.<name>`; files lie under `<root>/<catalog>/<schema>`.
+
+    So does the landing folder, unless `landing` names another, which may be on any file system.
+    """
 
-    def __init__(self, spark: SparkSession, catalog: str, schema: str, root: str):
+    def __init__(
+        self, spark: SparkSession, catalog: str, schema: str, root: str, landing: str | None = None
+    ):
         self.spark = spark
         self.name = f"`{_checked('catalog', catalog)}`.`{_checked('schema', schema)}`"
         if not root:
             raise ValueError("The root folder is required")
         self.folder = Location(spark, root).absolute() / catalog / schema
-        self.landing = self.folder / "landing"
+        if self.folder.scheme() in _WITHOUT_ATOMIC_RENAME:
+            log.warning("%s cannot rename folders atomically: a crash may leave half a load", root)
+        self.landing = Location(spark, landing).absolute() if landing else self.folder / "landing"
         self._scratch_tables: dict[str, ScratchTable] = {}
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path",

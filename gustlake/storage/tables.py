@@ -17,6 +17,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gustlake.functions.text import quoted_name
@@ -39,6 +40,11 @@ def batch_load_id(stream_id: str, batch_id: int) -> str:
     return f"{stream_id}.{batch_id:010d}"
 
 
+def stream_of(load: str) -> str | None:
+    """The stream that wrote a load; None if it is no micro-batch."""
+    return load.rpartition(".")[0] or None
+
+
 class Table:
     """An insert-only table that gains columns as wider rows are appended."""
 
@@ -78,6 +84,10 @@ class Table:
         names = [name for name in schema.names if with_load_id or name != LOAD_ID]
         return rows.selectExpr(*map(quoted_name, names))
 
+    def count_load(self, load: str) -> int:
+        """The rows that one load added."""
+        return self.read(with_load_id=True).where(F.col(LOAD_ID) == load).count()
+
     def create(self, schema: StructType, layout: DayLayout | None = None) -> Table:
         """Create the table empty if it is absent, or else add the columns that it lacks."""
         if self.exists():
@@ -177,7 +187,7 @@ class Table:
             _schemas(draft).extend(_with_layout(rows.schema, layout))
             _write(rows, _load_folder(draft, uuid.uuid4().hex), layout)
             # A stream may still retry its newest batch, so an empty folder keeps that load known.
-            newest = {load.partition(".")[0]: load for load in replaced if "." in load}
+            newest = {stream_of(load): load for load in replaced if stream_of(load)}
             for load in newest.values():
                 _load_folder(draft, load).create()
             if self.exists() and self.loads() != replaced:

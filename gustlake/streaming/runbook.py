@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from gustlake.operators.audits import row_counts
@@ -24,12 +24,12 @@ class RunbookCounts(NamedTuple):
     rows_after_rerun: int
 
 
-def run_file_path(namespace: Namespace, uploads: Iterator[object]) -> RunbookCounts:
+def run_file_path(namespace: Namespace, uploads: Iterable[object] = ()) -> RunbookCounts:
     """Load a first upload and the later ones, replay them all, and rerun with nothing new.
 
     Each step of `uploads` lands more files. With no steps, what is in the folder already is loaded.
     """
-    ingest = FileIngest(namespace)
+    ingest, uploads = FileIngest(namespace), iter(uploads)
     next(uploads, None)
     initial_files = list_files(namespace.landing).count()
     ingest.run_until_loaded()

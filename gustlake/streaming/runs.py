@@ -50,13 +50,15 @@ def drain(
     outputs: Sequence[Table | KeyedTable] = (),
     after_write: AfterWrite | None = None,
     output_mode: str = "append",
+    on_report: Callable[[BatchReport], None] = lambda report: None,
 ) -> list[BatchReport]:
     """Hand each batch that `checkpoint` has not finished to `write`, then stop.
 
     After a failure Spark repeats the unfinished batch with the same rows, and it gets the same load
     id, so tables that are written under that id take it exactly once. Another checkpoint gives
-    other ids. An error raised by `write` or `after_write` reaches the caller as it is. The catalog
-    entries of the `outputs` are refreshed at the end, also of a run that fails.
+    other ids. An error raised by `write` or `after_write` reaches the caller as it is. At the end,
+    also of a run that fails, `on_report` is told of each finished batch and the catalog entries of
+    the `outputs` are refreshed.
     """
     spark = stream.sparkSession
     stream_id: Future[str] = Future()
@@ -85,6 +87,8 @@ def drain(
         finally:
             query.stop()
             reports = batch_reports(query, counted)
+            for report in reports:
+                on_report(report)
             for table in outputs:
                 table.register()
     return reports
@@ -95,8 +99,9 @@ def append_stream(
 ) -> list[BatchReport]:
     """Append what is new in the stream to the table exactly once, creating the table if need be."""
 
-    def write(batch: DataFrame, load: str) -> None:
-        table.append_once(batch, load)
+    def write(batch: DataFrame, load: str) -> int | None:
+        # A batch that an earlier run has written is not read again, so its source counts no rows.
+        return None if table.append_once(batch, load) else table.count_load(load)
 
     return drain(stream, checkpoint, write, [table.create(stream.schema)], after_write)
 

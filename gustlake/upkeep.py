@@ -9,10 +9,14 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gustlake.functions.text import quoted_name
 from gustlake.functions.times import utc_day
 from gustlake.operators.cleaning import repair_rescued_values, with_failed_fields
-from gustlake.operators.copies import both_paths, first_stored, unified_readings
+from gustlake.operators.copies import both_paths, first_stored, fullest_loads, unified_readings
+from gustlake.operators.payloads import parse_messages
+from gustlake.operators.skew import join_per_key
 from gustlake.storage.tables import DayLayout, Table
 from gustlake.telemetry import ENQUEUED_TS, MESSAGE_KEY, is_reading, with_instant
 
@@ -51,6 +55,29 @@ def deduplicate(bronze: DataFrame, deduplicated: Table) -> DataFrame:
     return copies.where("removed_copies > 0")
 
 
+def deduplicate_files(table: Table) -> Table:
+    """Remove from a file table all but one load of each file that was loaded more than once."""
+    return table.rewrite(fullest_loads)
+
+
+def backfill_fields(table: Table, envelopes: DataFrame, fields: StructType) -> Table:
+    """Give a message table columns for `fields` that its loads dropped, and fill them from the log.
+
+    No row is added or removed, and no stored value changes. Expired messages keep a null.
+    """
+    logged = parse_messages(envelopes, fields).select(
+        *MESSAGE_KEY, F.struct(*map(quoted_name, fields.names)).alias("_logged")
+    )
+    values = {name: F.col("_logged").getField(name) for name in fields.names}
+    useful = logged.where(F.array_contains(F.array(*map(F.isnotnull, values.values())), True))
+    filled = {name: F.coalesce(quoted_name(name), value) for name, value in values.items()}
+
+    def with_fields(rows: DataFrame) -> DataFrame:
+        return join_per_key(rows, useful, MESSAGE_KEY, "left").withColumns(filled).drop("_logged")
+
+    return table.create(fields).rewrite(with_fields)
+
+
 def repair(bronze: DataFrame, repaired: Table) -> None:
     """Write a copy of a file table in which usable rescued values are back in their columns."""
     repaired.replace(repair_rescued_values(bronze))
