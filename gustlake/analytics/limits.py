@@ -117,7 +117,8 @@ def _clipped_by_passes(values: DataFrame) -> DataFrame:
         "high": F.least("high", F.col("mean") + reach),
     }
     for passes_so_far in range(MAX_PASSES + 1):
-        sensors = materialize(_described_within_bounds(counts, sensors).withColumns(narrowed))
+        described = _described_within_bounds(counts, sensors)
+        sensors = broadcast_if_small(described.withColumns(narrowed))
         if sensors.where(F.col("passes") == passes_so_far).isEmpty():
             break
     return sensors.drop("low", "high")
@@ -127,7 +128,7 @@ def _described_within_bounds(counts: DataFrame, sensors: DataFrame) -> DataFrame
     """Recount each sensor between its `low` and `high`. Squares are taken about the new mean."""
 
     def within(bounds: DataFrame) -> DataFrame:
-        return counts.join(broadcast_if_small(bounds), _SENSOR).where("value BETWEEN low AND high")
+        return counts.join(bounds, _SENSOR).where("value BETWEEN low AND high")
 
     carried = [*_SENSOR, "total", "low", "high"]
     means = within(sensors).groupBy(*carried).agg(

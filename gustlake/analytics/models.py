@@ -46,10 +46,13 @@ def operating_regimes(readings: DataFrame, regimes: int = 5) -> DataFrame:
     """Cluster the readings whose measures are all in range by k-means, each scaled by its range."""
     scaled = [F.col(name) / (high - low) for name, (low, high) in MEASURE_RANGES.items()]
     complete = readings.select(*READING_KEY, *[if_in_range(name).alias(name) for name in MEASURES])
-    points = materialize(complete.dropna()).withColumn("features", array_to_vector(F.array(*scaled)))
+    features = array_to_vector(F.array(*scaled))
+    points = materialize(complete.dropna()).withColumn("features", features)
     if points.isEmpty():
         return points.select(*READING_KEY, F.lit(0).alias("regime"))
-    model = KMeans(k=regimes, seed=SEED, maxIter=100, tol=1e-3, predictionCol="regime").fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=regimes, seed=SEED, maxIter=100, tol=1e-3, solver="row")
+    model = k_means.setPredictionCol("regime").fit(points)
     return model.transform(points).select(*READING_KEY, "regime")
 
 

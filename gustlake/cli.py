@@ -12,7 +12,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gustlake import upkeep
@@ -58,7 +58,7 @@ MONITORS = {
     "distinct_readings": delivery.drop_resends,
     "late_readings": delivery.late_readings,
     "silence_alerts": delivery.silence_alerts,
-    "heavy_senders": delivery.heavy_senders,
+    "sender_counters": delivery.count_senders,
 }
 
 
@@ -142,8 +142,8 @@ def track_paths(namespace: Namespace, options: Options) -> None:
 
 
 def merge(namespace: Namespace, options: Options) -> None:
-    """Insert the rows of a catalog table whose key a table of this schema lacks."""
-    source, target = namespace.spark.table(options.source), namespace.table(options.target)
+    """Insert the rows of a source table whose key a table of this schema lacks."""
+    source, target = _source_rows(namespace, options), namespace.table(options.target)
     if options.preview:
         log.info("%s", reconcile(source, target.read(), options.on).first())
     else:
@@ -152,14 +152,14 @@ def merge(namespace: Namespace, options: Options) -> None:
 
 
 def publish(namespace: Namespace, options: Options) -> None:
-    """Send each row of a catalog table to the broker as one JSON message."""
-    publish_table(namespace.spark.table(options.source), _broker_topic(namespace, options))
+    """Send each row of a source table to the broker as one JSON message."""
+    publish_table(_source_rows(namespace, options), _broker_topic(namespace, options))
 
 
 def export(namespace: Namespace, options: Options) -> None:
-    """Write a catalog table as JSON files that a file load reads back unchanged."""
+    """Write a source table as JSON files that a file load reads back unchanged."""
     folder = Location(namespace.spark, options.folder)
-    export_json(namespace.spark.table(options.source), folder, options.records_per_file)
+    export_json(_source_rows(namespace, options), folder, options.records_per_file)
 
 
 def compact(namespace: Namespace, options: Options) -> None:
@@ -196,6 +196,14 @@ def report(namespace: Namespace, options: Options) -> None:
     namespace.table(f"report_{options.name}").replace(result).read().show()
 
 
+def _source_rows(namespace: Namespace, options: Options) -> DataFrame:
+    if "/" in options.source:
+        return namespace.spark.read.parquet(options.source)
+    if "." in options.source:
+        return namespace.spark.table(options.source)
+    return namespace.table(options.source).read()
+
+
 def _file_ingest(namespace: Namespace, options: Options) -> FileIngest:
     return FileIngest(
         namespace,
@@ -298,7 +306,7 @@ def _load_modes(parser: argparse.ArgumentParser) -> None:
 
 
 def _source_table(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("source", help="any table or view that Spark can read by name")
+    parser.add_argument("source", help="a table of this schema, a dotted name or a Parquet path")
 
 
 def _bronze_table(parser: argparse.ArgumentParser) -> None:

@@ -1,7 +1,8 @@
 """Divide JSON into the part that fits a schema and the rest.
 
 Nothing is coerced: "1.5" is no double, and 2.7 and true are no bigint. A string column takes any
-value, a non-string as its JSON text. Keys match in exact case, and JSON nulls are ignored.
+value, a non-string as compact JSON text with fractions in double precision. Keys match in exact
+case, and JSON nulls are ignored.
 """
 
 from __future__ import annotations
@@ -59,6 +60,12 @@ def split_members(found: Column, schema: StructType) -> Column:
     return let(parts, assemble)
 
 
+def parse_fitting(fitting: Column, schema: StructType) -> Column:
+    """The fields of a `fitting` object. A key named `_corrupt_record` is one like any other."""
+    unused_name = "_" + max(schema.names, key=len)
+    return F.from_json(fitting, schema, {"columnNameOfCorruptRecord": unused_name})
+
+
 def split_member(member: Column, schema: StructType) -> Column:
     """The `fitting` part and the `rest` of one member's value, each as JSON text or null."""
     names_by_type = defaultdict(list)

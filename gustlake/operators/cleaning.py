@@ -6,12 +6,21 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from gustlake.functions.evaluation import let, once
 from gustlake.functions.json_text import unique_members
 from gustlake.functions.text import names_where, quoted_name
 from gustlake.functions.times import instant
-from gustlake.telemetry import FIELDS, MEASURES, RESCUED_DATA, STATUSES, has_status, in_range
+from gustlake.telemetry import (
+    FIELDS,
+    MEASURES,
+    RECORD,
+    RESCUED_DATA,
+    STATUSES,
+    has_status,
+    in_range,
+)
 
 DEVICE_ID_FORMAT = r"\AWT-[0-9]{4,}\z"
 
@@ -19,6 +28,22 @@ DEVICE_ID_FORMAT = r"\AWT-[0-9]{4,}\z"
 WRITTEN_NUMBER = r"\A *-?[0-9]+([.,][0-9]+)? *\z"
 
 
+def with_record_types(bronze: DataFrame) -> DataFrame:
+    """Give a table whose schema was inferred every telemetry field, in its proper type.
+
+    One bad value in a first upload makes a measure without a hint a text column for good. Its
+    values are converted here, decimal commas included; what spells no number becomes null.
+    """
+    stored = {field.name: field.dataType for field in bronze.schema}
+
+    def converted(field: StructField) -> Column:
+        text = (F.col(field.name) if field.name in stored else F.lit(None)).cast("string")
+        return F.translate(text, ",", ".").try_cast("double") if field.name in MEASURES else text
+
+    unlike = [field for field in RECORD if stored.get(field.name) != field.dataType]
+    return bronze.withColumns({field.name: converted(field) for field in unlike})
+
+
 def with_failed_fields(rows: DataFrame) -> DataFrame:
     """Add `failed_fields`, the fields that are null, malformed or out of range; empty if none is."""
     passes = {

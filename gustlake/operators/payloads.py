@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustlake.functions.evaluation import let, unpacked
-from gustlake.functions.json_fit import plainly_fits, split_member, split_members
+from gustlake.functions.json_fit import parse_fitting, plainly_fits, split_member, split_members
 from gustlake.functions.json_text import attempt_parse, exact_value, last_members
 from gustlake.telemetry import (
     ENQUEUED_TS,
@@ -113,7 +113,7 @@ def _parsing_steps(schema: StructType) -> dict[str, Column]:
     def partly_typed(parts: Column) -> Column:
         fitting = parts["fitting"]
         reason = F.when(F.isnotnull(parts["rest"]), "misfit")
-        return F.when(F.isnotnull(fitting), outcome(F.from_json(fitting, schema), reason))
+        return F.when(F.isnotnull(fitting), outcome(parse_fitting(fitting, schema), reason))
 
     known = F.filter(last_members(text), lambda member: member["key"].isin(schema.names))
     unreadable = (

@@ -14,7 +14,10 @@ inner_types AS (
     FROM (
         SELECT wave, outer_key, if(outer_kind = 'object', key, NULL) AS name,
                coalesce(name || ':', '') AS label, $common_type AS inner_type
-        FROM inner_members GROUP BY ALL
+        FROM inner_members GROUP BY wave, outer_key, name
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY wave, outer_key, lower(name) ORDER BY count(*) DESC, name
+        )
     )
     GROUP BY ALL
 ),

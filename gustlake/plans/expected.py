@@ -15,10 +15,13 @@ _COMMON = _PLANS / "common"
 
 def expected_sql() -> dict[str, str]:
     """The complete statement of each plan that has one, by the plan's name."""
-    paths = sorted(_PLANS.glob("*/*.sql"))
-    return {path.stem: _filled_in(path) for path in paths if path.parent != _COMMON}
+    paths = [path for path in sorted(_PLANS.glob("*/*.sql")) if path.parent != _COMMON]
+    return {path.stem: _statement(path) for path in paths}
 
 
-def _filled_in(path: Path) -> str:
-    text = path.read_text("utf-8").strip()
-    return re.sub(r"\$(\w+)", lambda name: _filled_in(_COMMON / f"{name[1]}.sql"), text)
+def with_fragments(sql: str) -> str:
+    return re.sub(r"\$(\w+)", lambda name: _statement(_COMMON / f"{name[1]}.sql"), sql)
+
+
+def _statement(path: Path) -> str:
+    return with_fragments(path.read_text("utf-8").strip())

@@ -75,7 +75,7 @@ def stream_silence_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The turbines that send a twentieth of the log or more, found in bounded memory."""
-    return _follow(spark, sf_dir, delivery.heavy_senders)
+    return delivery.heavy_senders(_follow(spark, sf_dir, delivery.count_senders))
 
 
 def _follow(

@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gustlake.analytics import estimates, fleet, limits, models
-from gustlake.operators import audits, copies, offsets, payloads, positions, rescue
+from gustlake.operators import audits, cleaning, copies, offsets, payloads, positions, rescue
 from gustlake.sources import landing
 from gustlake.sources.stored_log import MessageLog
 from gustlake.storage.namespace import Namespace
+from gustlake.streaming import delivery
 from gustlake.streaming.file_ingest import FILE_TABLE
 from gustlake.streaming.message_ingest import MESSAGE_TABLE
 from gustlake.streaming.run_log import RUN_LOG_TABLE
@@ -80,6 +81,10 @@ class Reports:
         """Estimated turbines and readings in the log, by day."""
         return estimates.distinct_readings(payloads.parse_messages(self._log()))
 
+    def heavy_senders(self) -> DataFrame:
+        """Turbines that flood the log, as of the last sender_counters monitor."""
+        return delivery.heavy_senders(delivery.sender_counters(self.namespace))
+
     def batch_rows(self) -> DataFrame:
         """The rows that each batch reported against those it left."""
         tables = {"messages": self._messages(), "files": self._files()}
@@ -141,7 +146,7 @@ class Reports:
         return self.open_log().read()
 
     def _files(self) -> DataFrame:
-        return self.namespace.table(FILE_TABLE).read()
+        return cleaning.with_record_types(self.namespace.table(FILE_TABLE).read())
 
     def _messages(self) -> DataFrame:
         return self.namespace.table(MESSAGE_TABLE).read()

@@ -25,6 +25,10 @@ from gustlake.telemetry import SOURCE_FILE
 # Spark's default of a week would silently skip a new file with an old modification time.
 ANY_FILE_AGE = "3650000d"
 
+# Spark reckons 4 MB for opening a file, and so gives a task no more than 32 landed files, however
+# tiny. This lets it take 512, which also makes for fewer and larger files in the table.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 256 << 10}
+
 RECORDS_PER_FILE = 1000
 
 _NAMES_PER_BATCH = 10_000

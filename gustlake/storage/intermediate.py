@@ -79,9 +79,16 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows while several jobs use them. Lost blocks are recomputed from the source."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows while several jobs use them. Lost blocks are recomputed from the source.
+
+    Be `eager` if the first plan reads them twice: its stages run side by side, and each would
+    compute them.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if eager:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustlake.functions.text import quoted_name
-from gustlake.storage.tables import DayLayout, Table
+from gustlake.storage.tables import DayLayout, Table, stream_of
 
 REVISION = "_revision"
 DELETED = "_deleted"
@@ -17,8 +17,8 @@ DELETED = "_deleted"
 # A batch that touches more days than this reads the whole table instead of listing them.
 MAX_LISTED_DAYS = 1000
 
-# A table without a day layout is read whole by every batch, so it is folded after this many.
-MAX_UNFOLDED_LOADS = 32
+# After this many upserts a table is considered for folding.
+LOADS_BETWEEN_FOLDS = 32
 
 
 class KeyedTable:
@@ -73,7 +73,7 @@ class KeyedTable:
         revision = len(self.revisions.loads())
         changes = changes.withColumn(REVISION, F.lit(revision).cast("long"))
         applied = self.revisions.append_once(changes, load)
-        if applied and self.layout is None and revision >= MAX_UNFOLDED_LOADS:
+        if applied and (revision + 1) % LOADS_BETWEEN_FOLDS == 0 and self._is_worth_folding():
             self.fold()
         return applied
 
@@ -87,6 +87,16 @@ class KeyedTable:
         newest = self._newest_sql(self.revisions.name, self.revisions.schema().names)
         self.revisions.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {newest}")
 
+    def _is_worth_folding(self) -> bool:
+        """Batches read a table without a day layout whole, so folding it always pays.
+
+        One with a layout is folded when it has doubled, which keeps the cost per row constant.
+        """
+        if self.layout is None:
+            return True
+        folded = [load for load in self.revisions.loads() if stream_of(load) is None]
+        return self.revisions.size() >= 2 * sum(map(self.revisions.size, folded))
+
     def _columns(self, stored: Sequence[str]) -> list[str]:
         hidden = {REVISION, DELETED, self.layout and self.layout.column}
         return [name for name in stored if name not in hidden]

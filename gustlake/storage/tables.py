@@ -72,6 +72,11 @@ class Table:
     def loads(self) -> list[str]:
         return [name.removeprefix(f"{LOAD_ID}=") for name in self.data_folder().names()]
 
+    def size(self, load: str | None = None) -> int:
+        """The bytes of the table's present files, or of those of one load."""
+        data = self.data_folder()
+        return (data if load is None else _load_folder(data, load)).size()
+
     def read(self, with_load_id: bool = False) -> DataFrame:
         """The rows committed by now. Later writes do not change the returned DataFrame.
 
@@ -143,15 +148,15 @@ class Table:
     def register(self) -> None:
         """Bring the catalog entry up to date, for readers that use `spark.table` or SQL."""
         data = self.data_folder()
-        schema = _scan_schema(data)
+        path, schema = escape_glob(data.path), _scan_schema(data)
         if not self.is_registered():
-            self.spark.catalog.createTable(self.name, data.path, "parquet", schema, _OWNER)
+            self.spark.catalog.createTable(self.name, path, "parquet", schema, _OWNER)
             return
         listed = {name.lower() for name in self.spark.table(self.name).columns}
         added = StructType([field for field in schema if field.name.lower() not in listed])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", args={"path": data.path})
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", args={"path": path})
 
     def unregister(self) -> None:
         """Take the table out of the catalog, if it is there. No file is touched."""

@@ -41,6 +41,9 @@ SILENT_AFTER = HOUR
 # With this many counters, a sender's count is short by at most half a percent of all messages.
 SENDER_COUNTERS = 400
 
+HEAVY_SHARE = 0.05
+
+_DELIVERY = ("device_id", ENQUEUED_TS)
 _SENDER_SUMMARY = "summary int, counters map<string,bigint>, total_messages bigint"
 
 
@@ -81,14 +84,15 @@ def late_readings(
     )
 
     def write(batch: DataFrame, load: str) -> None:
-        with cached(batch):
+        with cached(batch, eager=True):
             known = _deliveries(batch, last_delivery.read())
-            with cached(_with_newest_seen(known)) as delivered:
+            with cached(_with_newest_seen(known), eager=True) as delivered:
                 behind = micros_between("oldest_ts", "newest_seen_ts")
                 suspects = delivered.where(behind > micros(LATE_AFTER))
                 table.append_once(_late(join_per_key(batch, suspects, _DELIVERY)), load)
                 last = F.max_by(F.struct(*delivered.columns), ENQUEUED_TS).alias("last")
-                last_delivery.upsert(delivered.groupBy("device_id").agg(last).select("last.*"), load)
+                per_turbine = delivered.groupBy("device_id").agg(last)
+                last_delivery.upsert(per_turbine.select("last.*"), load)
 
     drain(rows, namespace.checkpoint("late_readings"), write, [table], after_write)
     return table
@@ -112,7 +116,8 @@ def silence_alerts(
     )
 
     def write(batch: DataFrame, load: str) -> None:
-        with cached(spans(batch, ENQUEUED_TS, SILENT_AFTER).unionByName(last_heard.read())) as heard:
+        new = spans(batch, ENQUEUED_TS, SILENT_AFTER)
+        with cached(new.unionByName(last_heard.read()), eager=True) as heard:
             table.upsert(_silences(heard, SILENT_AFTER), load)
             last = [F.max("end_ts").alias(end) for end in ("start_ts", "end_ts")]
             last_heard.upsert(heard.groupBy("device_id").agg(*last), load)
@@ -121,26 +126,21 @@ def silence_alerts(
     return table
 
 
-def heavy_senders(
-    namespace: Namespace,
-    envelopes: DataFrame,
-    after_write: AfterWrite | None = None,
-    share: float = 0.05,
-    counters: int = SENDER_COUNTERS,
-) -> DataFrame:
-    """The turbines that sent about `share` of the messages or more, from a Misra-Gries summary.
+def count_senders(
+    namespace: Namespace, envelopes: DataFrame, after_write: AfterWrite | None = None
+) -> KeyedTable:
+    """Keep a Misra-Gries summary of who sent the messages, whose size is fixed.
 
-    Spark's one-pass sketch names a batch's frequent senders. Only those are counted, and merged into
-    the stored counters. Each of the two steps loses at most 1 / `counters` of the messages, so no
-    estimate is short by more than twice that, and every turbine that reaches `share` is reported.
+    Spark's one-pass sketch names a batch's frequent senders. Only those are counted, and merged
+    into the stored counters. Each of the two steps loses at most one in `SENDER_COUNTERS` messages.
     """
     rows = parse_messages(envelopes, record_schema("device_id")).select("device_id").dropna()
-    table = namespace.keyed_table("sender_counters", ["summary"])
-    table.create(StructType.fromDDL(_SENDER_SUMMARY))
+    table = sender_counters(namespace).create(StructType.fromDDL(_SENDER_SUMMARY))
 
     def write(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            sketch = batch.freqItems(["device_id"], 1 / counters)
+        with cached(batch, eager=True):
+            # The sketch holds no more senders than there are counters.
+            sketch = batch.freqItems(["device_id"], 1 / SENDER_COUNTERS)
             frequent = sketch.select(F.explode(sketch[0]).alias("sender"))
             named = batch.join(F.broadcast(frequent), F.expr("device_id = sender"), "left")
             counts = Counter(dict(named.groupBy("sender").count().collect()))
@@ -149,20 +149,27 @@ def heavy_senders(
         if stored := table.read().first():
             counts.update(stored.counters)
             total += stored.total_messages
-        summary = (0, _trimmed(counts, counters), total)
+        summary = (0, _trimmed(counts, SENDER_COUNTERS), total)
         table.upsert(report_frame(namespace.spark, [summary], _SENDER_SUMMARY), load)
 
     drain(rows, namespace.checkpoint("sender_counters"), write, [table], after_write)
+    return table
+
+
+def sender_counters(namespace: Namespace) -> KeyedTable:
+    return namespace.keyed_table("sender_counters", ["summary"])
+
+
+def heavy_senders(counters: KeyedTable, share: float = HEAVY_SHARE) -> DataFrame:
+    """The turbines that sent about `share` of the messages or more. None that did is left out."""
+    least = F.col("total_messages") * (share - 2 / SENDER_COUNTERS)
     return (
-        table.read()
+        counters.read()
         .selectExpr("explode(counters) AS (device_id, approx_messages)", "total_messages")
-        .where(F.col("approx_messages") >= F.col("total_messages") * (share - 2 / counters))
+        .where(F.col("approx_messages") >= least)
     )
 
 
-_DELIVERY = ("device_id", ENQUEUED_TS)
-
-
 def _deliveries(rows: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
     """Per turbine and enqueue time, the oldest and the newest instant that it delivered then."""
     parts = rows.selectExpr(
@@ -211,11 +218,15 @@ def _late(rows: DataFrame) -> DataFrame:
 
 
 def _silences(heard: DataFrame, longer_than: timedelta) -> DataFrame:
-    heard_again = F.lead("start_ts").over(Window.partitionBy("device_id").orderBy("start_ts", "end_ts"))
+    in_order = Window.partitionBy("device_id").orderBy("start_ts", "end_ts")
     until = F.coalesce("heard_again_ts", heard.agg(F.max("end_ts")).scalar())
     return (
         heard.where(F.isnotnull("device_id"))
-        .select("device_id", F.col("end_ts").alias("last_heard_ts"), heard_again.alias("heard_again_ts"))
+        .select(
+            "device_id",
+            F.col("end_ts").alias("last_heard_ts"),
+            F.lead("start_ts").over(in_order).alias("heard_again_ts"),
+        )
         .withColumn("silent_us", micros_between("last_heard_ts", until))
         .where(F.col("silent_us") > micros(longer_than))
     )

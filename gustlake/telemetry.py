@@ -39,6 +39,9 @@ RESCUED_DATA = "_rescued_data"
 INGEST_TS = "_ingest_ts"
 SOURCE_FILE = "_source_file"
 
+# The day by which a compacted file table is laid out.
+LOAD_DAY = "_load_day"
+
 # How far a turbine's clock may run ahead of the log's before it counts as wrong.
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 

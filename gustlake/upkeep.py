@@ -13,16 +13,24 @@ from pyspark.sql.types import StructType
 
 from gustlake.functions.text import quoted_name
 from gustlake.functions.times import utc_day
-from gustlake.operators.cleaning import repair_rescued_values, with_failed_fields
+from gustlake.operators.cleaning import repair_rescued_values, with_failed_fields, with_record_types
 from gustlake.operators.copies import both_paths, first_stored, fullest_loads, unified_readings
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.skew import join_per_key
 from gustlake.storage.tables import DayLayout, Table
-from gustlake.telemetry import ENQUEUED_TS, MESSAGE_KEY, is_reading, with_instant
+from gustlake.telemetry import (
+    ENQUEUED_TS,
+    INGEST_TS,
+    LOAD_DAY,
+    MESSAGE_KEY,
+    is_reading,
+    with_instant,
+)
 
 BY_ENQUEUE_DAY = DayLayout("enqueued_day", ENQUEUED_TS)
+BY_LOAD_DAY = DayLayout(LOAD_DAY, INGEST_TS)
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 def compact(table: Table, layout: DayLayout, target_file_bytes: int = TARGET_FILE_BYTES) -> Table:
@@ -31,7 +39,7 @@ def compact(table: Table, layout: DayLayout, target_file_bytes: int = TARGET_FIL
     Later appends follow the new layout. Time ranges of equal size are spread over the tasks, so a
     busy day gets many files; the input partition breaks ties, so even a busy instant is split.
     """
-    file_count = math.ceil(table.data_folder().size() / target_file_bytes)
+    file_count = math.ceil(table.size() / target_file_bytes)
 
     def repacked(rows: DataFrame) -> DataFrame:
         return (
@@ -80,7 +88,7 @@ def backfill_fields(table: Table, envelopes: DataFrame, fields: StructType) -> T
 
 def repair(bronze: DataFrame, repaired: Table) -> None:
     """Write a copy of a file table in which usable rescued values are back in their columns."""
-    repaired.replace(repair_rescued_values(bronze))
+    repaired.replace(repair_rescued_values(with_record_types(bronze)))
 
 
 def validate(bronze: DataFrame, accepted: Table, quarantine: Table) -> None:
