@@ -1,4 +1,4 @@
-"""Production and health figures. Each takes readings with one row per turbine and instant."""
+"""Production and health figures of each turbine."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustlake.functions.times import HOUR, micros, time_slot, utc_day
-from gustlake.operators.copies import READING_KEY
-from gustlake.operators.timeline import SLICE_KEY, SLICE_WIDTH, in_slice, sliced, trailing_sum
+from gustlake.functions.times import HOUR, micros, micros_between, utc_day
+from gustlake.operators.copies import READING_KEY, Readings
+from gustlake.operators.sliding import Earliest, Total, with_figures
+from gustlake.operators.timeline import time_slice
 from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import STATUSES, has_status, if_in_range, in_range
 
@@ -23,19 +24,19 @@ def wind_bin() -> Column:
     return F.floor(F.col("wind_speed_mps") * WIND_BINS_PER_MPS).cast("int").alias("wind_bin")
 
 
-def daily_energy(readings: DataFrame, longest: timedelta = LONGEST_READING) -> DataFrame:
+def daily_energy(readings: Readings, longest: timedelta = LONGEST_READING) -> DataFrame:
     """Per turbine and UTC day its energy, and the share of its reported time without a fault.
 
     A reading lasts until the next one but at most `longest`, all on the day of its own instant.
     """
-    needed = readings.select(
+    needed = readings.rows.select(
         *READING_KEY, has_status("FAULT").alias("fault"), if_in_range("power_output_kw").alias("kw")
     )
-    duration = F.least(F.lead("at").over(in_slice()) - F.col("at"), F.lit(micros(longest)))
+    following = {"next_ts": Earliest(F.col("event_ts"), ahead=True)}
+    duration = F.coalesce(micros_between("event_ts", "next_ts"), F.lit(micros(longest)))
     return (
-        sliced(needed, look_ahead=longest)
+        with_figures(needed, longest, following, readings.busy_turbines())
         .withColumn("duration", duration)
-        .where("is_own")
         .groupBy("device_id", utc_day("event_ts").alias("event_day"))
         .agg(
             F.count("*").alias("reading_count"),
@@ -47,25 +48,27 @@ def daily_energy(readings: DataFrame, longest: timedelta = LONGEST_READING) -> D
     )
 
 
-def fault_episodes(readings: DataFrame, width: timedelta = SLICE_WIDTH) -> DataFrame:
+def fault_episodes(readings: Readings) -> DataFrame:
     """The runs of FAULT readings, with the status before each and the time of recovery.
 
     Readings with an unknown status are passed over, and silence does not end a run. Runs are found
-    within time slices. Only those at a slice's edge, at most two, are then ordered per turbine.
+    within time slices. Only those at a slice's edge, at most two, are then ordered per turbine;
+    each of the others is a group `alone`.
     """
-    runs = _status_runs(readings.where(has_status(*STATUSES)), width)
     is_inner = F.isnotnull("prior_status") & F.isnotnull("recovered_ts")
     in_order = Window.partitionBy("device_id", "alone").orderBy("start_ts")
     neighbours = {
         "prior_status": F.coalesce("prior_status", F.lag("last_status").over(in_order)),
         "recovered_ts": F.coalesce("recovered_ts", F.lead("start_ts").over(in_order)),
     }
+    starts_episode = ~F.col("prior_status").eqNullSafe("FAULT")
     return (
-        runs.where(F.col("fault") | ~is_inner)
+        _status_runs(readings)
+        .where(F.col("fault") | ~is_inner)
         .withColumn("alone", F.when(is_inner, F.col("start_ts")))
         .withColumns(neighbours)
         .where("fault")
-        .withColumn("episode", F.count_if(~F.col("prior_status").eqNullSafe("FAULT")).over(in_order))
+        .withColumn("episode", F.count_if(starts_episode).over(in_order))
         .groupBy("device_id", "alone", "episode")
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -78,36 +81,11 @@ def fault_episodes(readings: DataFrame, width: timedelta = SLICE_WIDTH) -> DataF
     )
 
 
-def _status_runs(readings: DataFrame, width: timedelta) -> DataFrame:
-    """The runs with and without a fault in each slice; their neighbours are null at its edges."""
-    in_order = Window.partitionBy(*SLICE_KEY).orderBy("event_ts")
-    changes = F.count_if(F.col("fault") != (F.col("prior_status") == "FAULT"))
-    return (
-        readings.select(*READING_KEY, "status", time_slot("event_ts", width).alias("slice"))
-        .withColumns(
-            {
-                "fault": has_status("FAULT"),
-                "prior_status": F.lag("status").over(in_order),
-                "next_ts": F.lead("event_ts").over(in_order),
-            }
-        )
-        .withColumn("run", changes.over(in_order))
-        .groupBy(*SLICE_KEY, "run", "fault")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("reading_count"),
-            F.min_by("prior_status", "event_ts").alias("prior_status"),
-            F.max_by("status", "event_ts").alias("last_status"),
-            F.max_by("next_ts", "event_ts").alias("recovered_ts"),
-        )
-    )
-
-
-def power_curves(readings: DataFrame) -> DataFrame:
+def power_curves(readings: Readings) -> DataFrame:
     """Each turbine's power by wind bin while it is OK, beside the mean of the whole fleet."""
-    curves = (
-        readings.where(has_status("OK") & in_range("wind_speed_mps") & in_range("power_output_kw"))
+    is_usable = has_status("OK") & in_range("wind_speed_mps") & in_range("power_output_kw")
+    curves = materialize(
+        readings.rows.where(is_usable)
         .groupBy("device_id", wind_bin())
         .agg(
             F.count("*").alias("reading_count"),
@@ -116,32 +94,28 @@ def power_curves(readings: DataFrame) -> DataFrame:
             F.max("power_output_kw").alias("max_power_kw"),
         )
     )
-    curves = materialize(curves)
     fleet = curves.groupBy("wind_bin").agg(
         F.expr("sum(mean_power_kw * reading_count) / sum(reading_count) AS fleet_mean_power_kw")
     )
     # Wind speeds from 0 to 25 m/s make at most 51 bins.
-    return curves.join(F.broadcast(fleet), "wind_bin").select(*curves.columns, "fleet_mean_power_kw")
+    compared = curves.join(F.broadcast(fleet), "wind_bin")
+    return compared.select(*curves.columns, "fleet_mean_power_kw")
 
 
 def temperature_spikes(
-    readings: DataFrame, degrees: int = 10, baseline: timedelta = HOUR, min_readings: int = 3
+    readings: Readings, degrees: int = 10, baseline: timedelta = HOUR, min_readings: int = 3
 ) -> DataFrame:
     """The readings more than `degrees` above the mean of the turbine's preceding `baseline`.
 
     Temperatures are taken in whole tenths of a degree, which makes the comparison exact.
     """
     tenths = F.expr("bigint(CAST(nacelle_temp_c AS decimal(4, 1)) * 10) AS tenths")
-    kept = readings.where(in_range("nacelle_temp_c")).select(*READING_KEY, tenths)
-    totals = {
-        "baseline_count": trailing_sum(F.lit(1), baseline),
-        "baseline_sum": trailing_sum(F.col("tenths"), baseline),
-    }
+    kept = readings.rows.where(in_range("nacelle_temp_c")).select(*READING_KEY, tenths)
+    totals = {"baseline_count": Total(F.lit(1)), "baseline_sum": Total(F.col("tenths"))}
     return (
-        sliced(kept, look_back=baseline)
-        .withColumns(totals)
-        .where(f"is_own AND baseline_count >= {min_readings}")
-        .where(f"(tenths - {degrees} * 10) * baseline_count > baseline_sum")
+        with_figures(kept, baseline, totals, readings.busy_turbines())
+        .where(F.col("baseline_count") >= min_readings)
+        .where((F.col("tenths") - degrees * 10) * F.col("baseline_count") > F.col("baseline_sum"))
         .selectExpr(
             *READING_KEY,
             "tenths / 10 AS nacelle_temp_c",
@@ -149,3 +123,30 @@ def temperature_spikes(
             "baseline_sum / (baseline_count * 10) AS baseline_mean_c",
         )
     )
+
+
+def _status_runs(readings: Readings) -> DataFrame:
+    """The runs with and without a fault in each slice; their neighbours are null at its edges."""
+    in_order = Window.partitionBy("device_id", "slice").orderBy("event_ts")
+    changes = F.count_if(F.col("fault") != (F.col("prior_status") == "FAULT"))
+    return (
+        readings.rows.where(has_status(*STATUSES))
+        .select(*READING_KEY, "status", time_slice("event_ts", readings.busy_turbines()))
+        .withColumns(
+            {
+                "fault": has_status("FAULT"),
+                "prior_status": F.lag("status").over(in_order),
+                "next_ts": F.lead("event_ts").over(in_order),
+            }
+        )
+        .withColumn("run", changes.over(in_order))
+        .groupBy("device_id", "slice", "run", "fault")
+        .agg(
+            F.min("event_ts").alias("start_ts"),
+            F.max("event_ts").alias("end_ts"),
+            F.count("*").alias("reading_count"),
+            F.min_by("prior_status", "event_ts").alias("prior_status"),
+            F.max_by("status", "event_ts").alias("last_status"),
+            F.max_by("next_ts", "event_ts").alias("recovered_ts"),
+        )
+    )

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gustlake.analytics.fleet import wind_bin
-from gustlake.functions.times import HOUR, micros
-from gustlake.operators.copies import READING_KEY
-from gustlake.operators.timeline import earliest_since, sliced, trailing_sum
+from gustlake.functions.times import HOUR
+from gustlake.operators.copies import READING_KEY, Readings
+from gustlake.operators.sliding import Total, with_figures
 from gustlake.session import report_frame
 from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import (
@@ -42,12 +42,13 @@ CASE_PRIOR_WEIGHT = 2000
 TEMPERATURE_BAND_C = 10
 
 
-def operating_regimes(readings: DataFrame, regimes: int = 5) -> DataFrame:
+def operating_regimes(readings: Readings, regimes: int = 5) -> DataFrame:
     """Cluster the readings whose measures are all in range by k-means, each scaled by its range."""
     scaled = [F.col(name) / (high - low) for name, (low, high) in MEASURE_RANGES.items()]
-    complete = readings.select(*READING_KEY, *[if_in_range(name).alias(name) for name in MEASURES])
+    measures = [if_in_range(name).alias(name) for name in MEASURES]
+    complete = readings.rows.select(*READING_KEY, *measures).dropna()
     features = array_to_vector(F.array(*scaled))
-    points = materialize(complete.dropna()).withColumn("features", features)
+    points = materialize(complete).withColumn("features", features)
     if points.isEmpty():
         return points.select(*READING_KEY, F.lit(0).alias("regime"))
     # The default solver fails when there are fewer distinct points than clusters.
@@ -56,17 +57,15 @@ def operating_regimes(readings: DataFrame, regimes: int = 5) -> DataFrame:
     return model.transform(points).select(*READING_KEY, "regime")
 
 
-def expected_power(readings: DataFrame, cutoff: datetime) -> DataFrame:
+def expected_power(readings: Readings, cutoff: datetime) -> DataFrame:
     """Give the readings from `cutoff` on the power of a healthy turbine at their wind speed.
 
     The curve runs through the median wind and power of each wind bin among the earlier OK readings.
     It is the fleet's, so a turbine that has always been weak does not set its own standard.
     """
-    usable = materialize(
-        readings.where(in_range("wind_speed_mps") & in_range("power_output_kw")).select(
-            *READING_KEY, "wind_speed_mps", "power_output_kw", "status"
-        )
-    )
+    is_usable = in_range("wind_speed_mps") & in_range("power_output_kw")
+    needed = *READING_KEY, "wind_speed_mps", "power_output_kw", "status"
+    usable = materialize(readings.rows.where(is_usable).select(*needed))
     # Wind speeds from 0 to 25 m/s make at most 51 bins.
     knots = sorted(
         usable.where(has_status("OK") & (F.col("event_ts") < cutoff))
@@ -81,22 +80,23 @@ def expected_power(readings: DataFrame, cutoff: datetime) -> DataFrame:
     return usable.where(F.col("event_ts") >= cutoff).withColumn("expected_power_kw", expected)
 
 
-def fault_risk(readings: DataFrame, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
+def fault_risk(readings: Readings, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """Give the OK and WARN readings from `cutoff` on the chance of a fault within `horizon`.
 
     The chance is the earlier fault rate of the reading's case: its status, its temperature band and
-    whether the turbine just had a fault. Rare cases lean on the rate of their status. Training stops
-    one `horizon` before `cutoff`, so that no label looks into the scored time.
+    whether the turbine just had a fault. Rare cases lean on the rate of their status. Training
+    stops one `horizon` before `cutoff`, so that no label looks into the scored time.
     """
     examples = materialize(_fault_examples(readings, horizon))
     case = ["status", "temperature_band", "after_fault"]
     trains = F.col("event_ts") < cutoff - horizon
     # Two statuses, nine bands and two histories make at most 36 cases.
     cases = examples.groupBy(*case).agg(
-        F.count_if(trains).alias("seen"), F.count_if(trains & F.col("fault_follows")).alias("faults")
+        F.count_if(trains).alias("seen"),
+        F.count_if(trains & F.col("fault_follows")).alias("faults"),
     )
     rates = report_frame(
-        readings.sparkSession,
+        examples.sparkSession,
         _smoothed_rates(cases.collect()),
         "status string, temperature_band bigint, after_fault boolean, fault_risk double",
     )
@@ -137,28 +137,21 @@ def estimated_wind(rows: DataFrame, cutoff: datetime) -> DataFrame:
             labelCol="measured_wind_mps", maxDepth=7, maxBins=128, minInstancesPerNode=4, seed=SEED
         )
         predicted = tree.fit(training).transform(usable)
-    return predicted.selectExpr(*READING_KEY, "measured_wind_mps", "prediction AS estimated_wind_mps")
+    estimate = F.col("prediction").alias("estimated_wind_mps")
+    return predicted.select(*READING_KEY, "measured_wind_mps", estimate)
 
 
-def _fault_examples(readings: DataFrame, horizon: timedelta) -> DataFrame:
+def _fault_examples(readings: Readings, horizon: timedelta) -> DataFrame:
     coldest = MEASURE_RANGES["nacelle_temp_c"][0]
     band = F.floor((if_in_range("nacelle_temp_c") - coldest) / TEMPERATURE_BAND_C)
-    known = readings.select(
+    known = readings.rows.select(
         *READING_KEY, "status", F.coalesce(band, F.lit(-1)).alias("temperature_band")
     )
-    is_fault = has_status("FAULT")
-    until_fault = earliest_since(F.when(is_fault, F.col("at"))) - F.col("at")
-    history = {
-        "fault_follows": (until_fault <= micros(horizon)).eqNullSafe(True),
-        "after_fault": trailing_sum(is_fault.cast("int"), horizon) > 0,
-    }
-    return (
-        sliced(known, look_back=horizon, look_ahead=horizon)
-        .where(F.col("is_own") | is_fault)
-        .withColumns(history)
-        .where(F.col("is_own") & has_status("OK", "WARN"))
-        .select(*known.columns, *history)
-    )
+    fault = has_status("FAULT").cast("int")
+    faults = {"faults_before": Total(fault), "faults_after": Total(fault, ahead=True)}
+    history = "faults_before > 0 AS after_fault", "faults_after > 0 AS fault_follows"
+    counted = with_figures(known, horizon, faults, readings.busy_turbines())
+    return counted.where(has_status("OK", "WARN")).selectExpr(*known.columns, *history)
 
 
 def _smoothed_rates(cases: list[Row]) -> Iterator[tuple]:

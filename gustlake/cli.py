@@ -10,6 +10,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def load_files(namespace: Namespace, options: Options) -> None:
     """Append newly landed JSON files to the file table, exactly once."""
-    ingest = _file_ingest(namespace, options)
+    ingest = replace(_file_ingest(namespace, options), skip_loaded=options.skip_loaded)
     batches = ingest.run() if options.fail_on_new_columns else ingest.run_until_loaded().batches
     record_run(namespace, "files", ingest.table, batches)
 
@@ -101,14 +102,16 @@ def check_files(namespace: Namespace, _options: Options) -> None:
 
 def load_log(namespace: Namespace, options: Options) -> None:
     """Append the new messages of the log to the message table, exactly once."""
+    table = namespace.table(MESSAGE_TABLE)
     envelopes, schema = _message_log(namespace, options).stream(), _payload_schema(options)
     if options.merge_as:
         batches = merge_messages(namespace, envelopes, options.merge_as, schema=schema)
     elif options.dead_letters:
         batches = ingest_with_dead_letters(namespace, envelopes, schema=schema)
     else:
-        batches = ingest_messages(namespace, envelopes, schema=schema)
-    record_run(namespace, "messages", namespace.table(MESSAGE_TABLE), batches)
+        positions = stored_positions(table.read()) if options.skip_loaded else None
+        batches = ingest_messages(namespace, envelopes, schema=schema, positions=positions)
+    record_run(namespace, "messages", table, batches)
 
 
 def reload_log(namespace: Namespace, options: Options) -> None:
@@ -251,13 +254,11 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    command(load_files, _file_options).add_argument(
-        "--fail-on-new-columns", action="store_true", help="leave the restart to the scheduler"
-    )
+    command(load_files, _file_options, _file_load_modes)
     command(replay_files, _file_options)
     command(reload_files, _file_options)
     command(check_files)
-    command(load_log, _log_options, _payload_options, _load_modes)
+    command(load_log, _log_options, _payload_options, _log_load_modes)
     command(reload_log, _log_options, _payload_options).add_argument(
         "--consumed-only", action="store_true", help="insert nothing ahead of the consumer"
     )
@@ -299,8 +300,14 @@ def _payload_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--messages-per-batch", type=int, help="from a broker; default: all")
 
 
-def _load_modes(parser: argparse.ArgumentParser) -> None:
+def _file_load_modes(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--fail-on-new-columns", action="store_true", help="and do not restart")
+    parser.add_argument("--skip-loaded", action="store_true", help="skip files that the table has")
+
+
+def _log_load_modes(parser: argparse.ArgumentParser) -> None:
     modes = parser.add_mutually_exclusive_group()
+    modes.add_argument("--skip-loaded", action="store_true", help="start past the table's offsets")
     modes.add_argument("--dead-letters", action="store_true", help="set bad payloads aside")
     modes.add_argument("--merge-as", metavar="CONSUMER", help="skip messages that the table has")
 

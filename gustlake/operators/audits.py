@@ -20,7 +20,7 @@ from gustlake.telemetry import ENQUEUED_TS, FIELDS, INGEST_TS, MESSAGE_KEY, SOUR
 
 
 def row_counts(bronze: DataFrame, column: str) -> tuple[int, int]:
-    """Count all rows, and those that are not null in `column`, which the table need not have yet."""
+    """Count all rows, and those with a value in `column`, which the table need not have yet."""
     value = F.col(quoted_name(column)) if column in bronze.columns else F.lit(None)
     return tuple(bronze.agg(F.count("*"), F.count(value)).first())
 

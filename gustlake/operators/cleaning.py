@@ -45,7 +45,7 @@ def with_record_types(bronze: DataFrame) -> DataFrame:
 
 
 def with_failed_fields(rows: DataFrame) -> DataFrame:
-    """Add `failed_fields`, the fields that are null, malformed or out of range; empty if none is."""
+    """Add `failed_fields`: those that are null, malformed or out of range; empty if none is."""
     passes = {
         "device_id": F.col("device_id").rlike(DEVICE_ID_FORMAT),
         "event_time": F.isnotnull(instant("event_time")),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.text import file_name, quoted_name
 from gustlake.operators.skew import join_per_key
+from gustlake.operators.timeline import busy_turbines
 from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import (
     ENQUEUED_TS,
@@ -26,6 +28,18 @@ READING_KEY = ("device_id", "event_ts")
 ARRIVAL = (ENQUEUED_TS, *MESSAGE_KEY)
 
 
+@dataclass(frozen=True)
+class Readings:
+    """`rows` with each turbine and instant once, and the table that they were chosen from."""
+
+    rows: DataFrame
+    source: DataFrame
+
+    def busy_turbines(self) -> list[str]:
+        """Counted in the source, where that takes a scan of one column and no choosing."""
+        return busy_turbines(self.source)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the `order` columns of the lowest row, nulls last, and the key's `copy_count`.
 
@@ -50,10 +64,10 @@ def first_stored(bronze: DataFrame) -> DataFrame:
     return first.select(*map(quoted_name, bronze.columns), "copy_count")
 
 
-def first_readings(bronze: DataFrame) -> DataFrame:
+def first_readings(bronze: DataFrame) -> Readings:
     """Per turbine and instant the measures and status of the message that arrived first."""
     first = first_per_key(readings(bronze), READING_KEY, [*ARRIVAL, INGEST_TS, *FIELDS[1:]])
-    return first.select(*READING_KEY, *MEASURES, "status")
+    return Readings(first.select(*READING_KEY, *MEASURES, "status"), source=bronze)
 
 
 def both_paths(messages: DataFrame, files: DataFrame) -> DataFrame:

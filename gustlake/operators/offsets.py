@@ -71,7 +71,10 @@ def near_offsets_of(bronze: DataFrame, batch: DataFrame) -> DataFrame:
     ranges = batch.groupBy(PARTITION).agg(*ends).limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(ranges) > MAX_LISTED_PARTITIONS:
         return bronze.where(F.col(OFFSET).between(*batch.agg(*ends).first()))
-    tests = [f"{PARTITION} = {at} AND {OFFSET} BETWEEN {low} AND {high}" for at, low, high in ranges]
+    tests = [
+        f"{PARTITION} = {partition} AND {OFFSET} BETWEEN {low} AND {high}"
+        for partition, low, high in ranges
+    ]
     return bronze.where(" OR ".join(tests) or "false")
 
 
@@ -163,7 +166,7 @@ def _stretches(words: DataFrame) -> DataFrame:
 
 
 def _joined_up(stretches: DataFrame, group: Column) -> DataFrame:
-    """Within each `group` of a partition, join each stretch that is open below to the one before."""
+    """Within each `group` of a partition, join a stretch that is open below to the one before."""
     in_order = Window.partitionBy("partition", "group").orderBy("start", "last_stored")
     return (
         stretches.withColumn("group", group)

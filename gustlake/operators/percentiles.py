@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gustlake.storage.intermediate import materialize
+
 # A 64-bit value is found in three steps, each of which fixes this many more of its bits.
 _BITS_PER_STEP = 21
 _SHIFTS = (42, 21, 0)
@@ -21,7 +23,7 @@ def exact_percentiles(
     gathers a group in one task. Here values are counted by their leading bits, and each step keeps
     only the cell that holds the wanted rank, so no window or join key sees over 2**22 rows.
     """
-    counts = rows.where(F.isnotnull(column)).groupBy(*keys, column).count()
+    counts = materialize(rows.where(F.isnotnull(column)).groupBy(*keys, column).count())
     found = None
     for shift in _SHIFTS:
         cell = F.shiftright(column, shift).alias("cell")

@@ -1,60 +1,67 @@
-"""Order each turbine's rows in time without ever sending one turbine's history to one task."""
+"""Order each turbine's rows in time without ever sending one turbine's history to one task.
+
+A history is cut into slices of an hour. That of a busy turbine is cut a hundred times finer.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.functions.times import HOUR, micros, micros_between, time_slot
 
-# A task orders one turbine's rows of this long a time, plus the overlap.
 SLICE_WIDTH = HOUR
 
-SLICE_KEY = ("device_id", "slice")
+# A turbine with more rows than this is busy, and each of its slices is split into this many parts.
+BUSY_ROWS = 20_000_000
+BUSY_PARTS = 100
 
+# Any further turbine has under a hundredth of the rows, and its hourly slices are fine enough.
+MAX_BUSY_TURBINES = 100
 
-def sliced(
-    rows: DataFrame,
-    look_back: timedelta = timedelta(0),
-    look_ahead: timedelta = timedelta(0),
-    width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
-    """Put each reading into its time `slice`, and a copy into each slice that looks as far as it.
 
-    A window over `in_slice` is then right for the rows marked `is_own`. The copies are only there
-    to be looked at, and are dropped afterwards. `at` is the instant in microseconds.
-    """
-    at = F.unix_micros("event_ts")
-    first = time_slot(F.timestamp_micros(at - micros(look_ahead)), width)
-    last = time_slot(F.timestamp_micros(at + micros(look_back)), width)
-    copies = rows.select("*", at.alias("at"), F.explode(F.sequence(first, last)).alias("slice"))
-    return copies.withColumn("is_own", F.col("slice") == time_slot("event_ts", width))
+def busy_turbines(rows: DataFrame) -> list[str]:
+    """The ids of the turbines to split further. No result depends on which are named."""
+    counts = rows.where("device_id IS NOT NULL").groupBy("device_id").count()
+    busiest = counts.where(F.col("count") > BUSY_ROWS).orderBy(F.desc("count"))
+    return [row.device_id for row in busiest.limit(MAX_BUSY_TURBINES).collect()]
 
 
-def in_slice() -> WindowSpec:
-    return Window.partitionBy(*SLICE_KEY).orderBy("at")
+def is_busy(busy: Sequence[str]) -> Column:
+    return F.col("device_id").isin(list(busy))
 
 
-def trailing_sum(value: Column, length: timedelta) -> Column:
-    """The sum of a whole number from `length` before a row's instant, included, to it, excluded.
+def time_slice(time: str, busy: Sequence[str]) -> Column:
+    """The number of a row's slice, which within one turbine rises with `time`."""
+    fine = time_slot(time, SLICE_WIDTH / BUSY_PARTS)
+    return F.when(is_busy(busy), fine).otherwise(time_slot(time, SLICE_WIDTH)).alias("slice")
 
-    Spark recomputes a sliding frame for every row, which is quadratic in a busy turbine's rate.
-    The difference of two running sums is linear.
-    """
 
-    def until(before: int) -> Column:
-        frame = in_slice().rangeBetween(Window.unboundedPreceding, -before)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+def with_highest_before(
+    rows: DataFrame, name: str, value: Column, time: str, busy: Sequence[str]
+) -> DataFrame:
+    """Add the column `name`: the highest `value` in all of the turbine's earlier rows.
 
-    return until(1) - until(micros(length) + 1)
+    A turbine has each `time` once. The running maximum is taken within slices, and across the
+    maxima of the slices.
+    """
 
+    def highest_before(value: Column | str, order: str, *group: str) -> Column:
+        in_order = Window.partitionBy("device_id", *group).orderBy(order)
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-def earliest_since(value: Column, length: timedelta = timedelta(0)) -> Column:
-    """The lowest `value` from `length` before a row's instant to the end of the slice, in one pass."""
-    backwards = Window.partitionBy(*SLICE_KEY).orderBy(F.desc("at"))
-    return F.min(value).over(backwards.rangeBetween(Window.unboundedPreceding, micros(length)))
+    in_slices = rows.select("*", time_slice(time, busy))
+    carried = (
+        in_slices.groupBy("device_id", "slice")
+        .agg(F.max(value).alias("_carried"))
+        .withColumn("_carried", highest_before("_carried", "slice"))
+    )
+    highest = F.greatest("_carried", highest_before(value, time, "slice"))
+    joined = in_slices.join(carried, ["device_id", "slice"])
+    return joined.select(*rows.columns, highest.alias(name))
 
 
 def spans(rows: DataFrame, time: str, max_gap: timedelta, *totals: Column) -> DataFrame:
@@ -69,7 +76,7 @@ def spans(rows: DataFrame, time: str, max_gap: timedelta, *totals: Column) -> Da
 
 
 def joined_spans(parts: DataFrame, max_gap: timedelta, *totals: Column) -> DataFrame:
-    """Join each turbine's spans that overlap or lie at most `max_gap` apart, with their `totals`."""
+    """Join each turbine's spans that overlap or lie at most `max_gap` apart, and total them."""
     in_order = Window.partitionBy("device_id").orderBy("start_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustlake.analytics.estimates import distinct_readings
 from gustlake.operators import audits, offsets, positions, rescue
@@ -46,7 +45,8 @@ def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_reload_precheck(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per partition how many messages a reload would restore, from the offsets alone."""
-    counts = offsets.missing_counts(read_log(spark, sf_dir), read_source(spark, sf_dir, "hub_bronze"))
+    bronze = read_source(spark, sf_dir, "hub_bronze")
+    counts = offsets.missing_counts(read_log(spark, sf_dir), bronze)
     return counts.toDF("msg_partition", "retained_messages", "approx_missing")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,17 @@ from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import land_all, land_waves
 from gustlake.session import report_frame
 from gustlake.sources.datasets import read_source
-from gustlake.sources.landing import RECORDS_PER_FILE, export_json, inventory, read_records
+from gustlake.sources.landing import (
+    RECORDS_PER_FILE,
+    export_json,
+    inventory,
+    packing_small_files,
+    read_records,
+)
 from gustlake.storage.intermediate import materialize
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import DEFAULT_HINTS, FileIngest
+from gustlake.streaming.file_progress import batch_files
 from gustlake.streaming.runbook import run_file_path
 from gustlake.telemetry import BLADE_PITCH, FIELDS, INGEST_TS, RECORD, SOURCE_FILE, record_schema
 
@@ -35,14 +43,14 @@ SERVICE_FIELDS = """
 
 
 def file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load each upload as it lands; return one row per record, with what was rescued and its file."""
+    """Load each upload as it lands; return every record with its rescued keys and its file."""
     ingest = _load_wave_by_wave(Namespace.fresh(spark, "file_ingest"), sf_dir)
     bronze = ingest.table.read()
     return bronze.select(*_record_columns(bronze), rescued_keys(), _file_name())
 
 
 def file_ingest_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per upload: whether new fields failed its first run, which they were, and the table after it."""
+    """Per upload the new fields that failed its first run, and the table's counts after it."""
     ingest = FileIngest(Namespace.fresh(spark, "schema_evolution"))
     waves, rows_before = [], 0
     for wave in land_waves(ingest.namespace, sf_dir):
@@ -60,7 +68,7 @@ def file_ingest_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def file_ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a load between a write and its commit, restart it, rerun it idle; count rows per file."""
+    """Stop a load between a write and its commit, restart it and rerun it; count rows per file."""
     ingest = FileIngest(Namespace.fresh(spark, "file_restart"))
     land_all(ingest.namespace, sf_dir)
     batches = read_source(spark, sf_dir, "landing_files").count() / ingest.files_per_batch
@@ -97,7 +105,7 @@ def file_load_runbook(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def file_batch_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Drain the whole backlog, 100 files at a time, and report each batch's files, rows and time."""
+    """Drain the backlog, 100 files at a time, and report each batch's files, rows and time."""
     ingest = FileIngest(Namespace.fresh(spark, "file_progress"))
     land_all(ingest.namespace, sf_dir)
     reports = ingest.run()
@@ -107,8 +115,8 @@ def file_batch_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
         [(report.batch_id, report.input_rows, report.trigger_ms, run_rows) for report in reports],
         "batch_id bigint, input_rows bigint, trigger_ms bigint, run_rows bigint",
     )
-    file_counts = ingest.batch_files().groupBy("batch_id").agg(F.count("*").alias("file_count"))
-    return file_counts.join(batches, "batch_id")
+    files = batch_files(ingest.checkpoint).groupBy("batch_id")
+    return files.agg(F.count("*").alias("file_count")).join(batches, "batch_id")
 
 
 def landing_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,7 +130,8 @@ def landing_copied_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed files that repeat another under a new name, and so would be loaded twice."""
     namespace = Namespace.fresh(spark, "copied_files")
     land_all(namespace, sf_dir)
-    return copied_files(read_records(spark, [namespace.landing.path]))
+    with packing_small_files(spark):
+        return copied_files(read_records(spark, [namespace.landing.path]))
 
 
 def schema_inference_with_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,7 +139,9 @@ def schema_inference_with_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "inference")
     waves = list(land_waves(namespace, sf_dir, in_subfolders=True))
     subfolder = F.element_at(F.split(SOURCE_FILE, "/"), -2).cast("int")
-    profiles = profile_records(read_records(spark, [namespace.landing.create().path]), subfolder)
+    with packing_small_files(spark):
+        records = read_records(spark, [namespace.landing.create().path])
+        profiles = profile_records(records, subfolder)
     hints = StructType.fromDDL(DEFAULT_HINTS)
     columns = []
     for wave in waves:
@@ -152,11 +163,13 @@ def stored_schema_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     for wave in land_waves(namespace, sf_dir, in_subfolders=True):
         FileIngest(namespace).learn([namespace.landing / str(wave)], wave=wave)
     columns = [
-        (field.name, field.dataType.simpleString(), field.metadata["wave"], field.metadata["version"])
+        (field.name, field.dataType.simpleString(), *itemgetter("wave", "version")(field.metadata))
         for field in FileIngest(namespace).stored_schema.load() or []
     ]
     return report_frame(
-        spark, columns, "column_name string, column_type string, added_in_wave int, schema_version int"
+        spark,
+        columns,
+        "column_name string, column_type string, added_in_wave int, schema_version int",
     )
 
 
@@ -175,7 +188,7 @@ def rescue_nested_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_file_export(
     spark: SparkSession, sf_dir: str, records_per_file: int = RECORDS_PER_FILE
 ) -> DataFrame:
-    """Write `turbine_outbox` as JSON files of bounded size, and read it back as a file load would."""
+    """Write `turbine_outbox` as JSON files of bounded size, and read it back as a load would."""
     folder = Namespace.fresh(spark, "export").landing
     export_json(read_source(spark, sf_dir, "turbine_outbox"), folder, records_per_file)
     rows = parse_records(read_records(spark, [folder.path]), PITCHED_RECORD)

@@ -38,9 +38,8 @@ def temperature_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The low, middle and high values of every sensor, over all rows of both bronze tables."""
-    return measure_quantiles(
-        both_paths(read_source(spark, sf_dir, "hub_bronze"), read_source(spark, sf_dir, "file_bronze"))
-    )
+    messages = read_source(spark, sf_dir, "hub_bronze")
+    return measure_quantiles(both_paths(messages, read_source(spark, sf_dir, "file_bronze")))
 
 
 def sensor_limits_clipping(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def sensor_limits_clipping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def operating_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Assign each complete reading to one of five regimes, such as calm, full load or standstill."""
+    """Assign each complete reading to one of five regimes, such as calm or full load."""
     return models.operating_regimes(_readings(spark, sf_dir))
 
 

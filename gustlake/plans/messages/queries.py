@@ -40,7 +40,7 @@ def message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def message_ingest_incremental(
     spark: SparkSession, sf_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
-    """Run the load at `first_run_at`, when the log is whole, and once more; count what each adds."""
+    """Run the load at `first_run_at`, on the whole log and once more; count what each run adds."""
     namespace = Namespace.fresh(spark, "incremental")
     runs = []
     for log in growing_log(namespace, sf_dir, first_run_at):
@@ -87,13 +87,18 @@ def message_ingest_resume_expired(spark: SparkSession, sf_dir: str) -> DataFrame
         .join(stored, PARTITION, "left")
         .fillna(0, ["rows_added", "total_rows"])
         .select(
-            PARTITION, "committed_offset", "start_offset", "skipped_offsets", "rows_added", "total_rows"
+            PARTITION,
+            "committed_offset",
+            "start_offset",
+            "skipped_offsets",
+            "rows_added",
+            "total_rows",
         )
     )
 
 
 def message_ingest_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop the load between its second write and that commit, restart it, and count per partition."""
+    """Stop the load between its second write and that commit, restart it; count per partition."""
     namespace = Namespace.fresh(spark, "crash_recovery")
     a_third = max(read_log(spark, sf_dir).count() // 3, 1)
     log = StoredLog(namespace.folder / "log")

@@ -28,7 +28,7 @@ OUTBOX_KEY = ("device_id", "event_time")
 
 
 def safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reload `hub_bronze` from the log; count what was staged, present and missing, and the table."""
+    """Reload `hub_bronze` from the log; count the comparison, and the table before and after."""
     namespace = Namespace.fresh(spark, "reload")
     restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
     return _counts(spark, reload_messages(namespace, stream_log(spark, sf_dir)))
@@ -44,7 +44,7 @@ def safe_reload_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def safe_reload_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a reload before its merge, a second before its cleanup, finish a third; return the table."""
+    """The table after a reload stopped before its merge, one before cleanup, and a whole one."""
     namespace = Namespace.fresh(spark, "reload_restart")
     table = restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
     log = stream_log(spark, sf_dir)

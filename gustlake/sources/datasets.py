@@ -46,6 +46,9 @@ ENVELOPE_NAMES = {
     "timestampType": "timestamp_type",
 }
 
+# A large table is streamed in batches of this size, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A source table. Its schema is declared, so no job runs to discover it."""
@@ -54,7 +57,8 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A source table as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
+    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(TABLES[name]).options(**limits)
     # A file stream accepts a single file only through a pattern, hence the braces.
     return reader.parquet(f"{escape_glob(str(folder))}/{{{name}.parquet}}")
 

@@ -1,7 +1,7 @@
 """The landing folder: read its JSON records, take stock of it and put files into it.
 
 A landed file must not change, since a path is loaded only once. As everywhere in Spark, names that
-begin with a dot or an underscore are not read, which lets an uploader hide a file until it is whole.
+begin with a dot or an underscore are not read, so an uploader can hide a file until it is whole.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
@@ -19,21 +20,32 @@ from pyspark.sql import functions as F
 from gustlake.functions.text import file_name, plain_path
 from gustlake.functions.times import utc_day
 from gustlake.operators.payloads import JSON_TIME_FORMATS
+from gustlake.session import settings
 from gustlake.storage.locations import Location, escape_glob
 from gustlake.telemetry import SOURCE_FILE
 
 # Spark's default of a week would silently skip a new file with an old modification time.
 ANY_FILE_AGE = "3650000d"
 
-# Spark reckons 4 MB for opening a file, and so gives a task no more than 32 landed files, however
-# tiny. This lets it take 512, which also makes for fewer and larger files in the table.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 256 << 10}
-
 RECORDS_PER_FILE = 1000
 
 _NAMES_PER_BATCH = 10_000
 
 
+def packing_small_files(
+    spark: SparkSession, in_batches: bool = False
+) -> AbstractContextManager[None]:
+    """Settings under which many small files make few tasks, and so few files in the table.
+
+    By default Spark reckons 4 MB for opening a file, and spreads even a tiny batch over all cores.
+    """
+    packing = {"spark.sql.files.openCostInBytes": "256k"}
+    if in_batches:
+        packing["spark.sql.files.minPartitionNum"] = "4"
+        packing["spark.sql.files.maxPartitionBytes"] = "32m"
+    return settings(spark, packing)
+
+
 def stream_records(
     folder: Location, files_per_batch: int | None = None, whole_files: bool = False
 ) -> DataFrame:
@@ -77,7 +89,8 @@ def list_files(folder: Location) -> DataFrame:
     listing = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_us": pa.int64()})
 
     def entries(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = os.scandir(root) if is_mounted else system.get_file_info(arrow_fs.FileSelector(root))
+        children = arrow_fs.FileSelector(root)
+        found = os.scandir(root) if is_mounted else system.get_file_info(children)
         paths = (entry.path for entry in found)
         while chunk := list(islice(paths, _NAMES_PER_BATCH)):
             yield pa.record_batch({"path": chunk})

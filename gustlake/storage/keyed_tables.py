@@ -42,9 +42,12 @@ class KeyedTable:
         self.revisions.create(marked, self.layout)
         return self
 
+    def loads(self) -> list[str]:
+        return self.revisions.loads()
+
     def is_new(self) -> bool:
         """Whether nothing was ever upserted."""
-        return not self.revisions.loads()
+        return not self.loads()
 
     def read(self) -> DataFrame:
         return self._current(self.revisions.read())
@@ -70,7 +73,7 @@ class KeyedTable:
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        revision = len(self.revisions.loads())
+        revision = len(self.loads())
         changes = changes.withColumn(REVISION, F.lit(revision).cast("long"))
         applied = self.revisions.append_once(changes, load)
         if applied and (revision + 1) % LOADS_BETWEEN_FOLDS == 0 and self._is_worth_folding():
@@ -94,7 +97,7 @@ class KeyedTable:
         """
         if self.layout is None:
             return True
-        folded = [load for load in self.revisions.loads() if stream_of(load) is None]
+        folded = [load for load in self.loads() if stream_of(load) is None]
         return self.revisions.size() >= 2 * sum(map(self.revisions.size, folded))
 
     def _columns(self, stored: Sequence[str]) -> list[str]:
@@ -102,7 +105,7 @@ class KeyedTable:
         return [name for name in stored if name not in hidden]
 
     def _current(self, revisions: DataFrame) -> DataFrame:
-        if len(self.revisions.loads()) <= 1:
+        if len(self.loads()) <= 1:
             return revisions.where(~F.col(DELETED)).select(*self._columns(revisions.columns))
         newest = self._newest_sql("{revisions}", revisions.columns)
         return revisions.sparkSession.sql(newest, revisions=revisions)

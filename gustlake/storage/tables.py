@@ -70,7 +70,9 @@ class Table:
         return _layout_of(self.schema())
 
     def loads(self) -> list[str]:
-        return [name.removeprefix(f"{LOAD_ID}=") for name in self.data_folder().names()]
+        """The ids of the loads so far; none if the table has not been created."""
+        names = self.data_folder().names() if self.exists() else []
+        return [name.removeprefix(f"{LOAD_ID}=") for name in names]
 
     def size(self, load: str | None = None) -> int:
         """The bytes of the table's present files, or of those of one load."""
@@ -132,7 +134,7 @@ class Table:
 
     def replace(self, rows: DataFrame, layout: DayLayout | None = None) -> Table:
         """Swap the table's content for `rows` in one step."""
-        return self._swap(rows, layout, self.loads() if self.exists() else [])
+        return self._swap(rows, layout, self.loads())
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], layout: DayLayout | None = None
@@ -195,7 +197,7 @@ class Table:
             newest = {stream_of(load): load for load in replaced if stream_of(load)}
             for load in newest.values():
                 _load_folder(draft, load).create()
-            if self.exists() and self.loads() != replaced:
+            if self.loads() != replaced:
                 raise RuntimeError(f"{self.name} was written to while it was being rewritten")
             draft.rename(self._next_data_folder())
         self.register()
@@ -237,4 +239,6 @@ def _layout_of(schema: StructType) -> DayLayout | None:
 def _write(rows: DataFrame, folder: Location, layout: DayLayout | None) -> None:
     if layout:
         rows = rows.withColumn(layout.column, utc_day(layout.source))
-    rows.write.parquet(folder.path, partitionBy=layout and layout.column)
+    # The rename of the folder says that it is complete, so it needs no marker file.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.path, partitionBy=layout and layout.column)

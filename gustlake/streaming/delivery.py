@@ -9,26 +9,28 @@ last, so a batch that is repeated finds it as it was or has nothing left to do.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.functions.times import HOUR, micros, micros_between, time_slot, utc_day
+from gustlake.functions.times import HOUR, micros, micros_between, utc_day
 from gustlake.operators.copies import ARRIVAL, READING_KEY, first_per_key
 from gustlake.operators.payloads import message_readings, parse_messages
 from gustlake.operators.skew import join_per_key
-from gustlake.operators.timeline import SLICE_KEY, SLICE_WIDTH, spans
+from gustlake.operators.timeline import busy_turbines, spans, with_highest_before
 from gustlake.session import report_frame
 from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout, Table
-from gustlake.streaming.runs import AfterWrite, drain
+from gustlake.streaming.runs import AfterWrite, keep_up_to_date
 from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,
+    MAX_CLOCK_LEAD,
     MEASURES,
     MESSAGE_KEY,
     has_plausible_clock,
@@ -64,7 +66,7 @@ def drop_resends(
             stored = on_days(table.read(), "day", first.select(utc_day("event_ts")))
             table.append_once(first.join(stored, list(READING_KEY), "left_anti"), load)
 
-    drain(rows, namespace.checkpoint("distinct_readings"), write, [table], after_write)
+    keep_up_to_date(table, rows, namespace.checkpoint("distinct_readings"), write, after_write)
     return table
 
 
@@ -77,24 +79,28 @@ def late_readings(
     and before then. So a batch may also end between messages with the same enqueue time.
     """
     rows = message_readings(envelopes).where(has_plausible_clock()).select(*READING_KEY, *ENVELOPE)
-    deliveries = _with_newest_seen(_deliveries(rows))
-    last_delivery = namespace.keyed_table("last_delivery", ["device_id"]).create(deliveries.schema)
+    last_delivery = namespace.keyed_table("last_delivery", ["device_id"])
+    last_delivery.create(_deliveries(rows).schema)
     table = namespace.table("late_readings").create(
         _late(rows.withColumn("newest_seen_ts", F.col("event_ts"))).schema
     )
 
+    # No earlier reading is far ahead of the log's clock, so one that came promptly is not late.
+    is_delayed = micros_between("event_ts", ENQUEUED_TS) > micros(LATE_AFTER - MAX_CLOCK_LEAD)
+
     def write(batch: DataFrame, load: str) -> None:
-        with cached(batch, eager=True):
-            known = _deliveries(batch, last_delivery.read())
-            with cached(_with_newest_seen(known), eager=True) as delivered:
+        with cached(batch):
+            known, busy = _deliveries(batch, last_delivery.read()), busy_turbines(batch)
+            with cached(_with_newest_seen(known, busy)) as delivered:
                 behind = micros_between("oldest_ts", "newest_seen_ts")
                 suspects = delivered.where(behind > micros(LATE_AFTER))
-                table.append_once(_late(join_per_key(batch, suspects, _DELIVERY)), load)
+                judged = join_per_key(batch.where(is_delayed), suspects, _DELIVERY)
+                table.append_once(_late(judged), load)
                 last = F.max_by(F.struct(*delivered.columns), ENQUEUED_TS).alias("last")
                 per_turbine = delivered.groupBy("device_id").agg(last)
                 last_delivery.upsert(per_turbine.select("last.*"), load)
 
-    drain(rows, namespace.checkpoint("late_readings"), write, [table], after_write)
+    keep_up_to_date(table, rows, namespace.checkpoint("late_readings"), write, after_write)
     return table
 
 
@@ -122,7 +128,7 @@ def silence_alerts(
             last = [F.max("end_ts").alias(end) for end in ("start_ts", "end_ts")]
             last_heard.upsert(heard.groupBy("device_id").agg(*last), load)
 
-    drain(rows, namespace.checkpoint("silence_alerts"), write, [table], after_write)
+    keep_up_to_date(table, rows, namespace.checkpoint("silence_alerts"), write, after_write)
     return table
 
 
@@ -152,7 +158,7 @@ def count_senders(
         summary = (0, _trimmed(counts, SENDER_COUNTERS), total)
         table.upsert(report_frame(namespace.spark, [summary], _SENDER_SUMMARY), load)
 
-    drain(rows, namespace.checkpoint("sender_counters"), write, [table], after_write)
+    keep_up_to_date(table, rows, namespace.checkpoint("sender_counters"), write, after_write)
     return table
 
 
@@ -187,27 +193,13 @@ def _deliveries(rows: DataFrame, remembered: DataFrame | None = None) -> DataFra
     )
 
 
-def _with_newest_seen(deliveries: DataFrame) -> DataFrame:
-    """Raise `newest_seen_ts` to the newest instant of all the turbine's earlier deliveries.
-
-    The running maximum is taken within time slices, and across the maxima of the slices.
-    """
-
-    def before(*order: str, within: tuple[str, ...]) -> Window:
-        return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
+def _with_newest_seen(deliveries: DataFrame, busy: Sequence[str]) -> DataFrame:
+    """Raise `newest_seen_ts` to the newest instant of all the turbine's earlier deliveries."""
     newest = F.greatest("newest_ts", "newest_seen_ts")
-    in_slices = deliveries.withColumn("slice", time_slot(ENQUEUED_TS, SLICE_WIDTH))
-    carried = (
-        in_slices.groupBy(*SLICE_KEY)
-        .agg(F.max(newest).alias("carried"))
-        .withColumn("carried", F.max("carried").over(before("slice", within=("device_id",))))
-    )
-    in_this_slice = F.max(newest).over(before(ENQUEUED_TS, within=SLICE_KEY))
     return (
-        in_slices.join(carried, list(SLICE_KEY))
-        .withColumn("newest_seen_ts", F.greatest("newest_seen_ts", "carried", in_this_slice))
-        .select(*deliveries.columns)
+        with_highest_before(deliveries, "newest_before", newest, ENQUEUED_TS, busy)
+        .withColumn("newest_seen_ts", F.greatest("newest_seen_ts", "newest_before"))
+        .drop("newest_before")
     )
 
 

@@ -1,0 +1,44 @@
+"""Which files a load has taken and which still wait, according to its checkpoint."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gustlake.functions.text import plain_path
+from gustlake.sources.landing import readable_files
+from gustlake.storage.locations import Location, escape_glob
+
+# With more files waiting than this, the whole folder stands for them.
+MAX_NAMED_FILES = 20_000
+
+
+def batch_files(checkpoint: Location) -> DataFrame:
+    """The `batch_id` and `path` of each file that a batch has taken, empty files included.
+
+    Spark lists them in one file per batch, of which every tenth repeats all the earlier ones.
+    """
+    folder = checkpoint / "sources/0"
+    names = sorted(folder.names(), key=lambda name: int(name.removesuffix(".compact")))
+    start = max((at for at, name in enumerate(names) if name.endswith(".compact")), default=0)
+    lists = [escape_glob((folder / name).path) for name in names[start:]]
+    entries = checkpoint.spark.read.schema("batchId bigint, path string").json(lists)
+    return entries.where("path IS NOT NULL").select(
+        F.col("batchId").alias("batch_id"), plain_path("path").alias("path")
+    )
+
+
+def waiting_files(landing: Location, checkpoint: Location) -> list[Location | str]:
+    """Files or folders that together hold all that no finished batch has taken."""
+    finished = [int(name) for name in (checkpoint / "commits").names()]
+    if not finished:
+        return [landing]
+    loaded = batch_files(checkpoint).where(F.col("batch_id") <= max(finished))
+    landed = readable_files(landing)
+    same_file = _without_scheme(landed["path"]) == _without_scheme(loaded["path"])
+    waiting = landed.join(loaded, same_file, "left_anti").limit(MAX_NAMED_FILES + 1).collect()
+    return [path for (path,) in waiting] if len(waiting) <= MAX_NAMED_FILES else [landing]
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[\w+.-]+:/*", "")

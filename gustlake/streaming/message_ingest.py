@@ -15,11 +15,19 @@ from gustlake.operators.payloads import inspect_messages, message_rows, parse_me
 from gustlake.operators.positions import unread_messages
 from gustlake.storage.intermediate import cached
 from gustlake.storage.namespace import Namespace
-from gustlake.streaming.runs import AfterWrite, BatchReport, append_stream, drain
+from gustlake.streaming.runs import (
+    AfterWrite,
+    BatchReport,
+    append_stream,
+    drain,
+    require_checkpoint,
+)
 from gustlake.telemetry import INGEST_TS, RECORD
 
 MESSAGE_TABLE = "message_bronze"
 
+_REMEDY = "load once from the positions that the table shows (--skip-loaded)"
+
 
 def ingest_messages(
     namespace: Namespace,
@@ -36,10 +44,12 @@ def ingest_messages(
     from an earlier consumer: messages below them are passed by, and offsets that have expired
     meanwhile are no error.
     """
-    if positions is not None:
+    table, checkpoint = namespace.table(name), namespace.checkpoint(name)
+    if positions is None:
+        require_checkpoint(checkpoint, table, _REMEDY)
+    else:
         envelopes = unread_messages(envelopes, positions)
-    rows = stamped(parse_messages(envelopes, schema))
-    return append_stream(rows, namespace.table(name), namespace.checkpoint(name), after_write)
+    return append_stream(stamped(parse_messages(envelopes, schema)), table, checkpoint, after_write)
 
 
 def merge_messages(
@@ -100,5 +110,5 @@ def ingest_with_dead_letters(
             bronze.append_once(accepted(messages), load)
             dead_letters.append_once(rejected(messages), load)
 
-    outputs = [bronze, dead_letters]
-    return drain(inspected, namespace.checkpoint(name), write, outputs, after_write)
+    checkpoint = require_checkpoint(namespace.checkpoint(name), bronze, _REMEDY)
+    return drain(inspected, checkpoint, write, [bronze, dead_letters], after_write)

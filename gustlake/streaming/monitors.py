@@ -9,32 +9,25 @@ order of arrival or on where batches end. Each drains what is new and returns it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.text import file_name
-from gustlake.functions.times import micros, utc_day, utc_hour
+from gustlake.functions.times import micros, time_slot, utc_day, utc_hour
 from gustlake.operators.copies import ARRIVAL, READING_KEY
 from gustlake.operators.payloads import message_readings
 from gustlake.operators.rescue import parse_records
-from gustlake.operators.timeline import (
-    SLICE_KEY,
-    SLICE_WIDTH,
-    earliest_since,
-    in_slice,
-    joined_spans,
-    sliced,
-    spans,
-    trailing_sum,
-)
+from gustlake.operators.skew import join_per_key
+from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
+from gustlake.operators.timeline import busy_turbines, joined_spans, spans
 from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
-from gustlake.storage.tables import DayLayout
-from gustlake.streaming.runs import AfterWrite, drain
+from gustlake.storage.tables import DayLayout, Table
+from gustlake.streaming.runs import AfterWrite, keep_up_to_date
 from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,
@@ -51,7 +44,7 @@ SESSION_GAP = timedelta(minutes=30)
 WARNING_LEAD = timedelta(minutes=30)
 
 # An aggregate that can also combine its own results (sum, min or max), and what it aggregates.
-Total = tuple[Callable[[str], Column], Column]
+Tally = tuple[Callable[[str], Column], Column]
 
 
 def latest_state(
@@ -76,7 +69,8 @@ def latest_state(
             # Spark saves the state of a repeated batch only if the batch is evaluated again.
             changed.write.format("noop").mode("append").save()
 
-    drain(newest, namespace.checkpoint("latest_state"), write, [table], after_write, "update")
+    checkpoint = namespace.checkpoint("latest_state")
+    keep_up_to_date(table, newest, checkpoint, write, after_write, output_mode="update")
     return table
 
 
@@ -84,7 +78,8 @@ def hourly_stats(
     namespace: Namespace, envelopes: DataFrame, after_write: AfterWrite | None = None
 ) -> KeyedTable:
     """Per turbine and UTC hour its readings and faults, and figures of the measures in range."""
-    rows = message_readings(envelopes, "wind_speed_mps", "power_output_kw", "nacelle_temp_c", "status")
+    measures = "wind_speed_mps", "power_output_kw", "nacelle_temp_c"
+    rows = message_readings(envelopes, *measures, "status")
     wind, power = if_in_range("wind_speed_mps"), if_in_range("power_output_kw")
     totals = {
         **_reading_counts(),
@@ -149,7 +144,7 @@ def reporting_sessions(
     are upserted, and those that a late reading joined to an earlier one are deleted.
     """
     rows = message_readings(envelopes, "status")
-    counts = F.count("*").alias("reading_count"), F.count_if(has_status("FAULT")).alias("fault_count")
+    counts = [total(value).alias(name) for name, (total, value) in _reading_counts().items()]
     schema = spans(rows, "event_ts", SESSION_GAP, *counts).schema
     table = namespace.keyed_table("reporting_sessions", ["device_id", "start_ts"]).create(schema)
 
@@ -166,10 +161,12 @@ def reporting_sessions(
                 F.collect_list("old_start").alias("old_starts"),
             )
             with cached(sessions.where("grew")) as grown:
-                absorbed = "explode(array_remove(old_starts, start_ts)) AS start_ts"
-                table.upsert(grown.select(*schema.names), load, grown.selectExpr("device_id", absorbed))
+                absorbed = grown.selectExpr(
+                    "device_id", "explode(array_remove(old_starts, start_ts)) AS start_ts"
+                )
+                table.upsert(grown.select(*schema.names), load, deleted=absorbed)
 
-    drain(rows, namespace.checkpoint("reporting_sessions"), write, [table], after_write)
+    keep_up_to_date(table, rows, namespace.checkpoint("reporting_sessions"), write, after_write)
     return table
 
 
@@ -178,61 +175,64 @@ def warned_faults(
 ) -> KeyedTable:
     """Each fault instant that had warnings in the half hour before, with their number and times.
 
-    Warnings and faults are kept in a second table, and a batch recomputes just the time slices that
+    Warnings and faults are kept in a second table, and a batch recomputes just the half hours that
     it can affect. Running totals take the place of a join, so pairs are never formed.
     """
     rows = message_readings(envelopes, "status").where(has_status("WARN", "FAULT"))
-    rows = rows.select(*READING_KEY, "status")
-    signals = namespace.table("fault_signals").create(rows.schema, DayLayout("day", "event_ts"))
+    rows = rows.select(*READING_KEY, "status", F.lit(True).alias("is_affected"))
+    signals = namespace.table("fault_signals")
+    signals.create(rows.drop("is_affected").schema, DayLayout("day", "event_ts"))
     table = namespace.keyed_table(
         "warned_faults", ["device_id", "fault_ts"], DayLayout("day", "fault_ts")
-    ).create(_warned_faults(sliced(rows)).schema)
+    ).create(_warned_faults(rows).schema)
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch.distinct()) as new:
-            slices = sliced(new, look_back=WARNING_LEAD)
-            if signals.loads():
-                nearby = on_days(signals.read(), "day", slices.select(_days_seen_from_slice()))
-                stored = sliced(nearby.drop("day"), look_back=WARNING_LEAD)
-                touched = slices.select(*SLICE_KEY).distinct()
-                slices = slices.unionByName(stored.join(touched, list(SLICE_KEY), "left_semi"))
-            table.upsert(_warned_faults(slices), load)
-            signals.append_once(new, load)
-
-    drain(rows, namespace.checkpoint("warned_faults"), write, [table], after_write)
+            known = new.unionByName(_signals_near(signals, new)) if signals.loads() else new
+            with cached(known):
+                table.upsert(_warned_faults(known, busy_turbines(known)), load)
+                signals.append_once(new.drop("is_affected"), load)
+
+    keep_up_to_date(table, rows, namespace.checkpoint("warned_faults"), write, after_write)
     return table
 
 
-def _days_seen_from_slice() -> Column:
-    start = F.col("slice") * micros(SLICE_WIDTH)
-    ends = start - micros(WARNING_LEAD), start + (micros(SLICE_WIDTH) - 1)
-    return F.explode(F.array(*[utc_day(F.timestamp_micros(end)) for end in ends]))
+def _signals_near(signals: Table, new: DataFrame) -> DataFrame:
+    """A new signal affects its own half hour and the next, which look back into the one before."""
+    slot = time_slot("event_ts", WARNING_LEAD)
+    slots = (
+        new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("device_id", (slot + F.col("step")).alias("slot"))
+        .agg((F.max("step") >= 0).alias("is_affected"))
+    )
+    days = slots.select(utc_day(F.timestamp_micros(F.col("slot") * micros(WARNING_LEAD))))
+    stored = on_days(signals.read(), "day", days).withColumn("slot", slot)
+    return join_per_key(stored, slots, ["device_id", "slot"]).select(*new.columns)
 
 
-def _warned_faults(slices: DataFrame) -> DataFrame:
+def _warned_faults(signals: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+    instants = signals.groupBy(*READING_KEY).agg(
+        F.expr("any(status = 'WARN') AS warns"),
+        F.expr("any(status = 'FAULT' AND is_affected) AS fails"),
+    )
     warning_ts = F.when(F.col("warns"), F.col("event_ts"))
-    earlier = in_slice().rowsBetween(Window.unboundedPreceding, -1)
     warnings = {
-        "warning_count": trailing_sum(F.col("warns").cast("int"), WARNING_LEAD),
-        "last_warning_ts": F.max(warning_ts).over(earlier),
-        "first_warning_ts": earliest_since(warning_ts, WARNING_LEAD),
+        "warning_count": Total(F.col("warns").cast("int")),
+        "first_warning_ts": Earliest(warning_ts),
+        "last_warning_ts": Latest(warning_ts),
     }
     return (
-        slices.groupBy(*SLICE_KEY, "is_own", "at", "event_ts")
-        .agg(F.expr("any(status = 'WARN') AS warns"), F.expr("any(status = 'FAULT') AS fails"))
-        .withColumns(warnings)
-        .where("is_own AND fails AND warning_count > 0")
-        .selectExpr(
-            "device_id", "event_ts AS fault_ts", "warning_count", "first_warning_ts", "last_warning_ts"
-        )
+        with_figures(instants, WARNING_LEAD, warnings, busy)
+        .where("fails AND warning_count > 0")
+        .select("device_id", F.col("event_ts").alias("fault_ts"), *warnings)
     )
 
 
-def _count_where(condition: Column) -> Total:
+def _count_where(condition: Column) -> Tally:
     return F.sum, condition.cast("long")
 
 
-def _reading_counts() -> dict[str, Total]:
+def _reading_counts() -> dict[str, Tally]:
     return {"reading_count": (F.sum, F.lit(1)), "fault_count": _count_where(has_status("FAULT"))}
 
 
@@ -241,7 +241,7 @@ def _accumulate(
     name: str,
     rows: DataFrame,
     time: str,
-    totals: Mapping[str, Total],
+    totals: Mapping[str, Tally],
     derived: Mapping[str, Column],
     after_write: AfterWrite | None,
 ) -> KeyedTable:
@@ -263,5 +263,5 @@ def _accumulate(
             stored = table.lookup(new, keys, utc_day(time))
             table.upsert(combined(new.unionByName(stored)), load)
 
-    drain(parts, namespace.checkpoint(name), write, [table], after_write)
+    keep_up_to_date(table, parts, namespace.checkpoint(name), write, after_write)
     return table

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gustlake.session import settings
 from gustlake.storage.keyed_tables import KeyedTable
 from gustlake.storage.locations import Location
-from gustlake.storage.tables import Table, batch_load_id
+from gustlake.storage.tables import Table, batch_load_id, stream_of
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,13 @@ _MOUNTED_SETTINGS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream would start from the beginning on a table that a stream has already filled."""
+
+
 class BatchReport(NamedTuple):
+    """A finished batch. Its rows are the table's `load` of that id."""
+
     batch_id: int
     load: str
     input_rows: int
@@ -106,6 +112,26 @@ def append_stream(
     return drain(stream, checkpoint, write, [table.create(stream.schema)], after_write)
 
 
+def require_checkpoint(checkpoint: Location, table: Table | KeyedTable, remedy: str) -> Location:
+    """Return the checkpoint, unless it is gone and a run would add every row a second time."""
+    if not checkpoint.exists() and any(map(stream_of, table.loads())):
+        raise LostCheckpointError(f"{table.name} has rows, but {checkpoint} is missing: {remedy}")
+    return checkpoint
+
+
+def keep_up_to_date(
+    table: Table | KeyedTable,
+    stream: DataFrame,
+    checkpoint: Location,
+    write: BatchWriter,
+    after_write: AfterWrite | None = None,
+    output_mode: str = "append",
+) -> None:
+    """`drain` for a table of results that is derived from this stream alone."""
+    require_checkpoint(checkpoint, table, "derive the table anew in another schema")
+    drain(stream, checkpoint, write, [table], after_write, output_mode)
+
+
 def batch_reports(query: StreamingQuery, counted: dict[int, int | None]) -> list[BatchReport]:
     """Log and return the batches that a stopped query finished. Idle triggers are left out."""
     reports = []

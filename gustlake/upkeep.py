@@ -43,7 +43,8 @@ def compact(table: Table, layout: DayLayout, target_file_bytes: int = TARGET_FIL
 
     def repacked(rows: DataFrame) -> DataFrame:
         return (
-            rows.withColumns({layout.column: utc_day(layout.source), "_part": F.spark_partition_id()})
+            rows.withColumn(layout.column, utc_day(layout.source))
+            .withColumn("_part", F.spark_partition_id())
             .repartitionByRange(file_count, layout.source, "_part")
             .drop("_part")
             .sortWithinPartitions(layout.column, layout.source)

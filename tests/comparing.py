@@ -23,7 +23,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Order does not matter, repeats do, NaN equals NaN and doubles may differ in the last digits."""
+    """Order does not matter, repeats do, NaN equals NaN and doubles may differ slightly."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     wanted = sorted(expected, key=_order)
     for row, wanted_row in zip(found, wanted):

@@ -30,7 +30,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4, 2]",  # Four cores, and a second attempt for a task that fails.
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

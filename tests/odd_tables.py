@@ -1,4 +1,4 @@
-"""Rows at the edges of what each source table may hold. All are made up, some corrupt on purpose."""
+"""Rows at the edges of what the source tables may hold: made up, and some corrupt on purpose."""
 
 from __future__ import annotations
 

@@ -18,11 +18,6 @@ from gustlake.storage.namespace import Namespace
 
 START = datetime(2026, 3, 7, tzinfo=UTC)
 
-READING_DDL = (
-    "device_id string, event_ts timestamp, wind_speed_mps double, rotor_rpm double, "
-    "power_output_kw double, nacelle_temp_c double, status string"
-)
-
 
 def at(minute: float) -> datetime:
     return START + timedelta(minutes=minute)

@@ -75,7 +75,8 @@ def test_refining_repairs_validates_and_unifies(loaded):
         loaded.table("telemetry").select("event_ts", "rotor_rpm", "source_kind", "copy_count"),
         [(at(0), 12.0, "messages", 2), (at(1), 12.0, "messages", 1), (at(9), 7.5, "files", 1)],
     )
-    assert loaded.table("file_quarantine").count() == loaded.table("message_quarantine").count() == 1
+    assert loaded.table("file_quarantine").count() == 1
+    assert loaded.table("message_quarantine").count() == 1
 
 
 def test_an_export_is_loaded_by_another_deployment_after_one_restart(loaded, empty):

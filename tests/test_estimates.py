@@ -139,7 +139,8 @@ def test_fault_risk_ranks_and_calibrates_later_readings(spark, fleet, readings):
 
     assert (rows.fault_follows == labels).all() and risk.between(0, 1).all()
     assert area_under_curve(risk, labels) >= area_under_curve(rows.status == "WARN", labels) - 0.05
-    assert ((risk - labels) ** 2).mean() < ((training.faults_within_hour.mean() - labels) ** 2).mean()
+    training_rate = training.faults_within_hour.mean()
+    assert ((risk - labels) ** 2).mean() < ((training_rate - labels) ** 2).mean()
 
 
 def test_estimated_wind_halves_the_error_of_the_mean(spark, fleet):

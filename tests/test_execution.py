@@ -28,7 +28,8 @@ def explained(capsys):
 
 def test_parsing_needs_no_shuffle_and_no_python(spark, tables, explained):
     log = read_log(spark, tables)
-    for rows in (parse_messages(log), parse_records(log.selectExpr("string(value) record"), RECORD)):
+    records = log.selectExpr("string(value) AS record")
+    for rows in (parse_messages(log), parse_records(records, RECORD)):
         assert not re.search("Exchange|Python|Arrow", explained(rows))
 
 

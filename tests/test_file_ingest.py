@@ -16,6 +16,7 @@ from gustlake.plans.drills import Interruption, stop_at
 from gustlake.sources.landing import land_files, landed_records, list_files
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import FileIngest, NewColumnsError
+from gustlake.streaming.runs import LostCheckpointError
 from gustlake.telemetry import BLADE_PITCH, INGEST_TS, RECORD, RESCUED_DATA, SOURCE_FILE
 from tests.comparing import assert_rows
 from tests.samples import at, frame, land, line, local_path
@@ -135,6 +136,29 @@ def test_a_reload_inserts_absent_files_once_also_into_a_compacted_table(namespac
     assert_rows(ingest.reload(), [("loaded.json", 1, 1, 0, 1), ("lost.json", 2, 2, 0, 2)])
 
 
+def test_a_lost_checkpoint_stops_the_load_until_it_is_rebuilt(namespace):
+    ingest = FileIngest(namespace, columns=RECORD)
+    land(namespace, {"before.json": line()})
+    ingest.run()
+    ingest.checkpoint.rename(namespace.checkpoint("mislaid"))
+    land(namespace, {"after.json": line()})
+    with pytest.raises(LostCheckpointError):
+        ingest.run()
+
+    FileIngest(namespace, columns=RECORD, skip_loaded=True).run()
+    assert ingest.run() == []
+    names = ingest.table.read().select(file_name(SOURCE_FILE))
+    assert_rows(names, [("before.json",), ("after.json",)])
+
+
+def test_a_batch_of_only_empty_or_loaded_files_is_reported(namespace):
+    ingest = FileIngest(namespace, columns=RECORD, files_per_batch=1, skip_loaded=True)
+    land(namespace, {"a.json": line()})
+    ingest.run()
+    land(namespace, {"empty.json": "", "again/a.json": line()})
+    assert [batch.input_rows for batch in ingest.run()] == [0, 0]
+
+
 def test_landed_files_keep_name_time_and_size_and_are_counted_when_empty(spark, namespace):
     files = [("a b.json", "ü\r\n \t\n\r\n{}", at(0)), ("empty.json", "", at(-(10**6)))]
     ddl = "file_name string, file_text string, modified_ts timestamp"

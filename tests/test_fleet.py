@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gustlake.analytics.limits import sensor_limits
+from gustlake.operators import timeline
 from gustlake.operators.percentiles import exact_percentiles
+from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
 from gustlake.plans.fleet import queries
 from gustlake.sources.datasets import read_source
 from tests.comparing import assert_matches_sql, assert_rows
@@ -18,6 +22,11 @@ from tests.samples import frame, message_bronze, record
 
 VALUES = st.integers(-(2**62), 2**62) | st.integers(-5, 5) | st.integers(2**21 - 2, 2**21 + 2)
 
+# Times around 1970 that lie on, or a microsecond beside, a multiple of nine seconds.
+MICROSECONDS = st.builds(
+    lambda steps, beside: steps * 9_000_000 + beside, st.integers(-600, 600), st.integers(-1, 1)
+)
+
 
 @pytest.fixture(scope="module")
 def busy_fleet(spark, tmp_path_factory) -> str:
@@ -29,7 +38,7 @@ def busy_fleet(spark, tmp_path_factory) -> str:
             if chance.random() < (0.01 if turbine == "busy" else 0.3):
                 status = chance.choice(["OK", "WARN", "FAULT", "FAULT", "SERVICE", None])
             values = {
-                "nacelle_temp_c": chance.choices([20.5, 21.25, 31.0, 45.0, None], [9, 9, 1, 1, 1])[0],
+                "nacelle_temp_c": chance.choice([20.5, 21.25] * 9 + [31.0, 45.0, None]),
                 "power_output_kw": chance.paretovariate(1),
             }
             records.append(record(minute, device_id=turbine, status=status, **values))
@@ -41,10 +50,41 @@ def busy_fleet(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "plan", [queries.daily_energy_availability, queries.fault_episodes, queries.temperature_spikes]
 )
-def test_working_in_time_slices_changes_no_result(spark, busy_fleet, plan):
+def test_splitting_a_busy_turbine_changes_no_result(spark, busy_fleet, monkeypatch, plan):
+    monkeypatch.setattr(timeline, "BUSY_ROWS", 500)
+    assert timeline.busy_turbines(read_source(spark, busy_fleet, "hub_bronze")) == ["busy"]
     assert_matches_sql(plan(spark, busy_fleet), plan.__name__, busy_fleet)
 
 
+@given(times=st.lists(MICROSECONDS, min_size=50, unique=True))
+@example(times=[0, 1, 1_800_000_000, 1_800_000_001, -1_800_000_000, 17_999_999, 18_000_000])
+def test_sliding_figures_equal_a_look_at_every_pair(spark, times):
+    length, epoch = timedelta(minutes=30), datetime.fromtimestamp(0, UTC)
+    instants = [epoch + timedelta(microseconds=time) for time in times]
+
+    def described(window: list[datetime]) -> tuple:
+        return len(window), min(window, default=None), max(window, default=None)
+
+    expected = [
+        (
+            turbine,
+            own,
+            *described([other for other in instants if own - length <= other < own]),
+            *described([other for other in instants if own < other <= own + length]),
+        )
+        for turbine in ("busy", "plain")
+        for own in instants
+    ]
+    values = {Total: F.lit(1), Earliest: F.col("event_ts"), Latest: F.col("event_ts")}
+    figures = {
+        f"{kind.__name__}_{ahead}": kind(value, ahead)
+        for ahead in (False, True)
+        for kind, value in values.items()
+    }
+    readings = frame(spark, "device_id string, event_ts timestamp", [row[:2] for row in expected])
+    assert_rows(with_figures(readings, length, figures, busy=["busy"]), expected)
+
+
 def test_a_history_too_long_for_one_task_gets_the_same_limits(spark, busy_fleet):
     limits = sensor_limits(read_source(spark, busy_fleet, "hub_bronze"), max_rows_in_task=500)
     assert_matches_sql(limits, "sensor_limits_clipping", busy_fleet)

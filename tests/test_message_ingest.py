@@ -1,8 +1,9 @@
-"""The message path: load, reload, dead letters, archive and publishing. All messages are made up."""
+"""The message path: load, reload, dead letters, archive and publishing. Messages are made up."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.positions import stored_positions
@@ -19,7 +20,8 @@ from gustlake.streaming.message_ingest import (
 )
 from gustlake.streaming.publish import publish_stream
 from gustlake.streaming.reload import reload_messages, staging_table
-from gustlake.telemetry import INGEST_TS, MESSAGE_KEY, OFFSET
+from gustlake.streaming.runs import LostCheckpointError
+from gustlake.telemetry import INGEST_TS, OFFSET
 from tests.comparing import assert_rows, rows_of
 from tests.samples import envelope, frame, healthy, local_path, send
 
@@ -55,6 +57,31 @@ def test_a_stopped_batch_is_stored_and_reported_once(namespace, stopped_batch):
     assert stored_offsets(namespace) == [0, 1, 2, 3]
 
 
+def test_a_task_that_dies_halfway_leaves_no_row_twice(namespace):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A made-up loss of the executor")
+
+    log = send(namespace, healthy(range(50))).stream()
+    ingest_messages(namespace, log.mapInArrow(dying_once, log.schema))
+    assert stored_offsets(namespace) == list(range(50))
+
+
+def test_a_lost_checkpoint_stops_the_load_until_it_is_rebuilt(namespace):
+    log = send(namespace, healthy([0, 1]))
+    ingest_messages(namespace, log.stream())
+    namespace.checkpoint(MESSAGE_TABLE).rename(namespace.checkpoint("mislaid"))
+    send(namespace, healthy([2]))
+    with pytest.raises(LostCheckpointError):
+        ingest_messages(namespace, log.stream())
+
+    positions = stored_positions(namespace.table(MESSAGE_TABLE).read())
+    ingest_messages(namespace, log.stream(), positions=positions)
+    assert ingest_messages(namespace, log.stream()) == []
+    assert stored_offsets(namespace) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("step", ["staged", "merged"])
 def test_a_new_process_repeats_a_stopped_reload(spark, tmp_path, step):
     stopped, restarted = (Namespace(spark, "spark_catalog", step, str(tmp_path)) for _ in range(2))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from gustlake.operators import timeline
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.expected import expected_sql
 from gustlake.sources.datasets import ENVELOPE_NAMES, TABLES
@@ -15,7 +16,7 @@ from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming import delivery, monitors
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.samples import at, envelope, envelopes, frame, land, line, send
+from tests.samples import at, envelope, frame, land, line, send
 
 # Made-up messages in three batches: the minute of arrival, turbine, minute of reading and status.
 # Minute 0 is midnight.
@@ -85,6 +86,11 @@ def same_as_tables(spark, log, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(autouse=True)
+def some_turbines_are_busy(monkeypatch):
+    monkeypatch.setattr(timeline, "BUSY_ROWS", 2)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_stopped_midway_ends_as_if_it_saw_the_log_whole(namespace, log, same_as_tables, name):
     land(namespace, FILES)

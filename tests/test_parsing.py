@@ -19,7 +19,9 @@ from tests.comparing import assert_rows, rows_of
 from tests.plain_json import TEXTS, as_object, is_same, split
 from tests.samples import START, envelope, envelopes, frame, line, record
 
-SCHEMA = "id string, x double, y bigint, on boolean, box struct<x:double,id:string>, ys array<bigint>"
+SCHEMA = (
+    "id string, x double, y bigint, on boolean, box struct<x:double,id:string>, ys array<bigint>"
+)
 
 EDGE_CASES = [
     '{"id":"a","x":1.5,"y":2}',

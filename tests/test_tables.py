@@ -153,7 +153,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("layout", [None, BY_DAY])
 def test_a_keyed_table_shows_each_keys_last_revision(spark, namespace, monkeypatch, layout):
     def rows(*values):
-        return frame(spark, "seen timestamp, note string", [(at(key), note) for key, note in values])
+        notes = [(at(minute), note) for minute, note in values]
+        return frame(spark, "seen timestamp, note string", notes)
 
     monkeypatch.setattr(keyed_tables, "LOADS_BETWEEN_FOLDS", 3)
     loads = [batch_load_id("stream", batch) for batch in range(4)]
