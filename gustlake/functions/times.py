@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,12 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
+def is_on_day(time: str, day: date) -> Column:
+    """Whether `time` lies in a UTC day, as a range by which Parquet can skip row groups."""
+    midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
+    return (F.col(time) >= midnight) & (F.col(time) < midnight + DAY)
+
+
 def utc_hour(time: Column | str) -> Column:
     """The beginning of the UTC hour."""
     return F.timestamp_micros(time_slot(time, HOUR) * micros(HOUR))

@@ -6,6 +6,7 @@ rows before anything is shuffled, however often a message is stored or however f
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,11 @@ from gustlake.telemetry import MESSAGE_KEY, OFFSET, PARTITION
 # What identifies a message while it is still an envelope.
 ENVELOPE_KEY = ("partition", "offset")
 
-# With more partitions in a batch than this, one offset range stands for all of them.
-MAX_LISTED_PARTITIONS = 128
+# A batch with more partitions than this is compared with the whole table.
+MAX_LISTED_PARTITIONS = 10_000
+
+# More ranges than this make a filter too long for the JVM to compile, so partitions share them.
+MAX_OFFSET_RANGES = 8
 
 # A task orders at most this many words of a partition.
 WORDS_PER_BLOCK = 1 << 18
@@ -67,15 +71,16 @@ def near_offsets_of(bronze: DataFrame, batch: DataFrame) -> DataFrame:
 
     The ranges reach the scan as literals, so Parquet skips the row groups of older loads.
     """
-    ends = F.min(OFFSET), F.max(OFFSET)
-    ranges = batch.groupBy(PARTITION).agg(*ends).limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(ranges) > MAX_LISTED_PARTITIONS:
-        return bronze.where(F.col(OFFSET).between(*batch.agg(*ends).first()))
-    tests = [
-        f"{PARTITION} = {partition} AND {OFFSET} BETWEEN {low} AND {high}"
-        for partition, low, high in ranges
-    ]
-    return bronze.where(" OR ".join(tests) or "false")
+    ranges = batch.groupBy(PARTITION).agg(F.min(OFFSET).alias("low"), F.max(OFFSET))
+    listed = ranges.orderBy("low").limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return bronze
+    tests, sharing = ["false"], math.ceil(len(listed) / MAX_OFFSET_RANGES) or 1
+    for start in range(0, len(listed), sharing):
+        partitions, lows, highs = zip(*listed[start : start + sharing])
+        among = f"{PARTITION} IN ({', '.join(map(str, partitions))})"
+        tests.append(f"{among} AND {OFFSET} BETWEEN {min(lows)} AND {max(highs)}")
+    return bronze.where(" OR ".join(tests))
 
 
 def missing_counts(envelopes: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake import upkeep
-from gustlake.functions.times import utc_day
+from gustlake.functions.times import is_on_day, utc_day
 from gustlake.plans.inputs import restored_table
 from gustlake.sources.datasets import read_log, read_source
 from gustlake.storage.namespace import Namespace
@@ -52,10 +52,10 @@ def message_field_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build `hub_bronze` by one append per load day, then compact it into enqueue days."""
     table = Namespace.fresh(spark, "compaction").table("bronze")
-    bronze, load_day = read_source(spark, sf_dir, "hub_bronze"), utc_day(INGEST_TS)
+    bronze = read_source(spark, sf_dir, "hub_bronze")
     table.create(bronze.schema)
-    for (day,) in sorted(bronze.select(load_day).distinct().collect()):
-        table.append_once(bronze.where(load_day == day), load=day.isoformat())
+    for (day,) in sorted(bronze.select(utc_day(INGEST_TS)).distinct().collect()):
+        table.append_once(bronze.where(is_on_day(INGEST_TS, day)), load=day.isoformat())
     return upkeep.compact(table, upkeep.BY_ENQUEUE_DAY).read()
 
 

@@ -61,6 +61,11 @@ class Reports:
         """How far the message table is behind the log."""
         return positions.consumer_lag(self._log(), positions.stored_positions(self._messages()))
 
+    def expired_offsets(self) -> DataFrame:
+        """How many messages have left the log unread."""
+        reached = positions.stored_positions(self._messages())
+        return positions.expired_offsets(self._log(), reached)
+
     def missing_messages(self) -> DataFrame:
         """How many messages a reload would restore."""
         return offsets.missing_counts(self._log(), self._messages())

@@ -18,7 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the call site of every column expression triples the time it takes to build a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a monitor compiles nearly as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -32,18 +32,21 @@ RECORDS_PER_FILE = 1000
 _NAMES_PER_BATCH = 10_000
 
 
-def packing_small_files(
-    spark: SparkSession, in_batches: bool = False
-) -> AbstractContextManager[None]:
-    """Settings under which many small files make few tasks, and so few files in the table.
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that size tasks for landed files, most of which are tiny and all slow to parse.
 
-    By default Spark reckons 4 MB for opening a file, and spreads even a tiny batch over all cores.
+    By default Spark reckons 4 MB for opening a file and spreads even a tiny batch over all cores,
+    which would carry the small files over into the table. What the session sets itself stays.
     """
-    packing = {"spark.sql.files.openCostInBytes": "256k"}
-    if in_batches:
-        packing["spark.sql.files.minPartitionNum"] = "4"
-        packing["spark.sql.files.maxPartitionBytes"] = "32m"
-    return settings(spark, packing)
+    packing = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.minPartitionNum": 4,
+        # Beyond this many tasks they grow instead.
+        "spark.sql.files.maxPartitionNum": 16 * spark.sparkContext.defaultParallelism,
+    }
+    unset = {name: value for name, value in packing.items() if spark.conf.get(name, None) is None}
+    return settings(spark, unset)
 
 
 def stream_records(

@@ -15,6 +15,9 @@ ENVELOPE_DDL = (
     "timestamp timestamp, timestampType int"
 )
 
+# A task takes whole row groups, and parsing is slow enough that even small files are worth sharing.
+ROW_GROUP_BYTES = 4 << 20
+
 
 class MessageLog(Protocol):
     """A source of envelopes: a broker's topic, a stored log or an archive."""
@@ -34,7 +37,7 @@ class StoredLog:
 
     def append(self, envelopes: DataFrame, messages_per_file: int | None = None) -> None:
         writer = envelopes.write.option("maxRecordsPerFile", messages_per_file or 0)
-        writer.mode("append").parquet(self.folder.path)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).mode("append").parquet(self.folder.path)
 
     def file_count(self) -> int:
         return len(self.folder.names())

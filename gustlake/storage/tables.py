@@ -27,6 +27,15 @@ from gustlake.storage.schemas import SchemaStore
 
 LOAD_ID = "_load_id"
 
+# The comment by which these tables are known in the catalog.
+_OWNER = "Written by gustlake"
+
+# The key in a day column's metadata that names its timestamp.
+_DAY_OF = "day_of"
+
+# The rename of a folder says that it is complete, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class DayLayout(NamedTuple):
     """Keep a table in one folder per UTC day: `column` is the day of the timestamp `source`."""
@@ -204,10 +213,6 @@ class Table:
         return self
 
 
-_OWNER = "Written by gustlake"
-_DAY_OF = "day_of"
-
-
 def _schemas(data: Location) -> SchemaStore:
     return SchemaStore(data / "_schema")
 
@@ -222,7 +227,7 @@ def _scan_schema(data: Location) -> StructType:
 
 def _with_layout(schema: StructType, layout: DayLayout | None) -> StructType:
     """`schema` without metadata, but for the day column's, which names its timestamp."""
-    fields = [StructField(field.name, field.dataType) for field in schema]
+    fields = [StructField(field.name, field.dataType) for field in schema if field.name != LOAD_ID]
     if layout:
         fields = [field for field in fields if field.name != layout.column]
         fields.append(StructField(layout.column, DateType(), True, {_DAY_OF: layout.source}))
@@ -239,6 +244,5 @@ def _layout_of(schema: StructType) -> DayLayout | None:
 def _write(rows: DataFrame, folder: Location, layout: DayLayout | None) -> None:
     if layout:
         rows = rows.withColumn(layout.column, utc_day(layout.source))
-    # The rename of the folder says that it is complete, so it needs no marker file.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = rows.drop(LOAD_ID).write.options(**_WRITE_OPTIONS)
     writer.parquet(folder.path, partitionBy=layout and layout.column)

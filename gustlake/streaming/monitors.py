@@ -23,6 +23,7 @@ from gustlake.operators.rescue import parse_records
 from gustlake.operators.skew import join_per_key
 from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
 from gustlake.operators.timeline import busy_turbines, joined_spans, spans
+from gustlake.sources.landing import packing_small_files
 from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
@@ -132,7 +133,8 @@ def arrival_paths(
         "first_enqueued_ts": (F.min, F.col(ENQUEUED_TS)),
     }
     rows = by_file.unionByName(by_message, allowMissingColumns=True)
-    return _accumulate(namespace, "arrival_paths", rows, "event_ts", totals, {}, after_write)
+    with packing_small_files(namespace.spark):
+        return _accumulate(namespace, "arrival_paths", rows, "event_ts", totals, {}, after_write)
 
 
 def reporting_sessions(

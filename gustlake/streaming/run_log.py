@@ -25,6 +25,8 @@ def record_run(
     namespace: Namespace, source_kind: str, bronze: Table, reports: Sequence[BatchReport]
 ) -> None:
     """Append the reports of one run that wrote `bronze`. `batch_ts` is the stamp of their rows."""
+    if not reports:
+        return
     run_id = uuid.uuid4().hex
     rows = [(run_id, stream_of(report.load), source_kind, *report) for report in reports]
     stamps = (

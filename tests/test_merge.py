@@ -78,9 +78,16 @@ def test_gaps_are_joined_up_across_words_and_blocks(spark, log, stored):
     assert_rows(offsets.offset_gaps(frame(spark, PAIR, log), bronze, words_per_block=2), expected)
 
 
-@pytest.mark.parametrize("listed, expected", [(2, [(0, 5), (1, 9)]), (1, [(0, 5), (0, 9), (1, 9)])])
-def test_a_batch_is_compared_only_with_rows_in_its_ranges(spark, monkeypatch, listed, expected):
-    monkeypatch.setattr(offsets, "MAX_LISTED_PARTITIONS", listed)
+@pytest.mark.parametrize(
+    "limit, value, expected",
+    [
+        ("MAX_OFFSET_RANGES", 2, [(0, 5), (1, 9)]),
+        ("MAX_OFFSET_RANGES", 1, [(0, 5), (0, 9), (1, 9)]),
+        ("MAX_LISTED_PARTITIONS", 1, [(0, 1), (0, 5), (0, 9), (1, 9), (1, 10)]),
+    ],
+)
+def test_a_batch_is_compared_with_the_rows_near_it(spark, monkeypatch, limit, value, expected):
+    monkeypatch.setattr(offsets, limit, value)
     bronze = frame(spark, PAIR, [(0, 1), (0, 5), (0, 9), (1, 9), (1, 10)]).toDF(*MESSAGE_KEY)
     batch = frame(spark, PAIR, [(0, 4), (0, 6), (1, 9)]).toDF(*MESSAGE_KEY)
     assert_rows(offsets.near_offsets_of(bronze, batch), expected)
