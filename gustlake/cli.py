@@ -166,9 +166,9 @@ def export(namespace: Namespace, options: Options) -> None:
 
 
 def compact(namespace: Namespace, options: Options) -> None:
-    """Rewrite a bronze table into large files, by day."""
-    layout = upkeep.BY_ENQUEUE_DAY if options.table == MESSAGE_TABLE else upkeep.BY_LOAD_DAY
-    table = upkeep.compact(namespace.table(options.table), layout)
+    """Rewrite a table into large files; a bronze table by day."""
+    layouts = {MESSAGE_TABLE: upkeep.BY_ENQUEUE_DAY, FILE_TABLE: upkeep.BY_LOAD_DAY}
+    table = upkeep.compact(namespace.table(options.table), layouts.get(options.table))
     log.info("No new reader uses these folders any more: %s", table.retired_folders())
 
 
@@ -269,8 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     command(merge, _source_table, _merge_options)
     command(publish, _source_table, _broker_options)
     command(export, _source_table, _export_options)
-    command(compact, _bronze_table)
-    command(deduplicate, _bronze_table)
+    command(compact).add_argument("table")
+    command(deduplicate).add_argument("table", choices=(MESSAGE_TABLE, FILE_TABLE))
     command(refine)
     command(report, _log_options, _report_options)
     return parser
@@ -316,10 +316,6 @@ def _source_table(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="a table of this schema, a dotted name or a Parquet path")
 
 
-def _bronze_table(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("table", choices=(MESSAGE_TABLE, FILE_TABLE))
-
-
 def _merge_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("target")
     parser.add_argument("--on", nargs="+", required=True, metavar="COLUMN")

@@ -91,29 +91,30 @@ def _value_count(parsed: Column, schema: StructType) -> Column:
 
 
 def _split_value(value: Column, json: Column, data_type: DataType) -> Column:
+    """Like `split_member`, but null if nothing of the value fits."""
     if isinstance(data_type, StringType):
         return _split(json, None)
     kind, text = value["kind"], value["text"]
     if isinstance(data_type, StructType):
-        accepted = F.when(kind == "object", split_members(members(text), data_type))
-    elif isinstance(data_type, ArrayType):
-        accepted = F.when(kind == "array", _split_array(text, data_type.elementType))
-    elif isinstance(data_type, (DoubleType, FloatType)):
-        accepted = F.when((kind == "number") | text.isin(*NON_FINITE), _split(json, None))
-    else:
-        accepted = F.when(F.isnotnull(parse_exactly(json, data_type)), _split(json, None))
-    return accepted.otherwise(_split(None, json))
+        return F.when(kind == "object", split_members(members(text), data_type))
+    if isinstance(data_type, ArrayType):
+        return F.when(kind == "array", _split_array(text, data_type.elementType))
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return F.when((kind == "number") | text.isin(*NON_FINITE), _split(json, None))
+    return F.when(F.isnotnull(parse_exactly(json, data_type)), _split(json, None))
 
 
 def _split_array(text: Column, element_type: DataType) -> Column:
     """Misfits become null in place. The rest is the whole array, so that positions are not lost."""
     if isinstance(element_type, StringType):
         return _split(text, None)
-    parts = F.transform(
-        elements(text), lambda element: _split_value(element, as_json(element), element_type)
-    )
+
+    def split_element(element: Column) -> Column:
+        json = as_json(element)
+        return F.coalesce(_split_value(element, json, element_type), _split(None, json))
+
     return let(
-        parts,
+        F.transform(elements(text), split_element),
         lambda parts: _split(
             _enclosed(F.array_join(parts["fitting"], ",", "null"), "[]"),
             F.when(F.exists(parts["rest"], F.isnotnull), text),
@@ -122,8 +123,8 @@ def _split_array(text: Column, element_type: DataType) -> Column:
 
 
 def _split(fitting: Column | None, rest: Column | None) -> Column:
-    sides = {"fitting": fitting, "rest": rest}
-    return F.struct(*[F.lit(json).cast("string").alias(side) for side, json in sides.items()])
+    fitting, rest = (F.expr("string(NULL)") if json is None else json for json in (fitting, rest))
+    return F.named_struct(F.lit("fitting"), fitting, F.lit("rest"), rest)
 
 
 def _enclosed(body: Column, brackets: str) -> Column:

@@ -21,8 +21,18 @@ _STRICT = {
 
 _UNESCAPED_QUOTE = r'(?<!\\)"'
 
-# The kind of a marked value by its first character; any other begins a number.
-_KINDS = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# The `kind` and `text` of a value that was read as a string from `_marked` JSON.
+_VALUE = f"""
+    CASE substring(entry.value, 1, 1)
+        WHEN ' ' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE IF(entry.value IS NULL, 'null', 'number')
+    END AS kind,
+    CASE WHEN startswith(entry.value, ' ') THEN substring(entry.value, 2)
+         WHEN instr(entry.value, '"') = 0 THEN entry.value
+         ELSE regexp_replace(entry.value, r'{_UNESCAPED_QUOTE} ', '"')
+    END AS text
+"""
 
 
 def attempt_parse(text: Column, data_type: DataType) -> Column:
@@ -56,10 +66,7 @@ def object_keys(text: Column) -> Column:
 def members(text: Column) -> Column:
     """The members in their order, repeated keys included; null if `text` is not one JSON object."""
     entries = F.map_entries(parse_exactly(_marked(text), MapType(StringType(), StringType())))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(_unmarked(entry["key"]).alias("key"), *_value(entry["value"])),
-    )
+    return _each(entries, f"struct(substring(entry.key, 2) AS key, {_VALUE})")
 
 
 def last_members(text: Column) -> Column:
@@ -82,9 +89,10 @@ def unique_members(text: Column) -> Column:
 
 
 def elements(text: Column) -> Column:
-    """The values in a JSON array; null if `text` is not one."""
-    marked = parse_exactly(_marked(text), ArrayType(StringType()))
-    return F.transform(marked, lambda element: F.struct(*_value(element)))
+    """The values in a JSON array, as members with a null key; null if `text` is not one."""
+    values = parse_exactly(_marked(text), ArrayType(StringType()))
+    entries = _each(values, "named_struct('value', entry)")
+    return _each(entries, f"struct(string(NULL) AS key, {_VALUE})")
 
 
 def shape(text: Column) -> Column:
@@ -118,18 +126,6 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(text, _UNESCAPED_QUOTE, '" ')
 
 
-def _unmarked(content: Column) -> Column:
-    return F.substr(content, F.lit(2))
-
-
-def _value(marked: Column) -> tuple[Column, Column]:
-    first = F.substring(marked, 1, 1)
-    kind = F.when(F.isnull(marked), "null")
-    for character, name in _KINDS.items():
-        kind = kind.when(first == character, name)
-    text = (
-        F.when(first == " ", _unmarked(marked))
-        .when(first.isin("{", "["), F.regexp_replace(marked, _UNESCAPED_QUOTE + " ", '"'))
-        .otherwise(marked)
-    )
-    return kind.otherwise("number").alias("kind"), text.alias("text")
+def _each(entries: Column, result: str) -> Column:
+    """Transform an array by a SQL expression over its `entry`."""
+    return F.call_function("transform", entries, F.expr(f"entry -> {result}"))

@@ -36,8 +36,8 @@ class StoredLog:
         self.folder = folder
 
     def append(self, envelopes: DataFrame, messages_per_file: int | None = None) -> None:
-        writer = envelopes.write.option("maxRecordsPerFile", messages_per_file or 0)
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).mode("append").parquet(self.folder.path)
+        sizes = {"maxRecordsPerFile": messages_per_file or 0, "parquet.block.size": ROW_GROUP_BYTES}
+        envelopes.write.options(**sizes).mode("append").parquet(self.folder.path)
 
     def file_count(self) -> int:
         return len(self.folder.names())

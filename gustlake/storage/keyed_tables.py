@@ -38,6 +38,7 @@ class KeyedTable:
         self.layout = layout
 
     def create(self, schema: StructType) -> KeyedTable:
+        """Create the table empty if it is absent."""
         marked = StructType(list(schema)).add(REVISION, "long").add(DELETED, "boolean")
         self.revisions.create(marked, self.layout)
         return self
@@ -73,23 +74,26 @@ class KeyedTable:
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        revision = len(self.loads())
-        changes = changes.withColumn(REVISION, F.lit(revision).cast("long"))
+        changes = changes.withColumn(REVISION, self._next_revision())
         applied = self.revisions.append_once(changes, load)
-        if applied and (revision + 1) % LOADS_BETWEEN_FOLDS == 0 and self._is_worth_folding():
+        if applied and len(self.loads()) % LOADS_BETWEEN_FOLDS == 0 and self._is_worth_folding():
             self.fold()
         return applied
 
     def fold(self) -> None:
         """Rewrite the table without its outdated revisions."""
-        marks = {REVISION: F.lit(0).cast("long"), DELETED: F.lit(False)}
+        marks = {REVISION: self._next_revision(), DELETED: F.lit(False)}
         self.revisions.rewrite(lambda revisions: self._current(revisions).withColumns(marks))
 
     def register(self) -> None:
+        """Bring the catalog's view up to date, and the table of revisions behind it."""
         self.revisions.register()
         newest = self._newest_sql(self.revisions.name, self.revisions.schema().names)
         self.revisions.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {newest}")
 
+    def _next_revision(self) -> Column:
+        return F.lit(self.revisions.version()).cast("long")
+
     def _is_worth_folding(self) -> bool:
         """Batches read a table without a day layout whole, so folding it always pays.
 
@@ -105,7 +109,7 @@ class KeyedTable:
         return [name for name in stored if name not in hidden]
 
     def _current(self, revisions: DataFrame) -> DataFrame:
-        if len(self.loads()) <= 1:
+        if self.revisions.version() <= 1:
             return revisions.where(~F.col(DELETED)).select(*self._columns(revisions.columns))
         newest = self._newest_sql("{revisions}", revisions.columns)
         return revisions.sparkSession.sql(newest, revisions=revisions)

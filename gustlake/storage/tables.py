@@ -83,6 +83,10 @@ class Table:
         names = self.data_folder().names() if self.exists() else []
         return [name.removeprefix(f"{LOAD_ID}=") for name in names]
 
+    def version(self) -> int:
+        """A number that starts at 0 and rises with every append and every rewrite."""
+        return ((self._folder_number() - 1) << 32) + len(self.loads())
+
     def size(self, load: str | None = None) -> int:
         """The bytes of the table's present files, or of those of one load."""
         data = self.data_folder()
@@ -160,10 +164,11 @@ class Table:
         """Bring the catalog entry up to date, for readers that use `spark.table` or SQL."""
         data = self.data_folder()
         path, schema = escape_glob(data.path), _scan_schema(data)
-        if not self.is_registered():
+        listed = _types(self.spark.table(self.name).schema) if self.is_registered() else None
+        if listed is None or not listed.items() <= _types(schema).items():
+            self.unregister()
             self.spark.catalog.createTable(self.name, path, "parquet", schema, _OWNER)
             return
-        listed = {name.lower() for name in self.spark.table(self.name).columns}
         added = StructType([field for field in schema if field.name.lower() not in listed])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
@@ -186,17 +191,19 @@ class Table:
     def _widen(self, data: Location, schema: StructType) -> StructType:
         """Add the columns of `schema` that the table lacks, and return the schema it had."""
         stored = _schemas(data).load()
-        types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-        for field in schema:
-            given = field.dataType.simpleString()
-            if (known := types.get(field.name.lower(), given)) != given:
-                raise TypeError(f"{self.name}.{field.name} is {known}, not {given}")
-        if any(name.lower() not in types for name in schema.names):
+        known, given = _types(stored), _types(schema)
+        for name in known.keys() & given.keys():
+            if known[name] != given[name]:
+                raise TypeError(f"{self.name}.{name} is {known[name]}, not {given[name]}")
+        if given.keys() - known.keys():
             _schemas(data).extend(_with_layout(schema, None))
         return stored
 
+    def _folder_number(self) -> int:
+        return max(map(int, self.folder.names()), default=0)
+
     def _next_data_folder(self) -> Location:
-        return self.folder / f"{max(map(int, self.folder.names()), default=0) + 1:06d}"
+        return self.folder / f"{self._folder_number() + 1:06d}"
 
     def _swap(self, rows: DataFrame, layout: DayLayout | None, replaced: list[str]) -> Table:
         with ScratchFolder(self.folder) as draft:
@@ -225,6 +232,10 @@ def _scan_schema(data: Location) -> StructType:
     return _with_layout(_schemas(data).load(), None).add(LOAD_ID, "string")
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+
 def _with_layout(schema: StructType, layout: DayLayout | None) -> StructType:
     """`schema` without metadata, but for the day column's, which names its timestamp."""
     fields = [StructField(field.name, field.dataType) for field in schema if field.name != LOAD_ID]

@@ -33,15 +33,21 @@ BY_LOAD_DAY = DayLayout(LOAD_DAY, INGEST_TS)
 TARGET_FILE_BYTES = 128 << 20
 
 
-def compact(table: Table, layout: DayLayout, target_file_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Rewrite a table into files near the target size, by day and in time order within each day.
-
-    Later appends follow the new layout. Time ranges of equal size are spread over the tasks, so a
-    busy day gets many files; the input partition breaks ties, so even a busy instant is split.
+def compact(
+    table: Table, layout: DayLayout | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> Table:
+    """Rewrite a table into files near the target size, by default in the layout that it has.
+
+    With a layout, which later appends follow, rows lie by day and in time order. Time ranges of
+    equal size are spread over the tasks, so a busy day gets many files; the input partition breaks
+    ties, so even a busy instant is split.
     """
+    layout = layout or table.layout()
     file_count = math.ceil(table.size() / target_file_bytes)
 
     def repacked(rows: DataFrame) -> DataFrame:
+        if layout is None:
+            return rows.coalesce(file_count)
         return (
             rows.withColumn(layout.column, utc_day(layout.source))
             .withColumn("_part", F.spark_partition_id())

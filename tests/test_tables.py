@@ -53,6 +53,12 @@ def test_a_column_never_changes_its_type(spark, namespace):
         table.append(frame(spark, "ID string", [("one",)]))
 
 
+def test_the_catalog_follows_a_replacement_with_other_columns(spark, namespace):
+    table = namespace.table("rows").replace(numbers(spark, 1))
+    table.replace(frame(spark, "id string", [("one",)]))
+    assert_rows(spark.table(table.name).select("id"), [("one",)])
+
+
 def test_a_failed_write_shows_no_row_and_leaves_no_file(spark, namespace):
     table = namespace.table("rows")
     table.append(numbers(spark, 2, 3))
@@ -170,3 +176,17 @@ def test_a_keyed_table_shows_each_keys_last_revision(spark, namespace, monkeypat
     table.register()
     assert_rows(spark.table(table.name), [(at(0), "d"), (at(1), "c")])
     assert_rows(table.lookup(rows((1, None), (-1, None)), ["seen"]), [(at(1), "c")])
+
+
+def test_compacting_revisions_changes_neither_rows_nor_their_order(spark, namespace):
+    def note(text):
+        return frame(spark, "id bigint, note string", [(1, text)])
+
+    table = namespace.keyed_table("notes", ["id"]).create(note("").schema)
+    for text in "abc":
+        table.upsert(note(text), load=text)
+    upkeep.compact(table.revisions)
+    assert len(table.revisions.read().inputFiles()) == 1
+    assert_rows(table.read(), [(1, "c")])
+    table.upsert(note("d"), load="d")
+    assert_rows(table.read(), [(1, "d")])
