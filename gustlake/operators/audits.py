@@ -5,18 +5,21 @@ Each check aggregates every input to its own grain before anything is joined.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustlake.functions.text import file_name, names_where, quoted_name
 from gustlake.functions.times import instant, micros_between, utc_day, utc_hour
 from gustlake.operators.copies import READING_KEY, both_paths
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
+from gustlake.operators.payloads import parse_messages
 from gustlake.operators.percentiles import exact_percentiles
 from gustlake.operators.skew import join_per_key
-from gustlake.telemetry import ENQUEUED_TS, FIELDS, INGEST_TS, MESSAGE_KEY, SOURCE_FILE, readings
+from gustlake.telemetry import ENQUEUED_TS, INGEST_TS, MESSAGE_KEY, RECORD, SOURCE_FILE, readings
 
 
 def row_counts(bronze: DataFrame, column: str) -> tuple[int, int]:
@@ -66,11 +69,16 @@ def file_loads(landed: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def content_differences(
-    messages: DataFrame, bronze: DataFrame, fields: Sequence[str] = FIELDS
+    envelopes: DataFrame, bronze: DataFrame, schema: StructType = RECORD
 ) -> DataFrame:
-    """The parsed messages from which a stored row with their key differs, and in which fields."""
-    logged = messages.select(*MESSAGE_KEY, F.struct(*map(quoted_name, fields)).alias("logged"))
-    differs = {name: "NOT {0} <=> logged.{0}".format(quoted_name(name)) for name in fields}
+    """The messages from which a stored row with their key differs, and in which fields.
+
+    Only messages that the table has are parsed.
+    """
+    present = StoredOffsets.of(bronze).computed().present(envelopes, ENVELOPE_KEY)
+    fields = F.struct(*map(quoted_name, schema.names)).alias("logged")
+    logged = parse_messages(present, schema).select(*MESSAGE_KEY, fields)
+    differs = {name: "NOT {0} <=> logged.{0}".format(quoted_name(name)) for name in schema.names}
     in_any_row = {name: F.expr(f"any({test})") for name, test in differs.items()}
     return (
         join_per_key(bronze, logged, MESSAGE_KEY)

@@ -66,12 +66,12 @@ class StoredOffsets:
         )
 
 
-def near_offsets_of(bronze: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of `bronze` within the offset ranges of `batch`: all that can share a key with it.
+def near_offsets_of(bronze: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The rows of `bronze` in the offset ranges of a batch: all that can share a key with it.
 
     The ranges reach the scan as literals, so Parquet skips the row groups of older loads.
     """
-    ranges = batch.groupBy(PARTITION).agg(F.min(OFFSET).alias("low"), F.max(OFFSET))
+    ranges = envelopes.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset"))
     listed = ranges.orderBy("low").limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(listed) > MAX_LISTED_PARTITIONS:
         return bronze

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from gustlake.telemetry import (
     OFFSET,
     PARTITION,
     RECORD,
+    has_status,
     readings,
     record_schema,
 )
@@ -68,6 +70,16 @@ def message_readings(envelopes: DataFrame, *fields: str) -> DataFrame:
     return readings(parse_messages(envelopes, record_schema("device_id", "event_time", *fields)))
 
 
+def readings_with_status(envelopes: DataFrame, *statuses: str) -> DataFrame:
+    """The readings with one of some rare statuses.
+
+    A payload is parsed only if it spells one of them, or has an escape that might hide one.
+    """
+    text = F.col("value").cast("string")
+    may_match = reduce(or_, [text.contains(spelling) for spelling in (*statuses, "\\")])
+    return message_readings(envelopes.where(may_match), "status").where(has_status(*statuses))
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the time of the load, which in a stream is one value per batch, also on a retry."""
     return rows.withColumn(INGEST_TS, F.current_timestamp())

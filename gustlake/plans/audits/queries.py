@@ -34,8 +34,8 @@ def file_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_content_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored messages whose values differ from the log, which a reload will not repair."""
-    messages = parse_messages(read_log(spark, sf_dir))
-    return audits.content_differences(messages, read_source(spark, sf_dir, "hub_bronze"))
+    bronze = read_source(spark, sf_dir, "hub_bronze")
+    return audits.content_differences(read_log(spark, sf_dir), bronze)
 
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:

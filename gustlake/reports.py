@@ -76,7 +76,7 @@ class Reports:
 
     def content_differences(self) -> DataFrame:
         """Stored messages whose values differ from the log."""
-        return audits.content_differences(payloads.parse_messages(self._log()), self._messages())
+        return audits.content_differences(self._log(), self._messages())
 
     def schema_drift(self) -> DataFrame:
         """What the fixed message schema loses."""

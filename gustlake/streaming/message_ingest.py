@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.operators.offsets import StoredOffsets, near_offsets_of
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets, near_offsets_of
 from gustlake.operators.payloads import inspect_messages, message_rows, parse_messages, stamped
 from gustlake.operators.positions import unread_messages
 from gustlake.storage.intermediate import cached
@@ -61,19 +61,23 @@ def merge_messages(
     schema: StructType = RECORD,
     after_write: AfterWrite | None = None,
 ) -> list[BatchReport]:
-    """Insert from each batch only the messages that the table lacks.
+    """Insert from each batch the messages that the table lacks. Only they are parsed.
 
     Consumers that take turns with this job, each under its own name, never store a message twice.
     """
-    rows = stamped(parse_messages(envelopes, schema))
-    table = namespace.table(name).create(rows.schema)
+    arriving = stamped(envelopes)
+
+    def parsed(messages: DataFrame) -> DataFrame:
+        return message_rows(inspect_messages(messages, schema), INGEST_TS)
+
+    table = namespace.table(name).create(parsed(arriving).schema)
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            stored = StoredOffsets.of(near_offsets_of(table.read(), batch))
-            table.append_once(stored.missing(batch), load)
+            stored = StoredOffsets.of(near_offsets_of(table.read(), batch)).computed()
+            table.append_once(parsed(stored.missing(batch, ENVELOPE_KEY)), load)
 
-    return drain(rows, namespace.checkpoint(f"{name}_{consumer}"), write, [table], after_write)
+    return drain(arriving, namespace.checkpoint(f"{name}_{consumer}"), write, [table], after_write)
 
 
 def dead_letter_table(name: str = MESSAGE_TABLE) -> str:

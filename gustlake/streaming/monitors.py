@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gustlake.functions.text import file_name
 from gustlake.functions.times import micros, time_slot, utc_day, utc_hour
 from gustlake.operators.copies import ARRIVAL, READING_KEY
-from gustlake.operators.payloads import message_readings
+from gustlake.operators.payloads import message_readings, readings_with_status
 from gustlake.operators.rescue import parse_records
 from gustlake.operators.skew import join_per_key
 from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
@@ -180,7 +180,7 @@ def warned_faults(
     Warnings and faults are kept in a second table, and a batch recomputes just the half hours that
     it can affect. Running totals take the place of a join, so pairs are never formed.
     """
-    rows = message_readings(envelopes, "status").where(has_status("WARN", "FAULT"))
+    rows = readings_with_status(envelopes, "WARN", "FAULT")
     rows = rows.select(*READING_KEY, "status", F.lit(True).alias("is_affected"))
     signals = namespace.table("fault_signals")
     signals.create(rows.drop("is_affected").schema, DayLayout("day", "event_ts"))

@@ -74,6 +74,7 @@ def drain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             counted[batch_id] = write(batch, batch_load_id(stream_id.result(), batch_id))
+            log.info("Wrote batch %d", batch_id)
             if after_write:
                 after_write(batch_id)
         except Exception as error:

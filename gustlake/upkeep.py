@@ -38,25 +38,36 @@ def compact(
 ) -> Table:
     """Rewrite a table into files near the target size, by default in the layout that it has.
 
-    With a layout, which later appends follow, rows lie by day and in time order. Time ranges of
-    equal size are spread over the tasks, so a busy day gets many files; the input partition breaks
-    ties, so even a busy instant is split.
+    With a layout, which later appends follow, rows lie by day and in time order.
     """
     layout = layout or table.layout()
     file_count = math.ceil(table.size() / target_file_bytes)
+    if layout is None:
+        return table.rewrite(lambda rows: rows.coalesce(file_count))
+    return table.rewrite(lambda rows: _arranged_by_day(rows, layout, file_count), layout)
 
-    def repacked(rows: DataFrame) -> DataFrame:
-        if layout is None:
-            return rows.coalesce(file_count)
-        return (
-            rows.withColumn(layout.column, utc_day(layout.source))
-            .withColumn("_part", F.spark_partition_id())
-            .repartitionByRange(file_count, layout.source, "_part")
-            .drop("_part")
-            .sortWithinPartitions(layout.column, layout.source)
-        )
-
-    return table.rewrite(repacked, layout)
+
+def _arranged_by_day(rows: DataFrame, layout: DayLayout, file_count: int) -> DataFrame:
+    """A day that fits one file goes to one task. Larger days are cut into equal ranges of time.
+
+    The input partition breaks ties between ranges, so even one busy instant is split.
+    """
+    dated = rows.withColumn(layout.column, utc_day(layout.source))
+    # One row per calendar day, however large the table is.
+    day_sizes = dict(dated.groupBy(layout.column).count().collect())
+    rows_per_file = max(sum(day_sizes.values()) / file_count, 1)
+    large = {day: size for day, size in day_sizes.items() if size > rows_per_file}
+    is_large = F.coalesce(F.col(layout.column).isin(list(large)), F.lit(None in large))
+
+    whole_days = dated.where(~is_large).repartition(len(day_sizes) or 1, layout.column)
+    ranges = math.ceil(sum(large.values()) / rows_per_file) or 1
+    cut_days = (
+        dated.where(is_large)
+        .withColumn("_part", F.spark_partition_id())
+        .repartitionByRange(ranges, layout.source, "_part")
+        .drop("_part")
+    )
+    return whole_days.union(cut_days).sortWithinPartitions(layout.column, layout.source)
 
 
 def deduplicate(bronze: DataFrame, deduplicated: Table) -> DataFrame:

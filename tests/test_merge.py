@@ -89,7 +89,7 @@ def test_gaps_are_joined_up_across_words_and_blocks(spark, log, stored):
 def test_a_batch_is_compared_with_the_rows_near_it(spark, monkeypatch, limit, value, expected):
     monkeypatch.setattr(offsets, limit, value)
     bronze = frame(spark, PAIR, [(0, 1), (0, 5), (0, 9), (1, 9), (1, 10)]).toDF(*MESSAGE_KEY)
-    batch = frame(spark, PAIR, [(0, 4), (0, 6), (1, 9)]).toDF(*MESSAGE_KEY)
+    batch = frame(spark, PAIR, [(0, 4), (0, 6), (1, 9)])
     assert_rows(offsets.near_offsets_of(bronze, batch), expected)
 
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustlake.functions.times import instant, utc_day, utc_hour
-from gustlake.operators.payloads import encode_messages, inspect_messages, parse_messages
+from gustlake.operators.payloads import (
+    encode_messages,
+    inspect_messages,
+    parse_messages,
+    readings_with_status,
+)
 from gustlake.operators.rescue import has_new_key, parse_records, rescued_values
-from gustlake.telemetry import ENVELOPE, FIELDS, RECORD
+from gustlake.telemetry import ENVELOPE, FIELDS, OFFSET, RECORD
 from tests.comparing import assert_rows, rows_of
 from tests.plain_json import TEXTS, as_object, is_same, split
 from tests.samples import START, envelope, envelopes, frame, line, record
@@ -112,6 +117,17 @@ def test_a_bad_payload_gets_the_first_reason_that_applies(spark):
     assert_rows(found, [(at, reason) for at, (_, reason) in enumerate(reasons)])
 
 
+def test_a_status_is_found_however_it_is_escaped(spark):
+    texts = [
+        line(status="FAULT"),
+        line(status="FAULT").replace("FAULT", "F\\u0041ULT"),
+        line(note="FAULT"),
+        line(),
+    ]
+    log = envelopes(spark, [envelope(offset, text) for offset, text in enumerate(texts)])
+    assert_rows(readings_with_status(log, "WARN", "FAULT").select(OFFSET), [(0,), (1,)])
+
+
 def test_only_a_filled_unknown_key_of_an_unbroken_record_is_new(spark):
     texts = [
         line(pitch=1),
