@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.sources.datasets import read_log, read_source
+from gustlake.sources.datasets import read_source, stream_log
 from gustlake.sources.landing import land_files
-from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import Table
 
+# When a recurring job first runs. Its final result is the same for any other time.
+FIRST_RUN_AT = datetime(2026, 3, 8, 12, tzinfo=UTC)
+
 
 def land_all(namespace: Namespace, sf_dir: str) -> None:
+    """Land every upload at once."""
     land_files(read_source(namespace.spark, sf_dir, "landing_files"), namespace.landing)
 
 
@@ -28,23 +32,22 @@ def land_waves(namespace: Namespace, sf_dir: str, in_subfolders: bool = False) -
 
 
 def growing_log(
-    namespace: Namespace, sf_dir: str, pause_at: datetime | None = None
-) -> Iterator[StoredLog]:
-    """Yield the log twice: with the messages enqueued before `pause_at`, and then with all.
+    namespace: Namespace, sf_dir: str, pause_at: datetime = FIRST_RUN_AT
+) -> tuple[DataFrame, DataFrame]:
+    """Two streams of the log: as it was just before `pause_at`, and as it is in the end.
 
-    By default it pauses at the mean enqueue time. A job that is run at both steps has to resume
-    from its checkpoint and to revise what it wrote before.
+    A job that is run on one and then the other has to resume from its checkpoint, and to revise
+    what it wrote before. No message is copied for this: earlier and later messages are two sources
+    of each stream, and in the first the later source is still empty.
     """
-    if pause_at is None:
-        mean_seconds = F.avg(F.unix_seconds("timestamp"))
-        (seconds,) = read_log(namespace.spark, sf_dir).agg(mean_seconds).first()
-        pause_at = datetime.fromtimestamp(seconds or 0, UTC)
-    envelopes = read_log(namespace.spark, sf_dir)
+
+    def messages(folder: str) -> DataFrame:
+        return stream_log(namespace.spark, folder, at_once=True)
+
     is_early = F.col("timestamp") < pause_at
-    log = StoredLog(namespace.folder / "log")
-    for arrives in (is_early, ~is_early):
-        log.append(envelopes.where(arrives))
-        yield log
+    earlier, later = messages(sf_dir).where(is_early), messages(sf_dir).where(~is_early)
+    none_yet = messages((namespace.folder / "empty_log").create().path)
+    return earlier.union(none_yet), earlier.union(later)
 
 
 def restored_table(namespace: Namespace, sf_dir: str, source: str, name: str) -> Table:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gustlake.operators.payloads import inspect_messages, payload_text
 from gustlake.operators.positions import committed_positions, expired_offsets
 from gustlake.plans.drills import Interruption, stop_at
-from gustlake.plans.inputs import growing_log, restored_table
+from gustlake.plans.inputs import FIRST_RUN_AT, growing_log, restored_table
 from gustlake.sources.datasets import read_commits, read_log, stream_log, stream_source
 from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
@@ -27,8 +27,6 @@ from gustlake.streaming.publish import publish_stream
 from gustlake.streaming.runs import BatchReport
 from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION
 
-FIRST_RUN_AT = datetime(2026, 3, 8, 12, tzinfo=UTC)
-
 
 def message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the log into an empty table: one parsed row per message, with its place in the log."""
@@ -42,10 +40,8 @@ def message_ingest_incremental(
 ) -> DataFrame:
     """Run the load at `first_run_at`, on the whole log and once more; count what each run adds."""
     namespace = Namespace.fresh(spark, "incremental")
-    runs = []
-    for log in growing_log(namespace, sf_dir, first_run_at):
-        runs.append(ingest_messages(namespace, log.stream()))
-    runs.append(ingest_messages(namespace, log.stream()))
+    partial, whole = growing_log(namespace, sf_dir, first_run_at)
+    runs = [ingest_messages(namespace, log) for log in (partial, whole, whole)]
 
     def summary(run_no: int) -> Column:
         added = _offset_if_written_by(runs[run_no - 1])

@@ -54,7 +54,7 @@ def stream_both_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "arrival_paths")
     land_all(namespace, sf_dir)
     for log in growing_log(namespace, sf_dir):
-        table = monitors.arrival_paths(namespace, log.stream(), stream_records(namespace.landing))
+        table = monitors.arrival_paths(namespace, log, stream_records(namespace.landing))
     return table.read()
 
 
@@ -83,5 +83,5 @@ def _follow(
 ) -> Result:
     namespace = Namespace.fresh(spark, job.__name__)
     for log in growing_log(namespace, sf_dir):
-        result = job(namespace, log.stream())
+        result = job(namespace, log)
     return result

@@ -121,11 +121,10 @@ def stream_merge_two_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "two_consumers")
     table = restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
     is_earlier = F.col(LOAD_ID).isin(table.loads())
-    arrivals = growing_log(namespace, sf_dir)
-    merge_messages(namespace, next(arrivals).stream(), "first")
-    log = next(arrivals)
-    merge_messages(namespace, log.stream(files_per_batch=(log.file_count() + 1) // 2), "second")
-    merge_messages(namespace, log.stream(), "first")
+    partial, whole = growing_log(namespace, sf_dir)
+    turns = [("first", partial), ("second", partial), ("second", whole), ("first", whole)]
+    for consumer, log in turns:
+        merge_messages(namespace, log, consumer)
 
     bronze = table.read(with_load_id=True)
     return bronze.groupBy(PARTITION).agg(

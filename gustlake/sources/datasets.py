@@ -55,10 +55,11 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(folder))}/{name}.parquet")
 
 
-def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table as a stream."""
-    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-    reader = spark.readStream.schema(TABLES[name]).options(**limits)
+def stream_source(spark: SparkSession, folder: str, name: str, at_once: bool = False) -> DataFrame:
+    """A source table as a stream. Its files are in no order; `at_once` makes them one batch."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A file stream accepts a single file only through a pattern, hence the braces.
     return reader.parquet(f"{escape_glob(str(folder))}/{{{name}.parquet}}")
 
@@ -68,9 +69,9 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return _as_envelopes(read_source(spark, folder, "hub_messages"))
 
 
-def stream_log(spark: SparkSession, folder: str) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, at_once: bool = False) -> DataFrame:
     """The retained messages as a stream of envelopes."""
-    return _as_envelopes(stream_source(spark, folder, "hub_messages"))
+    return _as_envelopes(stream_source(spark, folder, "hub_messages", at_once))
 
 
 def read_commits(spark: SparkSession, folder: str) -> DataFrame:

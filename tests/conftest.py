@@ -62,7 +62,7 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def tables(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest source tables, with odd rows added to each."""
+    """The smallest source tables, with odd rows and a flood of copies added."""
     folder = tmp_path_factory.mktemp("tables")
-    write_with_odd_rows(data_dir / "sf0.001", folder)
+    write_with_odd_rows(data_dir / "sf0.001", folder, flooded=True)
     return str(folder)

@@ -70,13 +70,22 @@ ODD_RESCUES = [
 ]
 
 
-def write_with_odd_rows(source: Path, target: Path) -> None:
+def write_with_odd_rows(source: Path, target: Path, flooded: bool = False) -> None:
+    """Copy the tables and add odd rows. If `flooded`, a third of all rows repeat one reading."""
     for name, rows in _odd_rows().items():
         table = pq.read_table(source / f"{name}.parquet")
+        if flooded:
+            rows += _copies(name, rows[-1], table.num_rows // 2)
         odd = pa.Table.from_pylist(rows, table.schema)
         pq.write_table(pa.concat_tables([table, odd]), target / f"{name}.parquet")
 
 
+def _copies(name: str, row: dict, count: int) -> list[dict]:
+    if name == "hub_messages":
+        return [row | {"msg_offset": row["msg_offset"] + 1 + step} for step in range(count)]
+    return [row] * count if name in ("hub_bronze", "file_bronze", "turbine_outbox") else []
+
+
 def _odd_rows() -> dict[str, list[dict]]:
     return {
         "hub_messages": _messages(),

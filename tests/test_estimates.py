@@ -161,6 +161,45 @@ def test_estimated_wind_halves_the_error_of_the_mean(spark, fleet):
     assert (rows.estimated_wind_mps - measured).abs().mean() <= (mean - measured).abs().mean() / 2
 
 
+def test_five_made_up_regimes_are_told_apart(spark):
+    records = [
+        record(minute, power_output_kw=minute % 5 * 700.0, nacelle_temp_c=20 + minute / 100)
+        for minute in range(100)
+    ]
+    incomplete = [record(100, rotor_rpm=nan), record(101, rotor_rpm=None), record(device_id=None)]
+    first = first_readings(message_bronze(spark, [*records, *incomplete, *records]))
+    regimes = [regime for *_, regime in sorted(rows_of(models.operating_regimes(first)))]
+    assert sorted(regimes[:5]) == [0, 1, 2, 3, 4]
+    assert regimes == regimes[:5] * 20
+
+
+def test_no_model_learns_from_the_time_that_it_scores(spark):
+    def reading(step: int) -> dict:
+        wind = float(step % 20)
+        status = {8: "WARN", 9: "FAULT"}.get(step % 10, "OK")
+        return record(step * 10, wind_speed_mps=wind, power_output_kw=wind * 100, status=status)
+
+    def first_scores(later: list[dict]) -> list[float]:
+        bronze = message_bronze(spark, [*map(reading, range(306)), *later])
+        first, cutoff = first_readings(bronze), at(3050)
+        results = (
+            models.expected_power(first, cutoff),
+            models.estimated_wind(bronze, cutoff),
+            models.fault_risk(first, cutoff),
+        )
+        return [result.where(result.event_ts == cutoff).first()[-1] for result in results]
+
+    misleading = [
+        record(minute, wind_speed_mps=wind, power_output_kw=power, status=status)
+        for minute, (wind, power, status) in enumerate(
+            [(5.0, 3000.0, "OK"), (25.0, 500.0, "OK"), (nan, None, "FAULT")] * 50, start=3051
+        )
+    ]
+    power, wind, risk = first_scores(misleading)
+    assert [power, wind, risk] == pytest.approx(first_scores([]))
+    assert [power, wind] == pytest.approx([500.0, 5.0])
+
+
 @pytest.mark.parametrize("usable", [0, 1])
 def test_models_answer_even_with_nothing_to_learn_from(spark, usable):
     unusable = record(1, wind_speed_mps=nan, rotor_rpm=None, status=None)

@@ -10,11 +10,14 @@ from pathlib import Path
 import pytest
 
 from gustlake import plans
-from gustlake.plans.expected import expected_sql
+from gustlake.plans.expected import expected_sql, with_fragments
 from gustlake.plans.files.queries import file_batch_progress, json_file_export
 from gustlake.plans.messages.queries import message_publish
+from gustlake.plans.monitors.queries import approx_heavy_senders
+from gustlake.sources.datasets import TABLES
 from gustlake.telemetry import BLADE_PITCH, FIELDS, MEASURES
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.samples import START, frame, line
 
 AREAS = {path.stem: path.parent.name for path in Path(plans.__file__).parent.glob("*/*.sql")}
 
@@ -43,15 +46,26 @@ def test_published_messages_are_strict_json_of_the_outbox_rows(spark, tables):
     assert_rows([decoded(row[0]) for row in published], outbox)
 
 
-def test_batch_progress_accounts_for_every_file_and_record(spark, data_dir):
-    folder = data_dir / "sf0.01"
-    audit = expected_sql()["file_load_audit"]
-    totals = f"SELECT count(landed_records), sum(landed_records) FROM ({audit})"
-    [(files, records)] = rows_of(run_sql(totals, folder))
+def test_batch_progress_accounts_for_every_file_and_record(spark, tmp_path):
+    # Made-up files of no, one and two records; one record is corrupt on purpose.
+    texts = ["", " \n", line(), f"{line()}\r\n\r\ncut {{"] * 280
+    files = [(f"{number} (a).json", 1, START, text) for number, text in enumerate(texts)]
+    frame(spark, TABLES["landing_files"], files).write.parquet(f"{tmp_path}/landing_files.parquet")
 
-    batches = sorted(file_batch_progress(spark, str(folder)).collect())
-    assert [batch.batch_id for batch in batches] == list(range(len(batches)))
-    assert {batch.file_count for batch in batches[:-1]} == {100}
-    assert sum(batch.file_count for batch in batches) == files
-    assert sum(batch.input_rows for batch in batches) == records
-    assert all(batch.run_rows == records and batch.trigger_ms >= 0 for batch in batches)
+    batches = sorted(file_batch_progress(spark, str(tmp_path)).collect())
+    assert [batch.batch_id for batch in batches] == list(range(12))
+    assert [batch.file_count for batch in batches] == [100] * 11 + [20]
+    assert sum(batch.input_rows for batch in batches) == 840
+    assert all(batch.run_rows == 840 and batch.trigger_ms >= 0 for batch in batches)
+
+
+def test_heavy_senders_are_those_that_an_exact_count_names(spark, tables):
+    sql = "WITH $messages SELECT device_id FROM messages WHERE device_id IS NOT NULL"
+    exact = Counter(sender for (sender,) in rows_of(run_sql(with_fragments(sql), tables)))
+    total, found = exact.total(), rows_of(approx_heavy_senders(spark, tables))
+
+    heavy = {sender for sender, count in exact.items() if count >= 0.05 * total}
+    assert heavy and heavy <= {sender for sender, _, _ in found}
+    for sender, estimate, counted in found:
+        assert counted == total and exact[sender] >= 0.04 * total
+        assert estimate == pytest.approx(exact[sender], abs=0.01 * total)
