@@ -17,7 +17,7 @@ inner_misfits AS (
     )
     WHERE NOT ($fits)
 ),
-judged AS (
+sorted_members AS (
     SELECT file_name, line_no, key,
            if($fits, content, NULL) AS content,
            if(($fits) AND wanted IN ('double', 'bigint'), number, NULL) AS number,
@@ -33,6 +33,6 @@ loaded AS (
            max(number) FILTER (key = 'blade_pitch_deg') AS blade_pitch_deg,
            string_agg(key, ',' ORDER BY key) FILTER (rescued) AS rescued_keys,
            file_name, wave
-    FROM records LEFT JOIN judged USING (file_name, line_no)
+    FROM records LEFT JOIN sorted_members USING (file_name, line_no)
     GROUP BY file_name, line_no, wave
 )

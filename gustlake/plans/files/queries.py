@@ -161,7 +161,7 @@ def stored_schema_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the stored schema upload by upload, and list it as another reader then loads it."""
     namespace = Namespace.fresh(spark, "stored_schema")
     for wave in land_waves(namespace, sf_dir, in_subfolders=True):
-        FileIngest(namespace).learn([namespace.landing / str(wave)], wave=wave)
+        FileIngest(namespace).learn(namespace.landing / str(wave), wave=wave)
     columns = [
         (field.name, field.dataType.simpleString(), *itemgetter("wave", "version")(field.metadata))
         for field in FileIngest(namespace).stored_schema.load() or []

@@ -63,10 +63,21 @@ def stream_records(
     return _records(reader.format("text").load(escape_glob(folder.create().path)), whole_files)
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], whole_files: bool = False) -> DataFrame:
-    """The same as `stream_records` for the given files or folders, as a batch."""
+def read_records(
+    spark: SparkSession,
+    paths: Sequence[str],
+    whole_files: bool = False,
+    modified_from_us: int | None = None,
+) -> DataFrame:
+    """The same as `stream_records` for the given files or folders, as a batch.
+
+    Files last modified before `modified_from_us`, in microseconds since 1970, are not opened.
+    """
     reader = spark.read.format("text").options(**_text_options(whole_files))
-    return _records(reader.load([escape_glob(path) for path in paths]), whole_files)
+    texts = reader.load([escape_glob(path) for path in paths])
+    if modified_from_us is not None:
+        texts = texts.where(F.unix_micros("_metadata.file_modification_time") >= modified_from_us)
+    return _records(texts, whole_files)
 
 
 def record_count(file_text: Column | str) -> Column:
@@ -75,9 +86,10 @@ def record_count(file_text: Column | str) -> Column:
 
 
 def readable_files(folder: Location) -> DataFrame:
-    """The plain `path` of every non-empty file that the readers see. No file is opened."""
+    """The `path` and `modified_us` of every non-empty file that readers see. None is opened."""
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(escape_glob(folder.path)).select("path")
+    files = reader.load(escape_glob(folder.path))
+    return files.select("path", F.unix_micros("modificationTime").alias("modified_us"))
 
 
 def list_files(folder: Location) -> DataFrame:
@@ -151,23 +163,32 @@ def landed_records(folder: Location) -> DataFrame:
 def land_files(files: DataFrame, folder: Location) -> None:
     """Write each row of `file_name`, `file_text` and `modified_ts` as a file, from the executors.
 
-    A file gets its name only once it is whole, so a task can be lost and retried. Mounted file
-    systems keep `modified_ts`; object stores and HDFS record the time of the upload instead.
+    A file gets its name only once it is whole, so a task can be lost and retried. No file is ever
+    overwritten: one of the same name and size counts as landed, and any other is an error. Mounted
+    file systems keep `modified_ts`; object stores and HDFS record the time of the upload instead.
     """
     system, root = folder.create().for_tasks()
     is_mounted = isinstance(system, arrow_fs.LocalFileSystem)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def land(name: str, content: bytes, modified_us: int) -> None:
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"Not a plain file name: {name!r}")
+        target = system.get_file_info(f"{root}/{name}")
+        if target.type != arrow_fs.FileType.NotFound:
+            if target.size != len(content):
+                raise FileExistsError(f"Another file has already landed as {target.path}")
+            return
         draft = f"{root}/.{uuid.uuid4().hex}.landing"
+        with system.open_output_stream(draft) as output:
+            output.write(content)
+        if is_mounted:
+            os.utime(draft, ns=(modified_us * 1000, modified_us * 1000))
+        system.move(draft, target.path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content, modified_us in zip(*(column.to_pylist() for column in batch)):
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"Not a plain file name: {name!r}")
-                with system.open_output_stream(draft) as output:
-                    output.write(content)
-                if is_mounted:
-                    os.utime(draft, ns=(modified_us * 1000, modified_us * 1000))
-                system.move(draft, f"{root}/{name}")
+            for file in zip(*(column.to_pylist() for column in batch)):
+                land(*file)
             yield batch.select(["file_name"])
 
     contents = files.select(

@@ -94,8 +94,8 @@ def late_readings(
             with cached(_with_newest_seen(known, busy)) as delivered:
                 behind = micros_between("oldest_ts", "newest_seen_ts")
                 suspects = delivered.where(behind > micros(LATE_AFTER))
-                judged = join_per_key(batch.where(is_delayed), suspects, _DELIVERY)
-                table.append_once(_late(judged), load)
+                compared = join_per_key(batch.where(is_delayed), suspects, _DELIVERY)
+                table.append_once(_late(compared), load)
                 last = F.max_by(F.struct(*delivered.columns), ENQUEUED_TS).alias("last")
                 per_turbine = delivered.groupBy("device_id").agg(last)
                 last_delivery.upsert(per_turbine.select("last.*"), load)

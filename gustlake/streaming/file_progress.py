@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.text import plain_path
-from gustlake.sources.landing import readable_files
+from gustlake.sources.landing import read_records, readable_files
 from gustlake.storage.locations import Location, escape_glob
 
-# With more files waiting than this, the whole folder stands for them.
-MAX_NAMED_FILES = 20_000
+# At most this many waiting files are read by name.
+MAX_NAMED_FILES = 2000
 
 
 def batch_files(checkpoint: Location) -> DataFrame:
@@ -28,16 +28,29 @@ def batch_files(checkpoint: Location) -> DataFrame:
     )
 
 
-def waiting_files(landing: Location, checkpoint: Location) -> list[Location | str]:
-    """Files or folders that together hold all that no finished batch has taken."""
-    finished = [int(name) for name in (checkpoint / "commits").names()]
-    if not finished:
-        return [landing]
-    loaded = batch_files(checkpoint).where(F.col("batch_id") <= max(finished))
+def waiting_records(landing: Location, checkpoint: Location, whole_files: bool) -> DataFrame:
+    """The records of all files that no finished batch has taken, each once.
+
+    Of very many files the oldest are named, and the others are picked by their modification time.
+    That may take in loaded files as well, but spares reading the folder's whole history.
+    """
+    spark = landing.spark
+    waiting = _waiting_files(landing, checkpoint)
+    oldest = waiting.orderBy("modified_us").limit(MAX_NAMED_FILES + 1).collect()
+    if len(oldest) <= MAX_NAMED_FILES:
+        return read_records(spark, [file.path for file in oldest], whole_files)
+    cutoff = oldest[-1].modified_us
+    named = [file.path for file in oldest if file.modified_us < cutoff]
+    recent = read_records(spark, [landing.path], whole_files, modified_from_us=cutoff)
+    return recent.union(read_records(spark, named, whole_files)) if named else recent
+
+
+def _waiting_files(landing: Location, checkpoint: Location) -> DataFrame:
+    last_finished = max(map(int, (checkpoint / "commits").names()), default=-1)
+    loaded = batch_files(checkpoint).where(F.col("batch_id") <= last_finished)
     landed = readable_files(landing)
     same_file = _without_scheme(landed["path"]) == _without_scheme(loaded["path"])
-    waiting = landed.join(loaded, same_file, "left_anti").limit(MAX_NAMED_FILES + 1).collect()
-    return [path for (path,) in waiting] if len(waiting) <= MAX_NAMED_FILES else [landing]
+    return landed.join(loaded, same_file, "left_anti")
 
 
 def _without_scheme(path: Column) -> Column:

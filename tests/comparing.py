@@ -33,7 +33,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        # Parquet's minimum and maximum leave out NaN, so DuckDB must not judge ranges by them.
+        # Parquet's minimum and maximum leave out NaN, so DuckDB must not trust them.
         connection.sql("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")

@@ -63,10 +63,45 @@ def test_the_loads_leave_reports_that_match_their_rows(loaded):
     assert_rows(audit, [("files", 3, "match"), ("messages", 3, "match")])
 
 
-def test_every_report_can_be_planned_over_the_loaded_tables(loaded):
+def test_every_report_runs_over_the_loaded_tables(loaded):
     reports = Reports(loaded.namespace, lambda: loaded.log, cutoff=at(1))
-    for name, purpose in Reports.purposes().items():
-        assert purpose and getattr(reports, name)().columns
+    without_findings = {name for name in Reports.purposes() if not getattr(reports, name)().head()}
+    assert without_findings == {
+        "copied_files",
+        "content_differences",
+        "fault_episodes",
+        "temperature_spikes",
+    }
+
+
+def test_both_paths_are_tracked(loaded):
+    loaded.run_on_log("track-paths")
+    paths = loaded.table("arrival_paths").select("event_ts", "file_copies", "message_copies")
+    assert_rows(paths, [(at(0), 1, 1), (at(1), 0, 1), (at(3), 0, 1), (at(9), 1, 0)])
+
+
+def test_reloaded_files_are_not_loaded_again(empty, caplog):
+    land(empty.namespace, {"a.json": line()})
+    empty.run("check-files")
+    assert "replay_rows=1, rows_before_rerun=1, rows_after_rerun=1" in caplog.text
+
+    land(empty.namespace, {"b.json": line()})
+    empty.run("reload-files")
+    empty.run("load-files", "--skip-loaded")
+    assert empty.table("file_bronze").count() == 2
+
+
+def test_each_way_of_loading_the_log_leaves_a_message_once(empty):
+    send(empty.namespace, [envelope(0, "made-up garbage"), *healthy([1])])
+    empty.run_on_log("load-log", "--dead-letters")
+    assert empty.table("message_bronze_dead_letters").count() == 1
+
+    send(empty.namespace, healthy([2]))
+    empty.run_on_log("reload-log", "--consumed-only")
+    assert empty.table("message_bronze").count() == 2
+    empty.run_on_log("load-log", "--merge-as", "second")
+    empty.run_on_log("load-log", "--skip-loaded")
+    assert_rows(empty.table("message_bronze").select("_eh_offset"), [(0,), (1,), (2,)])
 
 
 def test_refining_repairs_validates_and_unifies(loaded):

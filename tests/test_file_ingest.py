@@ -6,6 +6,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,12 +16,15 @@ from gustlake.operators.audits import row_counts
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.sources.landing import land_files, landed_records, list_files
 from gustlake.storage.namespace import Namespace
+from gustlake.streaming import file_progress
 from gustlake.streaming.file_ingest import FileIngest, NewColumnsError
 from gustlake.streaming.runs import LostCheckpointError
 from gustlake.telemetry import BLADE_PITCH, INGEST_TS, RECORD, RESCUED_DATA, SOURCE_FILE
 from tests.comparing import assert_rows
 from tests.samples import at, frame, land, line, local_path
 
+UPLOAD = "file_name string, file_text string, modified_ts timestamp"
+
 
 def one_record_files(numbers, **changes):
     return {f"unit_{number:05d}.json": line(number, **changes) for number in numbers}
@@ -100,6 +104,19 @@ def test_a_new_column_is_typed_from_all_waiting_files_in_one_restart(namespace):
     )
 
 
+@pytest.mark.parametrize("named", [0, 2])
+def test_many_waiting_files_are_each_read_once_without_the_history(namespace, monkeypatch, named):
+    monkeypatch.setattr(file_progress, "MAX_NAMED_FILES", named)
+    ingest = FileIngest(namespace, columns=RECORD)
+    land(namespace, {"history.json": line()}, modified=at(0))
+    ingest.run()
+    land(namespace, {"a.json": "a"}, modified=at(1))
+    land(namespace, {"b.json": "b", "c.json": "c", "d.json": "d"}, modified=at(2))
+
+    waiting = file_progress.waiting_records(namespace.landing, ingest.checkpoint, whole_files=False)
+    assert_rows(waiting.select("record"), [("a",), ("b",), ("c",), ("d",)])
+
+
 def test_any_key_can_become_a_column(spark, namespace):
     keys = ["a.b", "a b", "a`b", "ü,;{}", "record", "error", "_corrupt_record", "_metadata", "*"]
     ingest = FileIngest(namespace)
@@ -161,11 +178,17 @@ def test_a_batch_of_only_empty_or_loaded_files_is_reported(namespace):
 
 def test_landed_files_keep_name_time_and_size_and_are_counted_when_empty(spark, namespace):
     files = [("a b.json", "ü\r\n \t\n\r\n{}", at(0)), ("empty.json", "", at(-(10**6)))]
-    ddl = "file_name string, file_text string, modified_ts timestamp"
-    land_files(frame(spark, ddl, files), namespace.landing)
+    for _attempt in range(2):
+        land_files(frame(spark, UPLOAD, files), namespace.landing)
 
     listed = list_files(namespace.landing).select(file_name("path"), "size", "modified_ts")
     assert_rows(listed, [(name, len(text.encode()), time) for name, text, time in files])
     assert_rows(landed_records(namespace.landing), [("a b.json", 2), ("empty.json", 0)])
-    with pytest.raises(Exception, match="Not a plain file name"):
-        land_files(frame(spark, ddl, [("../outside.json", "", at(0))]), namespace.landing)
+
+
+@pytest.mark.parametrize("name, error", [("../a.json", "Not a plain"), ("a.json", "Another file")])
+def test_landing_neither_leaves_its_folder_nor_overwrites(spark, namespace, name, error):
+    land(namespace, {"a.json": line()})
+    with pytest.raises(PythonException, match=error):
+        land_files(frame(spark, UPLOAD, [(name, "{}", at(0))]), namespace.landing)
+    assert (local_path(namespace.landing) / "a.json").read_text() == line()
