@@ -21,6 +21,7 @@ WIND_BINS_PER_MPS = 2
 
 
 def wind_bin() -> Column:
+    """The number of the half metre per second in which the wind speed lies."""
     return F.floor(F.col("wind_speed_mps") * WIND_BINS_PER_MPS).cast("int").alias("wind_bin")
 
 

@@ -57,6 +57,8 @@ def _reach(deviation: Column) -> Column:
 
 
 def _clipped_in_place(values: DataFrame) -> DataFrame:
+    """Gather each short history in an array, and fold the passes over it."""
+
     def described(kept: Column, passes: Column) -> Column:
         def with_mean(mean: Column) -> Column:
             squares = F.aggregate(kept, F.lit(0.0), lambda sum_, x: sum_ + (x - mean) * (x - mean))
@@ -101,6 +103,7 @@ def _clipped_in_place(values: DataFrame) -> DataFrame:
 
 
 def _clipped_by_passes(values: DataFrame) -> DataFrame:
+    """Narrow each sensor's bounds pass by pass. The kept values are those between the bounds."""
     counts = materialize(
         values.unpivot("device_id", MEASURES, "measure_name", "value")
         .where(F.isnotnull("value"))

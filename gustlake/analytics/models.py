@@ -155,6 +155,7 @@ def _fault_examples(readings: Readings, horizon: timedelta) -> DataFrame:
 
 
 def _smoothed_rates(cases: list[Row]) -> Iterator[tuple]:
+    """Each case's fault rate, drawn to that of its status, which is drawn to the overall one."""
     def rate(group: list[Row], prior: float, weight: float) -> float:
         faults, seen = sum(case.faults for case in group), sum(case.seen for case in group)
         return (faults + prior * weight) / (seen + weight)

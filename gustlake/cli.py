@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -264,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(archive_log, _log_options)
     command(backfill, _log_options).add_argument("fields", help="DDL of the fields")
-    command(monitor, _log_options).add_argument("name", choices=MONITORS)
+    command(monitor, _log_options, _monitor_options)
     command(track_paths, _log_options)
     command(merge, _source_table, _merge_options)
     command(publish, _source_table, _broker_options)
@@ -327,11 +327,19 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
 
 
-def _report_options(parser: argparse.ArgumentParser) -> None:
-    purposes = Reports.purposes()
-    parser.formatter_class = argparse.RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name:22}{purpose}" for name, purpose in purposes.items())
+def _name_among(parser: argparse.ArgumentParser, purposes: Mapping[str, str]) -> None:
     parser.add_argument("name", choices=purposes, metavar="name", help="one of those below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    lines = [f"{name:22}{purpose.splitlines()[0]}" for name, purpose in purposes.items()]
+    parser.epilog = "\n".join(lines)
+
+
+def _monitor_options(parser: argparse.ArgumentParser) -> None:
+    _name_among(parser, {name: job.__doc__ for name, job in MONITORS.items()})
+
+
+def _report_options(parser: argparse.ArgumentParser) -> None:
+    _name_among(parser, Reports.purposes())
     parser.add_argument(
         "--cutoff",
         type=datetime.fromisoformat,

@@ -19,6 +19,7 @@ def plain_path(uri: Column | str) -> Column:
 
 
 def file_name(path: Column | str) -> Column:
+    """The text after the last slash."""
     return F.substring_index(path, "/", -1)
 
 

@@ -33,6 +33,7 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The date in UTC."""
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 

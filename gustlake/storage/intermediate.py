@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from gustlake.functions.text import quoted_name
+from gustlake.session import settings
 from gustlake.storage.locations import Location, ScratchFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -85,8 +86,11 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     Be `eager` if the first plan reads them twice: its stages run side by side, and each would
     compute them.
     """
-    try:
+    # This lets few rows be cached in few partitions, and so be written to few files.
+    adaptively = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with settings(rows.sparkSession, adaptively):
         rows.persist()
+    try:
         if eager:
             rows.count()
         yield rows

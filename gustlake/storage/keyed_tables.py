@@ -51,6 +51,7 @@ class KeyedTable:
         return not self.loads()
 
     def read(self) -> DataFrame:
+        """The newest row of each key that has not been deleted."""
         return self._current(self.revisions.read())
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], day: Column | None = None) -> DataFrame:

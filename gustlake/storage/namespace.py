@@ -51,6 +51,7 @@ class Namespace:
         return cls(spark, spark.catalog.currentCatalog(), schema, shared_folder(spark))
 
     def qualified(self, name: str) -> str:
+        """A table's full name, quoted for SQL."""
         return f"{self.name}.`{_checked('table', name)}`"
 
     def table(self, name: str) -> Table:
@@ -62,6 +63,7 @@ class Namespace:
         return KeyedTable(self.qualified(name), self.table(f"{name}_revisions"), keys, layout)
 
     def scratch_table(self, name: str) -> ScratchTable:
+        """The scratch table of this name. It is remembered, so a later reset can remove it."""
         if name not in self._scratch_tables:
             self._scratch_tables[name] = ScratchTable(self.qualified(name), self.folder / "scratch")
         return self._scratch_tables[name]

@@ -163,6 +163,7 @@ def count_senders(
 
 
 def sender_counters(namespace: Namespace) -> KeyedTable:
+    """The one-row table in which `count_senders` keeps its summary."""
     return namespace.keyed_table("sender_counters", ["summary"])
 
 
@@ -210,6 +211,7 @@ def _late(rows: DataFrame) -> DataFrame:
 
 
 def _silences(heard: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The long gaps between each turbine's spans, and from its last one to the end of the log."""
     in_order = Window.partitionBy("device_id").orderBy("start_ts", "end_ts")
     until = F.coalesce("heard_again_ts", heard.agg(F.max("end_ts")).scalar())
     return (

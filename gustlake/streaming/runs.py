@@ -160,7 +160,5 @@ def _run_settings(checkpoint: Location) -> dict[str, object]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # By default each start of a stream gets its own class loader and compiles its code anew.
         "spark.sql.artifact.isolation.enabled": False,
-        # Lets a cached part of a small batch have few partitions, and so be written to few files.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
     }
     return everywhere | _MOUNTED_SETTINGS if checkpoint.scheme() == "file" else everywhere

@@ -63,10 +63,12 @@ def in_range(measure: str) -> Column:
 
 
 def if_in_range(measure: str) -> Column:
+    """The measure, or null where no sensor could have reported it."""
     return F.when(in_range(measure), F.col(measure))
 
 
 def if_finite(measure: str) -> Column:
+    """The measure, or null where it is NaN or infinite."""
     return F.when(F.abs(measure) < float("inf"), F.col(measure))
 
 
@@ -81,6 +83,7 @@ def with_instant(rows: DataFrame) -> DataFrame:
 
 
 def is_reading() -> Column:
+    """Whether a row of `with_instant` names a turbine and a valid time."""
     return F.isnotnull("device_id") & F.isnotnull("event_ts")
 
 
