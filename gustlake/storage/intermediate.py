@@ -7,16 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gustlake.functions.text import quoted_name
-from gustlake.session import settings
+from gustlake.session import SHARED_FOLDER_SETTING, settings
 from gustlake.storage.locations import Location, ScratchFolder, escape_glob
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # The most that is sent to every executor, in uncompressed bytes.
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -42,20 +40,34 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder in the shared one. As a context manager it is removed at the end."""
+    return ScratchFolder(Location(spark, shared_folder(spark)))
+
+
+def materialize(rows: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor and has a size that Spark knows
-    when it chooses a join strategy. It can be read until `discard_materialized` is called.
+    when it chooses a join strategy. It can be read until `scratch` is removed or, without one,
+    until `discard_materialized` is called.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    scratch = _scratch_folders.setdefault(shared, ScratchFolder(Location(spark, shared)))
+    scratch = scratch or _scratch_folders.setdefault(shared_folder(spark), scratch_folder(spark))
     folder = scratch / uuid.uuid4().hex
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
+def materialize_with_total(
+    rows: DataFrame, amount: Column, scratch: ScratchFolder | None = None
+) -> tuple[DataFrame, int]:
+    """`materialize`, and the sum of `amount` over the rows, taken while they are written."""
+    measured = Observation()
+    written = materialize(rows.observe(measured, F.sum(amount).alias("total")), scratch)
+    return written, measured.get["total"] or 0
+
+
 def discard_materialized() -> None:
     """Remove all that this process has materialized. Call it when a job's results are written."""
     while _scratch_folders:
@@ -63,20 +75,17 @@ def discard_materialized() -> None:
         scratch.remove()
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute one flat side of a join once, and mark it for broadcast if it proves small.
+def broadcast_if_small(
+    lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, scratch: ScratchFolder | None = None
+) -> DataFrame:
+    """Compute one side of a join once, and mark it for broadcast if it proves small.
 
     It is measured while it is written. For a larger one both sides of the join are plain
     shuffles, the shape in which adaptive execution splits skewed partitions.
     """
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(lookup.columns) + 1))
-    for field in lookup.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(quoted_name(field.name)), F.lit(0))
-    measured = Observation()
-    written = materialize(lookup.observe(measured, F.sum(row_bytes).alias("bytes")))
-    is_small = (measured.get["bytes"] or 0) <= max_bytes
-    return written.hint("broadcast" if is_small else "merge")
+    sizes = [_bytes(F.col(quoted_name(field.name)), field.dataType) for field in lookup.schema]
+    written, size = materialize_with_total(lookup, sum(sizes, F.lit(_BYTES_PER_FIELD)), scratch)
+    return written.hint("broadcast" if size <= max_bytes else "merge")
 
 
 @contextmanager
@@ -96,3 +105,16 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About as many bytes as the value takes in a row of Spark's."""
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot
