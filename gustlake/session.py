@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +55,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def send_with_tasks(module: str) -> None:
+    """Let tasks carry the code of a module or package, so that executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn the few figures that a job reports about itself into a DataFrame."""
     schema = StructType.fromDDL(ddl)
