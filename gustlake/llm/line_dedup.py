@@ -1,12 +1,16 @@
 """Remove lines that repeat across the corpus, exactly or nearly. No Python runs on the executors.
 
-The MinHash signature needs one hash function only. A line's shingle hashes lie on a ring, and a
-band holds the first few that follow one of several fixed points: the smallest hashes, counted from
-there. Lines of Jaccard similarity J agree in a band of r hashes with a chance of about J to the r.
+A line's shingles are hashed into as many bins as a band has rows. A band holds each bin's minimum
+under a permutation of its own, so a shingle is permuted once per band and not once per row. Lines
+of Jaccard similarity J agree in a band of r rows with a chance of about J to the r.
 """
 
 from __future__ import annotations
 
+import random
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from gustlake.functions.evaluation import let
 from gustlake.llm.documents import DOCUMENT_KEY, join_by_key, keyed_texts, unused_name
 from gustlake.llm.linking import with_leaders
 from gustlake.llm.workspace import open_workspace
+from gustlake.session import settings
 from gustlake.storage.intermediate import broadcast_if_small, materialize
 
 SHINGLE_CHARS = 8
@@ -47,23 +52,20 @@ def repeated_lines(
     ignored.
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-    lines = lines.withColumn("line", _trimmed(F.col("line")))
 
     def shingles_of(line: Column) -> Column:
-        return character_shingles(line, shingle_chars)
+        return let(_fixed_width(line), lambda chars: _shingles(chars, shingle_chars))
 
     with open_workspace(docs.sparkSession) as workspace:
 
         def fetch(needed: DataFrame) -> DataFrame:
-            places = F.collect_list(F.struct("item", "size", "line_no")).alias("places")
+            places = F.collect_list(F.struct("item", "line_no")).alias("places")
             by_document = workspace.lookup(needed.groupBy(*DOCUMENT_KEY).agg(places))
             found = texts.join(by_document, DOCUMENT_KEY).withColumn("lines", _lines())
             content = _trimmed(F.get("lines", "line_no")).alias("content")
-            return found.select("lines", F.inline("places")).select("item", "size", content)
+            return found.select("lines", F.inline("places")).select("item", content)
 
-        shingled = lines.select(*_LINE_KEY, "line", shingles_of(F.col("line")).alias("shingles"))
-        sketches = _signatures(shingled, bands, band_rows)
+        sketches = _signatures(texts, shingle_chars, bands, band_rows)
         grouped = with_leaders(sketches, _LINE_KEY, fetch, threshold, workspace, shingles_of)
         repeats = grouped.where(F.col("leader") != F.struct(*_LINE_KEY)).selectExpr(
             *_LINE_KEY, "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no"
@@ -93,44 +95,53 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, count_as: str = "removed_l
     return joined.withColumns(changes).drop(numbers)
 
 
-def character_shingles(line: Column, width: int) -> Column:
-    """The hash of each run of `width` characters, repeats included.
+def _signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+    """A 128-bit `digest` and the `bands` of each line that is not blank.
 
-    In UTF-32 a run is found by its byte position, where UTF-8 would be read from its start.
+    Shingles are rows and not arrays, which keeps them in generated code. With the texts dealt out
+    by document beforehand, both aggregations run in the task that makes the shingles.
     """
-    size = width * _BYTES_PER_CHAR
+    line, chars = _trimmed(F.col("line")), F.col("chars")
+    described = F.struct(
+        F.xxhash64(line).alias("high"),
+        F.xxhash64(F.lit(1), line).alias("low"),
+        _fixed_width(line).alias("chars"),
+    )
+    shingles = (
+        texts.repartition(*DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+        .select(*_LINE_KEY, F.inline(F.array(described)))
+        .where(F.length(chars) > 0)
+        .withColumn("start", F.explode(_starts(chars, shingle_chars)))
+        .withColumn("shingle", _shingle(chars, F.col("start"), shingle_chars))
+    )
+    # Multiplying by an odd number permutes the longs, provided that the product may wrap around.
+    chooser = random.Random(0)
+    factors = {f"band_{band}": chooser.getrandbits(63) | 1 for band in range(bands)}
+    minima = [F.min(F.col("shingle") * factor).alias(name) for name, factor in factors.items()]
+    halves = [F.max(half).alias(half) for half in ("high", "low")]
+    with settings(texts.sparkSession, {"spark.sql.ansi.enabled": False}):
+        bins = shingles.groupBy(*_LINE_KEY, F.pmod("shingle", band_rows)).agg(*halves, *minima)
+    keys = F.array(*map(F.bit_xor, factors))
+    return bins.groupBy(*_LINE_KEY).agg(F.struct(*halves).alias("digest"), keys.alias("bands"))
 
-    def hashes(encoded: Column) -> Column:
-        last = F.greatest(F.length(encoded) - size + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHAR))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, size)))
 
-    return let(F.encode(line, "UTF-32"), hashes)
+def _fixed_width(line: Column) -> Column:
+    """In UTF-32 a character is found by its position, where UTF-8 would be read from its start."""
+    return F.encode(line, "UTF-32")
 
 
-def _signatures(shingled: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Replace `line` and `shingles` by `size`, `bands` and a 128-bit `digest`, null if blank."""
-    points = [F.lit((band << 64) // bands - (1 << 63)).cast("long") for band in range(bands)]
-    ring = F.col("ring")
-    digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
-    rings = shingled.select(
-        *_LINE_KEY,
-        F.when(F.col("line") != "", digest).alias("digest"),
-        F.sort_array(F.array_distinct("shingles")).alias("ring"),
-    )
-    # Sorted in among the hashes, a point shows how many of them lie before it.
-    located = rings.select(
-        *_LINE_KEY,
-        "digest",
-        F.size(ring).cast("long").alias("size"),
-        F.sort_array(F.concat(ring, F.array(*points))).alias("with_points"),
-        F.concat(ring, F.slice(ring, 1, band_rows)).alias("wrapped"),
-    )
-    keys = [
-        F.xxhash64(F.slice("wrapped", F.array_position("with_points", point) - band, band_rows))
-        for band, point in enumerate(points)
-    ]
-    return located.select(*_LINE_KEY, "size", "digest", F.array(*keys).alias("bands"))
+def _starts(chars: Column, width: int) -> Column:
+    last = F.greatest(F.length(chars) - width * _BYTES_PER_CHAR + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHAR))
+
+
+def _shingle(chars: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(F.substring(chars, start, width * _BYTES_PER_CHAR))
+
+
+def _shingles(chars: Column, width: int) -> Column:
+    return F.transform(_starts(chars, width), lambda start: _shingle(chars, start, width))
 
 
 def _lines() -> Column:
@@ -138,4 +149,6 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming a set of characters reads the whole line, so its ends are looked at first."""
+    is_padded = reduce(or_, [line.startswith(pad) | line.endswith(pad) for pad in _PADDING])
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)

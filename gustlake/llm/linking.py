@@ -42,10 +42,10 @@ def with_leaders(
 ) -> DataFrame:
     """Add `leader`, a struct of the lowest `order` in the row's group; null if it is alone.
 
-    `sketches` has the columns of `order`, and `size`, `digest` and `bands` of a set. Rows with a
-    null digest take no part. Sets are not stored, since few are ever compared: `fetch` gets
-    `item`, `size` and `order` of those, and returns `item`, `size` and a `content` that
-    `shingles_of` turns into an array of shingle hashes. The result reads the workspace.
+    `sketches` has the columns of `order`, and the `digest` and `bands` of a set. Rows with a null
+    digest take no part. Sets are not stored, since few are ever compared: `fetch` gets `item` and
+    `order` of those, and returns `item` and a `content` that `shingles_of` turns into an array of
+    shingle hashes. The result reads the workspace.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1: {threshold}")
@@ -56,7 +56,7 @@ def with_leaders(
 
     stars = workspace.keep(_stars(originals, workspace))
     needed = workspace.lookup(stars.selectExpr("explode(array(item, pivot)) AS item").distinct())
-    contents = fetch(sketches.select("item", "size", *order).join(needed, "item", "left_semi"))
+    contents = fetch(sketches.select("item", *order).join(needed, "item", "left_semi"))
     contents = workspace.keep(contents.dropDuplicates(["item"]))
     compared = workspace.keep(_compare_with_pivots(stars, contents, shingles_of, threshold))
 
@@ -106,18 +106,18 @@ def _compare_with_pivots(
     stars: DataFrame, contents: DataFrame, shingles_of: Callable[[Column], Column], threshold: float
 ) -> DataFrame:
     """Add `size`, `is_similar` and `difference`: the shingles in just one of item and pivot."""
-    pivots = contents.selectExpr("item AS pivot", "size AS pivot_size", "content AS pivot_content")
-    own, central = F.col("content"), F.col("pivot_content")
-    sizes = F.col("size") + F.col("pivot_size")
+    own, central = F.col("own"), F.col("central")
     return (
         stars.join(contents.hint("merge"), "item")
-        .join(pivots.hint("merge"), "pivot")
-        .withColumns({"content": shingles_of(own), "pivot_content": shingles_of(central)})
-        .withColumn(
-            "difference", F.concat(F.array_except(own, central), F.array_except(central, own))
-        )
-        .withColumn("is_similar", _is_similar(sizes, F.size("difference"), threshold))
-        .drop("content", "pivot_content", "pivot_size")
+        .join(contents.toDF("pivot", "pivot_content").hint("merge"), "pivot")
+        .withColumn("own", shingles_of(F.col("content")))
+        .withColumn("central", F.array_distinct(shingles_of(F.col("pivot_content"))))
+        .withColumns({"added": F.array_except(own, central), "lost": F.array_except(central, own)})
+        .withColumn("size", F.size(central) + F.size("added") - F.size("lost"))
+        .withColumn("difference", F.concat("added", "lost"))
+        .withColumn("sizes", F.col("size") + F.size(central))
+        .withColumn("is_similar", _is_similar(F.col("sizes"), F.size("difference"), threshold))
+        .select(*stars.columns, "size", "is_similar", "difference")
     )
 
 

@@ -146,7 +146,7 @@ def _groups(
 
     def fetch(needed: DataFrame) -> DataFrame:
         content = map_texts(full_sets, "array<long>", F.col("text")).alias("content")
-        return texts.join(workspace.lookup(needed), DOCUMENT_KEY).select("item", "size", content)
+        return texts.join(workspace.lookup(needed), DOCUMENT_KEY).select("item", content)
 
     summary = map_texts(sketch, "size long, digest binary, bands array<long>", F.col("text"))
     sketches = texts.select(*DOCUMENT_KEY, summary.alias("set")).select(*DOCUMENT_KEY, "set.*")
