@@ -4,9 +4,6 @@ A table of documents has at least `doc_id` (a whole number) and `text`. Operator
 documents pass all other columns through, but replace one that has the name of a column they add.
 """
 
-import sys
+from gustlake.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

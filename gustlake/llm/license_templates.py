@@ -151,6 +151,13 @@ SETTINGS = (
     "© 2024 Example Ltd. {}",
     "{} See the notes at the end of this page.",
     "Terms of use | Privacy | {}",
+    "Copyright 2008. {}",
+    "Note: {}",
+    "# {}",
+    "/* {} */",
+    "<!-- {} -->",
+    "({})",
+    "{} Contact us.",
 )
 
 # Sentences that share words with licence notices but are none.

@@ -1,11 +1,13 @@
 """A small labelled URL table for those who have none yet, built by rule from two word lists.
 
 Both labels get the same forms of URL, on reserved domains, so only the words tell them apart.
+Some names are random letters, which teaches that a site is not blocked for being unknown.
 """
 
 from __future__ import annotations
 
 import random
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +40,7 @@ _DOMAINS = (".example.com", ".example.org", ".example.net", ".example", ".test")
 _SECTIONS = ("", "/en", "/de", "/fr", "/es", "/posts", "/2024/05")
 _ENDINGS = ("", "/", ".html")
 
-_URLS_PER_BLOCKED_WORD = 12
+_URLS_PER_BLOCKED_WORD = 20
 _ORDINARY_PER_BLOCKED = 2
 
 
@@ -46,17 +48,22 @@ def starter_urls(spark: SparkSession, seed: int = 0) -> DataFrame:
     """`url` and `label`, 1 for block."""
     chooser = random.Random(seed)
     blocked = " ".join(BLOCKED_WORDS.values()).split() * _URLS_PER_BLOCKED_WORD
-    ordinary = chooser.choices(ORDINARY_WORDS, k=len(blocked) * _ORDINARY_PER_BLOCKED)
+    ordinary = [_ordinary_name(chooser) for _ in range(len(blocked) * _ORDINARY_PER_BLOCKED)]
     rows = [(_url(word, chooser), 1) for word in blocked]
     rows += [(_url(word, chooser), 0) for word in ordinary]
     return report_frame(spark, rows, "url string, label int")
 
 
+def _ordinary_name(chooser: random.Random) -> str:
+    letters = "".join(chooser.choices(string.ascii_lowercase, k=chooser.randint(2, 10)))
+    return chooser.choice([letters, chooser.choice(ORDINARY_WORDS)])
+
+
 def _url(word: str, chooser: random.Random) -> str:
     """A URL that has the word in its host or, one time in four, in its path."""
-    words = [word, *chooser.sample(ORDINARY_WORDS, chooser.randint(0, 1))]
+    words = [word, _ordinary_name(chooser)][: chooser.randint(1, 2)]
     name = chooser.choice(["-", "-", ""]).join(chooser.sample(words, len(words)))
-    other = chooser.choice(ORDINARY_WORDS)
+    other = _ordinary_name(chooser)
     page = chooser.choice([other, str(chooser.randrange(10_000))])
     site, page = (other, name) if chooser.random() < 0.25 else (name, page)
     subdomain, domain, section, ending = map(

@@ -19,6 +19,9 @@ ALLOW, BLOCK = "allow", "block"
 
 NGRAM_CHARS = (3, 4, 5)
 
+# A small table needs small steps, more passes and a sparse model.
+LEARNER = Ftrl(alpha=2.0, beta=0.1, l1=0.2, passes=5)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -43,7 +46,7 @@ class Rule:
         return F.concat(F.lit("."), host).endswith(own) & path.startswith(self.path)
 
 
-def train_url_model(labelled: DataFrame, learner: Ftrl = Ftrl()) -> LinearModel:
+def train_url_model(labelled: DataFrame, learner: Ftrl = LEARNER) -> LinearModel:
     """Learn from all rows of `url` and `label`, 1 for block. A row with a null teaches nothing."""
     known = labelled.select("url", F.col("label").cast("int")).dropna().distinct()
     text = valid_text(_model_input(*host_and_path(F.col("url")))).alias("text")
