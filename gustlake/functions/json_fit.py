@@ -1,7 +1,7 @@
 """Divide JSON into the part that fits a schema and the rest.
 
 Nothing is coerced: "1.5" is no double, and 2.7 and true are no bigint. A string column takes any
-value, a non-string as compact JSON text with fractions in double precision. Keys match in exact
+value, a non-string as compact JSON text whose numbers keep their spelling. Keys match in exact
 case, and JSON nulls are ignored.
 """
 
@@ -17,11 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
 from gustlake.functions.evaluation import let
-from gustlake.functions.json_text import as_json, elements, json_string, members, parse_exactly
+from gustlake.functions.json_text import (
+    as_json,
+    attempt_parse,
+    elements,
+    exact_value,
+    json_string,
+    members,
+    parse_exactly,
+)
 
 # The strings that stand for the doubles JSON has no number for.
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+# How `from_json` spells, in a string column, a value in which it may have rewritten a number.
+_RESPELLED = r'\A(["\[{]|-?\d++\.\d|0\z)'
+
+
+def exact_steps(text: Column, schema: StructType) -> dict[str, Column]:
+    """Steps for `unpacked`, of which `exact` is the text's value if one plain parse gets it right."""
+    plain = F.col("plain")
+    return {
+        "attempt": attempt_parse(text, schema),
+        "plain": exact_value(F.col("attempt"), text),
+        "exact": F.when(~_may_be_respelled(plain, schema).eqNullSafe(True), plain),
+    }
+
 
 def plainly_fits(text: Column, parsed: Column, schema: StructType) -> Column:
     """Whether it is plain to see that `parsed`, the exact value of `text`, has lost nothing of it.
@@ -79,6 +100,15 @@ def split_member(member: Column, schema: StructType) -> Column:
     return F.coalesce(*by_column, _split(None, json))
 
 
+def _may_be_respelled(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_may_be_respelled(value.getField(own.name), own.dataType) for own in data_type)
+        return reduce(or_, fields, F.lit(False))
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda element: _may_be_respelled(element, data_type.elementType))
+    return value.rlike(_RESPELLED) if isinstance(data_type, StringType) else F.lit(False)
+
+
 def _value_count(parsed: Column, schema: StructType) -> Column:
     def marks(struct: Column, struct_type: StructType) -> Iterator[Column]:
         for field in struct_type:
@@ -92,9 +122,9 @@ def _value_count(parsed: Column, schema: StructType) -> Column:
 
 def _split_value(value: Column, json: Column, data_type: DataType) -> Column:
     """Like `split_member`, but null if nothing of the value fits."""
-    if isinstance(data_type, StringType):
-        return _split(json, None)
     kind, text = value["kind"], value["text"]
+    if isinstance(data_type, StringType):
+        return _split(F.when(F.isnotnull(text), json_string(text)), None)
     if isinstance(data_type, StructType):
         return F.when(kind == "object", split_members(members(text), data_type))
     if isinstance(data_type, ArrayType):
@@ -106,8 +136,6 @@ def _split_value(value: Column, json: Column, data_type: DataType) -> Column:
 
 def _split_array(text: Column, element_type: DataType) -> Column:
     """Misfits become null in place. The rest is the whole array, so that positions are not lost."""
-    if isinstance(element_type, StringType):
-        return _split(text, None)
 
     def split_element(element: Column) -> Column:
         json = as_json(element)

@@ -2,7 +2,7 @@
 
 A JSON value is represented as a struct of `kind` (null, string, number, boolean, object or array)
 and `text`: the decoded content of a string, and the JSON text of anything else. A member of an
-object also has its `key`.
+object also has its `key`. Numbers keep their spelling.
 """
 
 from __future__ import annotations
@@ -21,16 +21,21 @@ _STRICT = {
 
 _UNESCAPED_QUOTE = r'(?<!\\)"'
 
+# All from the end of the last match up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 # The `kind` and `text` of a value that was read as a string from `_marked` JSON.
 _VALUE = f"""
     CASE substring(entry.value, 1, 1)
-        WHEN ' ' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        ELSE IF(entry.value IS NULL, 'null', 'number')
+        WHEN ' ' THEN 'string' WHEN '#' THEN 'number' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        ELSE IF(entry.value IS NULL, 'null', 'boolean')
     END AS kind,
-    CASE WHEN startswith(entry.value, ' ') THEN substring(entry.value, 2)
+    CASE WHEN substring(entry.value, 1, 1) IN (' ', '#') THEN substring(entry.value, 2)
          WHEN instr(entry.value, '"') = 0 THEN entry.value
-         ELSE regexp_replace(entry.value, r'{_UNESCAPED_QUOTE} ', '"')
+         ELSE regexp_replace(entry.value, r'(?<!\\\\)(?:"#([^"]*)"|(") )', '$1$2')
     END AS text
 """
 
@@ -38,24 +43,29 @@ _VALUE = f"""
 def attempt_parse(text: Column, data_type: DataType) -> Column:
     """An attempt to parse `text` as `data_type`, of which `exact_value` gives the outcome.
 
-    `from_json` alone ignores whatever follows the first value. Parsing the text as the first of
-    two array elements makes it read to the end.
+    `from_json` alone ignores whatever follows the first value. The text is therefore wrapped, and
+    the wrapper ends in a hash of it, which no text that closes the wrapper early can supply.
     """
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(",null]}"))
-    schema = StructType().add("wrapped", ArrayType(data_type)).add("error", "string")
-    return F.from_json(wrapped, schema, _STRICT)
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(',null],"seal":'), seal, F.lit("}"))
+    schema = StructType().add("wrapped", ArrayType(data_type)).add("seal", "long")
+    return F.from_json(wrapped, schema.add("error", "string"), _STRICT)
 
 
-def exact_value(attempt: Column) -> Column:
+def exact_value(attempt: Column, text: Column) -> Column:
     """The parsed value; null unless the text was one JSON value that converted without error."""
     values = attempt["wrapped"]
-    whole = F.isnull(attempt["error"]) & (F.size(values) == 2) & F.isnull(F.get(values, 1))
-    return F.when(whole, F.get(values, 0))
+    is_sealed = F.isnull(attempt["error"]) & (attempt["seal"] == F.xxhash64(text))
+    return F.when(is_sealed & (F.size(values) == 2) & F.isnull(F.get(values, 1)), F.get(values, 0))
 
 
 def parse_exactly(text: Column, data_type: DataType) -> Column:
     """Both of the above in one expression. As two projections they are faster, being compiled."""
-    return let(attempt_parse(text, data_type), exact_value)
+
+    def parsed(text: Column) -> Column:
+        return let(attempt_parse(text, data_type), lambda attempt: exact_value(attempt, text))
+
+    return let(text, parsed)
 
 
 def object_keys(text: Column) -> Column:
@@ -98,11 +108,12 @@ def elements(text: Column) -> Column:
 def shape(text: Column) -> Column:
     """A text that JSON values share if they have the same keys with the same kinds of values.
 
-    The value is parsed as the first of two members, so that one with more text after it never has
-    the shape of one without.
+    The value is parsed as the first of two members, the second named by a hash of the text, so
+    that one with more text after it never has the shape of one without.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":0}'))
-    described = F.schema_of_variant(F.try_parse_json(wrapped))
+    seal = F.concat(F.lit("end"), F.hex(F.xxhash64(text)))
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    described = F.replace(F.schema_of_variant(F.try_parse_json(wrapped)), seal, F.lit("."))
     return F.regexp_replace(described, r" DECIMAL\(\d+,\d+\)", " DOUBLE")
 
 
@@ -118,12 +129,12 @@ def as_json(value: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    """The same JSON with a space at the start of every string.
+    """The same JSON with a space at the start of every string, and each number as a "#" string.
 
-    Read as strings, "1.5" and 1.5 look alike. After this only the first begins with a space. The
-    spaces that land behind closing quotes are ordinary JSON white space.
+    Read as strings, "1.5" and 1.5 look alike, and 1.50 would come back as 1.5. The spaces that land
+    behind closing quotes are ordinary JSON white space.
     """
-    return F.regexp_replace(text, _UNESCAPED_QUOTE, '" ')
+    return F.regexp_replace(F.regexp_replace(text, _UNESCAPED_QUOTE, '" '), _NEXT_NUMBER, '$1"#$2"')
 
 
 def _each(entries: Column, result: str) -> Column:

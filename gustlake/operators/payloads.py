@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustlake.functions.evaluation import let, unpacked
-from gustlake.functions.json_fit import parse_fitting, plainly_fits, split_member, split_members
+from gustlake.functions.json_fit import (
+    exact_steps,
+    parse_fitting,
+    plainly_fits,
+    split_member,
+    split_members,
+)
 from gustlake.functions.json_text import attempt_parse, exact_value, last_members
 from gustlake.telemetry import (
     ENQUEUED_TS,
@@ -93,7 +99,7 @@ def encode_messages(rows: DataFrame) -> DataFrame:
 def schema_drift(envelopes: DataFrame, schema: StructType = RECORD) -> DataFrame:
     """Count what parsing under `schema` loses, per key and JSON kind, and tell when it was seen."""
     text = payload_text()
-    is_plain = plainly_fits(text, exact_value(F.col("attempt")), schema)
+    is_plain = plainly_fits(text, exact_value(F.col("attempt"), text), schema)
     lost = F.filter(
         last_members(text), lambda member: F.isnotnull(split_member(member, schema)["rest"])
     )
@@ -134,8 +140,7 @@ def _parsing_steps(schema: StructType) -> dict[str, Column]:
         .otherwise("not_object")
     )
     return {
-        "attempt": attempt_parse(text, schema),
-        "exact": exact_value(F.col("attempt")),
+        **exact_steps(text, schema),
         "parsed": F.coalesce(
             F.when(F.isnotnull(exact), outcome(exact, None)),
             let(split_members(known, schema), partly_typed),

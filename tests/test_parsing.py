@@ -19,7 +19,7 @@ from gustlake.operators.payloads import (
     readings_with_status,
 )
 from gustlake.operators.rescue import has_new_key, parse_records, rescued_values
-from gustlake.telemetry import ENVELOPE, FIELDS, OFFSET, RECORD
+from gustlake.telemetry import ENVELOPE, FIELDS, OFFSET, RECORD, RESCUED_DATA
 from tests.comparing import assert_rows, rows_of
 from tests.plain_json import TEXTS, as_object, is_same, split
 from tests.samples import START, envelope, envelopes, frame, line, record
@@ -56,6 +56,11 @@ EDGE_CASES = [
     '{"id":"a"} trailing',
     '{"id":"a"},{"id":"b"}',
     '{"id":"a"}]',
+    '{"id":"a"},null]} junk',
+    '{"id":"a"},null],"seal":0} junk',
+    '{"id":01}',
+    '{1:2}',
+    '{"id":"#1, 2}","z":["#3",4]}',
     '{"id":"a"}}',
     '{"id":"a",}',
     "{'id':'a'}",
@@ -96,6 +101,17 @@ def test_a_message_keeps_the_values_that_fit(spark, texts):
         assert is_same(values, list(fitting.values())), texts[offset]
 
 
+def test_numbers_keep_their_spelling_as_text_and_when_rescued(spark):
+    numbers = ["12345678.5", "1.50", "9007199254740993.5", "1e400", '[-0,{"a":1E+2,"b":"#1"}]']
+    texts = [f'{{"id":{text},"y":{text},"box":{{"id":{text}}},"ids":[{text}]}}' for text in numbers]
+    schema = StructType.fromDDL(f"{SCHEMA}, ids array<string>")
+    log = envelopes(spark, [envelope(offset, text) for offset, text in enumerate(texts)])
+    rows = parse_records(numbered(spark, texts), schema)
+    for parsed in (rows, parse_messages(log, schema)):
+        assert_rows(parsed.selectExpr("id", "box.id", "ids[0]"), [(text,) * 3 for text in numbers])
+    assert_rows(rows.select(RESCUED_DATA), [(f'{{"y":{text}}}',) for text in numbers])
+
+
 def test_a_message_row_is_its_fields_and_then_its_place_in_the_log(spark):
     rows = parse_messages(envelopes(spark, [envelope(2**40, line(), partition=3)]))
     assert rows.columns == [*FIELDS, *ENVELOPE]
