@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.functions.times import HOUR, micros, micros_between, utc_day
-from gustlake.operators.copies import READING_KEY, Readings
+from gustlake.operators.copies import READING_KEY
 from gustlake.operators.sliding import Earliest, Total, with_figures
 from gustlake.operators.timeline import time_slice
 from gustlake.storage.intermediate import materialize
@@ -25,18 +25,18 @@ def wind_bin() -> Column:
     return F.floor(F.col("wind_speed_mps") * WIND_BINS_PER_MPS).cast("int").alias("wind_bin")
 
 
-def daily_energy(readings: Readings, longest: timedelta = LONGEST_READING) -> DataFrame:
+def daily_energy(readings: DataFrame, longest: timedelta = LONGEST_READING) -> DataFrame:
     """Per turbine and UTC day its energy, and the share of its reported time without a fault.
 
     A reading lasts until the next one but at most `longest`, all on the day of its own instant.
     """
-    needed = readings.rows.select(
+    needed = readings.select(
         *READING_KEY, has_status("FAULT").alias("fault"), if_in_range("power_output_kw").alias("kw")
     )
     following = {"next_ts": Earliest(F.col("event_ts"), ahead=True)}
     duration = F.coalesce(micros_between("event_ts", "next_ts"), F.lit(micros(longest)))
     return (
-        with_figures(needed, longest, following, readings.busy_turbines())
+        with_figures(needed, longest, following)
         .withColumn("duration", duration)
         .groupBy("device_id", utc_day("event_ts").alias("event_day"))
         .agg(
@@ -49,7 +49,7 @@ def daily_energy(readings: Readings, longest: timedelta = LONGEST_READING) -> Da
     )
 
 
-def fault_episodes(readings: Readings) -> DataFrame:
+def fault_episodes(readings: DataFrame) -> DataFrame:
     """The runs of FAULT readings, with the status before each and the time of recovery.
 
     Readings with an unknown status are passed over, and silence does not end a run. Runs are found
@@ -82,11 +82,11 @@ def fault_episodes(readings: Readings) -> DataFrame:
     )
 
 
-def power_curves(readings: Readings) -> DataFrame:
+def power_curves(readings: DataFrame) -> DataFrame:
     """Each turbine's power by wind bin while it is OK, beside the mean of the whole fleet."""
     is_usable = has_status("OK") & in_range("wind_speed_mps") & in_range("power_output_kw")
     curves = materialize(
-        readings.rows.where(is_usable)
+        readings.where(is_usable)
         .groupBy("device_id", wind_bin())
         .agg(
             F.count("*").alias("reading_count"),
@@ -104,17 +104,17 @@ def power_curves(readings: Readings) -> DataFrame:
 
 
 def temperature_spikes(
-    readings: Readings, degrees: int = 10, baseline: timedelta = HOUR, min_readings: int = 3
+    readings: DataFrame, degrees: int = 10, baseline: timedelta = HOUR, min_readings: int = 3
 ) -> DataFrame:
     """The readings more than `degrees` above the mean of the turbine's preceding `baseline`.
 
     Temperatures are taken in whole tenths of a degree, which makes the comparison exact.
     """
     tenths = F.expr("bigint(CAST(nacelle_temp_c AS decimal(4, 1)) * 10) AS tenths")
-    kept = readings.rows.where(in_range("nacelle_temp_c")).select(*READING_KEY, tenths)
+    kept = readings.where(in_range("nacelle_temp_c")).select(*READING_KEY, tenths)
     totals = {"baseline_count": Total(F.lit(1)), "baseline_sum": Total(F.col("tenths"))}
     return (
-        with_figures(kept, baseline, totals, readings.busy_turbines())
+        with_figures(kept, baseline, totals)
         .where(F.col("baseline_count") >= min_readings)
         .where((F.col("tenths") - degrees * 10) * F.col("baseline_count") > F.col("baseline_sum"))
         .selectExpr(
@@ -126,13 +126,13 @@ def temperature_spikes(
     )
 
 
-def _status_runs(readings: Readings) -> DataFrame:
+def _status_runs(readings: DataFrame) -> DataFrame:
     """The runs with and without a fault in each slice; their neighbours are null at its edges."""
     in_order = Window.partitionBy("device_id", "slice").orderBy("event_ts")
     changes = F.count_if(F.col("fault") != (F.col("prior_status") == "FAULT"))
     return (
-        readings.rows.where(has_status(*STATUSES))
-        .select(*READING_KEY, "status", time_slice("event_ts", readings.busy_turbines()))
+        readings.where(has_status(*STATUSES))
+        .select(*READING_KEY, "status", time_slice("event_ts"))
         .withColumns(
             {
                 "fault": has_status("FAULT"),

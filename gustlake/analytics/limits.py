@@ -6,11 +6,12 @@ more than three deviations from the mean. Passes end when one discards nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.functions.evaluation import let
-from gustlake.storage.intermediate import broadcast_if_small, materialize
+from gustlake.storage.intermediate import broadcast_if_small
 from gustlake.telemetry import MEASURES, if_finite
 
 DEVIATIONS = 3
@@ -19,125 +20,63 @@ MAX_PASSES = 10
 # Keeps floating-point noise from discarding the values of a sensor that never changes.
 TOLERANCE = 1e-6
 
-# The longest history of a turbine that one task may hold.
-MAX_ROWS_IN_TASK = 200_000
-
 _SENSOR = ["device_id", "measure_name"]
 
 
-def sensor_limits(rows: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+def sensor_limits(rows: DataFrame) -> DataFrame:
     """The limits of each turbine and measure with at least two finite values.
 
-    A history that is known to be short is shuffled once and clipped in place. Longer ones stay
-    spread over the cluster, as counts of distinct values, and take one aggregation per pass.
+    The kept values are those between two bounds, so a history is never gathered. Each pass is one
+    aggregation, over just the sensors that still have something to discard.
     """
-    values = rows.where(F.isnotnull("device_id")).select(
-        "device_id", *[if_finite(measure).alias(measure) for measure in MEASURES]
-    )
-    sizes = values.groupBy("device_id").count()
-    busy = broadcast_if_small(sizes.where(F.col("count") > max_rows_in_task).select("device_id"))
-    if busy.isEmpty():
-        clipped = _clipped_in_place(values)
-    else:
-        clipped = _clipped_in_place(values.join(busy, "device_id", "left_anti")).unionByName(
-            _clipped_by_passes(values.join(busy, "device_id", "left_semi"))
-        )
-    return clipped.where("total >= 2").selectExpr(
-        *_SENSOR,
-        "passes AS clip_rounds",
-        "bigint(kept) AS kept_count",
-        "bigint(total - kept) AS dropped_count",
-        f"mean - {DEVIATIONS} * deviation AS lower_limit",
-        f"mean + {DEVIATIONS} * deviation AS upper_limit",
-    )
-
-
-def _reach(deviation: Column) -> Column:
-    return deviation * DEVIATIONS + TOLERANCE
-
-
-def _clipped_in_place(values: DataFrame) -> DataFrame:
-    """Gather each short history in an array, and fold the passes over it."""
-
-    def described(kept: Column, passes: Column) -> Column:
-        def with_mean(mean: Column) -> Column:
-            squares = F.aggregate(kept, F.lit(0.0), lambda sum_, x: sum_ + (x - mean) * (x - mean))
-            return F.struct(
-                kept.alias("values"),
-                passes.alias("passes"),
-                mean.alias("mean"),
-                F.sqrt(F.try_divide(squares, F.size(kept) - 1)).alias("deviation"),
-            )
-
-        total = F.aggregate(kept, F.lit(0.0), lambda sum_, x: sum_ + x)
-        return let(F.try_divide(total, F.size(kept)), with_mean)
-
-    def next_pass(state: Column, passes_so_far: Column) -> Column:
-        inliers = F.filter(
-            state["values"], lambda x: F.abs(x - state["mean"]) <= _reach(state["deviation"])
-        )
-
-        def outcome(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(state["values"])
-            return F.when(shrank, described(kept, passes_so_far + 1)).otherwise(state)
-
-        return F.when(state["passes"] == passes_so_far, let(inliers, outcome)).otherwise(state)
-
-    final = F.aggregate(
-        F.expr(f"sequence(0, {MAX_PASSES - 1})"), described(F.col("history"), F.lit(0)), next_pass
+    values = (
+        rows.select("device_id", *[if_finite(measure).alias(measure) for measure in MEASURES])
+        .unpivot("device_id", MEASURES, "measure_name", "value")
+        .dropna()
     )
+    bounded = values.selectExpr("*", "double('-inf') AS low", "double('inf') AS high")
+    settled = []
+    for passes in range(MAX_PASSES + 1):
+        sensors = broadcast_if_small(_described(bounded))
+        goes_on = F.expr("lowest < low OR highest > high") & F.lit(passes < MAX_PASSES)
+        settled.append(sensors.where(~goes_on).withColumn("clip_rounds", F.lit(passes)))
+        if sensors.where(goes_on).isEmpty():
+            break
+        bounded = values.join(sensors.where(goes_on).select(*_SENSOR, "low", "high"), _SENSOR)
     return (
-        values.groupBy("device_id")
-        .agg(*[F.collect_list(measure).alias(measure) for measure in MEASURES])
-        .unpivot("device_id", MEASURES, "measure_name", "history")
-        .select(*_SENSOR, F.size("history").alias("total"), final.alias("final"))
+        reduce(DataFrame.union, settled)
+        .where("total >= 2")
         .selectExpr(
             *_SENSOR,
-            "total",
-            "size(final.values) AS kept",
-            "final.passes",
-            "final.mean",
-            "final.deviation",
+            "clip_rounds",
+            "kept AS kept_count",
+            "total - kept AS dropped_count",
+            f"mean - {DEVIATIONS} * deviation AS lower_limit",
+            f"mean + {DEVIATIONS} * deviation AS upper_limit",
         )
     )
 
 
-def _clipped_by_passes(values: DataFrame) -> DataFrame:
-    """Narrow each sensor's bounds pass by pass. The kept values are those between the bounds."""
-    counts = materialize(
-        values.unpivot("device_id", MEASURES, "measure_name", "value")
-        .where(F.isnotnull("value"))
-        .groupBy(*_SENSOR, "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    sensors = counts.groupBy(*_SENSOR).agg(F.sum("copies").alias("total"))
-    sensors = sensors.selectExpr(
-        "*", "total AS kept", "0 AS passes", "double('-inf') AS low", "double('inf') AS high"
-    )
-    reach = _reach(F.col("deviation"))
+def _described(bounded: DataFrame) -> DataFrame:
+    """Describe each sensor's values from `low` to `high`, and narrow those bounds for the next pass.
+
+    Values near the largest double can make a deviation overflow. Such a sensor keeps its bounds.
+    """
+    reach = F.col("deviation") * DEVIATIONS + TOLERANCE
     narrowed = {
-        "low": F.greatest("low", F.col("mean") - reach),
-        "high": F.least("high", F.col("mean") + reach),
+        "low": F.greatest("low", F.nanvl(F.col("mean") - reach, "low")),
+        "high": F.least("high", F.nanvl(F.col("mean") + reach, "high")),
     }
-    for passes_so_far in range(MAX_PASSES + 1):
-        described = _described_within_bounds(counts, sensors)
-        sensors = broadcast_if_small(described.withColumns(narrowed))
-        if sensors.where(F.col("passes") == passes_so_far).isEmpty():
-            break
-    return sensors.drop("low", "high")
-
-
-def _described_within_bounds(counts: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Recount each sensor between its `low` and `high`. Squares are taken about the new mean."""
-
-    def within(bounds: DataFrame) -> DataFrame:
-        return counts.join(bounds, _SENSOR).where("value BETWEEN low AND high")
-
-    carried = [*_SENSOR, "total", "low", "high"]
-    means = within(sensors).groupBy(*carried).agg(
-        F.sum("copies").alias("kept"),
-        F.expr("max(passes) + int(sum(copies) < max(kept)) AS passes"),
-        F.expr("sum(value * copies) / sum(copies) AS mean"),
+    return (
+        bounded.withColumn("value", F.expr("IF(value BETWEEN low AND high, value, NULL)"))
+        .groupBy(*_SENSOR, "low", "high")
+        .agg(
+            F.count("*").alias("total"),
+            F.count("value").alias("kept"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.expr("least(greatest(avg(value), min(value)), max(value)) AS mean"),
+            F.stddev_samp("value").alias("deviation"),
+        )
+        .withColumns(narrowed)
     )
-    deviation = "sqrt(try_divide(sum(copies * pow(value - mean, 2)), kept - 1)) AS deviation"
-    return within(means).groupBy(*means.columns).agg(F.expr(deviation))

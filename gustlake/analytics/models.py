@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gustlake.analytics.fleet import wind_bin
 from gustlake.functions.times import HOUR
-from gustlake.operators.copies import READING_KEY, Readings
+from gustlake.operators.copies import READING_KEY
 from gustlake.operators.sliding import Total, with_figures
 from gustlake.session import report_frame
 from gustlake.storage.intermediate import materialize
@@ -42,11 +42,11 @@ CASE_PRIOR_WEIGHT = 2000
 TEMPERATURE_BAND_C = 10
 
 
-def operating_regimes(readings: Readings, regimes: int = 5) -> DataFrame:
+def operating_regimes(readings: DataFrame, regimes: int = 5) -> DataFrame:
     """Cluster the readings whose measures are all in range by k-means, each scaled by its range."""
     scaled = [F.col(name) / (high - low) for name, (low, high) in MEASURE_RANGES.items()]
     measures = [if_in_range(name).alias(name) for name in MEASURES]
-    complete = readings.rows.select(*READING_KEY, *measures).dropna()
+    complete = readings.select(*READING_KEY, *measures).dropna()
     features = array_to_vector(F.array(*scaled))
     points = materialize(complete).withColumn("features", features)
     if points.isEmpty():
@@ -57,7 +57,7 @@ def operating_regimes(readings: Readings, regimes: int = 5) -> DataFrame:
     return model.transform(points).select(*READING_KEY, "regime")
 
 
-def expected_power(readings: Readings, cutoff: datetime) -> DataFrame:
+def expected_power(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Give the readings from `cutoff` on the power of a healthy turbine at their wind speed.
 
     The curve runs through the median wind and power of each wind bin among the earlier OK readings.
@@ -65,7 +65,7 @@ def expected_power(readings: Readings, cutoff: datetime) -> DataFrame:
     """
     is_usable = in_range("wind_speed_mps") & in_range("power_output_kw")
     needed = *READING_KEY, "wind_speed_mps", "power_output_kw", "status"
-    usable = materialize(readings.rows.where(is_usable).select(*needed))
+    usable = materialize(readings.where(is_usable).select(*needed))
     # Wind speeds from 0 to 25 m/s make at most 51 bins.
     knots = sorted(
         usable.where(has_status("OK") & (F.col("event_ts") < cutoff))
@@ -80,7 +80,7 @@ def expected_power(readings: Readings, cutoff: datetime) -> DataFrame:
     return usable.where(F.col("event_ts") >= cutoff).withColumn("expected_power_kw", expected)
 
 
-def fault_risk(readings: Readings, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
+def fault_risk(readings: DataFrame, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """Give the OK and WARN readings from `cutoff` on the chance of a fault within `horizon`.
 
     The chance is the earlier fault rate of the reading's case: its status, its temperature band and
@@ -141,16 +141,16 @@ def estimated_wind(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return predicted.select(*READING_KEY, "measured_wind_mps", estimate)
 
 
-def _fault_examples(readings: Readings, horizon: timedelta) -> DataFrame:
+def _fault_examples(readings: DataFrame, horizon: timedelta) -> DataFrame:
     coldest = MEASURE_RANGES["nacelle_temp_c"][0]
     band = F.floor((if_in_range("nacelle_temp_c") - coldest) / TEMPERATURE_BAND_C)
-    known = readings.rows.select(
+    known = readings.select(
         *READING_KEY, "status", F.coalesce(band, F.lit(-1)).alias("temperature_band")
     )
     fault = has_status("FAULT").cast("int")
     faults = {"faults_before": Total(fault), "faults_after": Total(fault, ahead=True)}
     history = "faults_before > 0 AS after_fault", "faults_after > 0 AS fault_follows"
-    counted = with_figures(known, horizon, faults, readings.busy_turbines())
+    counted = with_figures(known, horizon, faults)
     return counted.where(has_status("OK", "WARN")).selectExpr(*known.columns, *history)
 
 

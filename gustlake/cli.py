@@ -7,6 +7,7 @@ failure.
 from __future__ import annotations
 
 import argparse
+import hashlib
 import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
@@ -23,24 +24,25 @@ from gustlake.operators.positions import stored_positions
 from gustlake.reports import Reports
 from gustlake.session import build_session
 from gustlake.sources.broker import BrokerTopic
-from gustlake.sources.landing import RECORDS_PER_FILE, export_json, stream_records
+from gustlake.sources.landing import RECORDS_PER_FILE, export_json
 from gustlake.sources.stored_log import MessageLog, StoredLog
 from gustlake.storage.intermediate import discard_materialized
-from gustlake.storage.locations import Location
+from gustlake.storage.locations import ANY_FILE_AGE, Location
 from gustlake.storage.namespace import Namespace
-from gustlake.streaming import delivery, monitors
+from gustlake.streaming import dead_letters, delivery, monitors
 from gustlake.streaming.archive import LogArchive
 from gustlake.streaming.file_ingest import DEFAULT_HINTS, FILE_TABLE, FILES_PER_BATCH, FileIngest
 from gustlake.streaming.message_ingest import (
     MESSAGE_TABLE,
     ingest_messages,
+    ingest_to_object_store,
     ingest_with_dead_letters,
     merge_messages,
 )
-from gustlake.streaming.publish import publish_table
+from gustlake.streaming.publish import publish_stream
 from gustlake.streaming.reload import reload_messages
-from gustlake.streaming.run_log import record_run
-from gustlake.streaming.runbook import run_file_path
+from gustlake.streaming.run_log import recorded_run
+from gustlake.streaming.runbook import run_file_path, run_message_path
 from gustlake.telemetry import RECORD
 
 log = logging.getLogger(__name__)
@@ -78,8 +80,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def load_files(namespace: Namespace, options: Options) -> None:
     """Append newly landed JSON files to the file table, exactly once."""
     ingest = replace(_file_ingest(namespace, options), skip_loaded=options.skip_loaded)
-    batches = ingest.run() if options.fail_on_new_columns else ingest.run_until_loaded().batches
-    record_run(namespace, "files", ingest.table, batches)
+    run = ingest.run if options.fail_on_new_columns else ingest.run_until_loaded
+    with recorded_run(namespace, "files", ingest.table) as on_report:
+        run(on_report=on_report)
 
 
 def replay_files(namespace: Namespace, options: Options) -> None:
@@ -95,6 +98,12 @@ def reload_files(namespace: Namespace, options: Options) -> None:
     log.info("Inserted %d files", inserted.count())
 
 
+def top_up_files(namespace: Namespace, options: Options) -> None:
+    """Insert the records that partly loaded files lack, in a table that numbers its records."""
+    ingest = FileIngest(namespace, options.table)
+    log.info("Inserted %d rows", ingest.table.count_load(ingest.top_up(options.stored_folder)))
+
+
 def check_files(namespace: Namespace, _options: Options) -> None:
     """Take the file path through load, replay and idle rerun, and count each stage."""
     log.info("%s", run_file_path(namespace))
@@ -102,16 +111,31 @@ def check_files(namespace: Namespace, _options: Options) -> None:
 
 def load_log(namespace: Namespace, options: Options) -> None:
     """Append the new messages of the log to the message table, exactly once."""
-    table = namespace.table(MESSAGE_TABLE)
     envelopes, schema = _message_log(namespace, options).stream(), _payload_schema(options)
-    if options.merge_as:
-        batches = merge_messages(namespace, envelopes, options.merge_as, schema=schema)
-    elif options.dead_letters:
-        batches = ingest_with_dead_letters(namespace, envelopes, schema=schema)
-    else:
-        positions = stored_positions(table.read()) if options.skip_loaded else None
-        batches = ingest_messages(namespace, envelopes, schema=schema, positions=positions)
-    record_run(namespace, "messages", table, batches)
+    if options.object_store:
+        ingest_to_object_store(namespace.object_table(MESSAGE_TABLE), envelopes, schema)
+        return
+    table = namespace.table(MESSAGE_TABLE)
+    with recorded_run(namespace, "messages", table) as on_report:
+        common = {"schema": schema, "on_report": on_report}
+        if options.merge_as:
+            merge_messages(namespace, envelopes, options.merge_as, **common)
+        elif options.dead_letters:
+            ingest_with_dead_letters(namespace, envelopes, **common)
+        else:
+            positions = stored_positions(table.read()) if options.skip_loaded else None
+            ingest_messages(namespace, envelopes, positions=positions, **common)
+
+
+def replay_dead_letters(namespace: Namespace, _options: Options) -> None:
+    """Load the dead letters whose only fault is a measure written as text."""
+    load = dead_letters.replay_dead_letters(namespace)
+    log.info("Inserted %d rows", namespace.table(MESSAGE_TABLE).count_load(load))
+
+
+def check_log(namespace: Namespace, _options: Options) -> None:
+    """Take the table outbox through publishing, load and reload, with a table as the topic."""
+    run_message_path(namespace)
 
 
 def reload_log(namespace: Namespace, options: Options) -> None:
@@ -127,6 +151,12 @@ def archive_log(namespace: Namespace, options: Options) -> None:
     LogArchive(namespace).add(_message_log(namespace, options).stream())
 
 
+def retire(namespace: Namespace, options: Options) -> None:
+    """Move old messages that have left the log to the table message_bronze_history."""
+    main, history = namespace.table(MESSAGE_TABLE), namespace.table(f"{MESSAGE_TABLE}_history")
+    upkeep.retire_messages(main, history, _message_log(namespace, options).read(), options.before)
+
+
 def backfill(namespace: Namespace, options: Options) -> None:
     """Add fields that the message load has dropped, and fill them from the log."""
     envelopes, fields = _message_log(namespace, options).read(), StructType.fromDDL(options.fields)
@@ -140,8 +170,7 @@ def monitor(namespace: Namespace, options: Options) -> None:
 
 def track_paths(namespace: Namespace, options: Options) -> None:
     """Bring the table arrival_paths up to date with the log and the landing folder."""
-    envelopes = _message_log(namespace, options).stream()
-    monitors.arrival_paths(namespace, envelopes, stream_records(namespace.landing))
+    monitors.arrival_paths(namespace, _message_log(namespace, options).stream())
 
 
 def merge(namespace: Namespace, options: Options) -> None:
@@ -155,8 +184,11 @@ def merge(namespace: Namespace, options: Options) -> None:
 
 
 def publish(namespace: Namespace, options: Options) -> None:
-    """Send each row of a source table to the broker as one JSON message."""
-    publish_table(_source_rows(namespace, options), _broker_topic(namespace, options))
+    """Send each new row of a source table to the broker as one JSON message."""
+    topic = _broker_topic(namespace, options)
+    route = hashlib.sha256(repr((options.source, topic.topic)).encode()).hexdigest()
+    checkpoint = namespace.checkpoint(f"publish_{route[:16]}")
+    publish_stream(_source_stream(namespace, options, checkpoint), topic, checkpoint)
 
 
 def export(namespace: Namespace, options: Options) -> None:
@@ -207,12 +239,22 @@ def _source_rows(namespace: Namespace, options: Options) -> DataFrame:
     return namespace.table(options.source).read()
 
 
+def _source_stream(namespace: Namespace, options: Options, checkpoint: Location) -> DataFrame:
+    reader = namespace.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    if "/" in options.source:
+        return reader.schema(_source_rows(namespace, options).schema).parquet(options.source)
+    if "." in options.source:
+        return reader.table(options.source)
+    return namespace.table(options.source).stream(checkpoint)
+
+
 def _file_ingest(namespace: Namespace, options: Options) -> FileIngest:
     return FileIngest(
         namespace,
         hints=options.hints,
         files_per_batch=options.files_per_batch,
         whole_files=options.whole_files,
+        ignore=options.ignore,
     )
 
 
@@ -257,12 +299,18 @@ def _parser() -> argparse.ArgumentParser:
     command(load_files, _file_options, _file_load_modes)
     command(replay_files, _file_options)
     command(reload_files, _file_options)
+    command(top_up_files, _top_up_options)
     command(check_files)
     command(load_log, _log_options, _payload_options, _log_load_modes)
     command(reload_log, _log_options, _payload_options).add_argument(
         "--consumed-only", action="store_true", help="insert nothing ahead of the consumer"
     )
+    command(replay_dead_letters)
+    command(check_log)
     command(archive_log, _log_options)
+    command(retire, _log_options).add_argument(
+        "before", type=datetime.fromisoformat, help="ISO time before which messages are old"
+    )
     command(backfill, _log_options).add_argument("fields", help="DDL of the fields")
     command(monitor, _log_options, _monitor_options)
     command(track_paths, _log_options)
@@ -278,8 +326,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _file_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--hints", default=DEFAULT_HINTS, help="DDL that overrides inferred types")
-    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="0 for all")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="0: a million")
     parser.add_argument("--whole-files", action="store_true", help="each file is one JSON document")
+    parser.add_argument("--ignore", metavar="PATTERN", help="leave alone the paths that match")
+
+
+def _top_up_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table")
+    parser.add_argument("--stored-folder", help="the landing folder as the table's paths begin")
 
 
 def _broker_options(parser: argparse.ArgumentParser) -> None:
@@ -309,6 +363,7 @@ def _log_load_modes(parser: argparse.ArgumentParser) -> None:
     modes = parser.add_mutually_exclusive_group()
     modes.add_argument("--skip-loaded", action="store_true", help="start past the table's offsets")
     modes.add_argument("--dead-letters", action="store_true", help="set bad payloads aside")
+    modes.add_argument("--object-store", action="store_true", help="rename no folder")
     modes.add_argument("--merge-as", metavar="CONSUMER", help="skip messages that the table has")
 
 

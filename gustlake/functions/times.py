@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,10 +37,10 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
-def is_on_day(time: str, day: date) -> Column:
-    """Whether `time` lies in a UTC day, as a range by which Parquet can skip row groups."""
-    midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
-    return (F.col(time) >= midnight) & (F.col(time) < midnight + DAY)
+def is_on_day(time: str, day: int) -> Column:
+    """Whether `time` lies in a UTC day, counted from 1970, as a range that Parquet can skip by."""
+    start, end = (F.timestamp_micros(F.lit(number * micros(DAY))) for number in (day, day + 1))
+    return (F.col(time) >= start) & (F.col(time) < end)
 
 
 def utc_hour(time: Column | str) -> Column:

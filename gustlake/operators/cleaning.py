@@ -76,19 +76,20 @@ def repair_rescued_values(bronze: DataFrame) -> DataFrame:
     )
 
 
+def as_number(value: Column) -> Column:
+    """A JSON number, or a string that plainly spells one, as a double; else null."""
+    text = value["text"]
+    is_number = (value["kind"] == "number") | text.rlike(WRITTEN_NUMBER)
+    return F.when(is_number, F.translate(text, ",", ".").try_cast("double"))
+
+
 def _repair(rescued: Column, name: str) -> Column:
     spellings = F.filter(
         rescued, lambda member: F.translate(member["key"], ascii_uppercase, ascii_lowercase) == name
     )
-    usable = _as_number if name in MEASURES else _as_text
+    usable = as_number if name in MEASURES else _as_text
     return F.when(F.isnull(name), let(F.array_min(spellings), usable))
 
 
 def _as_text(value: Column) -> Column:
     return F.when(value["kind"] == "string", value["text"])
-
-
-def _as_number(value: Column) -> Column:
-    text = value["text"]
-    is_number = (value["kind"] == "number") | text.rlike(WRITTEN_NUMBER)
-    return F.when(is_number, F.translate(text, ",", ".").try_cast("double"))

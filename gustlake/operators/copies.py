@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.text import file_name, quoted_name
+from gustlake.operators.payloads import JSON_TIME_FORMATS
 from gustlake.operators.skew import join_per_key
-from gustlake.operators.timeline import busy_turbines
 from gustlake.storage.intermediate import materialize
 from gustlake.telemetry import (
     ENQUEUED_TS,
     FIELDS,
     INGEST_TS,
+    LOAD_DAY,
     MEASURES,
     MESSAGE_KEY,
     SOURCE_FILE,
@@ -27,17 +27,7 @@ READING_KEY = ("device_id", "event_ts")
 # The order in which messages arrived in the log.
 ARRIVAL = (ENQUEUED_TS, *MESSAGE_KEY)
 
-
-@dataclass(frozen=True)
-class Readings:
-    """`rows` with each turbine and instant once, and the table that they were chosen from."""
-
-    rows: DataFrame
-    source: DataFrame
-
-    def busy_turbines(self) -> list[str]:
-        """Counted in the source, where that takes a scan of one column and no choosing."""
-        return busy_turbines(self.source)
+_FINGERPRINT = ("record_count", "high", "low")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,10 +54,10 @@ def first_stored(bronze: DataFrame) -> DataFrame:
     return first.select(*map(quoted_name, bronze.columns), "copy_count")
 
 
-def first_readings(bronze: DataFrame) -> Readings:
+def first_readings(bronze: DataFrame) -> DataFrame:
     """Per turbine and instant the measures and status of the message that arrived first."""
     first = first_per_key(readings(bronze), READING_KEY, [*ARRIVAL, INGEST_TS, *FIELDS[1:]])
-    return Readings(first.select(*READING_KEY, *MEASURES, "status"), source=bronze)
+    return first.select(*READING_KEY, *MEASURES, "status")
 
 
 def both_paths(messages: DataFrame, files: DataFrame) -> DataFrame:
@@ -93,44 +83,49 @@ def fullest_loads(bronze: DataFrame) -> DataFrame:
     """Of each file the rows of one load: the one that brought the most, or else came first.
 
     File rows have no key, and a file may repeat a record, so whole loads are chosen and not rows.
+    A file is a path. One of the same name elsewhere is the same file, moved, only if it brought the
+    very same rows.
     """
-    named = bronze.withColumn("_file_name", file_name(SOURCE_FILE))
-    chosen = (
-        named.groupBy("_file_name", INGEST_TS)
-        .count()
-        .groupBy("_file_name")
-        .agg(F.min_by(INGEST_TS, F.struct(-F.col("count"), INGEST_TS)).alias(INGEST_TS))
+    lineage = (SOURCE_FILE, INGEST_TS, LOAD_DAY)
+    content = F.struct(*[quoted_name(name) for name in bronze.columns if name not in lineage])
+    fullest = F.min_by(F.struct(INGEST_TS, *_FINGERPRINT), F.struct(-F.col("record_count"), INGEST_TS))
+    chosen = materialize(
+        bronze.groupBy(SOURCE_FILE, INGEST_TS)
+        .agg(*_fingerprint(F.to_json(content, JSON_TIME_FORMATS)))
+        .groupBy(SOURCE_FILE)
+        .agg(fullest.alias("load"))
+        .select(SOURCE_FILE, "load.*")
+        .groupBy(file_name(SOURCE_FILE), *_FINGERPRINT)
+        .agg(F.min(F.struct(INGEST_TS, SOURCE_FILE)).alias("load"))
+        .select("load.*")
     )
-    return join_per_key(named, chosen, chosen.columns, "left_semi").drop("_file_name")
+    return join_per_key(bronze, chosen, chosen.columns, "left_semi")
 
 
 def copied_files(records: DataFrame) -> DataFrame:
-    """The files that hold the same records, in any order, as the `first_file` of a lower name.
-
-    A file's fingerprint is the sum of its records' 120-bit digests. A large file is thus read by
-    many tasks, and each of them sends one row to the shuffle.
-    """
-    halves = {"high": 1, "low": 16}
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(20, 0)")).alias(half)
-        for half, start in halves.items()
-    ]
-    files = materialize(
-        records.select(SOURCE_FILE, F.sha2("record", 256).alias("digest"))
-        .groupBy(SOURCE_FILE)
-        .agg(F.count("*").alias("record_count"), *sums)
-        .withColumn("file_name", file_name(SOURCE_FILE))
-    )
-    fingerprint = ["record_count", *halves]
+    """The files that hold the same records, in any order, as the `first_file` of a lower name."""
+    described = records.groupBy(SOURCE_FILE).agg(*_fingerprint(F.col("record")))
+    files = materialize(described.withColumn("file_name", file_name(SOURCE_FILE)))
     repeated = (
-        files.groupBy(*fingerprint)
+        files.groupBy(*_FINGERPRINT)
         .agg(F.min(F.struct("file_name", SOURCE_FILE)).alias("first"), F.count("*").alias("files"))
         .where("files > 1")
     )
     return (
-        join_per_key(files, repeated, fingerprint)
+        join_per_key(files, repeated, _FINGERPRINT)
         .where(F.col(SOURCE_FILE) != F.col("first")[SOURCE_FILE])
         .selectExpr(
             "file_name", "first.file_name AS first_file", "record_count", "files AS equal_files"
         )
     )
+
+
+def _fingerprint(record: Column) -> list[Column]:
+    """Aggregates that count records and sum their 120-bit digests.
+
+    A large file is thus read by many tasks, and each of them sends one row to the shuffle.
+    """
+    digest = F.sha2(record, 256)
+    halves = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16))
+    totals = F.count("*"), *(F.sum(half.cast("decimal(20, 0)")) for half in halves)
+    return [total.alias(name) for total, name in zip(totals, _FINGERPRINT)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from gustlake.telemetry import MESSAGE_KEY, OFFSET, PARTITION
 # What identifies a message while it is still an envelope.
 ENVELOPE_KEY = ("partition", "offset")
 
-# A batch with more partitions than this is compared with the whole table.
-MAX_LISTED_PARTITIONS = 10_000
+# Offset ranges are taken by the remainder of the partition, so the driver gets at most this many.
+PARTITION_CLASSES = 4096
 
 # More ranges than this make a filter too long for the JVM to compile, so partitions share them.
 MAX_OFFSET_RANGES = 8
@@ -42,6 +43,13 @@ class StoredOffsets:
         place = F.col(PARTITION).alias("_partition"), F.shiftright(OFFSET, 6).alias("_word")
         return cls(bronze.groupBy(*place).agg(F.expr(f"bit_or({_bit(OFFSET)}) AS _stored")))
 
+    @classmethod
+    def near(
+        cls, bronze: DataFrame, messages: DataFrame, key: tuple[str, str] = ENVELOPE_KEY
+    ) -> StoredOffsets:
+        """Those that `messages` can have, `computed` without reading the table's older history."""
+        return cls.of(near_offsets_of(bronze, messages.select(*key).toDF(*ENVELOPE_KEY))).computed()
+
     def computed(self) -> StoredOffsets:
         """The same, read from the table once and for all.
 
@@ -71,14 +79,12 @@ def near_offsets_of(bronze: DataFrame, envelopes: DataFrame) -> DataFrame:
 
     The ranges reach the scan as literals, so Parquet skips the row groups of older loads.
     """
-    ranges = envelopes.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset"))
-    listed = ranges.orderBy("low").limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        return bronze
+    classes = envelopes.groupBy(F.pmod("partition", F.lit(PARTITION_CLASSES)))
+    listed = sorted(classes.agg(F.min("offset"), F.max("offset")).collect(), key=itemgetter(1))
     tests, sharing = ["false"], math.ceil(len(listed) / MAX_OFFSET_RANGES) or 1
     for start in range(0, len(listed), sharing):
         partitions, lows, highs = zip(*listed[start : start + sharing])
-        among = f"{PARTITION} IN ({', '.join(map(str, partitions))})"
+        among = f"pmod({PARTITION}, {PARTITION_CLASSES}) IN ({', '.join(map(str, partitions))})"
         tests.append(f"{among} AND {OFFSET} BETWEEN {min(lows)} AND {max(highs)}")
     return bronze.where(" OR ".join(tests))
 

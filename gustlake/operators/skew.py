@@ -16,6 +16,9 @@ MAX_SALTS = 4096
 # Any key outside the hottest thousand has under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 
+# Hot keys are counted in a sample that has this many rows for each salt.
+_SAMPLED_PER_SALT = 100
+
 
 def join_per_key(
     rows: DataFrame,
@@ -29,18 +32,17 @@ def join_per_key(
     The result is that of a plain inner, left, left_semi or left_anti join, with the columns of
     `rows` first. Hot keys, null ones included, are salted and their lookup row is copied to each
     salt. The salt is the input partition, so that identical rows are spread too and a retried task
-    sends each row where it went before. `rows` is evaluated twice: its keys are counted first.
+    sends each row where it went before. `rows` is scanned once beforehand, for a sample of its
+    keys, which decides only how the join is spread.
     """
     names = [quoted_name(key) for key in keys]
     aliases = [f"_hot_{index}" for index in range(len(keys))]
-    hot_keys = (
-        rows.groupBy(*[F.col(name).alias(alias) for name, alias in zip(names, aliases)])
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *aliases)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*aliases, f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
-    )
+    share = min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    salts = F.least(F.ceil(F.col("count") / (share * rows_per_salt)), F.lit(MAX_SALTS))
+    counted = rows.select(*names).toDF(*aliases).sample(share, seed=0).groupBy(*aliases).count()
+    hottest = counted.where(salts > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hottest = hottest.select(*aliases, salts.cast("int").alias("_salts"))
+    hot_keys = rows.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
     is_hot = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in zip(names, aliases)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

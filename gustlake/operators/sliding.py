@@ -5,9 +5,9 @@ No pairs of readings are formed, and no task gets more than a small part of a tu
 - A reading goes to its own time slice, and a copy to each slice that looks as far as it.
 - Spark recomputes a sliding frame for every row, which is quadratic in a turbine's rate. Every
   figure is therefore put together from running frames, which are linear.
-- For a busy turbine the length of the window is cut into cells, which are dealt out to lanes in
-  turn. A window then begins and ends in cells of the same lane, and one task sees both. The whole
-  cells between them are aggregated beforehand.
+- The length of the window is cut into cells, which are dealt out to lanes in turn. A window then
+  begins and ends in cells of the same lane, and one task sees both. The whole cells between them
+  are aggregated beforehand.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gustlake.functions.times import micros, time_slot
-from gustlake.operators.timeline import BUSY_PARTS, SLICE_WIDTH, is_busy
-from gustlake.storage.intermediate import broadcast_if_small
+from gustlake.functions.times import HOUR, micros
+
+# A window partition is one lane of one slice of one turbine.
+SLICE_WIDTH = HOUR
+LANES = 100
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Figure(ABC):
         """The figure of `value` in the rows of `group` that are within `reach` by `order`."""
 
     @abstractmethod
-    def combined(self, parts: Sequence[Column], reach: int) -> Column:
+    def combined(self, parts: Sequence[Column | str], reach: int) -> Column:
         """The figure of a whole window from those of its parts."""
 
 
@@ -66,7 +68,7 @@ class Total(Figure):
         first, last = self.ends(reach)
         return up_to(last) - up_to(first - 1)
 
-    def combined(self, parts: Sequence[Column], reach: int) -> Column:
+    def combined(self, parts: Sequence[Column | str], reach: int) -> Column:
         return reduce(add, map(F.zeroifnull, parts))
 
 
@@ -80,7 +82,7 @@ class Earliest(Figure):
         first, _ = self.ends(reach)
         return F.min(value).over(_running(group.orderBy(F.desc(order)), -first))
 
-    def combined(self, parts: Sequence[Column], reach: int) -> Column:
+    def combined(self, parts: Sequence[Column | str], reach: int) -> Column:
         return _if_within(F.least(*parts, F.lit(None)), self.ends(reach))
 
 
@@ -94,61 +96,48 @@ class Latest(Figure):
         _, last = self.ends(reach)
         return F.max(value).over(_running(group.orderBy(order), last))
 
-    def combined(self, parts: Sequence[Column], reach: int) -> Column:
+    def combined(self, parts: Sequence[Column | str], reach: int) -> Column:
         return _if_within(F.greatest(*parts, F.lit(None)), self.ends(reach))
 
 
 def with_figures(
-    readings: DataFrame,
-    length: timedelta,
-    figures: Mapping[str, Figure],
-    busy: Sequence[str] = (),
+    readings: DataFrame, length: timedelta, figures: Mapping[str, Figure]
 ) -> DataFrame:
     """Add the named `figures`, each over a window of `length`, in whole milliseconds."""
     reach = micros(length)
+    ends = [end for figure in figures.values() for end in figure.ends(reach)]
     at = F.unix_micros("event_ts")
-    cell = F.when(is_busy(busy), _floor_divided(at, reach // BUSY_PARTS))
-    rows = readings.select("*", at.alias("_at"), cell.alias("_cell"))
-    in_lane = Window.partitionBy("device_id", "_slice", "_lane")
-    parts = {
-        name: [figure.sliding(figure.value, in_lane, "_at", reach)]
+    rows = readings.select("*", at.alias("_at"), _floor_divided(at, reach // LANES).alias("_cell"))
+
+    cells = rows.groupBy("device_id", "_cell").agg(
+        *[figure.of_cell().alias(name) for name, figure in figures.items()]
+    )
+    in_slice = Window.partitionBy("device_id", "_slice")
+    over_whole_cells = {
+        name: figure.sliding(F.col(name), in_slice, "_cell", LANES - 1)
         for name, figure in figures.items()
     }
-    if busy:
-        between = _over_whole_cells(rows.where(is_busy(busy)), figures)
-        rows = rows.join(broadcast_if_small(between), ["device_id", "_cell"], "left")
-        for name in figures:
-            parts[name].append(F.col(name))
+    cells = cells.withColumn("_at", F.col("_cell") * (reach // LANES))
+    between = _by_slice(cells, ends, over_whole_cells).drop("_at")
 
-    results = [figure.combined(parts[name], reach).alias(name) for name, figure in figures.items()]
-    ends = [end for figure in figures.values() for end in figure.ends(reach)]
-    return (
-        _in_slices(rows, look_back=-min(0, *ends), look_ahead=max(0, *ends))
-        .withColumn("_lane", F.pmod("_cell", BUSY_PARTS))
-        .select(*readings.columns, "_slice", *results)
-        .where(F.col("_slice") == time_slot("event_ts", SLICE_WIDTH))
-        .drop("_slice")
-    )
+    in_lane = Window.partitionBy("device_id", "_slice", "_lane")
+    results = {
+        name: figure.combined([figure.sliding(figure.value, in_lane, "_at", reach), name], reach)
+        for name, figure in figures.items()
+    }
+    rows = rows.join(between, ["device_id", "_cell"]).withColumn("_lane", F.pmod("_cell", LANES))
+    return _by_slice(rows, ends, results).select(*readings.columns, *figures)
 
 
-def _over_whole_cells(rows: DataFrame, figures: Mapping[str, Figure]) -> DataFrame:
-    """Per cell the figures over those cells that lie wholly in the window of each of its rows."""
-    cells = rows.groupBy("device_id", "_cell").agg(
-        *[figure.of_cell().alias(name) for name, figure in figures.items()]
-    )
-    of_turbine = Window.partitionBy("device_id")
-    return cells.withColumns(
-        {
-            name: figure.sliding(F.col(name), of_turbine, "_cell", BUSY_PARTS - 1)
-            for name, figure in figures.items()
-        }
-    )
+def _by_slice(rows: DataFrame, ends: Sequence[int], windows: Mapping[str, Column]) -> DataFrame:
+    """Work out windows over `_slice`, in which a row also sees what lies within `ends` of it."""
 
+    def slice_at(shift: int) -> Column:
+        return _floor_divided(F.col("_at") - shift, micros(SLICE_WIDTH))
 
-def _in_slices(rows: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
-    first = time_slot(F.timestamp_micros(F.col("_at") - look_ahead), SLICE_WIDTH)
-    last = time_slot(F.timestamp_micros(F.col("_at") + look_back), SLICE_WIDTH)
-    return rows.select("*", F.explode(F.sequence(first, last)).alias("_slice"))
+    seen_from = F.sequence(slice_at(max(0, *ends)), slice_at(min(0, *ends)))
+    copies = rows.withColumn("_slice", F.explode(seen_from))
+    return copies.withColumns(dict(windows)).where(F.col("_slice") == slice_at(0)).drop("_slice")
 
 
 def _running(in_order: WindowSpec, end: int) -> WindowSpec:

@@ -1,11 +1,7 @@
-"""Order each turbine's rows in time without ever sending one turbine's history to one task.
-
-A history is cut into slices of an hour. That of a busy turbine is cut a hundred times finer.
-"""
+"""Order each turbine's rows in time without ever sending one turbine's history to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,36 +9,15 @@ from pyspark.sql import functions as F
 
 from gustlake.functions.times import HOUR, micros, micros_between, time_slot
 
-SLICE_WIDTH = HOUR
-
-# A turbine with more rows than this is busy, and each of its slices is split into this many parts.
-BUSY_ROWS = 20_000_000
-BUSY_PARTS = 100
-
-# Any further turbine has under a hundredth of the rows, and its hourly slices are fine enough.
-MAX_BUSY_TURBINES = 100
-
-
-def busy_turbines(rows: DataFrame) -> list[str]:
-    """The ids of the turbines to split further. No result depends on which are named."""
-    counts = rows.where("device_id IS NOT NULL").groupBy("device_id").count()
-    busiest = counts.where(F.col("count") > BUSY_ROWS).orderBy(F.desc("count"))
-    return [row.device_id for row in busiest.limit(MAX_BUSY_TURBINES).collect()]
-
-
-def is_busy(busy: Sequence[str]) -> Column:
-    return F.col("device_id").isin(list(busy))
+SLICE_WIDTH = HOUR / 100
 
 
-def time_slice(time: str, busy: Sequence[str]) -> Column:
-    """The number of a row's slice, which within one turbine rises with `time`."""
-    fine = time_slot(time, SLICE_WIDTH / BUSY_PARTS)
-    return F.when(is_busy(busy), fine).otherwise(time_slot(time, SLICE_WIDTH)).alias("slice")
+def time_slice(time: str) -> Column:
+    """The number of the slice of its turbine's history in which a row is ordered first."""
+    return time_slot(time, SLICE_WIDTH).alias("slice")
 
 
-def with_highest_before(
-    rows: DataFrame, name: str, value: Column, time: str, busy: Sequence[str]
-) -> DataFrame:
+def with_highest_before(rows: DataFrame, name: str, value: Column, time: str) -> DataFrame:
     """Add the column `name`: the highest `value` in all of the turbine's earlier rows.
 
     A turbine has each `time` once. The running maximum is taken within slices, and across the
@@ -53,7 +28,7 @@ def with_highest_before(
         in_order = Window.partitionBy("device_id", *group).orderBy(order)
         return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    in_slices = rows.select("*", time_slice(time, busy))
+    in_slices = rows.select("*", time_slice(time))
     carried = (
         in_slices.groupBy("device_id", "slice")
         .agg(F.max(value).alias("_carried"))

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 
 class Interruption(RuntimeError):
     """A deliberate stop. The job gets no chance to tidy up, as if its process had been killed."""
 
 
-def stop_at(point: int | str) -> Callable[[int | str], None]:
-    """A hook for `after_write` or `after_step` that stops the job at this batch id or step."""
+def stop_at(point: int | str, visit: int = 1) -> Callable[[int | str], None]:
+    """A hook for `after_write` or `after_step` that stops the job at this batch id or step.
+
+    A step that every batch takes is let pass until it is reached for the `visit`th time.
+    """
+    visits = count(1)
 
     def check(reached: int | str) -> None:
-        if reached == point:
+        if reached == point and next(visits) >= visit:
             raise Interruption(f"Stopped on purpose at {point!r}")
 
     return check

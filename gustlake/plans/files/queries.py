@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StructType
 from gustlake.functions.text import file_name
 from gustlake.operators.audits import row_counts
 from gustlake.operators.copies import copied_files
-from gustlake.operators.inference import Profile, profile_records
+from gustlake.operators.inference import columns_by_group
 from gustlake.operators.rescue import IS_BROKEN, parse_records, rescued_keys, rescued_values
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import land_all, land_waves
@@ -22,13 +22,12 @@ from gustlake.sources.landing import (
     RECORDS_PER_FILE,
     export_json,
     inventory,
-    packing_small_files,
+    land_files,
     read_records,
 )
 from gustlake.storage.intermediate import materialize
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import DEFAULT_HINTS, FileIngest
-from gustlake.streaming.file_progress import batch_files
 from gustlake.streaming.runbook import run_file_path
 from gustlake.telemetry import BLADE_PITCH, FIELDS, INGEST_TS, RECORD, SOURCE_FILE, record_schema
 
@@ -110,13 +109,11 @@ def file_batch_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     land_all(ingest.namespace, sf_dir)
     reports = ingest.run()
     run_rows = sum(report.input_rows for report in reports)
-    batches = report_frame(
+    return report_frame(
         spark,
-        [(report.batch_id, report.input_rows, report.trigger_ms, run_rows) for report in reports],
-        "batch_id bigint, input_rows bigint, trigger_ms bigint, run_rows bigint",
+        [(own.batch_id, own.files, own.input_rows, own.trigger_ms, run_rows) for own in reports],
+        "batch_id bigint, file_count bigint, input_rows bigint, trigger_ms bigint, run_rows bigint",
     )
-    files = batch_files(ingest.checkpoint).groupBy("batch_id")
-    return files.agg(F.count("*").alias("file_count")).join(batches, "batch_id")
 
 
 def landing_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,31 +127,18 @@ def landing_copied_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed files that repeat another under a new name, and so would be loaded twice."""
     namespace = Namespace.fresh(spark, "copied_files")
     land_all(namespace, sf_dir)
-    with packing_small_files(spark):
-        return copied_files(read_records(spark, [namespace.landing.path]))
+    return copied_files(read_records(namespace.landing))
 
 
 def schema_inference_with_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each upload's columns on their own, and show their types before and after the hint."""
-    namespace = Namespace.fresh(spark, "inference")
-    waves = list(land_waves(namespace, sf_dir, in_subfolders=True))
+    landing = Namespace.fresh(spark, "inference").landing
+    files = read_source(spark, sf_dir, "landing_files")
+    land_files(files, landing, subfolder=F.col("wave").cast("string"))
     subfolder = F.element_at(F.split(SOURCE_FILE, "/"), -2).cast("int")
-    with packing_small_files(spark):
-        records = read_records(spark, [namespace.landing.create().path])
-        profiles = profile_records(records, subfolder)
-    hints = StructType.fromDDL(DEFAULT_HINTS)
-    columns = []
-    for wave in waves:
-        for field in profiles[wave].schema(hints):
-            seen = profiles[wave].keys.get(field.name, Profile())
-            inferred = seen.data_type().simpleString() if seen.value_count() else None
-            final = field.dataType.simpleString()
-            columns.append((wave, field.name, inferred, final, seen.value_count()))
-    return report_frame(
-        spark,
-        columns,
-        "wave int, column_name string, inferred_type string, final_type string, value_count bigint",
-    )
+    waves, hints = files.select("wave").distinct(), StructType.fromDDL(DEFAULT_HINTS)
+    columns = columns_by_group(read_records(landing), subfolder, waves, hints)
+    return columns.withColumnRenamed("group", "wave")
 
 
 def stored_schema_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,7 +175,7 @@ def json_file_export(
     """Write `turbine_outbox` as JSON files of bounded size, and read it back as a load would."""
     folder = Namespace.fresh(spark, "export").landing
     export_json(read_source(spark, sf_dir, "turbine_outbox"), folder, records_per_file)
-    rows = parse_records(read_records(spark, [folder.path]), PITCHED_RECORD)
+    rows = parse_records(read_records(folder), PITCHED_RECORD)
     return rows.select(*PITCHED_RECORD.names, _file_name())
 
 

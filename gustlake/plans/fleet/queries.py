@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustlake.analytics import fleet, models
 from gustlake.analytics.estimates import measure_quantiles
+from gustlake.analytics.grid import regular_series
 from gustlake.analytics.limits import sensor_limits
 from gustlake.operators.copies import both_paths, first_readings
 from gustlake.sources.datasets import read_source
@@ -36,6 +37,11 @@ def temperature_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fleet.temperature_spikes(_readings(spark, sf_dir))
 
 
+def ten_minute_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each turbine's measures at every tenth minute, with gaps of up to an hour bridged."""
+    return regular_series(_readings(spark, sf_dir))
+
+
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The low, middle and high values of every sensor, over all rows of both bronze tables."""
     messages = read_source(spark, sf_dir, "hub_bronze")

@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.sources.datasets import read_source, stream_log
+from gustlake.sources.datasets import read_log, read_source
 from gustlake.sources.landing import land_files
+from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import Table
 
@@ -32,22 +33,28 @@ def land_waves(namespace: Namespace, sf_dir: str, in_subfolders: bool = False) -
 
 
 def growing_log(
-    namespace: Namespace, sf_dir: str, pause_at: datetime = FIRST_RUN_AT
-) -> tuple[DataFrame, DataFrame]:
-    """Two streams of the log: as it was just before `pause_at`, and as it is in the end.
-
-    A job that is run on one and then the other has to resume from its checkpoint, and to revise
-    what it wrote before. No message is copied for this: earlier and later messages are two sources
-    of each stream, and in the first the later source is still empty.
+    namespace: Namespace,
+    sf_dir: str,
+    pause_at: datetime = FIRST_RUN_AT,
+    messages_per_batch: int | None = None,
+) -> Iterator[DataFrame]:
+    """Yield a stream of a stored log that has the messages before `pause_at`, and then all.
+
+    A job that is run at each step has to resume from its checkpoint, and to revise what it wrote
+    before. It reads each message once, in the order of arrival, in batches of bounded size.
     """
+    log, messages = StoredLog(namespace.folder / "log"), read_log(namespace.spark, sf_dir)
+    is_early = F.col("timestamp") < pause_at
+    for has_arrived in (is_early, ~is_early):
+        log.append(messages.where(has_arrived), messages_per_file=messages_per_batch)
+        yield log.stream(files_per_batch=1 if messages_per_batch else None)
 
-    def messages(folder: str) -> DataFrame:
-        return stream_log(namespace.spark, folder, at_once=True)
 
-    is_early = F.col("timestamp") < pause_at
-    earlier, later = messages(sf_dir).where(is_early), messages(sf_dir).where(~is_early)
-    none_yet = messages((namespace.folder / "empty_log").create().path)
-    return earlier.union(none_yet), earlier.union(later)
+def log_in_thirds(namespace: Namespace, sf_dir: str) -> DataFrame:
+    """A stream of the log in at least three batches, if it has as many messages."""
+    log, messages = StoredLog(namespace.folder / "log"), read_log(namespace.spark, sf_dir)
+    log.append(messages, messages_per_file=max(messages.count() // 3, 1))
+    return log.stream(files_per_batch=max(log.file_count() // 3, 1))
 
 
 def restored_table(namespace: Namespace, sf_dir: str, source: str, name: str) -> Table:

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import suppress
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustlake.operators.payloads import inspect_messages, payload_text
+from gustlake.functions.times import instant
+from gustlake.operators.offsets import StoredOffsets
+from gustlake.operators.payloads import inspect_messages, payload_text, stamped
 from gustlake.operators.positions import committed_positions, expired_offsets
 from gustlake.plans.drills import Interruption, stop_at
-from gustlake.plans.inputs import FIRST_RUN_AT, growing_log, restored_table
-from gustlake.sources.datasets import read_commits, read_log, stream_log, stream_source
-from gustlake.sources.stored_log import StoredLog
+from gustlake.plans.inputs import FIRST_RUN_AT, growing_log, log_in_thirds, restored_table
+from gustlake.session import report_frame
+from gustlake.sources.datasets import read_commits, read_log, read_source, stream_log, stream_source
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import LOAD_ID
 from gustlake.streaming.archive import LogArchive
+from gustlake.streaming.dead_letters import replay_dead_letters
 from gustlake.streaming.message_ingest import (
     MESSAGE_TABLE,
     dead_letter_table,
     ingest_messages,
+    ingest_to_object_store,
     ingest_with_dead_letters,
 )
 from gustlake.streaming.publish import publish_stream
+from gustlake.streaming.runbook import OUTBOX_TABLE, run_message_path
 from gustlake.streaming.runs import BatchReport
-from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION
+from gustlake.telemetry import FIELDS, INGEST_TS, MESSAGE_KEY, OFFSET, PARTITION
+
+# The readings from before this time are in the outbox when it is first published.
+FIRST_PUBLISHED_UNTIL = datetime(2026, 3, 8, 18, tzinfo=UTC)
 
 
 def message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,8 +49,10 @@ def message_ingest_incremental(
 ) -> DataFrame:
     """Run the load at `first_run_at`, on the whole log and once more; count what each run adds."""
     namespace = Namespace.fresh(spark, "incremental")
-    partial, whole = growing_log(namespace, sf_dir, first_run_at)
-    runs = [ingest_messages(namespace, log) for log in (partial, whole, whole)]
+    runs = []
+    for log in growing_log(namespace, sf_dir, first_run_at):
+        runs.append(ingest_messages(namespace, log))
+    runs.append(ingest_messages(namespace, log))
 
     def summary(run_no: int) -> Column:
         added = _offset_if_written_by(runs[run_no - 1])
@@ -96,10 +107,7 @@ def message_ingest_resume_expired(spark: SparkSession, sf_dir: str) -> DataFrame
 def message_ingest_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop the load between its second write and that commit, restart it; count per partition."""
     namespace = Namespace.fresh(spark, "crash_recovery")
-    a_third = max(read_log(spark, sf_dir).count() // 3, 1)
-    log = StoredLog(namespace.folder / "log")
-    log.append(read_log(spark, sf_dir), messages_per_file=a_third)
-    in_thirds = log.stream(files_per_batch=max(log.file_count() // 3, 1))
+    in_thirds = log_in_thirds(namespace, sf_dir)
     with suppress(Interruption):
         ingest_messages(namespace, in_thirds, after_write=stop_at(1))
     ingest_messages(namespace, in_thirds)
@@ -115,6 +123,20 @@ def message_ingest_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame
     )
 
 
+def object_store_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the log without renaming a folder, through two failures in the middle of a write.
+
+    The first batch is stopped before it has a file, and the second once its files are in place.
+    """
+    namespace = Namespace.fresh(spark, "object_store")
+    log = log_in_thirds(namespace, sf_dir)
+    for failure in (stop_at("begun"), stop_at("written", visit=2)):
+        with suppress(Interruption):
+            ingest_to_object_store(namespace.object_table(MESSAGE_TABLE, failure), log)
+    ingest_to_object_store(namespace.object_table(MESSAGE_TABLE), log)
+    return namespace.object_table(MESSAGE_TABLE).read().drop(INGEST_TS)
+
+
 def message_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the good messages, and return those that were set aside, each with its reason."""
     namespace = Namespace.fresh(spark, "dead_letters")
@@ -130,6 +152,32 @@ def message_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay the log's dead letters into `hub_bronze` twice, and tell what became of each."""
+    namespace = Namespace.fresh(spark, "dead_letter_replay")
+    main = restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
+    dead_letters = namespace.table(dead_letter_table())
+    inspected = inspect_messages(read_log(spark, sf_dir))
+    dead_letters.append(stamped(inspected.where(F.isnotnull("reason")).drop("fields")))
+    letters = dead_letters.read().select("partition", "offset", "timestamp", "reason")
+    letters = letters.toDF(*MESSAGE_KEY, "enqueued_ts", "reason")
+    is_replayed = F.col(LOAD_ID).isin([replay_dead_letters(namespace) for _ in range(2)])
+
+    stored = StoredOffsets.of(letters).computed().present(main.read(with_load_id=True))
+    stored = stored.groupBy(*MESSAGE_KEY).agg(
+        F.count("*").alias("rows"), F.max(F.when(is_replayed, F.struct(*FIELDS))).alias("inserted")
+    )
+    return letters.join(stored, list(MESSAGE_KEY), "left").selectExpr(
+        f"{PARTITION} AS msg_partition",
+        f"{OFFSET} AS msg_offset",
+        "enqueued_ts",
+        "reason",
+        "IF(rows IS NULL, 'dead', IF(inserted IS NULL, 'present', 'loaded')) AS outcome",
+        "inserted.*",
+        "coalesce(rows, 0) AS stored_rows",
+    )
+
+
 def log_archive_to_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the log as JSON files by day, and restore every envelope from the archive alone."""
     archive = LogArchive(Namespace.fresh(spark, "archive"))
@@ -155,5 +203,35 @@ def message_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.select(payload_text().alias("payload"), "fields.*")
 
 
+def message_load_runbook(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish and load the outbox in three turns, abandon one reload and complete another.
+
+    Each loaded row comes with its turn, the rows that this turn read, and those that were staged.
+    """
+    namespace = Namespace.fresh(spark, "message_runbook")
+    readings = read_source(spark, sf_dir, "turbine_outbox")
+    is_early = (instant("event_time") < FIRST_PUBLISHED_UNTIL).eqNullSafe(True)
+
+    def arrivals() -> Iterator[None]:
+        for has_arrived in (is_early, ~is_early):
+            namespace.table(OUTBOX_TABLE).append(readings.where(has_arrived))
+            yield
+        yield
+
+    turns = []
+    with suppress(Interruption):
+        run_message_path(namespace, arrivals(), turns.append, after_step=stop_at("staged"))
+    reloaded = run_message_path(namespace, arrivals=())
+
+    loads = [
+        (batch.load, number, sum(each.input_rows for each in batches), reloaded.staged_rows)
+        for number, batches in enumerate(turns, start=1)
+        for batch in batches
+    ]
+    ddl = f"{LOAD_ID} string, round_no int, round_input_rows bigint, staged_rows bigint"
+    bronze = namespace.table(MESSAGE_TABLE).read(with_load_id=True).select(*FIELDS, LOAD_ID)
+    return bronze.join(F.broadcast(report_frame(spark, loads, ddl)), LOAD_ID).drop(LOAD_ID)
+
+
 def _offset_if_written_by(reports: list[BatchReport]) -> Column:
     return F.when(F.col(LOAD_ID).isin([report.load for report in reports]), F.col(OFFSET))

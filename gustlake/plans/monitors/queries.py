@@ -8,7 +8,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gustlake.plans.inputs import growing_log, land_all
-from gustlake.sources.landing import stream_records
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming import delivery, monitors
 
@@ -54,13 +53,13 @@ def stream_both_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "arrival_paths")
     land_all(namespace, sf_dir)
     for log in growing_log(namespace, sf_dir):
-        table = monitors.arrival_paths(namespace, log, stream_records(namespace.landing))
+        table = monitors.arrival_paths(namespace, log)
     return table.read()
 
 
 def stream_drop_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading once, as its first message had it."""
-    return _follow(spark, sf_dir, delivery.drop_resends).read().drop("day")
+    return _follow(spark, sf_dir, delivery.drop_resends).read()
 
 
 def stream_late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:

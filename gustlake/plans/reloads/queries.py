@@ -7,10 +7,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustlake.functions.text import file_name
 from gustlake.operators.merge import merge_missing, present_rows, reconcile
 from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.positions import committed_positions
+from gustlake.operators.rescue import rescued_keys
+from gustlake.operators.skew import join_per_key
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.inputs import growing_log, land_all, restored_table
 from gustlake.session import report_frame
@@ -21,11 +24,14 @@ from gustlake.streaming.archive import LogArchive
 from gustlake.streaming.file_ingest import FileIngest
 from gustlake.streaming.message_ingest import MESSAGE_TABLE, ingest_messages, merge_messages
 from gustlake.streaming.reload import ReloadReport, reload_messages
-from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION
+from gustlake.telemetry import FIELDS, INGEST_TS, OFFSET, PARTITION, RECORD_NO, SOURCE_FILE
 
 # The outbox has no offsets, so its rows are matched by turbine and by the text of their time.
 OUTBOX_KEY = ("device_id", "event_time")
 
+# The landing folder, as the loader of `file_bronze_numbered` knew it.
+STORED_FOLDER = "/landing/fleet/"
+
 
 def safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload `hub_bronze` from the log; count the comparison, and the table before and after."""
@@ -77,14 +83,16 @@ def safe_reload_consumed_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reload_present_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that `hub_bronze` has, which a plain append would duplicate."""
-    stored = StoredOffsets.of(read_source(spark, sf_dir, "hub_bronze")).computed()
-    return parse_messages(stored.present(read_log(spark, sf_dir), ENVELOPE_KEY))
+    log = read_log(spark, sf_dir)
+    stored = StoredOffsets.near(read_source(spark, sf_dir, "hub_bronze"), log)
+    return parse_messages(stored.present(log, ENVELOPE_KEY))
 
 
 def reload_missing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retained messages that a reload would insert into `hub_bronze`. Only they are parsed."""
-    stored = StoredOffsets.of(read_source(spark, sf_dir, "hub_bronze")).computed()
-    return parse_messages(stored.missing(read_log(spark, sf_dir), ENVELOPE_KEY))
+    log = read_log(spark, sf_dir)
+    stored = StoredOffsets.near(read_source(spark, sf_dir, "hub_bronze"), log)
+    return parse_messages(stored.missing(log, ENVELOPE_KEY))
 
 
 def insert_only_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,15 +124,30 @@ def file_safe_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.reload()
 
 
+def file_top_up(spark: SparkSession, sf_dir: str, stored_folder: str = STORED_FOLDER) -> DataFrame:
+    """Complete the partly loaded files of `file_bronze_numbered`, and return the inserted rows."""
+    ingest = FileIngest(Namespace.fresh(spark, "file_top_up"))
+    table = restored_table(ingest.namespace, sf_dir, "file_bronze_numbered", ingest.name)
+    land_all(ingest.namespace, sf_dir)
+    load = ingest.top_up(stored_folder)
+
+    bronze = table.read(with_load_id=True)
+    sizes = bronze.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_after"))
+    inserted = join_per_key(bronze.where(F.col(LOAD_ID) == load), sizes, [SOURCE_FILE])
+    name = file_name(SOURCE_FILE).alias("file_name")
+    return inserted.select(name, RECORD_NO, *FIELDS, rescued_keys(), "rows_after")
+
+
 def stream_merge_two_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let two consumers take turns merging the log into `hub_bronze`, and count per partition."""
     namespace = Namespace.fresh(spark, "two_consumers")
     table = restored_table(namespace, sf_dir, "hub_bronze", MESSAGE_TABLE)
     is_earlier = F.col(LOAD_ID).isin(table.loads())
-    partial, whole = growing_log(namespace, sf_dir)
-    turns = [("first", partial), ("second", partial), ("second", whole), ("first", whole)]
-    for consumer, log in turns:
-        merge_messages(namespace, log, consumer)
+    consumers = ["first", "second"]
+    for log in growing_log(namespace, sf_dir):
+        for consumer in consumers:
+            merge_messages(namespace, log, consumer)
+        consumers.reverse()
 
     bronze = table.read(with_load_id=True)
     return bronze.groupBy(PARTITION).agg(

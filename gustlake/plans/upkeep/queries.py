@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake import upkeep
-from gustlake.functions.times import is_on_day, utc_day
+from gustlake.functions.times import DAY, is_on_day, time_slot
 from gustlake.plans.inputs import restored_table
 from gustlake.sources.datasets import read_log, read_source
 from gustlake.storage.namespace import Namespace
@@ -20,6 +22,8 @@ from gustlake.telemetry import (
     record_schema,
 )
 
+RETIRED_BEFORE = datetime(2026, 3, 5, tzinfo=UTC)
+
 
 def bronze_schema_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the outbox, which has other columns, to `file_bronze` and read both as one table."""
@@ -54,11 +58,26 @@ def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = Namespace.fresh(spark, "compaction").table("bronze")
     bronze = read_source(spark, sf_dir, "hub_bronze")
     table.create(bronze.schema)
-    for (day,) in sorted(bronze.select(utc_day(INGEST_TS)).distinct().collect()):
-        table.append_once(bronze.where(is_on_day(INGEST_TS, day)), load=day.isoformat())
+    for (day,) in sorted(bronze.select(time_slot(INGEST_TS, DAY)).distinct().collect()):
+        table.append_once(bronze.where(is_on_day(INGEST_TS, day)), load=f"day_{day}")
     return upkeep.compact(table, upkeep.BY_ENQUEUE_DAY).read()
 
 
+def bronze_retention(
+    spark: SparkSession, sf_dir: str, before: datetime = RETIRED_BEFORE
+) -> DataFrame:
+    """Move the old, expired rows of `hub_bronze` to a history table, twice, and return both."""
+    namespace = Namespace.fresh(spark, "retention")
+    main = restored_table(namespace, sf_dir, "hub_bronze", "main")
+    for _run in range(2):
+        upkeep.retire_messages(main, namespace.table("history"), read_log(spark, sf_dir), before)
+    kept, retired = (
+        namespace.table(name).read().select(F.lit(name).alias("table_name"), "*")
+        for name in ("main", "history")
+    )
+    return kept.union(retired)
+
+
 def rescued_value_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a repaired copy of `file_bronze`, and return the rows that got a value back."""
     repaired = Namespace.fresh(spark, "repair").table("file_repaired")

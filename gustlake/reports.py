@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gustlake.analytics import estimates, fleet, limits, models
+from gustlake.analytics import estimates, fleet, grid, limits, models
 from gustlake.operators import audits, cleaning, copies, offsets, payloads, positions, rescue
 from gustlake.sources import landing
 from gustlake.sources.stored_log import MessageLog
@@ -42,8 +42,7 @@ class Reports:
 
     def copied_files(self) -> DataFrame:
         """Landed files that repeat another under a new name."""
-        folder = self.namespace.landing.create()
-        return copies.copied_files(landing.read_records(folder.spark, [folder.path]))
+        return copies.copied_files(landing.read_records(self.namespace.landing))
 
     def file_loads(self) -> DataFrame:
         """Whether each landed record is in the file table exactly once."""
@@ -123,6 +122,10 @@ class Reports:
         """Nacelle temperatures far above the previous hour."""
         return fleet.temperature_spikes(self._readings())
 
+    def regular_series(self) -> DataFrame:
+        """Each turbine's measures at every tenth minute."""
+        return grid.regular_series(self._readings())
+
     def measure_quantiles(self) -> DataFrame:
         """Low, middle and high values of every sensor."""
         return estimates.measure_quantiles(copies.both_paths(self._messages(), self._files()))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustlake.sources.landing import ANY_FILE_AGE
-from gustlake.storage.locations import escape_glob
+from gustlake.storage.locations import ANY_FILE_AGE, escape_glob
 
 _RECORD = (
     "device_id string, event_time string, wind_speed_mps double, rotor_rpm double, "
     "power_output_kw double, nacelle_temp_c double, status string"
 )
+_FILE_ROW = f"{_RECORD}, _rescued_data string, _ingest_ts timestamp, _source_file string"
 
 # The columns of each source table, which is the file or folder `<name>.parquet`.
 TABLES = {
@@ -27,7 +27,8 @@ TABLES = {
         "committed_ts timestamp"
     ),
     "landing_files": "file_name string, wave int, modified_ts timestamp, file_text string",
-    "file_bronze": f"{_RECORD}, _rescued_data string, _ingest_ts timestamp, _source_file string",
+    "file_bronze": _FILE_ROW,
+    "file_bronze_numbered": f"{_FILE_ROW}, _record_no bigint",
     "turbine_outbox": f"{_RECORD}, blade_pitch_deg double",
     "batch_progress": (
         "run_id bigint, stream_id bigint, source_kind string, batch_id bigint, "
@@ -55,11 +56,10 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(folder))}/{name}.parquet")
 
 
-def stream_source(spark: SparkSession, folder: str, name: str, at_once: bool = False) -> DataFrame:
-    """A source table as a stream. Its files are in no order; `at_once` makes them one batch."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
-    if not at_once:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def stream_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A source table as a stream. Its files are in no order."""
+    limits = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(TABLES[name]).options(**limits)
     # A file stream accepts a single file only through a pattern, hence the braces.
     return reader.parquet(f"{escape_glob(str(folder))}/{{{name}.parquet}}")
 
@@ -69,9 +69,9 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return _as_envelopes(read_source(spark, folder, "hub_messages"))
 
 
-def stream_log(spark: SparkSession, folder: str, at_once: bool = False) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str) -> DataFrame:
     """The retained messages as a stream of envelopes."""
-    return _as_envelopes(stream_source(spark, folder, "hub_messages", at_once))
+    return _as_envelopes(stream_source(spark, folder, "hub_messages"))
 
 
 def read_commits(spark: SparkSession, folder: str) -> DataFrame:

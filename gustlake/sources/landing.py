@@ -1,141 +1,137 @@
 """The landing folder: read its JSON records, take stock of it and put files into it.
 
-A landed file must not change, since a path is loaded only once. As everywhere in Spark, names that
-begin with a dot or an underscore are not read, so an uploader can hide a file until it is whole.
+Spark's file sources pass over empty files and names that begin with a dot or an underscore, and
+fail on a colon. Here executors therefore list and read the files themselves, and every name counts.
+Only the folders in which a writer keeps its unfinished files are left out.
 """
 
 from __future__ import annotations
 
+import io
+import math
 import os
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
-from itertools import islice
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustlake.functions.text import file_name, plain_path
+from gustlake.functions.text import file_name
 from gustlake.functions.times import utc_day
 from gustlake.operators.payloads import JSON_TIME_FORMATS
-from gustlake.session import settings
-from gustlake.storage.locations import Location, escape_glob
-from gustlake.telemetry import SOURCE_FILE
+from gustlake.session import send_with_tasks
+from gustlake.storage.locations import SCRATCH_PREFIX, Location, ScratchFolder
+from gustlake.telemetry import RECORD_NO, SOURCE_FILE
 
-# Spark's default of a week would silently skip a new file with an old modification time.
-ANY_FILE_AGE = "3650000d"
+send_with_tasks(__name__)
 
 RECORDS_PER_FILE = 1000
 
-_NAMES_PER_BATCH = 10_000
+# A task reads about this much, and opening a file counts as some more. JSON is slow to parse.
+BYTES_PER_TASK = 16 << 20
+BYTES_PER_OPENING = 64 << 10
 
+_BLOCK_BYTES = 1 << 20
+_FILES_PER_BLOCK = 10_000
+_LISTING_TASKS = 4
+_DRAFT_FOLDERS = ("_temporary", SCRATCH_PREFIX)
 
-def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings that size tasks for landed files, most of which are tiny and all slow to parse.
+# By their suffix, the codec of compressed files and the bytes with which they begin.
+_CODECS = {".gz": ("gzip", b"\x1f\x8b"), ".bz2": ("bz2", b"BZh"), ".zst": ("zstd", b"\x28\xb5")}
+
+# A load would read the success markers and checksum files that Spark's writers leave by default.
+_ONLY_DATA_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
-    By default Spark reckons 4 MB for opening a file and spreads even a tiny batch over all cores,
-    which would carry the small files over into the table. What the session sets itself stays.
-    """
-    packing = {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.files.maxPartitionBytes": "16m",
-        "spark.sql.files.minPartitionNum": 4,
-        # Beyond this many tasks they grow instead.
-        "spark.sql.files.maxPartitionNum": 16 * spark.sparkContext.defaultParallelism,
-    }
-    unset = {name: value for name, value in packing.items() if spark.conf.get(name, None) is None}
-    return settings(spark, unset)
-
-
-def stream_records(
-    folder: Location, files_per_batch: int | None = None, whole_files: bool = False
-) -> DataFrame:
-    """A stream of the `record` texts of all files below the folder, with their `_source_file`.
 
-    A record is a line with more than spaces and tabs, so that large files are split over tasks;
-    with `whole_files` it is a file with more than white space.
+def list_files(folder: Location, tasks: int = _LISTING_TASKS) -> DataFrame:
+    """The `path` below the folder, `size` and `modified_ts` of every file.
+
+    A file system cannot list part of a folder. So each task runs through the names, and looks up
+    and passes on just those whose hash is its own.
     """
-    reader = folder.spark.readStream.options(**_text_options(whole_files), maxFileAge=ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _records(reader.format("text").load(escape_glob(folder.create().path)), whole_files)
+    system, root = folder.create().for_tasks()
+
+    def describe(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {share for batch in shares for share in batch["id"].to_pylist()}
+        files = []
+        for path, known in _walk(system, root):
+            if zlib.crc32(os.fsencode(path)) % tasks in own:
+                entry = known or system.get_file_info(path)
+                files.append((path[len(root) + 1 :], entry.size, entry.mtime_ns // 1000))
+            if len(files) == _FILES_PER_BLOCK:
+                yield _drained(files, ["path", "size", "modified_us"])
+        if files:
+            yield _drained(files, ["path", "size", "modified_us"])
+
+    shares = folder.spark.range(tasks, numPartitions=tasks)
+    files = shares.mapInArrow(describe, "path string, size long, modified_us long")
+    return files.select("path", "size", F.timestamp_micros("modified_us").alias("modified_ts"))
 
 
 def read_records(
-    spark: SparkSession,
-    paths: Sequence[str],
+    folder: Location,
+    files: DataFrame | None = None,
     whole_files: bool = False,
-    modified_from_us: int | None = None,
+    numbered: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The same as `stream_records` for the given files or folders, as a batch.
+    """The `record` texts, with their `_source_file`, of all files or of some of `list_files`.
 
-    Files last modified before `modified_from_us`, in microseconds since 1970, are not opened.
+    A record is a line with more than spaces and tabs, or with `whole_files` a file with more than
+    white space. `files` may be a stream. They are spread over `tasks`, by default one per core, and
+    a large file over several, unless it is compressed or its records get their `_record_no`.
     """
-    reader = spark.read.format("text").options(**_text_options(whole_files))
-    texts = reader.load([escape_glob(path) for path in paths])
-    if modified_from_us is not None:
-        texts = texts.where(F.unix_micros("_metadata.file_modification_time") >= modified_from_us)
-    return _records(texts, whole_files)
-
-
-def record_count(file_text: Column | str) -> Column:
-    """How many records the line-by-line readers find in a file with this content."""
-    return F.regexp_count(file_text, F.lit(r"(?md)^[ \t]*+(?!\r?$)")).cast("long")
-
+    system, root = folder.for_tasks()
+    files = list_files(folder) if files is None else files
+    is_whole = F.lit(whole_files or numbered)
+    for suffix in _CODECS:
+        is_whole |= F.col("path").endswith(suffix)
+    parts = (
+        files.withColumn("length", F.when(~is_whole, BYTES_PER_TASK))
+        .selectExpr("path", "explode(sequence(0, size, nvl(length, size + 1))) AS start", "length")
+        .repartition(tasks or folder.spark.sparkContext.defaultParallelism, "path", "start")
+    )
 
-def readable_files(folder: Location) -> DataFrame:
-    """The `path` and `modified_us` of every non-empty file that readers see. None is opened."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(escape_glob(folder.path))
-    return files.select("path", F.unix_micros("modificationTime").alias("modified_us"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, blocks, held = ["path", "before", "records"], [], 0
+        for batch in batches:
+            for path, start, length in zip(*batch.to_pydict().values()):
+                before = 0
+                for records in _blocks(system, f"{root}/{path}", start, length, whole_files):
+                    if records:
+                        blocks.append((path, before, records))
+                    before, held = before + len(records), held + sum(map(len, records))
+                    if held >= _BLOCK_BYTES:
+                        yield _drained(blocks, names)
+                        held = 0
+        if blocks:
+            yield _drained(blocks, names)
+
+    blocks = parts.mapInArrow(read, "path string, before long, records array<binary>")
+    return blocks.select("path", "before", F.posexplode("records").alias("place", "record")).select(
+        F.col("record").cast("string"),
+        F.concat(F.lit(f"{folder.absolute()}/"), "path").alias(SOURCE_FILE),
+        *([F.expr(f"before + place + 1 AS {RECORD_NO}")] if numbered else []),
+    )
 
 
-def list_files(folder: Location) -> DataFrame:
-    """The `path`, `size` and `modified_ts` of every file below the folder, empty ones included.
+def path_below(folder: Location) -> Column:
+    """A row's `_source_file` without the folder. Of one from elsewhere just the name is left."""
+    prefix = f"{folder.absolute()}/"
+    below = F.substr(SOURCE_FILE, F.lit(len(prefix) + 1))
+    return F.when(F.col(SOURCE_FILE).startswith(prefix), below).otherwise(file_name(SOURCE_FILE))
 
-    Spark's file sources skip empty files, so executors list the folder themselves: one task streams
-    its names, and all tasks then look up those files and walk those subfolders. The success markers
-    and checksum files that Spark's writers leave are not listed.
-    """
-    system, root = folder.create().for_tasks()
-    is_mounted = isinstance(system, arrow_fs.LocalFileSystem)
-    listing = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_us": pa.int64()})
-
-    def entries(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        children = arrow_fs.FileSelector(root)
-        found = os.scandir(root) if is_mounted else system.get_file_info(children)
-        paths = (entry.path for entry in found)
-        while chunk := list(islice(paths, _NAMES_PER_BATCH)):
-            yield pa.record_batch({"path": chunk})
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def files_among(found: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
-            files = [
-                {"path": entry.path, "size": entry.size, "modified_us": entry.mtime_ns // 1000}
-                for entry in found
-                if entry.is_file
-            ]
-            return pa.RecordBatch.from_pylist(files, listing)
 
-        for batch in batches:
-            found = system.get_file_info(batch["path"].to_pylist())
-            yield files_among(found)
-            for entry in found:
-                if entry.type == arrow_fs.FileType.Directory:
-                    below = arrow_fs.FileSelector(entry.path, recursive=True)
-                    yield files_among(system.get_file_info(below))
-
-    spark = folder.spark
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(entries, "path string")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(describe, "path string, size long, modified_us long")
-        .where(~F.col("path").rlike(r"/(_SUCCESS|\.[^/]*\.(crc|landing))\z"))
-        .select("path", "size", F.timestamp_micros("modified_us").alias("modified_ts"))
-    )
+def record_count(file_text: Column | str) -> Column:
+    """How many records the line-by-line readers find in a file with this content."""
+    return F.regexp_count(file_text, F.lit(r"(?md)^[ \t]*+(?!\r?$)")).cast("long")
 
 
 def inventory(folder: Location) -> DataFrame:
@@ -155,46 +151,33 @@ def inventory(folder: Location) -> DataFrame:
 def landed_records(folder: Location) -> DataFrame:
     """Per `file_name` in the folder its number of `landed_records`, which may be none."""
     files = list_files(folder).select(file_name("path"), F.lit(0))
-    records = read_records(folder.spark, [folder.path]).select(file_name(SOURCE_FILE), F.lit(1))
+    records = read_records(folder).select(file_name(SOURCE_FILE), F.lit(1))
     both = files.union(records).toDF("file_name", "records")
     return both.groupBy("file_name").agg(F.sum("records").alias("landed_records"))
 
 
-def land_files(files: DataFrame, folder: Location) -> None:
+def land_files(files: DataFrame, folder: Location, subfolder: Column | None = None) -> None:
     """Write each row of `file_name`, `file_text` and `modified_ts` as a file, from the executors.
 
     A file gets its name only once it is whole, so a task can be lost and retried. No file is ever
     overwritten: one of the same name and size counts as landed, and any other is an error. Mounted
     file systems keep `modified_ts`; object stores and HDFS record the time of the upload instead.
     """
-    system, root = folder.create().for_tasks()
-    is_mounted = isinstance(system, arrow_fs.LocalFileSystem)
-
-    def land(name: str, content: bytes, modified_us: int) -> None:
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"Not a plain file name: {name!r}")
-        target = system.get_file_info(f"{root}/{name}")
-        if target.type != arrow_fs.FileType.NotFound:
-            if target.size != len(content):
-                raise FileExistsError(f"Another file has already landed as {target.path}")
-            return
-        draft = f"{root}/.{uuid.uuid4().hex}.landing"
-        with system.open_output_stream(draft) as output:
-            output.write(content)
-        if is_mounted:
-            os.utime(draft, ns=(modified_us * 1000, modified_us * 1000))
-        system.move(draft, target.path)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in zip(*(column.to_pylist() for column in batch)):
-                land(*file)
-            yield batch.select(["file_name"])
-
-    contents = files.select(
-        "file_name", F.col("file_text").cast("binary"), F.unix_micros("modified_ts")
+    system, root = folder.for_tasks()
+    names = F.array("file_name") if subfolder is None else F.array(subfolder, "file_name")
+    contents = files.repartition(folder.spark.sparkContext.defaultParallelism, "file_name").select(
+        names.alias("names"), F.col("file_text").cast("binary"), F.unix_micros("modified_ts")
     )
-    contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    with ScratchFolder(folder) as scratch:
+        _, drafts = scratch.create().for_tasks()
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file in zip(*batch.to_pydict().values()):
+                    _land(system, root, drafts, *file)
+                yield batch.select(["names"])
+
+        contents.mapInArrow(write, "names array<string>").write.format("noop").mode("append").save()
 
 
 def export_json(
@@ -203,18 +186,74 @@ def export_json(
     """Add rows to a folder as JSON lines that the file load reads back unchanged."""
     if records_per_file < 1:
         raise ValueError("records_per_file must be at least 1")
-    writer = rows.write.options(maxRecordsPerFile=records_per_file, **JSON_TIME_FORMATS)
-    writer.mode("append").json(folder.path)
-
-
-def _text_options(whole_files: bool) -> dict[str, object]:
-    return {"recursiveFileLookup": True, "wholetext": whole_files, "lineSep": "\n"}
-
-
-def _records(texts: DataFrame, whole_files: bool) -> DataFrame:
-    source_file = plain_path("_metadata.file_path").alias(SOURCE_FILE)
-    text = F.col("value")
-    if whole_files:
-        return texts.where(text.rlike(r"\S")).select(text.alias("record"), source_file)
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return texts.where(~text.rlike(r"\A[ \t]*\r?\z")).select(line.alias("record"), source_file)
+    options = {"maxRecordsPerFile": records_per_file, **JSON_TIME_FORMATS, **_ONLY_DATA_FILES}
+    rows.write.options(**options).mode("append").json(folder.path)
+
+
+def _walk(
+    system: arrow_fs.FileSystem, folder: str
+) -> Iterator[tuple[str, arrow_fs.FileInfo | None]]:
+    """The path of each file below the folder, and its details if the listing brings them along."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        entries = ((entry.path, entry.is_file(), None) for entry in os.scandir(folder))
+    else:
+        listed = system.get_file_info(arrow_fs.FileSelector(folder))
+        entries = ((entry.path, entry.is_file, entry) for entry in listed)
+    for path, is_file, details in entries:
+        if is_file:
+            yield path, details
+        elif not path.rpartition("/")[2].startswith(_DRAFT_FOLDERS):
+            yield from _walk(system, path)
+
+
+def _blocks(
+    system: arrow_fs.FileSystem, path: str, start: int, length: int | None, whole_file: bool
+) -> Iterator[list[bytes]]:
+    """The records of a file, a block at a time; with a `length`, those that begin in that range."""
+    with system.open_input_file(path) as file:
+        codec, magic = _CODECS.get(os.path.splitext(path)[1], (None, b""))
+        is_compressed = codec and file.read(len(magic)) == magic
+        file.seek(max(start - 1, 0))
+        content = io.BufferedReader(pa.CompressedInputStream(file, codec) if is_compressed else file)
+        if whole_file:
+            yield [text] if (text := content.read()).strip() else []
+            return
+        # The line that reaches into the range belongs to the range before.
+        left = (length or math.inf) - (len(content.readline()) - 1 if start else 0)
+        while left > 0 and (block := content.read(min(left, _BLOCK_BYTES))):
+            if not block.endswith(b"\n"):
+                block += content.readline()
+            left -= len(block)
+            lines = block.removesuffix(b"\r").replace(b"\r\n", b"\n").split(b"\n")
+            yield [line for line in lines if line.strip(b" \t")]
+
+
+def _land(
+    system: arrow_fs.FileSystem,
+    root: str,
+    drafts: str,
+    names: list[str],
+    content: bytes,
+    modified_us: int,
+) -> None:
+    if any("/" in name or name in ("", ".", "..") for name in names):
+        raise ValueError(f"Not a plain file name: {'/'.join(names)!r}")
+    target = system.get_file_info("/".join([root, *names]))
+    if target.type != arrow_fs.FileType.NotFound:
+        if target.size != len(content):
+            raise FileExistsError(f"Another file has already landed as {target.path}")
+        return
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as output:
+        output.write(content)
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        os.utime(draft, ns=(modified_us * 1000, modified_us * 1000))
+    if len(names) > 1:
+        system.create_dir(target.path.rpartition("/")[0])
+    system.move(draft, target.path)
+
+
+def _drained(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    batch = pa.record_batch(list(zip(*rows)), names)
+    rows.clear()
+    return batch

@@ -6,8 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from gustlake.sources.landing import ANY_FILE_AGE
-from gustlake.storage.locations import Location, escape_glob
+from gustlake.storage.locations import ANY_FILE_AGE, Location, ScratchFolder, escape_glob
 
 # The envelope of a message, with the column names of Spark's Kafka source.
 ENVELOPE_DDL = (
@@ -18,6 +17,9 @@ ENVELOPE_DDL = (
 # A task takes whole row groups, and parsing is slow enough that even small files are worth sharing.
 ROW_GROUP_BYTES = 4 << 20
 
+# A failure repeats no more than this, and no job has to cache more.
+BYTES_PER_BATCH = 64 << 30
+
 
 class MessageLog(Protocol):
     """A source of envelopes: a broker's topic, a stored log or an archive."""
@@ -30,14 +32,21 @@ class MessageLog(Protocol):
 
 
 class StoredLog:
-    """A growing folder of envelopes. A stream reads earlier appends before later ones."""
+    """A growing folder of envelopes. A stream reads them in the order in which they were added."""
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     def append(self, envelopes: DataFrame, messages_per_file: int | None = None) -> None:
+        """Add envelopes in the order of their enqueue times, partitions and offsets."""
+        order = "timestamp", "partition", "offset"
+        arranged = envelopes.repartitionByRange(*order).sortWithinPartitions(*order)
         sizes = {"maxRecordsPerFile": messages_per_file or 0, "parquet.block.size": ROW_GROUP_BYTES}
-        envelopes.write.options(**sizes).mode("append").parquet(self.folder.path)
+        with ScratchFolder(self.folder) as draft:
+            arranged.write.options(**sizes).parquet(draft.path)
+            draft.stamp_in_order(draft.names())
+            for name in draft.names():
+                (draft / name).rename(self.folder / name)
 
     def file_count(self) -> int:
         return len(self.folder.names())
@@ -45,8 +54,13 @@ class StoredLog:
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(ENVELOPE_DDL).parquet(escape_glob(self.folder.path))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    ) -> DataFrame:
+        """Batches of so many files if that is given, and else of at most so many bytes."""
         reader = self.folder.spark.readStream.schema(ENVELOPE_DDL)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return reader.option("maxFileAge", ANY_FILE_AGE).parquet(escape_glob(self.folder.path))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from gustlake.storage.tables import DayLayout, Table, stream_of
 REVISION = "_revision"
 DELETED = "_deleted"
 
-# A batch that touches more days than this reads the whole table instead of listing them.
-MAX_LISTED_DAYS = 1000
+# The days that a batch touches are merged into at most this many ranges, across the shortest gaps.
+DAY_RANGES = 64
 
 # After this many upserts a table is considered for folding.
 LOADS_BETWEEN_FOLDS = 32
@@ -48,18 +50,25 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing was ever upserted."""
-        return not self.loads()
+        return self.revisions.is_new()
+
+    def has_load(self, load: str) -> bool:
+        return self.revisions.has_load(load)
 
     def read(self) -> DataFrame:
         """The newest row of each key that has not been deleted."""
         return self._current(self.revisions.read())
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], day: Column | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str], day: Column | None = None, lasting: str = "true"
+    ) -> DataFrame:
         """The current rows that agree with a row of `wanted` in the key columns `on`.
 
-        With `day`, an expression over `wanted`, only the folders of those days are read.
+        With `day`, an expression over `wanted`, only the folders of those days are read. The rows
+        must also meet `lasting`, a condition that stays true for a key once it is, and so can be
+        left to the scan.
         """
-        revisions = self.revisions.read()
+        revisions = self.revisions.read().where(f"{DELETED} OR ({lasting})")
         if self.is_new():
             return self._current(revisions.limit(0))
         if day is not None:
@@ -96,12 +105,7 @@ class KeyedTable:
         return F.lit(self.revisions.version()).cast("long")
 
     def _is_worth_folding(self) -> bool:
-        """Batches read a table without a day layout whole, so folding it always pays.
-
-        One with a layout is folded when it has doubled, which keeps the cost per row constant.
-        """
-        if self.layout is None:
-            return True
+        """A table is folded when it has doubled, which keeps the cost per row constant."""
         folded = [load for load in self.loads() if stream_of(load) is None]
         return self.revisions.size() >= 2 * sum(map(self.revisions.size, folded))
 
@@ -133,6 +137,15 @@ class KeyedTable:
 
 
 def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
-    """Skip the day folders of `rows` that `days` does not name, so that they are never opened."""
-    listed = [day for (day,) in days.distinct().limit(MAX_LISTED_DAYS + 1).collect()]
-    return rows if len(listed) > MAX_LISTED_DAYS else rows.where(F.col(column).isin(listed))
+    """Skip day folders of `rows` that `days` does not name, so that they are never opened.
+
+    Days travel as numbers, since Spark's calendar reaches further than Python's.
+    """
+    listed = sorted(day for (day,) in days.select(F.unix_date(days[0])).distinct().collect())
+    gaps = heapq.nlargest(DAY_RANGES - 1, pairwise(listed), key=lambda gap: gap[1] - gap[0])
+    ends = sorted([*listed[:1], *(day for gap in gaps for day in gap), *listed[-1:]])
+    ranges = [
+        f"{quoted_name(column)} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return rows.where(" OR ".join(["false", *ranges]))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
+from collections.abc import Iterable
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -14,6 +16,11 @@ from pyspark.sql import SparkSession
 # Spark's readers pass over names that begin with a dot or, but for partitions, an underscore.
 _HIDDEN_NAME = re.compile(r"\.|_[^=]*$")
 
+# Spark's default of a week would silently skip a new file with an old modification time.
+ANY_FILE_AGE = "3650000d"
+
+SCRATCH_PREFIX = "_scratch-"
+
 
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark's readers take it literally and not as a pattern."""
@@ -52,14 +59,35 @@ class Location:
         system.mkdirs(path)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark's readers treat as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in the folder that Spark's readers see, or else the `hidden` ones."""
         system, path = self._hadoop()
         if not system.exists(path):
             return []
-        entries = system.listStatus(path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not _HIDDEN_NAME.match(name))
+        # One call fetches all paths; a call for each would take a second for some thousands.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        if not len(paths):
+            return []
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        return sorted(name for name in names if bool(_HIDDEN_NAME.match(name)) == hidden)
+
+    def is_empty(self) -> bool:
+        """Whether `names` would give none. It stops at the first."""
+        system, path = self._hadoop()
+        entries = system.listStatusIterator(path) if system.exists(path) else None
+        while entries and entries.hasNext():
+            if not _HIDDEN_NAME.match(entries.next().getPath().getName()):
+                return False
+        return True
+
+    def stamp_in_order(self, names: Iterable[str]) -> None:
+        """Give files of the folder modification times from now on, each later than the last."""
+        for name in names:
+            time.sleep(0.001)
+            system, path = (self / name)._hadoop()
+            system.setTimes(path, time.time_ns() // 1_000_000, -1)
 
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
@@ -115,7 +143,7 @@ class ScratchFolder(Location):
     """
 
     def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.path}/_scratch-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{SCRATCH_PREFIX}{uuid.uuid4().hex}")
 
     def __enter__(self) -> ScratchFolder:
         return self

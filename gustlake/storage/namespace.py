@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from gustlake.storage.intermediate import shared_folder
 from gustlake.storage.keyed_tables import KeyedTable
 from gustlake.storage.locations import Location, ScratchFolder
+from gustlake.storage.object_tables import ObjectTable
 from gustlake.storage.schemas import SchemaStore
 from gustlake.storage.tables import DayLayout, Table
 
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # These object stores rename a folder by copying its files one by one.
 _WITHOUT_ATOMIC_RENAME = ("s3", "s3a", "gs", "wasb", "wasbs")
 
+# The scratch tables that this run has asked for, by their namespace's folder and their name.
+_scratch_tables: dict[tuple[SparkSession, str, str], ScratchTable] = {}
+
 
 class Namespace:
     """Tables are named `<catalog>.<schema>.<name>`; files lie under `<root>/<catalog>/<schema>`.
@@ -35,10 +39,8 @@ class Namespace:
         if not root:
             raise ValueError("The root folder is required")
         self.folder = Location(spark, root).absolute() / catalog / schema
-        if self.folder.scheme() in _WITHOUT_ATOMIC_RENAME:
-            log.warning("%s cannot rename folders atomically: a crash may leave half a load", root)
+        self._renames_folders = self.folder.scheme() not in _WITHOUT_ATOMIC_RENAME
         self.landing = Location(spark, landing).absolute() if landing else self.folder / "landing"
-        self._scratch_tables: dict[str, ScratchTable] = {}
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path",
             args={"path": (self.folder / "managed").path},
@@ -55,18 +57,25 @@ class Namespace:
         return f"{self.name}.`{_checked('table', name)}`"
 
     def table(self, name: str) -> Table:
+        """The table of this name. On an object store a crash could leave it half a load."""
+        if not self._renames_folders:
+            raise ValueError(f"{self.folder} cannot rename folders at once: use an object table")
         return Table(self.qualified(name), self.folder / "tables" / name)
 
+    def object_table(
+        self, name: str, after_step: Callable[[str], None] = lambda step: None
+    ) -> ObjectTable:
+        return ObjectTable(self.qualified(name), self.folder / "object_tables" / name, after_step)
+
     def keyed_table(
         self, name: str, keys: Sequence[str], layout: DayLayout | None = None
     ) -> KeyedTable:
         return KeyedTable(self.qualified(name), self.table(f"{name}_revisions"), keys, layout)
 
     def scratch_table(self, name: str) -> ScratchTable:
-        """The scratch table of this name. It is remembered, so a later reset can remove it."""
-        if name not in self._scratch_tables:
-            self._scratch_tables[name] = ScratchTable(self.qualified(name), self.folder / "scratch")
-        return self._scratch_tables[name]
+        """The scratch table of this name. The run remembers it, so a later reset can remove it."""
+        new = ScratchTable(self.table(name).name, self.folder / "scratch" / name)
+        return _scratch_tables.setdefault((self.spark, self.folder.path, name), new)
 
     def checkpoint(self, name: str) -> Location:
         return self.folder / "checkpoints" / _checked("checkpoint", name)
@@ -81,7 +90,7 @@ class ScratchTable:
     The two share one folder and are always reset and dropped together: an old checkpoint with a
     new table would lose rows, and a new checkpoint with an old table would double them. What a
     killed process left behind is taken out of the catalog and never read again, but its files
-    stay, since they might as well belong to a process that is still running.
+    stay, since they might as well belong to a process that is still running. Each reset logs them.
     """
 
     def __init__(self, name: str, parent: Location):
@@ -101,6 +110,8 @@ class ScratchTable:
         """Drop whatever is there and start over with no rows and no progress."""
         self.drop()
         self._folder = ScratchFolder(self._parent)
+        for name in self._parent.names(hidden=True):
+            log.warning("Another process left %s; remove it if that has ended", self._parent / name)
         return self
 
     def drop(self) -> None:

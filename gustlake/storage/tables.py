@@ -2,7 +2,7 @@
 
 A table is an ordinary partitioned Parquet folder, registered in the catalog:
 
-    <table>/000001/_load_id=<id>/[<day column>=<day>/]part-*.parquet
+    <table>/000001/_gustlake_load_id=<id>/[<day column>=<day>/]part-*.parquet
 
 Spark writes each load to a hidden folder, which is then renamed into place. Readers therefore
 never see part of a load, and a load whose folder exists is known to be done. A rewrite of the
@@ -22,10 +22,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from gustlake.functions.text import quoted_name
 from gustlake.functions.times import utc_day
-from gustlake.storage.locations import Location, ScratchFolder, escape_glob
+from gustlake.storage.locations import ANY_FILE_AGE, Location, ScratchFolder, escape_glob
 from gustlake.storage.schemas import SchemaStore
 
-LOAD_ID = "_load_id"
+LOAD_ID = "_gustlake_load_id"
 
 # The comment by which these tables are known in the catalog.
 _OWNER = "Written by gustlake"
@@ -33,6 +33,9 @@ _OWNER = "Written by gustlake"
 # The key in a day column's metadata that names its timestamp.
 _DAY_OF = "day_of"
 
+# The file in a stream's checkpoint that names the data folder it reads.
+_FOLLOWED = "followed_table"
+
 # The rename of a folder says that it is complete, so it needs no marker file.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
@@ -54,6 +57,11 @@ def stream_of(load: str) -> str | None:
     return load.rpartition(".")[0] or None
 
 
+def batch_of(load: str) -> int:
+    """The id of the micro-batch that wrote a load."""
+    return int(load.rpartition(".")[2])
+
+
 class Table:
     """An insert-only table that gains columns as wider rows are appended."""
 
@@ -83,6 +91,13 @@ class Table:
         names = self.data_folder().names() if self.exists() else []
         return [name.removeprefix(f"{LOAD_ID}=") for name in names]
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever loaded."""
+        return not self.exists() or self.data_folder().is_empty()
+
+    def has_load(self, load: str) -> bool:
+        return self.exists() and _load_folder(self.data_folder(), load).exists()
+
     def version(self) -> int:
         """A number that starts at 0 and rises with every append and every rewrite."""
         return ((self._folder_number() - 1) << 32) + len(self.loads())
@@ -104,6 +119,21 @@ class Table:
         names = [name for name in schema.names if with_load_id or name != LOAD_ID]
         return rows.selectExpr(*map(quoted_name, names))
 
+    def stream(self, checkpoint: Location | None = None) -> DataFrame:
+        """The rows as a stream, without a day column.
+
+        A rewrite puts old rows into new files, which a stream would take again. A reader that
+        names its `checkpoint` is refused instead.
+        """
+        data = self.data_folder()
+        if checkpoint and not (checkpoint / _FOLLOWED).exists():
+            checkpoint.add_file(_FOLLOWED, data.path)
+        elif checkpoint and (checkpoint / _FOLLOWED).read_text() != data.path:
+            raise RuntimeError(f"{self.name} was rewritten since {checkpoint} began to follow it")
+        schema = StructType([field for field in self.schema() if _DAY_OF not in field.metadata])
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return reader.schema(_with_layout(schema, None)).parquet(escape_glob(data.path))
+
     def count_load(self, load: str) -> int:
         """The rows that one load added."""
         return self.read(with_load_id=True).where(F.col(LOAD_ID) == load).count()

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.functions.times import utc_day
-from gustlake.sources.landing import ANY_FILE_AGE
-from gustlake.storage.locations import Location
+from gustlake.storage.locations import ANY_FILE_AGE, Location
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.runs import BatchReport, batch_reports
 

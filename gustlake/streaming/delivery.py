@@ -1,15 +1,14 @@
 """Watch how turbines deliver their readings: twice, late, not at all, or in floods.
 
-The first three jobs are about the order of arrival, and expect each batch to be enqueued after the
-one before. That is so whenever a batch takes all that is new in the log, and for a stored log that
-was written in time order. Where a job has two tables, the one that the next batch reads is written
-last, so a batch that is repeated finds it as it was or has nothing left to do.
+Lateness and silence are about the order of arrival. One partition may lag behind another, but each
+turbine's messages must come in the order of their enqueue times; a batch that breaks this is
+refused. Where a job has two tables, the one that the next batch reads is written last, so a batch
+that is repeated finds it as it was or has nothing left to do.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -20,10 +19,10 @@ from gustlake.functions.times import HOUR, micros, micros_between, utc_day
 from gustlake.operators.copies import ARRIVAL, READING_KEY, first_per_key
 from gustlake.operators.payloads import message_readings, parse_messages
 from gustlake.operators.skew import join_per_key
-from gustlake.operators.timeline import busy_turbines, spans, with_highest_before
+from gustlake.operators.timeline import spans, with_highest_before
 from gustlake.session import report_frame
 from gustlake.storage.intermediate import cached
-from gustlake.storage.keyed_tables import KeyedTable, on_days
+from gustlake.storage.keyed_tables import KeyedTable
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout, Table
 from gustlake.streaming.runs import AfterWrite, keep_up_to_date
@@ -49,22 +48,34 @@ _DELIVERY = ("device_id", ENQUEUED_TS)
 _SENDER_SUMMARY = "summary int, counters map<string,bigint>, total_messages bigint"
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch has a turbine's message from before one that an earlier batch brought."""
+
+
 def drop_resends(
     namespace: Namespace, envelopes: DataFrame, after_write: AfterWrite | None = None
-) -> Table:
-    """Keep the first message of each turbine and instant, however long after it a copy arrives."""
+) -> KeyedTable:
+    """Keep the first message of each turbine and instant, however long after it a copy arrives.
+
+    If a lagging partition brings the first message after its copy, it takes the copy's place.
+    """
     values = (*MEASURES, "status")
     rows = message_readings(envelopes, *values).select(*READING_KEY, *values, *ENVELOPE)
-    table = namespace.table("distinct_readings").create(rows.schema, DayLayout("day", "event_ts"))
+    table = namespace.keyed_table("distinct_readings", READING_KEY, DayLayout("day", "event_ts"))
+    table.create(rows.schema)
 
     def write(batch: DataFrame, load: str) -> None:
         first = first_per_key(batch, READING_KEY, [*ARRIVAL, *values]).select(*rows.columns)
-        if not table.loads():
-            table.append_once(first, load)
+        if table.is_new():
+            table.upsert(first, load)
             return
         with cached(first):
-            stored = on_days(table.read(), "day", first.select(utc_day("event_ts")))
-            table.append_once(first.join(stored, list(READING_KEY), "left_anti"), load)
+            arrival = F.struct(*ARRIVAL)
+            stored = table.lookup(first, READING_KEY, utc_day("event_ts"))
+            stored = stored.select(*READING_KEY, arrival.alias("stored"))
+            compared = first.join(stored, list(READING_KEY), "left")
+            earlier = compared.where(F.isnull("stored") | (arrival < F.col("stored")))
+            table.upsert(earlier.drop("stored"), load)
 
     keep_up_to_date(table, rows, namespace.checkpoint("distinct_readings"), write, after_write)
     return table
@@ -89,9 +100,11 @@ def late_readings(
     is_delayed = micros_between("event_ts", ENQUEUED_TS) > micros(LATE_AFTER - MAX_CLOCK_LEAD)
 
     def write(batch: DataFrame, load: str) -> None:
+        if last_delivery.has_load(load):
+            return
         with cached(batch):
-            known, busy = _deliveries(batch, last_delivery.read()), busy_turbines(batch)
-            with cached(_with_newest_seen(known, busy)) as delivered:
+            _require_order(batch, ENQUEUED_TS, last_delivery)
+            with cached(_with_newest_seen(_deliveries(batch, last_delivery.read()))) as delivered:
                 behind = micros_between("oldest_ts", "newest_seen_ts")
                 suspects = delivered.where(behind > micros(LATE_AFTER))
                 compared = join_per_key(batch.where(is_delayed), suspects, _DELIVERY)
@@ -110,7 +123,8 @@ def silence_alerts(
     """Record each time that a turbine sent nothing for over an hour, and when it was heard again.
 
     The log is its own clock: a silence that has not ended runs to the newest enqueue time, and its
-    alert is revised with every batch. Messages that name no turbine move that clock too.
+    alert is revised with every batch, or withdrawn if a lagging partition disproves it. Messages
+    that name no turbine move that clock too.
     """
     rows = parse_messages(envelopes, record_schema("device_id"))
     heard = spans(rows, ENQUEUED_TS, SILENT_AFTER)
@@ -122,9 +136,14 @@ def silence_alerts(
     )
 
     def write(batch: DataFrame, load: str) -> None:
-        new = spans(batch, ENQUEUED_TS, SILENT_AFTER)
-        with cached(new.unionByName(last_heard.read()), eager=True) as heard:
-            table.upsert(_silences(heard, SILENT_AFTER), load)
+        if last_heard.has_load(load):
+            return
+        with cached(spans(batch, ENQUEUED_TS, SILENT_AFTER), eager=True) as new:
+            _require_order(new, "start_ts", last_heard)
+            heard = new.unionByName(last_heard.read())
+            alerts = _silences(heard, SILENT_AFTER)
+            unended = table.read().where(F.isnull("heard_again_ts"))
+            table.upsert(alerts, load, deleted=unended.join(alerts, table.keys, "left_anti"))
             last = [F.max("end_ts").alias(end) for end in ("start_ts", "end_ts")]
             last_heard.upsert(heard.groupBy("device_id").agg(*last), load)
 
@@ -177,6 +196,19 @@ def heavy_senders(counters: KeyedTable, share: float = HEAVY_SHARE) -> DataFrame
     )
 
 
+def _require_order(batch: DataFrame, time: str, remembered: KeyedTable) -> None:
+    """Refuse a batch in which a turbine's `time` lies before the one remembered of it."""
+    if remembered.is_new():
+        return
+    earliest = batch.groupBy("device_id").agg(F.min(time).alias("earliest"))
+    behind = earliest.join(remembered.read(), "device_id").where(F.col("earliest") < F.col(time))
+    if found := behind.select("device_id").first():
+        raise OutOfOrderError(
+            f"Messages of {found.device_id!r} came out of order: derive the table anew, in batches "
+            "that take all that is new or from a stored log"
+        )
+
+
 def _deliveries(rows: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
     """Per turbine and enqueue time, the oldest and the newest instant that it delivered then."""
     parts = rows.selectExpr(
@@ -194,11 +226,11 @@ def _deliveries(rows: DataFrame, remembered: DataFrame | None = None) -> DataFra
     )
 
 
-def _with_newest_seen(deliveries: DataFrame, busy: Sequence[str]) -> DataFrame:
+def _with_newest_seen(deliveries: DataFrame) -> DataFrame:
     """Raise `newest_seen_ts` to the newest instant of all the turbine's earlier deliveries."""
     newest = F.greatest("newest_ts", "newest_seen_ts")
     return (
-        with_highest_before(deliveries, "newest_before", newest, ENQUEUED_TS, busy)
+        with_highest_before(deliveries, "newest_before", newest, ENQUEUED_TS)
         .withColumn("newest_seen_ts", F.greatest("newest_seen_ts", "newest_before"))
         .drop("newest_before")
     )

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets, near_offsets_of
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import inspect_messages, message_rows, parse_messages, stamped
 from gustlake.operators.positions import unread_messages
 from gustlake.storage.intermediate import cached
 from gustlake.storage.namespace import Namespace
+from gustlake.storage.object_tables import ObjectTable
 from gustlake.streaming.runs import (
     AfterWrite,
     BatchReport,
+    OnReport,
     append_stream,
     drain,
     require_checkpoint,
@@ -37,6 +39,7 @@ def ingest_messages(
     schema: StructType = RECORD,
     positions: DataFrame | None = None,
     after_write: AfterWrite | None = None,
+    on_report: OnReport | None = None,
 ) -> list[BatchReport]:
     """Append each message that is new since the last run, exactly once and without a shuffle.
 
@@ -49,7 +52,16 @@ def ingest_messages(
         require_checkpoint(checkpoint, table, _REMEDY)
     else:
         envelopes = unread_messages(envelopes, positions)
-    return append_stream(stamped(parse_messages(envelopes, schema)), table, checkpoint, after_write)
+    rows = stamped(parse_messages(envelopes, schema))
+    return append_stream(rows, table, checkpoint, after_write, on_report)
+
+
+def ingest_to_object_store(
+    table: ObjectTable, envelopes: DataFrame, schema: StructType = RECORD
+) -> list[BatchReport]:
+    """`ingest_messages` for storage that cannot rename a folder. The table keeps the checkpoint."""
+    checkpoint = require_checkpoint(table.folder / "checkpoint", table, "load into a new table")
+    return append_stream(stamped(parse_messages(envelopes, schema)), table, checkpoint)
 
 
 def merge_messages(
@@ -60,6 +72,7 @@ def merge_messages(
     name: str = MESSAGE_TABLE,
     schema: StructType = RECORD,
     after_write: AfterWrite | None = None,
+    on_report: OnReport | None = None,
 ) -> list[BatchReport]:
     """Insert from each batch the messages that the table lacks. Only they are parsed.
 
@@ -74,10 +87,11 @@ def merge_messages(
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            stored = StoredOffsets.of(near_offsets_of(table.read(), batch)).computed()
+            stored = StoredOffsets.near(table.read(), batch)
             table.append_once(parsed(stored.missing(batch, ENVELOPE_KEY)), load)
 
-    return drain(arriving, namespace.checkpoint(f"{name}_{consumer}"), write, [table], after_write)
+    checkpoint = namespace.checkpoint(f"{name}_{consumer}")
+    return drain(arriving, checkpoint, write, [table], after_write, on_report=on_report)
 
 
 def dead_letter_table(name: str = MESSAGE_TABLE) -> str:
@@ -91,6 +105,7 @@ def ingest_with_dead_letters(
     name: str = MESSAGE_TABLE,
     schema: StructType = RECORD,
     after_write: AfterWrite | None = None,
+    on_report: OnReport | None = None,
 ) -> list[BatchReport]:
     """Like `ingest_messages`, but bad payloads go to a second table, whole and with a `reason`.
 
@@ -115,4 +130,5 @@ def ingest_with_dead_letters(
             dead_letters.append_once(rejected(messages), load)
 
     checkpoint = require_checkpoint(namespace.checkpoint(name), bronze, _REMEDY)
-    return drain(inspected, checkpoint, write, [bronze, dead_letters], after_write)
+    outputs = [bronze, dead_letters]
+    return drain(inspected, checkpoint, write, outputs, after_write, on_report=on_report)

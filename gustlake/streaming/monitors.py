@@ -9,7 +9,7 @@ order of arrival or on where batches end. Each drains what is new and returns it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +22,13 @@ from gustlake.operators.payloads import message_readings, readings_with_status
 from gustlake.operators.rescue import parse_records
 from gustlake.operators.skew import join_per_key
 from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
-from gustlake.operators.timeline import busy_turbines, joined_spans, spans
-from gustlake.sources.landing import packing_small_files
+from gustlake.operators.timeline import joined_spans, spans
+from gustlake.sources.file_queue import FileQueue
 from gustlake.storage.intermediate import cached
 from gustlake.storage.keyed_tables import KeyedTable, on_days
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout, Table
-from gustlake.streaming.runs import AfterWrite, keep_up_to_date
+from gustlake.streaming.runs import AfterWrite, keep_up_to_date, require_checkpoint
 from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,
@@ -120,10 +120,14 @@ def fault_rates(
 def arrival_paths(
     namespace: Namespace,
     envelopes: DataFrame,
-    records: DataFrame,
     after_write: AfterWrite | None = None,
+    files_per_batch: int | None = None,
 ) -> KeyedTable:
     """Per reading how often it came by file and by message, and the first of each."""
+    name = "arrival_paths"
+    queue = FileQueue(namespace.landing, namespace.checkpoint(name))
+    require_checkpoint(queue.folder, namespace.keyed_table(name, READING_KEY), "derive it anew")
+    records = queue.refill(files_per_batch).stream()
     by_file = readings(parse_records(records, RECORD)).select(*READING_KEY, SOURCE_FILE)
     by_message = message_readings(envelopes).select(*READING_KEY, ENQUEUED_TS)
     totals = {
@@ -133,8 +137,7 @@ def arrival_paths(
         "first_enqueued_ts": (F.min, F.col(ENQUEUED_TS)),
     }
     rows = by_file.unionByName(by_message, allowMissingColumns=True)
-    with packing_small_files(namespace.spark):
-        return _accumulate(namespace, "arrival_paths", rows, "event_ts", totals, {}, after_write)
+    return _accumulate(namespace, name, rows, "event_ts", totals, {}, after_write)
 
 
 def reporting_sessions(
@@ -142,8 +145,9 @@ def reporting_sessions(
 ) -> KeyedTable:
     """Each turbine's stretches of readings that lie at most half an hour apart.
 
-    A batch's spans are joined with the stored sessions of their turbines. The sessions that grew
-    are upserted, and those that a late reading joined to an earlier one are deleted.
+    A batch's spans are joined with those stored sessions of their turbines that had not ended
+    long before. The sessions that grew are upserted, and those that a late reading joined to an
+    earlier one are deleted.
     """
     rows = message_readings(envelopes, "status")
     counts = [total(value).alias(name) for name, (total, value) in _reading_counts().items()]
@@ -152,7 +156,10 @@ def reporting_sessions(
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(spans(batch, "event_ts", SESSION_GAP, *counts)) as new:
-            stored = table.lookup(new, ["device_id"]).withColumn("old_start", F.col("start_ts"))
+            earliest = new.agg(F.unix_micros(F.min("start_ts"))).first()[0] or 0
+            is_near = f"end_ts >= timestamp_micros({earliest - micros(SESSION_GAP)})"
+            stored = table.lookup(new, ["device_id"], lasting=is_near)
+            stored = stored.withColumn("old_start", F.col("start_ts"))
             sessions = joined_spans(
                 new.unionByName(stored, allowMissingColumns=True),
                 SESSION_GAP,
@@ -190,9 +197,9 @@ def warned_faults(
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch.distinct()) as new:
-            known = new.unionByName(_signals_near(signals, new)) if signals.loads() else new
-            with cached(known):
-                table.upsert(_warned_faults(known, busy_turbines(known)), load)
+            known = new if signals.is_new() else new.unionByName(_signals_near(signals, new))
+            with cached(known, eager=True):
+                table.upsert(_warned_faults(known), load)
                 signals.append_once(new.drop("is_affected"), load)
 
     keep_up_to_date(table, rows, namespace.checkpoint("warned_faults"), write, after_write)
@@ -212,7 +219,7 @@ def _signals_near(signals: Table, new: DataFrame) -> DataFrame:
     return join_per_key(stored, slots, ["device_id", "slot"]).select(*new.columns)
 
 
-def _warned_faults(signals: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
+def _warned_faults(signals: DataFrame) -> DataFrame:
     instants = signals.groupBy(*READING_KEY).agg(
         F.expr("any(status = 'WARN') AS warns"),
         F.expr("any(status = 'FAULT' AND is_affected) AS fails"),
@@ -224,7 +231,7 @@ def _warned_faults(signals: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
         "last_warning_ts": Latest(warning_ts),
     }
     return (
-        with_figures(instants, WARNING_LEAD, warnings, busy)
+        with_figures(instants, WARNING_LEAD, warnings)
         .where("fails AND warning_count > 0")
         .select("device_id", F.col("event_ts").alias("fault_ts"), *warnings)
     )

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustlake.operators.payloads import encode_messages
 from gustlake.sources.broker import BrokerTopic
+from gustlake.sources.stored_log import ENVELOPE_DDL
 from gustlake.storage.locations import Location
 from gustlake.storage.tables import Table
-from gustlake.streaming.runs import BatchReport, append_stream, drain
+from gustlake.streaming.runs import BatchReport, drain
 
-
-def publish_table(rows: DataFrame, topic: BrokerTopic | Table) -> None:
-    """Send every row to a broker's topic, or to a table that stands in for one."""
-    send = topic.append if isinstance(topic, Table) else topic.send
-    send(encode_messages(rows))
+# `monotonically_increasing_id` numbers the rows of a partition in this many bits.
+_ROW_BITS = 33
 
 
 def publish_stream(
@@ -22,9 +22,27 @@ def publish_stream(
 ) -> list[BatchReport]:
     """Send the rows that are new since `checkpoint`, so that a rerun sends nothing again.
 
-    A table takes each message exactly once. A broker gets an interrupted batch a second time.
+    A table can stand in for the topic. It takes each message exactly once, in an envelope, and can
+    be streamed like a log. A broker gets an interrupted batch a second time.
     """
     messages = encode_messages(rows)
-    if isinstance(topic, Table):
-        return append_stream(messages, topic, checkpoint)
-    return drain(messages, checkpoint, lambda batch, _load: topic.send(batch))
+    if isinstance(topic, BrokerTopic):
+        return drain(messages, checkpoint, lambda batch, _load: topic.send(batch))
+
+    def store(batch: DataFrame, load: str) -> None:
+        topic.append_once(_enveloped(batch, topic), load)
+
+    return drain(messages, checkpoint, store, [topic.create(StructType.fromDDL(ENVELOPE_DDL))])
+
+
+def _enveloped(messages: DataFrame, topic: Table) -> DataFrame:
+    """Each task writes one partition. Its offsets rise from batch to batch, with gaps between."""
+    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    return messages.select(
+        "value",
+        F.lit(topic.name).alias("topic"),
+        F.spark_partition_id().cast("long").alias("partition"),
+        (place + (topic.version() << _ROW_BITS)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(1).alias("timestampType"),
+    )

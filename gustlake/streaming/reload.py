@@ -19,7 +19,7 @@ from gustlake.operators.positions import consumed_rows
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.message_ingest import MESSAGE_TABLE
 from gustlake.streaming.runs import append_stream
-from gustlake.telemetry import RECORD
+from gustlake.telemetry import MESSAGE_KEY, RECORD
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def reload_messages(
 
     table = namespace.table(name).create(rows.schema)
     staged, main = staging.table.read(), table.read()
-    stored = StoredOffsets.of(main).computed()
+    stored = StoredOffsets.near(main, staged, MESSAGE_KEY)
     comparison = stored.reconcile(staged).first()
     rows_before, load = main.count(), None
     if comparison.missing_rows:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 from gustlake.session import report_frame
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import LOAD_ID, Table, stream_of
-from gustlake.streaming.runs import BatchReport
+from gustlake.streaming.runs import BatchReport, OnReport
 from gustlake.telemetry import INGEST_TS
 
 RUN_LOG_TABLE = "batch_progress"
@@ -21,17 +22,27 @@ _REPORT = (
 )
 
 
-def record_run(
+@contextmanager
+def recorded_run(namespace: Namespace, source_kind: str, bronze: Table) -> Iterator[OnReport]:
+    """Take the reports of a run that writes `bronze`, and store them even if the run fails."""
+    reports = []
+    try:
+        yield reports.append
+    finally:
+        _record_run(namespace, source_kind, bronze, reports)
+
+
+def _record_run(
     namespace: Namespace, source_kind: str, bronze: Table, reports: Sequence[BatchReport]
 ) -> None:
     """Append the reports of one run that wrote `bronze`. `batch_ts` is the stamp of their rows."""
     if not reports:
         return
     run_id = uuid.uuid4().hex
-    rows = [(run_id, stream_of(report.load), source_kind, *report) for report in reports]
+    rows = [(run_id, stream_of(report.load), source_kind, *report[:4]) for report in reports]
     stamps = (
         bronze.read(with_load_id=True)
-        .where(F.col(LOAD_ID).isin([report.load for report in reports]))
+        .where(F.col(LOAD_ID).between(reports[0].load, reports[-1].load))
         .groupBy(LOAD_ID)
         .agg(F.max(INGEST_TS).alias("batch_ts"))
     )

@@ -1,16 +1,24 @@
-"""The whole file path from one entry point, as an acceptance check of a new set-up."""
+"""The whole file path and the whole message path, each as an acceptance check of a new set-up."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from gustlake.operators.audits import row_counts
 from gustlake.sources.landing import list_files
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import FileIngest
+from gustlake.streaming.message_ingest import ingest_messages
+from gustlake.streaming.publish import publish_stream
+from gustlake.streaming.reload import ReloadReport, reload_messages
+from gustlake.streaming.runs import BatchReport
 from gustlake.telemetry import BLADE_PITCH, RESCUED_DATA
 
+# The tables that hold the readings to send, and that stand in for the broker's topic.
+OUTBOX_TABLE = "outbox"
+TOPIC_TABLE = "topic"
+
 
 class RunbookCounts(NamedTuple):
     """What each stage left. In a sound set-up the last three are equal."""
@@ -51,3 +59,22 @@ def run_file_path(namespace: Namespace, uploads: Iterable[object] = ()) -> Runbo
         rows_before_rerun=rows_before_rerun,
         rows_after_rerun=ingest.table.read().count(),
     )
+
+
+def run_message_path(
+    namespace: Namespace,
+    arrivals: Iterable[object] = (None,),
+    on_load: Callable[[list[BatchReport]], None] = lambda reports: None,
+    after_step: Callable[[str], None] = lambda step: None,
+) -> ReloadReport:
+    """Publish the outbox's unsent rows and load them, and end with a reload that finds no gap.
+
+    Each step of `arrivals` may add rows to the outbox, and is followed by one turn of publishing
+    and loading, whose batches `on_load` is told of. `after_step` is that of `reload_messages`.
+    """
+    outbox, topic = namespace.table(OUTBOX_TABLE), namespace.table(TOPIC_TABLE)
+    for _arrival in arrivals:
+        sent = namespace.checkpoint(TOPIC_TABLE)
+        publish_stream(outbox.stream(sent), topic, sent)
+        on_load(ingest_messages(namespace, topic.stream()))
+    return reload_messages(namespace, topic.stream(), after_step=after_step)

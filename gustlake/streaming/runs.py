@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gustlake.session import settings
+from gustlake.sources.file_queue import FILE_COUNT
 from gustlake.storage.keyed_tables import KeyedTable
 from gustlake.storage.locations import Location
+from gustlake.storage.object_tables import ObjectTable
 from gustlake.storage.tables import Table, batch_load_id, stream_of
 
 log = logging.getLogger(__name__)
@@ -41,22 +43,29 @@ class LostCheckpointError(RuntimeError):
 
 
 class BatchReport(NamedTuple):
-    """A finished batch. Its rows are the table's `load` of that id."""
+    """A finished batch. Its rows are the table's `load` of that id. A log has no `files`."""
 
     batch_id: int
     load: str
     input_rows: int
     trigger_ms: int
+    files: int | None
+
+
+# Is told of each finished batch at the end of a run, also of one that fails.
+OnReport = Callable[[BatchReport], None]
+
+AnyTable = Table | KeyedTable | ObjectTable
 
 
 def drain(
     stream: DataFrame,
     checkpoint: Location,
     write: BatchWriter,
-    outputs: Sequence[Table | KeyedTable] = (),
+    outputs: Sequence[AnyTable] = (),
     after_write: AfterWrite | None = None,
     output_mode: str = "append",
-    on_report: Callable[[BatchReport], None] = lambda report: None,
+    on_report: OnReport | None = None,
 ) -> list[BatchReport]:
     """Hand each batch that `checkpoint` has not finished to `write`, then stop.
 
@@ -94,7 +103,7 @@ def drain(
         finally:
             query.stop()
             reports = batch_reports(query, counted)
-            for report in reports:
+            for report in reports if on_report else ():
                 on_report(report)
             for table in outputs:
                 table.register()
@@ -102,7 +111,11 @@ def drain(
 
 
 def append_stream(
-    stream: DataFrame, table: Table, checkpoint: Location, after_write: AfterWrite | None = None
+    stream: DataFrame,
+    table: Table | ObjectTable,
+    checkpoint: Location,
+    after_write: AfterWrite | None = None,
+    on_report: OnReport | None = None,
 ) -> list[BatchReport]:
     """Append what is new in the stream to the table exactly once, creating the table if need be."""
 
@@ -110,10 +123,11 @@ def append_stream(
         # A batch that an earlier run has written is not read again, so its source counts no rows.
         return None if table.append_once(batch, load) else table.count_load(load)
 
-    return drain(stream, checkpoint, write, [table.create(stream.schema)], after_write)
+    outputs = [table.create(stream.schema)]
+    return drain(stream, checkpoint, write, outputs, after_write, on_report=on_report)
 
 
-def require_checkpoint(checkpoint: Location, table: Table | KeyedTable, remedy: str) -> Location:
+def require_checkpoint(checkpoint: Location, table: AnyTable, remedy: str) -> Location:
     """Return the checkpoint, unless it is gone and a run would add every row a second time."""
     if not checkpoint.exists() and any(map(stream_of, table.loads())):
         raise LostCheckpointError(f"{table.name} has rows, but {checkpoint} is missing: {remedy}")
@@ -145,8 +159,9 @@ def batch_reports(query: StreamingQuery, counted: dict[int, int | None]) -> list
             load=batch_load_id(query.id, progress.batchId),
             input_rows=progress.numInputRows if rows is None else rows,
             trigger_ms=progress.durationMs["triggerExecution"],
+            files=progress.observedMetrics.get(FILE_COUNT, [None])[0],
         )
-        log.info("Batch %d took %d rows in %d ms", report.batch_id, *report[2:])
+        log.info("Batch %d took %d rows in %d ms", report.batch_id, *report[2:4])
         reports.append(report)
     return reports
 

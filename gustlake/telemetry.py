@@ -39,8 +39,11 @@ RESCUED_DATA = "_rescued_data"
 INGEST_TS = "_ingest_ts"
 SOURCE_FILE = "_source_file"
 
-# The day by which a compacted file table is laid out.
-LOAD_DAY = "_load_day"
+# A record's place in its file, from 1, in a table whose loader keeps that.
+RECORD_NO = "_record_no"
+
+# The day by which a compacted file table is laid out. The prefix keeps it clear of JSON keys.
+LOAD_DAY = "_gustlake_load_day"
 
 # How far a turbine's clock may run ahead of the log's before it counts as wrong.
 MAX_CLOCK_LEAD = timedelta(minutes=5)

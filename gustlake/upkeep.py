@@ -6,6 +6,7 @@ Each replaces its output in one step, so it can be stopped or repeated at any ti
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from gustlake.functions.text import quoted_name
 from gustlake.functions.times import utc_day
 from gustlake.operators.cleaning import repair_rescued_values, with_failed_fields, with_record_types
 from gustlake.operators.copies import both_paths, first_stored, fullest_loads, unified_readings
+from gustlake.operators.merge import missing_rows
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.skew import join_per_key
 from gustlake.storage.tables import DayLayout, Table
@@ -54,10 +57,11 @@ def _arranged_by_day(rows: DataFrame, layout: DayLayout, file_count: int) -> Dat
     """
     dated = rows.withColumn(layout.column, utc_day(layout.source))
     # One row per calendar day, however large the table is.
-    day_sizes = dict(dated.groupBy(layout.column).count().collect())
+    day_number = F.unix_date(layout.column)
+    day_sizes = dict(dated.groupBy(day_number).count().collect())
     rows_per_file = max(sum(day_sizes.values()) / file_count, 1)
     large = {day: size for day, size in day_sizes.items() if size > rows_per_file}
-    is_large = F.coalesce(F.col(layout.column).isin(list(large)), F.lit(None in large))
+    is_large = F.coalesce(day_number.isin(list(large)), F.lit(None in large))
 
     whole_days = dated.where(~is_large).repartition(len(day_sizes) or 1, layout.column)
     ranges = math.ceil(sum(large.values()) / rows_per_file) or 1
@@ -86,6 +90,31 @@ def deduplicate_files(table: Table) -> Table:
     return table.rewrite(fullest_loads)
 
 
+def retire_messages(main: Table, history: Table, envelopes: DataFrame, before: datetime) -> None:
+    """Move to `history` the rows enqueued `before` a time whose messages have left the log.
+
+    What the log still has stays, or a reload would bring it back. Rows are added to the history
+    unless it has them, and only what it has leaves the main table, so a stopped run is just repeated.
+    """
+    # Rows that agree in these are judged alike, and so always move together.
+    identity = [*MESSAGE_KEY, ENQUEUED_TS, INGEST_TS]
+    logged = StoredOffsets.of(envelopes.select(*ENVELOPE_KEY).toDF(*MESSAGE_KEY)).computed()
+    is_old = F.col(ENQUEUED_TS) < before
+    due = logged.missing(main.read().where(is_old))
+    history.create(due.schema, main.layout())
+    oldest = due.agg(F.unix_micros(F.min(ENQUEUED_TS))).first()[0]
+    if oldest is None:
+        return
+
+    def not_in_history(rows: DataFrame) -> DataFrame:
+        recent = history.read().where(F.col(ENQUEUED_TS) >= F.timestamp_micros(F.lit(oldest)))
+        return missing_rows(rows, recent, identity)
+
+    history.append(not_in_history(due))
+    is_young = ~is_old.eqNullSafe(True)
+    main.rewrite(lambda rows: rows.where(is_young).union(not_in_history(rows.where(is_old))))
+
+
 def backfill_fields(table: Table, envelopes: DataFrame, fields: StructType) -> Table:
     """Give a message table columns for `fields` that its loads dropped, and fill them from the log.
 

@@ -98,6 +98,7 @@ def _odd_rows() -> dict[str, list[dict]]:
         ],
         "landing_files": _files(),
         "file_bronze": _file_rows(),
+        "file_bronze_numbered": _numbered_rows(),
         "turbine_outbox": [*ODD_RECORDS, *ODD_RECORDS, record(status=' "\t Süd\\')],
         "batch_progress": [
             *[_report(900, 0, 5, 0)] * 2,
@@ -142,6 +143,10 @@ def _files() -> list[dict]:
     texts = {
         "odd [1] {a,b} 100%+.json": "\r\n \t\r\n".join(ODD_TEXTS),
         "empty.json": "",
+        "_SUCCESS": line(30),
+        ".hidden.json.crc": line(31),
+        "2026-03-03T10:00.json": line(32),
+        "plain text.gz": line(33),
         "blank.json": " \n\t\n",
         "spread.json": json.dumps(record(), indent=2),
         "twice.json": f"{line()}\n{line()}\n{line(1)}\n",
@@ -163,6 +168,21 @@ def _file_rows() -> list[dict]:
         *[row(ODD_RECORDS[0], rescued, 0, "/old/rescued.json") for rescued in ODD_RESCUES * 2],
         row(record(), None, 0, "/old/twice.json"),
         *[row(record(), None, 1, "/moved/twice.json")] * 3,
+        *[row(record(), None, 2, "/moved again/twice.json")] * 3,
+        row(record(device_id="WT-0002"), None, 3, "/other day/twice.json"),
+    ]
+
+
+def _numbered_rows() -> list[dict]:
+    places = [
+        *[("/landing/fleet/odd [1] {a,b} 100%+.json", number) for number in (2, 2, 5, 99)],
+        ("/landing/fleet/empty.json", 1),
+        ("/landing/fleet/twice.json", 2),
+        ("/elsewhere/nested.json", 2),
+    ]
+    return [
+        {**record(), "_ingest_ts": at(0), "_source_file": path, "_record_no": number}
+        for path, number in places
     ]
 
 

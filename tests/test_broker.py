@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,10 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from gustlake import cli, upkeep
 from gustlake.sources.broker import BrokerTopic
+from gustlake.storage.namespace import Namespace
 from gustlake.streaming.message_ingest import MESSAGE_TABLE, ingest_messages
-from gustlake.streaming.publish import publish_table
 from gustlake.telemetry import MESSAGE_KEY
 from tests.comparing import assert_rows
 from tests.samples import frame, healthy
@@ -97,14 +99,28 @@ def test_the_consumer_logs_in_starts_at_the_oldest_and_tolerates_expiry(namespac
     assert_rows(rows, [(2, 5, "OK"), (2, 6, "OK")])
 
 
-def test_the_publisher_logs_in_and_sends_one_object_per_row(spark, topic, tmp_path):
-    rows = frame(spark, "device_id string, rotor_rpm double", [("Süd", 1.5), (None, None)])
-    publish_table(rows.coalesce(1), topic)
-
+def test_the_publisher_logs_in_and_sends_each_row_once(spark, topic, tmp_path, monkeypatch):
+    def publish(*rows):
+        if rows:
+            outbox.append(frame(spark, "device_id string, rotor_rpm double", rows).coalesce(1))
+        (tmp_path / "sent").write_text("")
+        place = ["--catalog", "spark_catalog", "--schema", "sender", "--root", str(tmp_path)]
+        login = [f"--{name}={LOGIN[name]}" for name in ("servers", "topic", "user")]
+        cli.main([*place, "publish", "outbox", *login], spark)
+        return (tmp_path / "sent").read_text("utf-8").splitlines()
+
+    monkeypatch.setenv(cli.PASSWORD_VARIABLE, LOGIN["password"])
+    monkeypatch.setattr(cli, "BrokerTopic", partial(BrokerTopic, connector=topic.connector))
+    outbox = Namespace(spark, "spark_catalog", "sender", str(tmp_path)).table("outbox")
+    assert publish(("Süd", 1.5), (None, None)) == ['{"device_id":"Süd","rotor_rpm":1.5}', "{}"]
     wanted = CONNECTION | {"topic": "telemetry", "kafka.acks": "all"}
     assert wanted.items() <= json.loads((tmp_path / "options").read_text()).items()
-    sent = (tmp_path / "sent").read_text("utf-8").splitlines()
-    assert sent == ['{"device_id":"Süd","rotor_rpm":1.5}', "{}"]
+    assert publish() == []
+    assert publish(("Nord", None)) == ['{"device_id":"Nord"}']
+
+    upkeep.compact(outbox)
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        publish()
 
 
 def test_the_password_is_not_printed(spark):

@@ -8,7 +8,7 @@ from gustlake import cli
 from gustlake.reports import Reports
 from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
-from gustlake.streaming.file_ingest import NewColumnsError
+from gustlake.streaming.file_ingest import FileIngest, NewColumnsError
 from tests.comparing import assert_rows
 from tests.samples import at, envelope, healthy, land, line, send
 
@@ -63,6 +63,19 @@ def test_the_loads_leave_reports_that_match_their_rows(loaded):
     assert_rows(audit, [("files", 3, "match"), ("messages", 3, "match")])
 
 
+def test_a_failed_run_keeps_the_reports_of_its_finished_batches(empty):
+    ingest = FileIngest(empty.namespace)
+    land(empty.namespace, {"a.json": line()})
+    ingest.learn(empty.namespace.landing)
+    ingest.queue.refill()
+    land(empty.namespace, {"b.json": line(pitch=1)})
+    with pytest.raises(NewColumnsError):
+        empty.run("load-files", "--fail-on-new-columns")
+    empty.run("load-files")
+    reports = empty.table("batch_progress").where("batch_ts IS NOT NULL")
+    assert_rows(reports.select("batch_id", "input_rows"), [(0, 1), (1, 1)])
+
+
 def test_every_report_runs_over_the_loaded_tables(loaded):
     reports = Reports(loaded.namespace, lambda: loaded.log, cutoff=at(1))
     without_findings = {name for name in Reports.purposes() if not getattr(reports, name)().head()}

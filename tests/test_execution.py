@@ -6,15 +6,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
+from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets, near_offsets_of
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.rescue import parse_records
 from gustlake.plans.audits import queries as audits
 from gustlake.plans.fleet import queries as fleet
 from gustlake.sources.datasets import read_log, read_source
+from gustlake.sources.landing import list_files
 from gustlake.storage.intermediate import broadcast_if_small
 from gustlake.telemetry import RECORD
+from tests.samples import land
 
 
 @pytest.fixture
@@ -42,6 +45,26 @@ def test_a_reload_compares_keys_only_and_shuffles_no_message(spark, tables, expl
     assert "hashpartitioning" not in explained(computed.missing(log, ENVELOPE_KEY))
 
 
+def test_a_reload_reads_only_the_offsets_that_the_log_still_has(spark, tables, explained):
+    near = near_offsets_of(read_source(spark, tables, "hub_bronze"), read_log(spark, tables))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_eh_offset", explained(near))
+
+
+def test_a_lookup_leaves_its_lasting_condition_to_the_scan(spark, namespace, explained):
+    rows = spark.range(3).selectExpr("id", "id AS reached")
+    table = namespace.keyed_table("rows", ["id"]).create(rows.schema)
+    table.upsert(rows, "first")
+    found = table.lookup(rows, ["id"], lasting="reached >= 2")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(reached", explained(found))
+
+
+def test_no_task_holds_the_whole_listing(namespace):
+    land(namespace, {f"{number}.json": "" for number in range(400)})
+    shares = list_files(namespace.landing).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(share for _, share in shares) == 400
+    assert max(share for _, share in shares) < 200
+
+
 def test_a_side_is_broadcast_by_its_size_before_compression(spark, explained):
     lookup = spark.range(100).selectExpr("id", "repeat('x', 10000) AS note")
     rows = spark.range(10**9)
@@ -60,6 +83,7 @@ def test_the_rescue_filter_reaches_the_scan(spark, tables, explained):
         fleet.daily_energy_availability,
         fleet.fault_episodes,
         fleet.temperature_spikes,
+        fleet.ten_minute_series,
         audits.offset_gaps,
         audits.cross_path_reconcile,
     ],

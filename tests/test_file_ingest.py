@@ -14,12 +14,12 @@ from gustlake import upkeep
 from gustlake.functions.text import file_name
 from gustlake.operators.audits import row_counts
 from gustlake.plans.drills import Interruption, stop_at
-from gustlake.sources.landing import land_files, landed_records, list_files
+from gustlake.sources import landing
+from gustlake.sources.landing import land_files, landed_records, list_files, read_records
 from gustlake.storage.namespace import Namespace
-from gustlake.streaming import file_progress
 from gustlake.streaming.file_ingest import FileIngest, NewColumnsError
 from gustlake.streaming.runs import LostCheckpointError
-from gustlake.telemetry import BLADE_PITCH, INGEST_TS, RECORD, RESCUED_DATA, SOURCE_FILE
+from gustlake.telemetry import BLADE_PITCH, INGEST_TS, RECORD, RECORD_NO, RESCUED_DATA, SOURCE_FILE
 from tests.comparing import assert_rows
 from tests.samples import at, frame, land, line, local_path
 
@@ -72,18 +72,58 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(namespace):
     assert_rows(names, [(name,) for name in one_record_files(range(5))])
 
 
-def test_old_nested_and_compressed_files_are_loaded_but_hidden_ones_wait(spark, tmp_path):
-    landing = f"{tmp_path}/up loads [1]"
-    namespace = Namespace(spark, "spark_catalog", "elsewhere", f"{tmp_path}/root [2]", landing)
+def test_a_file_is_loaded_once_whatever_its_name_age_or_compression(spark, tmp_path):
+    folder = f"{tmp_path}/up loads [1]"
+    namespace = Namespace(spark, "spark_catalog", "elsewhere", f"{tmp_path}/root [2]", folder)
     ingest = FileIngest(namespace, columns=RECORD)
     land(namespace, {"new.json": line()})
     ingest.run()
 
-    land(namespace, {"site=1/old.json": line(), "_unfinished.json": "{"}, modified=at(-10**7))
+    names = ["site=1/old.json", "_b.json", ".c.json", "10:00.json"]
+    land(namespace, dict.fromkeys(names, line()), modified=at(-(10**7)))
+    land(namespace, {"_temporary/0/unfinished.json": "{"})
     (local_path(namespace.landing) / "a.json.gz").write_bytes(gzip.compress(line().encode()))
     ingest.run()
-    names = ingest.table.read().select(file_name(SOURCE_FILE), "status")
-    assert_rows(names, [("new.json", "OK"), ("old.json", "OK"), ("a.json.gz", "OK")])
+    assert ingest.run() == []
+    loaded = ingest.table.read().select(landing.path_below(namespace.landing), "status")
+    assert_rows(loaded, [(name, "OK") for name in ("new.json", "a.json.gz", *names)])
+
+
+def test_only_what_is_asked_for_is_ignored_and_that_is_reported(namespace, caplog):
+    ingest = FileIngest(namespace, ignore=r"\.part$")
+    land(namespace, {"a.json": '{"id":1}', "b.json.part": '{"id":"cut"}'})
+    ingest.run()
+    assert_rows(ingest.table.read().select("id"), [(1,)])
+    assert "Ignoring 1 files" in caplog.text
+
+
+@pytest.mark.parametrize("part_bytes", [1, 7, 10_000])
+def test_a_file_read_in_parts_gives_each_record_once(namespace, monkeypatch, part_bytes):
+    monkeypatch.setattr(landing, "BYTES_PER_TASK", part_bytes)
+    records = [f"{number}{'ü' * (number % 9)}" for number in range(30)]
+    land(namespace, {"a.json": "\n".join(records[:15]) + "\n \t\n\n" + "\r\n".join(records[15:])})
+    assert_rows(read_records(namespace.landing).select("record"), zip(records))
+    numbered = read_records(namespace.landing, numbered=True).select(RECORD_NO, "record")
+    assert_rows(numbered, enumerate(records, start=1))
+
+
+def test_files_of_one_name_in_two_folders_are_both_loaded_and_kept(namespace):
+    ingest = FileIngest(namespace, columns=RECORD, skip_loaded=True)
+    for day in ("day1", "day2"):
+        land(namespace, {f"{day}/a.json": line(device_id=day)})
+        ingest.run()
+    ingest.table.append(ingest.table.read().withColumn(INGEST_TS, F.current_timestamp()))
+    kept = upkeep.deduplicate_files(ingest.table).read()
+    assert_rows(kept.select("device_id"), [("day1",), ("day2",)])
+
+
+def test_a_second_top_up_inserts_nothing(spark, namespace):
+    ingest = FileIngest(namespace)
+    ddl = f"id bigint, {SOURCE_FILE} string, {RECORD_NO} bigint"
+    ingest.table.append(frame(spark, ddl, [(20, f"{namespace.landing}/a.json", 2)]))
+    land(namespace, {"a.json": '{"id":1}\n\n{"id":2}\n{"id":3}', "new.json": '{"id":4}'})
+    assert [ingest.table.count_load(ingest.top_up()) for _ in range(2)] == [2, 0]
+    assert_rows(ingest.table.read().select(RECORD_NO, "id"), [(1, 1), (2, 20), (3, 3)])
 
 
 def test_a_new_column_is_typed_from_all_waiting_files_in_one_restart(namespace):
@@ -104,21 +144,20 @@ def test_a_new_column_is_typed_from_all_waiting_files_in_one_restart(namespace):
     )
 
 
-@pytest.mark.parametrize("named", [0, 2])
-def test_many_waiting_files_are_each_read_once_without_the_history(namespace, monkeypatch, named):
-    monkeypatch.setattr(file_progress, "MAX_NAMED_FILES", named)
-    ingest = FileIngest(namespace, columns=RECORD)
-    land(namespace, {"history.json": line()}, modified=at(0))
-    ingest.run()
-    land(namespace, {"a.json": "a"}, modified=at(1))
-    land(namespace, {"b.json": "b", "c.json": "c", "d.json": "d"}, modified=at(2))
+def test_a_backlog_is_read_without_the_history_however_old_it_is(namespace):
+    queue = FileIngest(namespace).queue
+    land(namespace, dict.fromkeys(["1.json", "2.json", "3.json"], "history"), modified=at(0))
+    queue.refill(files_per_batch=2)
+    land(namespace, {"a.json": "a", "b.json": "b", "c.json": "c"}, modified=at(-(10**5)))
+    queue.refill(files_per_batch=2)
 
-    waiting = file_progress.waiting_records(namespace.landing, ingest.checkpoint, whole_files=False)
-    assert_rows(waiting.select("record"), [("a",), ("b",), ("c",), ("d",)])
+    assert queue.backlog(1).count() == 6
+    assert_rows(queue.backlog(2).select("record"), [("a",), ("b",), ("c",)])
 
 
 def test_any_key_can_become_a_column(spark, namespace):
     keys = ["a.b", "a b", "a`b", "ü,;{}", "record", "error", "_corrupt_record", "_metadata", "*"]
+    keys += ["_is_broken", "_load_id", "_load_day"]
     ingest = FileIngest(namespace)
     land(namespace, {"a.json": json.dumps({**dict.fromkeys(keys, 1), "wind_speed_mps": "calm"})})
     ingest.run()
@@ -172,7 +211,8 @@ def test_a_batch_of_only_empty_or_loaded_files_is_reported(namespace):
     ingest = FileIngest(namespace, columns=RECORD, files_per_batch=1, skip_loaded=True)
     land(namespace, {"a.json": line()})
     ingest.run()
-    land(namespace, {"empty.json": "", "again/a.json": line()})
+    ingest.checkpoint.rename(namespace.checkpoint("mislaid"))
+    land(namespace, {"empty.json": ""})
     assert [batch.input_rows for batch in ingest.run()] == [0, 0]
 
 

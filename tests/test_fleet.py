@@ -12,11 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gustlake.analytics.limits import sensor_limits
-from gustlake.operators import timeline
 from gustlake.operators.percentiles import exact_percentiles
 from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
 from gustlake.plans.fleet import queries
-from gustlake.sources.datasets import read_source
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.samples import frame, message_bronze, record
 
@@ -48,11 +46,16 @@ def busy_fleet(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "plan", [queries.daily_energy_availability, queries.fault_episodes, queries.temperature_spikes]
+    "plan",
+    [
+        queries.daily_energy_availability,
+        queries.fault_episodes,
+        queries.temperature_spikes,
+        queries.ten_minute_series,
+        queries.sensor_limits_clipping,
+    ],
 )
-def test_splitting_a_busy_turbine_changes_no_result(spark, busy_fleet, monkeypatch, plan):
-    monkeypatch.setattr(timeline, "BUSY_ROWS", 500)
-    assert timeline.busy_turbines(read_source(spark, busy_fleet, "hub_bronze")) == ["busy"]
+def test_splitting_a_busy_turbine_changes_no_result(spark, busy_fleet, plan):
     assert_matches_sql(plan(spark, busy_fleet), plan.__name__, busy_fleet)
 
 
@@ -82,12 +85,13 @@ def test_sliding_figures_equal_a_look_at_every_pair(spark, times):
         for kind, value in values.items()
     }
     readings = frame(spark, "device_id string, event_ts timestamp", [row[:2] for row in expected])
-    assert_rows(with_figures(readings, length, figures, busy=["busy"]), expected)
+    assert_rows(with_figures(readings, length, figures), expected)
 
 
-def test_a_history_too_long_for_one_task_gets_the_same_limits(spark, busy_fleet):
-    limits = sensor_limits(read_source(spark, busy_fleet, "hub_bronze"), max_rows_in_task=500)
-    assert_matches_sql(limits, "sensor_limits_clipping", busy_fleet)
+def test_a_sensor_whose_deviation_overflows_keeps_its_row(spark):
+    records = [record(rotor_rpm=value) for value in (1.0, 2.0, 3.0, 1.7e308, 1.7e308)]
+    limits = sensor_limits(message_bronze(spark, records)).where("measure_name = 'rotor_rpm'")
+    assert_rows(limits.select("clip_rounds", "kept_count", "dropped_count"), [(0, 5, 0)])
 
 
 @given(values=st.lists(VALUES, min_size=30))

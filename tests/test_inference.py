@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
 from hypothesis import example, given
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gustlake.operators import inference
-from gustlake.operators.inference import infer_schema
+from gustlake.operators.inference import columns_by_group, infer_schema
 from tests.plain_json import TEXTS, as_object, infer
-from tests.samples import frame
+from tests.samples import frame, line
 
 TYPED_RECORDS = [
     '{"whole":1,"mixed":1,"even":3000.0,"huge":1,"power":1e2,"flag":true,"any":1,"void":null}',
@@ -19,6 +18,8 @@ TYPED_RECORDS = [
     '{"Tie":1,"tie":1,"Rare":1,"rare":"x"}',
     '{"rare":"y"}',
     '{"rare":"y"} {"trailing":1}',
+    '{"sealed":2}',
+    '{"sealed":1},"end":0} junk',
     '{"repeated":1,"repeated":2}',
     '[{"in_array":1}]',
     '{"cut":',
@@ -52,10 +53,12 @@ def test_lineage_names_make_no_column(spark):
     assert infer_schema(records(spark, texts)).names == ["id"]
 
 
-def test_keys_that_are_data_are_refused_and_not_collected(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_KEY_KINDS", 3)
-    with pytest.raises(ValueError, match="too many distinct keys"):
-        infer_schema(records(spark, [f'{{"key{number}":1}}' for number in range(4)]))
+def test_any_number_of_uploads_is_inferred_on_the_executors(spark):
+    uploads = spark.range(15_000)
+    texts = uploads.where("id > 0").withColumn("record", F.lit(line()))
+    columns = columns_by_group(texts, F.col("id"), uploads, StructType.fromDDL("status int"))
+    statuses = columns.where("column_name = 'status'").groupBy(*columns.columns[2:]).count()
+    assert_rows(statuses, [("string", "int", 1, 14_999), (None, "int", 0, 1)])
 
 
 def test_a_stored_schema_only_gains_columns(namespace):

@@ -83,7 +83,7 @@ def test_gaps_are_joined_up_across_words_and_blocks(spark, log, stored):
     [
         ("MAX_OFFSET_RANGES", 2, [(0, 5), (1, 9)]),
         ("MAX_OFFSET_RANGES", 1, [(0, 5), (0, 9), (1, 9)]),
-        ("MAX_LISTED_PARTITIONS", 1, [(0, 1), (0, 5), (0, 9), (1, 9), (1, 10)]),
+        ("PARTITION_CLASSES", 1, [(0, 5), (0, 9), (1, 9)]),
     ],
 )
 def test_a_batch_is_compared_with_the_rows_near_it(spark, monkeypatch, limit, value, expected):

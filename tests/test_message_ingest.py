@@ -15,6 +15,7 @@ from gustlake.streaming.message_ingest import (
     MESSAGE_TABLE,
     dead_letter_table,
     ingest_messages,
+    ingest_to_object_store,
     ingest_with_dead_letters,
     merge_messages,
 )
@@ -23,7 +24,7 @@ from gustlake.streaming.reload import reload_messages, staging_table
 from gustlake.streaming.runs import LostCheckpointError
 from gustlake.telemetry import INGEST_TS, OFFSET
 from tests.comparing import assert_rows, rows_of
-from tests.samples import envelope, frame, healthy, local_path, send
+from tests.samples import at, envelope, frame, healthy, local_path, send
 
 
 def stored_offsets(namespace: Namespace) -> list[int]:
@@ -31,6 +32,10 @@ def stored_offsets(namespace: Namespace) -> list[int]:
     return sorted(offset for (offset,) in rows.collect())
 
 
+def staging_files(namespace: Namespace) -> list:
+    return list(local_path(namespace.folder / "scratch" / staging_table()).iterdir())
+
+
 def test_two_runs_take_only_what_is_new_and_a_reload_finds_nothing_missing(spark, namespace):
     log = send(namespace, healthy(range(300)))
     assert [batch.input_rows for batch in ingest_messages(namespace, log.stream())] == [300]
@@ -83,7 +88,7 @@ def test_a_lost_checkpoint_stops_the_load_until_it_is_rebuilt(namespace):
 
 
 @pytest.mark.parametrize("step", ["staged", "merged"])
-def test_a_new_process_repeats_a_stopped_reload(spark, tmp_path, step):
+def test_a_new_namespace_repeats_a_stopped_reload(spark, tmp_path, step):
     stopped, restarted = (Namespace(spark, "spark_catalog", step, str(tmp_path)) for _ in range(2))
     ingest_messages(stopped, send(stopped, healthy([0, 2]), "earlier_log").stream())
     earlier = rows_of(stopped.table(MESSAGE_TABLE).read())
@@ -96,6 +101,27 @@ def test_a_new_process_repeats_a_stopped_reload(spark, tmp_path, step):
     assert stored_offsets(restarted) == [0, 1, 2, 2]
     assert set(earlier) < set(rows_of(restarted.table(MESSAGE_TABLE).read()))
     assert not spark.catalog.tableExists(restarted.qualified(staging_table()))
+    assert staging_files(restarted) == []
+
+
+def test_staging_that_another_process_made_is_reported_and_left_alone(namespace, caplog):
+    foreign = (namespace.folder / "scratch" / staging_table() / "_scratch-made-up").create()
+    assert reload_messages(namespace, send(namespace, healthy([0])).stream()).rows_after == 1
+    assert foreign.exists() and foreign.path in caplog.text
+
+
+def test_an_object_table_shows_only_whole_batches_after_each_failure(namespace):
+    send(namespace, healthy([0, 1]))
+    log = send(namespace, healthy([2, 3])).stream(files_per_batch=1)
+    table = namespace.object_table(MESSAGE_TABLE)
+    for failure, rows, files in ((stop_at("begun"), 0, 0), (stop_at("written", visit=2), 2, 2)):
+        with pytest.raises(Interruption):
+            ingest_to_object_store(namespace.object_table(MESSAGE_TABLE, failure), log)
+        assert table.read().count() == rows
+        assert len(list(local_path(table.folder).rglob("*.parquet"))) == files
+
+    assert [batch.batch_id for batch in ingest_to_object_store(table, log)] == [1]
+    assert_rows(table.read().select(OFFSET), zip(range(4)))
 
 
 def test_a_reload_below_the_consumer_gives_its_next_run_nothing_to_repeat(namespace):
@@ -106,7 +132,7 @@ def test_a_reload_below_the_consumer_gives_its_next_run_nothing_to_repeat(namesp
 
     reload_messages(namespace, whole_log.stream(), positions=positions)
     assert stored_offsets(namespace) == [0, 1, 2]
-    assert list(local_path(namespace.folder / "scratch").iterdir()) == []
+    assert staging_files(namespace) == []
     ingest_messages(namespace, send(namespace, healthy([3])).stream())
     assert stored_offsets(namespace) == [0, 1, 2, 3]
 
@@ -161,5 +187,5 @@ def test_a_rerun_publishes_nothing_again(namespace):
     topic = namespace.table("topic")
     for _run in range(2):
         publish_stream(readings, topic, namespace.checkpoint("topic"))
-    assert topic.read().dtypes == [("value", "binary")]
-    assert topic.read().count() == 2
+    published = parse_messages(topic.read()).select("event_time")
+    assert_rows(published, [(at(minute).isoformat(),) for minute in (0, 1)])

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from gustlake.operators import timeline
 from gustlake.plans.drills import Interruption, stop_at
 from gustlake.plans.expected import expected_sql
+from gustlake.plans.inputs import growing_log
 from gustlake.sources.datasets import ENVELOPE_NAMES, TABLES
-from gustlake.sources.landing import stream_records
 from gustlake.sources.stored_log import StoredLog
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming import delivery, monitors
+from gustlake.streaming.message_ingest import ingest_messages
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.samples import at, envelope, frame, land, line, send
 
@@ -48,6 +50,13 @@ BATCHES = [
     ],
 ]
 
+# Made-up readings of turbine D at the ends of the calendar. Each batch has them all.
+FAR_OFF = [
+    ("0001-01-01T00:00:00Z", "WARN"),
+    ("0001-01-01T00:10:00Z", "FAULT"),
+    ("9999-12-31T23:59:59-05:00", "FAULT"),
+]
+
 FILES = {"b.json": line(10, device_id="A"), "a.json": f"{line(10, device_id='A')}\n{line()}"}
 
 JOBS = {
@@ -56,9 +65,7 @@ JOBS = {
     "stream_sliding_fault_rate": monitors.fault_rates,
     "stream_reporting_sessions": monitors.reporting_sessions,
     "stream_warning_to_fault": monitors.warned_faults,
-    "stream_both_paths": lambda namespace, log, after_write=None: monitors.arrival_paths(
-        namespace, log, stream_records(namespace.landing, files_per_batch=1), after_write
-    ),
+    "stream_both_paths": partial(monitors.arrival_paths, files_per_batch=1),
     "stream_drop_resends": delivery.drop_resends,
     "stream_late_readings": delivery.late_readings,
     "stream_silence_alerts": delivery.silence_alerts,
@@ -73,6 +80,9 @@ def log(spark) -> StoredLog:
             envelope(next(offsets), line(minute, device_id=turbine, status=status), minute=arrival)
             for arrival, turbine, minute, status in batch
         ]
+        for time, status in FAR_OFF:
+            payload = line(device_id="D", event_time=time, status=status)
+            messages.append(envelope(next(offsets), payload, minute=batch[-1][0]))
         stored = send(namespace, messages)
     return stored
 
@@ -86,9 +96,12 @@ def same_as_tables(spark, log, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture(autouse=True)
-def some_turbines_are_busy(monkeypatch):
-    monkeypatch.setattr(timeline, "BUSY_ROWS", 2)
+def with_plain_times(table: pa.Table) -> list[tuple]:
+    """The rows with times as microseconds, since Python's calendar ends too early."""
+    columns = [
+        column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in table
+    ]
+    return rows_of(pa.table(columns, table.column_names))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -103,7 +116,35 @@ def test_a_job_stopped_midway_ends_as_if_it_saw_the_log_whole(namespace, log, sa
     result = namespace.spark.table(table.name)
     if "is_alert" in result.columns:
         result = result.where("is_alert")
-    assert_rows(result.select(expected.column_names), rows_of(expected))
+    found = result.select(expected.column_names).toArrow()
+    assert_rows(with_plain_times(found), with_plain_times(expected))
+
+
+@pytest.mark.parametrize("per_batch, sizes", [(None, [[11], [17]]), (9, [[9, 2], [9, 8]])])
+def test_a_growing_log_is_read_once_and_in_order(namespace, same_as_tables, per_batch, sizes):
+    read = []
+    for log in growing_log(namespace, str(same_as_tables), at(85), per_batch):
+        read.append([batch.input_rows for batch in ingest_messages(namespace, log)])
+        alerts = delivery.silence_alerts(namespace, log)
+    assert read == sizes
+    expected = run_sql(expected_sql()["stream_silence_alerts"], same_as_tables)
+    assert_rows(alerts.read(), rows_of(expected))
+
+
+def test_a_lagging_partition_is_made_up_for_or_refused(namespace):
+    def message(offset, turbine, arrival):
+        return envelope(offset, line(device_id=turbine), partition=offset // 10, minute=arrival)
+
+    send(namespace, [message(10, "slow", 0), message(0, "A", 100)])
+    log = send(namespace, [message(11, "slow", 50)])
+    assert delivery.silence_alerts(namespace, log.stream(files_per_batch=1)).read().isEmpty()
+
+    batches = send(namespace, [message(12, "A", 60)]).stream(files_per_batch=1)
+    first = delivery.drop_resends(namespace, batches).read()
+    assert_rows(first.select("device_id", "_eh_offset"), [("slow", 10), ("A", 12)])
+    for job in (delivery.silence_alerts, delivery.late_readings):
+        with pytest.raises(delivery.OutOfOrderError, match="'A'"):
+            job(namespace, batches)
 
 
 def test_heavy_senders_are_found_among_more_turbines_than_there_are_counters(namespace):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gustlake import upkeep
 from gustlake.storage import keyed_tables
+from gustlake.storage import namespace as namespaces
 from gustlake.storage.intermediate import discard_materialized, materialize, shared_folder
 from gustlake.storage.namespace import Namespace
 from gustlake.storage.tables import DayLayout, batch_load_id
@@ -34,6 +35,23 @@ def test_catalog_and_schema_are_required(spark, tmp_path, catalog, schema):
         Namespace(spark, catalog, schema, str(tmp_path))
 
 
+def test_a_root_that_cannot_rename_folders_takes_object_tables_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(namespaces, "_WITHOUT_ATOMIC_RENAME", ("file",))
+    namespace = Namespace(spark, "spark_catalog", "bucket", str(tmp_path))
+    for kind in (namespace.table, namespace.scratch_table):
+        with pytest.raises(ValueError, match="cannot rename"):
+            kind("rows")
+    assert namespace.object_table("rows").loads() == []
+
+
+def test_days_are_pruned_however_many_are_wanted(spark):
+    days = spark.range(-4000, 4000).selectExpr("date_from_unix_date(int(id)) AS day", "id")
+    wanted = days.where("abs(id) > 1000 AND id % 2 = 0")
+    kept = {row.id for row in keyed_tables.on_days(days, "day", wanted.select("day")).collect()}
+    assert {row.id for row in wanted.collect()} <= kept
+    assert not kept & set(range(-1000, 1001))
+
+
 def test_a_wider_append_adds_columns_and_rewrites_nothing(spark, tmp_path):
     table = Namespace(spark, "spark_catalog", "widening", f"{tmp_path}/a [1] {{b}}%").table("rows")
     table.append(frame(spark, "id bigint, old string", [(1, "a")]))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql.types import StructType
 
 from gustlake import upkeep
+from gustlake.plans.drills import Interruption, stop_at
 from gustlake.sources.datasets import read_source
 from gustlake.telemetry import OFFSET, RESCUED_DATA, SOURCE_FILE
 from tests.comparing import assert_rows, rows_of
-from tests.samples import envelope, envelopes, line, message_bronze, record
+from tests.samples import at, envelope, envelopes, line, message_bronze, record
 
 
 def test_accepted_and_quarantined_rows_are_exactly_the_input(spark, tables, namespace):
@@ -46,7 +48,22 @@ def test_deduplicating_in_place_a_second_time_removes_nothing(spark, tables, nam
 def test_a_backfill_fills_only_nulls_and_keeps_expired_rows(spark, namespace):
     table = namespace.table("bronze")
     table.append(message_bronze(spark, [record(), record(), record(status=None)]))
-    log = envelopes(spark, [envelope(at, line(status="WARN", pitch=at)) for at in (1, 2, 3)])
+    log = envelopes(spark, [envelope(no, line(status="WARN", pitch=no)) for no in (1, 2, 3)])
     upkeep.backfill_fields(table, log, StructType.fromDDL("pitch double, status string"))
     rows = table.read().select(OFFSET, "status", "pitch")
     assert_rows(rows, [(0, "OK", None), (1, "OK", 1.0), (2, "WARN", 2.0)])
+
+
+def test_a_retention_stopped_midway_loses_and_doubles_no_row(spark, namespace, monkeypatch):
+    main, history = namespace.table("main"), namespace.table("history")
+    for _copy in range(2):
+        main.append(message_bronze(spark, [record()] * 3))
+    log = envelopes(spark, [envelope(offset, line()) for offset in (1, 2)])
+    with monkeypatch.context() as patch, pytest.raises(Interruption):
+        patch.setattr(main, "rewrite", lambda change: stop_at("removal")("removal"))
+        upkeep.retire_messages(main, history, log, at(1))
+    assert (main.read().count(), history.read().count()) == (6, 2)
+
+    upkeep.retire_messages(main, history, log.where("offset = 2"), at(1))
+    assert_rows(main.read().select(OFFSET), [(2,)] * 2)
+    assert_rows(history.read().select(OFFSET), [(0,), (1,)] * 2)
