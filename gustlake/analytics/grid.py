@@ -48,7 +48,8 @@ def regular_series(
     # A step gives the mark at its start if a value lies on it, and those up to the next value.
     last_mark = f"IF(next.first_at - last_at <= {micros(longest_gap)}, next.step, step)"
     share = "(at - last_at) / (next.first_at - last_at)"
-    value = f"IF(at = first_at, first_value, last_value + (next.first_value - last_value) * {share})"
+    between = f"last_value + (next.first_value - last_value) * {share}"
+    value = F.expr(f"IF(at = first_at, first_value, {between})")
     return (
         steps.withColumn("slice", F.explode(seen_from))
         .withColumn("next", following)
@@ -57,5 +58,5 @@ def regular_series(
         .withColumn("at", F.col("at") * width)
         .where("at = first_at OR at > last_at AND at < next.first_at")
         .groupBy("device_id", F.timestamp_micros("at").alias("grid_ts"))
-        .agg(*[F.expr(f"max(IF(measure = '{name}', {value}, NULL)) AS {name}") for name in MEASURES])
+        .agg(*[F.max(F.when(F.col("measure") == name, value)).alias(name) for name in MEASURES])
     )

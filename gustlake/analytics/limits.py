@@ -58,7 +58,7 @@ def sensor_limits(rows: DataFrame) -> DataFrame:
 
 
 def _described(bounded: DataFrame) -> DataFrame:
-    """Describe each sensor's values from `low` to `high`, and narrow those bounds for the next pass.
+    """Describe each sensor's values from `low` to `high`, and narrow those for the next pass.
 
     Values near the largest double can make a deviation overflow. Such a sensor keeps its bounds.
     """

@@ -35,7 +35,7 @@ _RESPELLED = r'\A(["\[{]|-?\d++\.\d|0\z)'
 
 
 def exact_steps(text: Column, schema: StructType) -> dict[str, Column]:
-    """Steps for `unpacked`, of which `exact` is the text's value if one plain parse gets it right."""
+    """Steps for `unpacked`: `exact` is the text's value if one plain parse gets it right."""
     plain = F.col("plain")
     return {
         "attempt": attempt_parse(text, schema),

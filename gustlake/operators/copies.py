@@ -88,7 +88,8 @@ def fullest_loads(bronze: DataFrame) -> DataFrame:
     """
     lineage = (SOURCE_FILE, INGEST_TS, LOAD_DAY)
     content = F.struct(*[quoted_name(name) for name in bronze.columns if name not in lineage])
-    fullest = F.min_by(F.struct(INGEST_TS, *_FINGERPRINT), F.struct(-F.col("record_count"), INGEST_TS))
+    rank = F.struct(-F.col("record_count"), INGEST_TS)
+    fullest = F.min_by(F.struct(INGEST_TS, *_FINGERPRINT), rank)
     chosen = materialize(
         bronze.groupBy(SOURCE_FILE, INGEST_TS)
         .agg(*_fingerprint(F.to_json(content, JSON_TIME_FORMATS)))

@@ -19,9 +19,6 @@ from gustlake.telemetry import MESSAGE_KEY, OFFSET, PARTITION
 # What identifies a message while it is still an envelope.
 ENVELOPE_KEY = ("partition", "offset")
 
-# Offset ranges are taken by the remainder of the partition, so the driver gets at most this many.
-PARTITION_CLASSES = 4096
-
 # More ranges than this make a filter too long for the JVM to compile, so partitions share them.
 MAX_OFFSET_RANGES = 8
 
@@ -77,14 +74,15 @@ class StoredOffsets:
 def near_offsets_of(bronze: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The rows of `bronze` in the offset ranges of a batch: all that can share a key with it.
 
-    The ranges reach the scan as literals, so Parquet skips the row groups of older loads.
+    The ranges, one per partition of the topic, reach the scan as literals, so Parquet skips the
+    row groups of older loads.
     """
-    classes = envelopes.groupBy(F.pmod("partition", F.lit(PARTITION_CLASSES)))
-    listed = sorted(classes.agg(F.min("offset"), F.max("offset")).collect(), key=itemgetter(1))
+    ranges = envelopes.groupBy("partition").agg(F.min("offset"), F.max("offset"))
+    listed = sorted(ranges.collect(), key=itemgetter(1))
     tests, sharing = ["false"], math.ceil(len(listed) / MAX_OFFSET_RANGES) or 1
     for start in range(0, len(listed), sharing):
         partitions, lows, highs = zip(*listed[start : start + sharing])
-        among = f"pmod({PARTITION}, {PARTITION_CLASSES}) IN ({', '.join(map(str, partitions))})"
+        among = f"{PARTITION} IN ({', '.join(map(str, partitions))})"
         tests.append(f"{among} AND {OFFSET} BETWEEN {min(lows)} AND {max(highs)}")
     return bronze.where(" OR ".join(tests))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gustlake.storage.intermediate import materialize
+from gustlake.storage.intermediate import broadcast_if_small, materialize
 
 # A 64-bit value is found in three steps, each of which fixes this many more of its bits.
 _BITS_PER_STEP = 21
@@ -23,12 +23,12 @@ def exact_percentiles(
     gathers a group in one task. Here values are counted by their leading bits, and each step keeps
     only the cell that holds the wanted rank, so no window or join key sees over 2**22 rows.
     """
-    counts = materialize(rows.where(F.isnotnull(column)).groupBy(*keys, column).count())
-    found = None
+    values = materialize(rows.where(F.isnotnull(column)).select(*keys, column))
+    found, size = None, F.count("*").alias("size")
     for shift in _SHIFTS:
         cell = F.shiftright(column, shift).alias("cell")
-        cells = counts.groupBy(*keys, cell).agg(F.sum("count").alias("size"))
         if found is None:
+            cells = values.groupBy(*keys, cell).agg(size)
             siblings = Window.partitionBy(*keys)
             candidates = (
                 _with_ranks_below(cells, siblings)
@@ -37,9 +37,11 @@ def exact_percentiles(
                 .withColumn("rank", F.expr("(percent * value_count + 99) DIV 100"))
             )
         else:
-            cells = cells.withColumn("value", F.shiftright("cell", _BITS_PER_STEP))
+            placed = values.withColumn("value", F.shiftright(column, shift + _BITS_PER_STEP))
+            wanted = placed.join(broadcast_if_small(found), [*keys, "value"])
+            cells = wanted.groupBy(*found.columns, cell).agg(size)
             siblings = Window.partitionBy(*keys, "value", "percent")
-            candidates = _with_ranks_below(cells.join(found, [*keys, "value"]), siblings)
+            candidates = _with_ranks_below(cells, siblings)
         found = candidates.where("below < rank AND rank <= below + size").selectExpr(
             *keys, "percent", "value_count", "cell AS value", "rank - below AS rank"
         )

@@ -214,7 +214,8 @@ def _blocks(
         codec, magic = _CODECS.get(os.path.splitext(path)[1], (None, b""))
         is_compressed = codec and file.read(len(magic)) == magic
         file.seek(max(start - 1, 0))
-        content = io.BufferedReader(pa.CompressedInputStream(file, codec) if is_compressed else file)
+        stream = pa.CompressedInputStream(file, codec) if is_compressed else file
+        content = io.BufferedReader(stream)
         if whole_file:
             yield [text] if (text := content.read()).strip() else []
             return

@@ -144,8 +144,9 @@ def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
     listed = sorted(day for (day,) in days.select(F.unix_date(days[0])).distinct().collect())
     gaps = heapq.nlargest(DAY_RANGES - 1, pairwise(listed), key=lambda gap: gap[1] - gap[0])
     ends = sorted([*listed[:1], *(day for gap in gaps for day in gap), *listed[-1:]])
+    dates = [f"date_from_unix_date({day})" for day in ends]
     ranges = [
-        f"{quoted_name(column)} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-        for first, last in zip(ends[::2], ends[1::2])
+        f"{quoted_name(column)} BETWEEN {first} AND {last}"
+        for first, last in zip(dates[::2], dates[1::2])
     ]
     return rows.where(" OR ".join(["false", *ranges]))

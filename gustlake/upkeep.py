@@ -94,7 +94,7 @@ def retire_messages(main: Table, history: Table, envelopes: DataFrame, before: d
     """Move to `history` the rows enqueued `before` a time whose messages have left the log.
 
     What the log still has stays, or a reload would bring it back. Rows are added to the history
-    unless it has them, and only what it has leaves the main table, so a stopped run is just repeated.
+    unless it has them, and only what it has leaves the main table, so a stopped run is repeated.
     """
     # Rows that agree in these are judged alike, and so always move together.
     identity = [*MESSAGE_KEY, ENQUEUED_TS, INGEST_TS]

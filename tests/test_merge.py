@@ -79,20 +79,21 @@ def test_gaps_are_joined_up_across_words_and_blocks(spark, log, stored):
 
 
 @pytest.mark.parametrize(
-    "limit, value, expected",
-    [
-        ("MAX_OFFSET_RANGES", 2, [(0, 5), (1, 9)]),
-        ("MAX_OFFSET_RANGES", 1, [(0, 5), (0, 9), (1, 9)]),
-        ("PARTITION_CLASSES", 1, [(0, 5), (0, 9), (1, 9)]),
-    ],
+    "ranges, expected", [(2, [(0, 5), (1, 9)]), (1, [(0, 5), (0, 9), (1, 9)])]
 )
-def test_a_batch_is_compared_with_the_rows_near_it(spark, monkeypatch, limit, value, expected):
-    monkeypatch.setattr(offsets, limit, value)
+def test_a_batch_is_compared_with_the_rows_near_it(spark, monkeypatch, ranges, expected):
+    monkeypatch.setattr(offsets, "MAX_OFFSET_RANGES", ranges)
     bronze = frame(spark, PAIR, [(0, 1), (0, 5), (0, 9), (1, 9), (1, 10)]).toDF(*MESSAGE_KEY)
     batch = frame(spark, PAIR, [(0, 4), (0, 6), (1, 9)])
     assert_rows(offsets.near_offsets_of(bronze, batch), expected)
 
 
+def test_history_is_pruned_however_many_partitions_a_batch_has(spark):
+    batch = spark.range(12_000).selectExpr("id AS partition", "1000 + id % 3 AS offset")
+    bronze = frame(spark, PAIR, [(7, 5), (7, 1001)]).toDF(*MESSAGE_KEY)
+    assert_rows(offsets.near_offsets_of(bronze, batch), [(7, 1001)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
