@@ -21,7 +21,7 @@ _RAW_SHARE = 0.01
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete tree. Node `i` sends a row to node `2i + 2` if it is above the cut, else `2i + 1`."""
+    """A complete tree. Node `i` sends a row to `2i + 2` if it is above the cut, else `2i + 1`."""
 
     features: np.ndarray
     cuts: np.ndarray

@@ -241,7 +241,7 @@ def _fit(rows: np.ndarray, labels: np.ndarray, classes: int) -> tuple[np.ndarray
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The scale of all logits, and the shift of the unknown class, under which labels are likeliest."""
+    """The scale of all logits and the shift of the unknown class that explain the labels best."""
     is_unknown = np.arange(logits.shape[1]) == _UNKNOWN
 
     def loss(choice: tuple[float, float]) -> float:

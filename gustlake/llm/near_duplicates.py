@@ -122,7 +122,8 @@ def similarity_sketches(sizes: np.ndarray, shingles: np.ndarray, length: int) ->
         if not len(unfilled):
             break
         hashed = mix(shingles + seed)
-        bins = ((hashed >> 32) * length >> 32).view(np.int64) if number < length else number - length
+        random_bins = ((hashed >> 32) * length >> 32).view(np.int64)
+        bins = random_bins if number < length else number - length
         np.minimum.at(sketches.reshape(-1), first_bins + bins, hashed & 0xFFFFFFFF | number << 32)
         goes_on = sketches[unfilled].max(axis=1) == _EMPTY
         if not goes_on.all():

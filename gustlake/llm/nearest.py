@@ -65,8 +65,9 @@ def top_inner_products(
     with open_workspace(spark) as workspace:
         vectors = _usable(vectors, "vec_id").withColumn("place", F.monotonically_increasing_id())
         vectors, vector_count = workspace.keep_with_total(vectors, F.lit(1))
-        queries = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector"))
-        queries, query_count = workspace.keep_with_total(queries.toDF("query_id", "query"), F.lit(1))
+        lowest = F.min("vector").alias("query")
+        queries = _usable(queries, "query_id").groupBy("query_id").agg(lowest)
+        queries, query_count = workspace.keep_with_total(queries, F.lit(1))
         shards, blocks = math.ceil(vector_count / shard_rows), math.ceil(query_count / block_rows)
         vectors = vectors.withColumn("shard", _spread("place", shards)).drop("place")
         queries = queries.withColumn("block", _spread("query_id", blocks))

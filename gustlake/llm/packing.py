@@ -27,7 +27,7 @@ _RUN = (
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
-    """Add `sequence_id` and `offset`, both gapless from 0, to pieces such as `tokenize_pieces` cuts.
+    """Add `sequence_id` and `offset`, both gapless from 0, to the pieces of `tokenize_pieces`.
 
     They have `doc_id`, `piece` and a `length` from 1 to `max_tokens`; any other length is refused.
     Pieces of equal length take their places by id, null first, so the result does not depend on

@@ -1,4 +1,4 @@
-"""Score texts for toxicity with gradient-boosted trees over dense features, calibrated isotonically.
+"""Toxicity scores from gradient-boosted trees over dense features, calibrated isotonically.
 
 The lexicon is learnt from the same labels as the trees. So that neither the trees nor the
 calibration trust it more than new texts would justify, the examples are dealt into folds, and each
@@ -63,7 +63,7 @@ def train_toxicity_model(
     """
     with open_workspace(docs.sparkSession) as workspace:
         sample = labelled_sample(docs, labels, max_rows).select("text", "label").distinct()
-        sample = workspace.keep(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+        sample = workspace.keep(sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)))
         *without_fold, lexicon = _learn_lexicons(sample, max_terms)
         folds, labels, rows = _describe(sample, without_fold)
 
