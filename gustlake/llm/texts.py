@@ -70,7 +70,9 @@ def map_texts(
     """A column of the type `returns` that `compute` works out for a chunk of texts at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        result = pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(by_chunk, returns)(valid_text(text))
 

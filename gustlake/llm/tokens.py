@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ TOKEN_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of this many bytes of words. Others are tokenized whenever they occur.
 _REMEMBERED_BYTES = 48 << 20
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _PROBE = "A probe's  words,\n\t1 22 (spaced) - oddly\r\n"
 
 
@@ -69,11 +70,12 @@ class Encoder:
     """A tokenizer that, if it ignores white space, tokenizes each distinct word only once."""
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_binary())
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
         whole, *by_word = self._tokenize(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         self._ignores_space = whole == b"".join(by_word)
 
@@ -88,16 +90,17 @@ class Encoder:
         return data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        found_at = places_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
-        is_new = places < 0
+        found_at = places_in(self._known["word"], words)
+        found = found_at[found_at >= 0]
+        is_new = np.ones(len(words), bool)
+        is_new[found] = False
         new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(places)
+        new_ids = self._tokenize(new_words)
+        ids = pa.concat_arrays([*self._known["ids"].filter(found_at >= 0).chunks, new_ids])
+        if len(new_words) and self._known.nbytes < _REMEMBERED_BYTES:
+            new = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, new])
+        return ids.take(np.append(found, np.flatnonzero(is_new)).argsort())
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         ids, counts = [], []

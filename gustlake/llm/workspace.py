@@ -23,6 +23,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     # The JVM does not compile longer methods; beyond this Spark generates many short ones.
     "spark.sql.codegen.hugeMethodLimit": 8000,
+    # A Python worker holds a batch of texts, and what it makes of them, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 
 
