@@ -45,7 +45,6 @@ NEAR_WORDS = 4
 
 _LEXICON_FEATURES = ("top", "mass", "hits", "density", "strong_hits", "strong_density")
 FEATURES = (
-    "words",
     "insult_hits",
     "insult_density",
     *(f"{kind}_{name}" for kind in ("word", "stem") for name in _LEXICON_FEATURES),
@@ -98,7 +97,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     is_shouted = as_objects(pc.utf8_is_upper(words.vocabulary)) & (np.diff(offsets) > 1)
 
     found = {
-        "words": words.counts(),
         "insult_hits": tallies.total(is_insult),
         "insult_density": tallies.rate(is_insult),
         "second_person_rate": tallies.rate(is_pronoun),

@@ -33,7 +33,7 @@ def corpus(spark, tmp_path_factory) -> str:
     labelled = [(seed, prose(seed, 20) + " you stupid idiot" * (seed < 30)) for seed in range(90)]
     docs = documents(spark, [*labelled, *CASES.items(), (203, STORY), (None, "no id")])
     tables = {
-        "documents": docs.selectExpr("*", "long(length(text)) AS n_chars", "'x' AS removed_lines"),
+        "documents": docs.selectExpr("*", "bigint(length(text)) AS n_chars", "0 AS removed_lines"),
         "labels": spark.range(90).selectExpr("id AS doc_id", "int(id < 30) AS toxic"),
         "benchmark": frame(spark, "item_id long, text string", [(0, prose(1006, 40))]),
     }
