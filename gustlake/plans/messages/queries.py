@@ -221,7 +221,7 @@ def message_load_runbook(spark: SparkSession, sf_dir: str) -> DataFrame:
     turns = []
     with suppress(Interruption):
         run_message_path(namespace, arrivals(), turns.append, after_step=stop_at("staged"))
-    reloaded = run_message_path(namespace, arrivals=())
+    reloaded = run_message_path(namespace.reopened(), arrivals=())
 
     loads = [
         (batch.load, number, sum(each.input_rows for each in batches), reloaded.staged_rows)

@@ -56,8 +56,8 @@ def safe_reload_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = stream_log(spark, sf_dir)
     for step in ("staged", "merged"):
         with suppress(Interruption):
-            reload_messages(namespace, log, after_step=stop_at(step))
-    reload_messages(namespace, log)
+            reload_messages(namespace.reopened(), log, after_step=stop_at(step))
+    reload_messages(namespace.reopened(), log)
     return table.read().drop(INGEST_TS)
 
 

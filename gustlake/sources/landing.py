@@ -93,11 +93,12 @@ def read_records(
     is_whole = F.lit(whole_files or numbered)
     for suffix in _CODECS:
         is_whole |= F.col("path").endswith(suffix)
-    parts = (
-        files.withColumn("length", F.when(~is_whole, BYTES_PER_TASK))
-        .selectExpr("path", "explode(sequence(0, size, nvl(length, size + 1))) AS start", "length")
-        .repartition(tasks or folder.spark.sparkContext.defaultParallelism, "path", "start")
+    parts = files.withColumn("length", F.when(~is_whole, BYTES_PER_TASK)).selectExpr(
+        "path", "explode(sequence(0, size, nvl(length, size + 1))) AS start", "length"
     )
+    tasks = tasks or folder.spark.sparkContext.defaultParallelism
+    if tasks > 1:
+        parts = parts.repartition(tasks, "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, blocks, held = ["path", "before", "records"], [], 0

@@ -35,6 +35,7 @@ class Namespace:
         self, spark: SparkSession, catalog: str, schema: str, root: str, landing: str | None = None
     ):
         self.spark = spark
+        self._parameters = catalog, schema, root, landing
         self.name = f"`{_checked('catalog', catalog)}`.`{_checked('schema', schema)}`"
         if not root:
             raise ValueError("The root folder is required")
@@ -52,6 +53,10 @@ class Namespace:
         schema = f"{purpose}_{uuid.uuid4().hex[:12]}"
         return cls(spark, spark.catalog.currentCatalog(), schema, shared_folder(spark))
 
+    def reopened(self) -> Namespace:
+        """The same schema as a later start finds it, from its parameters and stored files."""
+        return Namespace(self.spark, *self._parameters)
+
     def qualified(self, name: str) -> str:
         """A table's full name, quoted for SQL."""
         return f"{self.name}.`{_checked('table', name)}`"
