@@ -40,14 +40,14 @@ _VALUE = f"""
 """
 
 
-def attempt_parse(text: Column, data_type: DataType) -> Column:
-    """An attempt to parse `text` as `data_type`, of which `exact_value` gives the outcome.
+def attempt_parse(text: Column, data_type: DataType, marked: bool = False) -> Column:
+    """An attempt to parse `text`, `_marked` if so asked, of which `exact_value` gives the outcome.
 
     `from_json` alone ignores whatever follows the first value. The text is therefore wrapped, and
     the wrapper ends in a hash of it, which no text that closes the wrapper early can supply.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(',null],"seal":'), seal, F.lit("}"))
+    body, seal = _marked(text) if marked else text, F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"wrapped":['), body, F.lit(',null],"seal":'), seal, F.lit("}"))
     schema = StructType().add("wrapped", ArrayType(data_type)).add("seal", "long")
     return F.from_json(wrapped, schema.add("error", "string"), _STRICT)
 
@@ -59,13 +59,9 @@ def exact_value(attempt: Column, text: Column) -> Column:
     return F.when(is_sealed & (F.size(values) == 2) & F.isnull(F.get(values, 1)), F.get(values, 0))
 
 
-def parse_exactly(text: Column, data_type: DataType) -> Column:
+def parse_exactly(text: Column, data_type: DataType, marked: bool = False) -> Column:
     """Both of the above in one expression. As two projections they are faster, being compiled."""
-
-    def parsed(text: Column) -> Column:
-        return let(attempt_parse(text, data_type), lambda attempt: exact_value(attempt, text))
-
-    return let(text, parsed)
+    return let(attempt_parse(text, data_type, marked), lambda attempt: exact_value(attempt, text))
 
 
 def object_keys(text: Column) -> Column:
@@ -75,7 +71,7 @@ def object_keys(text: Column) -> Column:
 
 def members(text: Column) -> Column:
     """The members in their order, repeated keys included; null if `text` is not one JSON object."""
-    entries = F.map_entries(parse_exactly(_marked(text), MapType(StringType(), StringType())))
+    entries = F.map_entries(parse_exactly(text, MapType(StringType(), StringType()), marked=True))
     return _each(entries, f"struct(substring(entry.key, 2) AS key, {_VALUE})")
 
 
@@ -100,7 +96,7 @@ def unique_members(text: Column) -> Column:
 
 def elements(text: Column) -> Column:
     """The values in a JSON array, as members with a null key; null if `text` is not one."""
-    values = parse_exactly(_marked(text), ArrayType(StringType()))
+    values = parse_exactly(text, ArrayType(StringType()), marked=True)
     entries = _each(values, "named_struct('value', entry)")
     return _each(entries, f"struct(string(NULL) AS key, {_VALUE})")
 
