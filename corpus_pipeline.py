@@ -10,6 +10,8 @@ duplicates, repeated rows stay or go together, and no rows give none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from gustlake.llm.near_duplicates import drop_near_duplicates
 from gustlake.llm.queries import packing_manifest
 from gustlake.llm.tables import read_table, training_labels
 from gustlake.llm.toxicity import drop_toxic, train_toxicity_model
-from gustlake.storage.intermediate import materialize, scratch_folder
+from gustlake.session import build_session
+from gustlake.storage.intermediate import discard_materialized, materialize, scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("manifest", help="new folder for the places of the packed pieces")
+    options = parser.parse_args()
+    try:
+        run(build_session(), options.corpus).write.parquet(options.manifest)
+    finally:
+        discard_materialized()
+
+
+if __name__ == "__main__":
+    main()
