@@ -19,7 +19,7 @@ CASES = {
     201: f"{BANNER}\n{prose(1004, 30)}",
     202: BANNER,
     203: STORY,
-    204: STORY.replace(" ", "\n", 60).title(),
+    204: STORY.replace(" ", "\n", 60),
     205: f"{prose(1005, 50)} {prose(1006, 40)} {prose(1007, 50)}",
     206: None,
     207: "",
