@@ -1,4 +1,4 @@
-"""Remove lines that repeat across the corpus, exactly or nearly. No Python runs on the executors.
+"""Remove lines that repeat across the corpus, exactly or nearly, in DataFrame operations alone.
 
 A line's shingles are hashed into as many bins as a band has rows. A band holds each bin's minimum
 under a permutation of its own, so a shingle is permuted once per band and not once per row. Lines
@@ -8,6 +8,7 @@ of Jaccard similarity J agree in a band of r rows with a chance of about J to th
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -28,8 +29,8 @@ THRESHOLD = 0.8
 BANDS = 16
 BAND_ROWS = 5
 
-_LINE_KEY = [*DOCUMENT_KEY, "line_no"]
-_PADDING = " \t\r"
+LINE_KEY = [*DOCUMENT_KEY, "line_no"]
+PADDING = " \t\r"
 _BYTES_PER_CHAR = 4
 
 
@@ -39,13 +40,15 @@ def repeated_lines(
     threshold: float = THRESHOLD,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
+    signatures: Callable[[DataFrame, int, int, int], DataFrame] | None = None,
 ) -> DataFrame:
     """The lines to remove: `doc_id`, `text_hash`, `line_no`, `kept_doc_id` and `kept_line_no`.
 
     A line ends at a line feed and is numbered from 0. Without its padding, it is the set of its
     runs of `shingle_chars` characters; a shorter line is one shingle. Lines are linked if their
     Jaccard similarity, taken on the full sets of 64-bit shingle hashes, reaches `threshold`. Of
-    each component the first line of the lowest id stays, even within one document.
+    each component the first line of the lowest id stays, even within one document. `signatures`
+    takes the place of `sql_signatures`.
 
     Blank lines, null texts and rows without an id take no part. Lines count whole, however long.
     Rows that repeat both id and text are one document. No rows give none, and other columns are
@@ -65,10 +68,10 @@ def repeated_lines(
             content = _trimmed(F.get("lines", "line_no")).alias("content")
             return found.select("lines", F.inline("places")).select("item", content)
 
-        sketches = _signatures(texts, shingle_chars, bands, band_rows)
-        grouped = with_leaders(sketches, _LINE_KEY, fetch, threshold, workspace, shingles_of)
-        repeats = grouped.where(F.col("leader") != F.struct(*_LINE_KEY)).selectExpr(
-            *_LINE_KEY, "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no"
+        sketches = (signatures or sql_signatures)(texts, shingle_chars, bands, band_rows)
+        grouped = with_leaders(sketches, LINE_KEY, fetch, threshold, workspace, shingles_of)
+        repeats = grouped.where(F.col("leader") != F.struct(*LINE_KEY)).selectExpr(
+            *LINE_KEY, "leader.doc_id AS kept_doc_id", "leader.line_no AS kept_line_no"
         )
         return materialize(repeats)
 
@@ -95,7 +98,7 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, count_as: str = "removed_l
     return joined.withColumns(changes).drop(numbers)
 
 
-def _signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+def sql_signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """A 128-bit `digest` and the `bands` of each line that is not blank.
 
     Shingles are rows and not arrays, which keeps them in generated code. With the texts dealt out
@@ -110,7 +113,7 @@ def _signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int
     shingles = (
         texts.repartition(*DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-        .select(*_LINE_KEY, F.inline(F.array(described)))
+        .select(*LINE_KEY, F.inline(F.array(described)))
         .where(F.length(chars) > 0)
         .withColumn("start", F.explode(_starts(chars, shingle_chars)))
         .withColumn("shingle", _shingle(chars, F.col("start"), shingle_chars))
@@ -121,9 +124,9 @@ def _signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int
     minima = [F.min(F.col("shingle") * factor).alias(name) for name, factor in factors.items()]
     halves = [F.max(half).alias(half) for half in ("high", "low")]
     with settings(texts.sparkSession, {"spark.sql.ansi.enabled": False}):
-        bins = shingles.groupBy(*_LINE_KEY, F.pmod("shingle", band_rows)).agg(*halves, *minima)
+        bins = shingles.groupBy(*LINE_KEY, F.pmod("shingle", band_rows)).agg(*halves, *minima)
     keys = F.array(*map(F.bit_xor, factors))
-    return bins.groupBy(*_LINE_KEY).agg(F.struct(*halves).alias("digest"), keys.alias("bands"))
+    return bins.groupBy(*LINE_KEY).agg(F.struct(*halves).alias("digest"), keys.alias("bands"))
 
 
 def _fixed_width(line: Column) -> Column:
@@ -150,5 +153,5 @@ def _lines() -> Column:
 
 def _trimmed(line: Column) -> Column:
     """Trimming a set of characters reads the whole line, so its ends are looked at first."""
-    is_padded = reduce(or_, [line.startswith(pad) | line.endswith(pad) for pad in _PADDING])
-    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+    is_padded = reduce(or_, [line.startswith(pad) | line.endswith(pad) for pad in PADDING])
+    return F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)

@@ -1,8 +1,4 @@
-"""Near-duplicate documents, by fast similarity sketching, banding and exact verification.
-
-The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). It has
-the concentration bounds of MinHash, but takes O(n + t log t) for t coordinates, not O(n t).
-"""
+"""Near-duplicate documents, by fast similarity sketching, banding and exact verification."""
 
 from __future__ import annotations
 
@@ -12,22 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.documents import DOCUMENT_KEY, join_by_key, keyed_texts
 from gustlake.llm.linking import with_leaders
-from gustlake.llm.texts import (
-    lists_of,
-    map_texts,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    split_words,
-    window_hashes,
-)
+from gustlake.llm.sketches import SUMMARY, summaries
+from gustlake.llm.texts import lists_of, map_texts, offsets_of, ranges, split_words, window_hashes
 from gustlake.llm.workspace import Workspace, open_workspace
 from gustlake.storage.intermediate import broadcast_if_small, materialize
 
@@ -40,8 +27,6 @@ BAND_ROWS = 6
 # There are so many bands that a pair right at the threshold shares none only with this chance.
 MISS_CHANCE = 1e-6
 
-_EMPTY = np.iinfo(np.uint64).max
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -108,30 +93,6 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return np.diff(offsets_of(is_new)[offsets]), shingles[is_new]
 
 
-def similarity_sketches(sizes: np.ndarray, shingles: np.ndarray, length: int) -> np.ndarray:
-    """One row of `length` coordinates per set. Two agree in each with their Jaccard similarity.
-
-    In each pass every element is hashed into a bin, which keeps its lowest value of the earliest
-    pass. A set drops out once its bins are full. After `length` passes, all elements go to one bin
-    after the other, so every coordinate of a set that is not empty is sure to be filled.
-    """
-    sketches = np.full((len(sizes), length), _EMPTY, np.uint64)
-    unfilled = np.flatnonzero(sizes)
-    first_bins = owners_of(sizes) * length
-    for number, seed in enumerate(mix(np.arange(1, 2 * length + 1, dtype=np.uint64))):
-        if not len(unfilled):
-            break
-        hashed = mix(shingles + seed)
-        random_bins = ((hashed >> 32) * length >> 32).view(np.int64)
-        bins = random_bins if number < length else number - length
-        np.minimum.at(sketches.reshape(-1), first_bins + bins, hashed & 0xFFFFFFFF | number << 32)
-        goes_on = sketches[unfilled].max(axis=1) == _EMPTY
-        if not goes_on.all():
-            stays = np.repeat(goes_on, sizes[unfilled])
-            unfilled, shingles, first_bins = unfilled[goes_on], shingles[stays], first_bins[stays]
-    return sketches
-
-
 def _groups(
     docs: DataFrame, shingle_words: int, threshold: float, band_rows: int, workspace: Workspace
 ) -> DataFrame:
@@ -139,7 +100,7 @@ def _groups(
     texts = keyed_texts(docs)
 
     def sketch(chunk: pa.Array) -> pa.Array:
-        return _summaries(*shingle_sets(chunk, shingle_words), bands, band_rows)
+        return summaries(*shingle_sets(chunk, shingle_words), bands, band_rows)
 
     def full_sets(chunk: pa.Array) -> pa.Array:
         sizes, shingles = shingle_sets(chunk, shingle_words)
@@ -149,7 +110,7 @@ def _groups(
         content = map_texts(full_sets, "array<long>", F.col("text")).alias("content")
         return texts.join(workspace.lookup(needed), DOCUMENT_KEY).select("item", content)
 
-    summary = map_texts(sketch, "size long, digest binary, bands array<long>", F.col("text"))
+    summary = map_texts(sketch, SUMMARY, F.col("text"))
     sketches = texts.select(*DOCUMENT_KEY, summary.alias("set")).select(*DOCUMENT_KEY, "set.*")
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sketches = sketches.withColumn("digest", F.when(takes_part, F.col("digest")))
@@ -160,16 +121,3 @@ def _groups(
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
-
-
-def _summaries(sizes: np.ndarray, shingles: np.ndarray, bands: int, band_rows: int) -> pa.Array:
-    """The size, a 128-bit digest and the band keys of each set."""
-    coordinates = similarity_sketches(sizes, shingles, bands * band_rows).reshape(-1, band_rows)
-    keys = np.zeros(len(coordinates), np.uint64)
-    for coordinate in coordinates.T:
-        keys = mix(keys + coordinate)
-    bounds = pairwise(offsets_of(sizes).tolist())
-    digests = [xxhash.xxh3_128_digest(shingles[start:stop].tobytes()) for start, stop in bounds]
-    band_keys = lists_of(np.full(len(sizes), bands), keys.view(np.int64))
-    columns = [pa.array(sizes), pa.array(digests, pa.binary()), band_keys]
-    return pa.StructArray.from_arrays(columns, ["size", "digest", "bands"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gustlake.llm.decontamination import find_leaks, mark_contaminated
 from gustlake.llm.licenses import scan_licenses, train_license_model
 from gustlake.llm.line_dedup import remove_lines, repeated_lines
+from gustlake.llm.line_sketches import arrow_signatures
 from gustlake.llm.near_duplicates import near_duplicate_groups
 from gustlake.llm.nearest import quantized, top_inner_products
 from gustlake.llm.packing import pack_pieces
@@ -65,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return remove_lines(docs, repeated_lines(docs))
+    return remove_lines(docs, repeated_lines(docs, signatures=arrow_signatures))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

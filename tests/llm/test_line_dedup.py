@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from gustlake.llm.line_dedup import remove_lines, repeated_lines
+from gustlake.llm.line_dedup import remove_lines, repeated_lines, sql_signatures
+from gustlake.llm.line_sketches import arrow_signatures
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, lowest_similar, prose, with_extras
 
@@ -28,7 +30,8 @@ def without_repeats(rows: list[tuple[int, str]]) -> list[tuple[int, str, int]]:
     return cleaned
 
 
-def test_one_line_of_each_component_stays_and_no_python_runs(spark, monkeypatch, capsys):
+@pytest.mark.parametrize("signatures", [sql_signatures, arrow_signatures])
+def test_one_line_of_each_component_stays(spark, monkeypatch, capsys, signatures):
     banner, long, wide = prose(1, 50), prose(2, 20_000), "".join(map(chr, range(0x1F600, 0x1F611)))
     lines = [
         *(edited(banner, seed, 1 + seed % 5) for seed in range(60)),
@@ -48,10 +51,12 @@ def test_one_line_of_each_component_stays_and_no_python_runs(spark, monkeypatch,
         DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path)
     )
     docs = documents(spark, [*rows, *rows[:2], (103, None), (None, banner)])
-    cleaned = remove_lines(docs, repeated_lines(docs))
+    cleaned = remove_lines(docs, repeated_lines(docs, signatures=signatures))
     assert_rows(cleaned, with_extras([*expected, *expected[:2], (103, None, 0), (None, banner, 0)]))
     cleaned.explain()
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+    plans = capsys.readouterr().out
+    assert not re.search("Cartesian|NestedLoop", plans)
+    assert bool(re.search("Python|Arrow|Pandas", plans)) == (signatures is arrow_signatures)
 
 
 def test_no_documents_stay_none(spark):

@@ -11,12 +11,9 @@ import pytest
 from gustlake.llm import linking
 from gustlake.llm.components import connected_components
 from gustlake.llm.expected import NEAR_DUPLICATE_DOCUMENTS_SQL
-from gustlake.llm.near_duplicates import (
-    drop_near_duplicates,
-    near_duplicate_groups,
-    similarity_sketches,
-)
+from gustlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gustlake.llm.queries import near_duplicate_documents
+from gustlake.llm.sketches import similarity_sketches
 from gustlake.llm.workspace import open_workspace
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import (
