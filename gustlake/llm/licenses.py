@@ -191,11 +191,15 @@ def scan_licenses(
 
 
 def _background(docs: DataFrame, max_rows: int) -> list[str]:
-    """One line each of some documents, both chosen by a hash, unless it has legal wording."""
-    order = F.xxhash64("doc_id", "text")
-    chosen = docs.select("doc_id", "text").orderBy(order).limit(max_rows)
+    """One line each of some documents, both chosen by a hash, unless it has legal wording.
+
+    The documents are thinned out first, or every task would send `max_rows` of them to one.
+    """
+    order, step = F.xxhash64("doc_id"), max(docs.count() // max(max_rows, 1), 1)
     lines = F.split(valid_text(F.col("text")), "\n")
-    chosen = chosen.select(F.get(lines, F.pmod(order, F.size(lines)).cast("int")).alias("line"))
+    line = F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines))).alias("line")
+    thinned = docs.where(order % step == 0).select("doc_id", line)
+    chosen = thinned.orderBy(order, "line").limit(max_rows).select("line")
     return sorted(line for (line,) in chosen.where(~F.col("line").rlike(_LEGAL_WORDING)).collect())
 
 
