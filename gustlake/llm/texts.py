@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -71,7 +73,7 @@ def map_texts(
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         result = pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return result
 
     return F.arrow_udf(by_chunk, returns)(valid_text(text))
@@ -168,3 +170,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for shift in range(width):
         combined = mix(combined + hashes[shift : shift + count])
     return combined
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, or a worker would hold the peak of every operator that it has run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
