@@ -3,6 +3,9 @@
 A line's shingles are hashed into as many bins as a band has rows. A band holds each bin's minimum
 under a permutation of its own, so a shingle is permuted once per band and not once per row. Lines
 of Jaccard similarity J agree in a band of r rows with a chance of about J to the r.
+
+The bands of one such deal fail together if a bin holds no shingle that both lines have, which is
+likely where there are few. A short line is therefore dealt several times, and has more bands.
 """
 
 from __future__ import annotations
@@ -25,10 +28,15 @@ from gustlake.storage.intermediate import broadcast_if_small, materialize
 SHINGLE_CHARS = 8
 THRESHOLD = 0.8
 
-# These find a pair with a chance of 99.8 % at a similarity of 0.8, and 99.99 % at 0.85.
+# These find a pair with a chance of about 99.8 % at a similarity of 0.8, and 99.99 % at 0.85.
 BANDS = 16
 BAND_ROWS = 5
 
+# A line is dealt until this many shingles have been placed, but no more often than the shortest
+# lines need it to be found as surely as long ones.
+_PLACED_SHINGLES = 100
+_MOST_DEALS = 8
+
 LINE_KEY = [*DOCUMENT_KEY, "line_no"]
 PADDING = " \t\r"
 _BYTES_PER_CHAR = 4
@@ -101,8 +109,8 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, count_as: str = "removed_l
 def sql_signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """A 128-bit `digest` and the `bands` of each line that is not blank.
 
-    Shingles are rows and not arrays, which keeps them in generated code. With the texts dealt out
-    by document beforehand, both aggregations run in the task that makes the shingles.
+    Shingles are rows and not arrays, which keeps them in generated code. With the texts spread
+    by document beforehand, all aggregations run in the task that makes the shingles.
     """
     line, chars = _trimmed(F.col("line")), F.col("chars")
     described = F.struct(
@@ -110,23 +118,29 @@ def sql_signatures(texts: DataFrame, shingle_chars: int, bands: int, band_rows:
         F.xxhash64(F.lit(1), line).alias("low"),
         _fixed_width(line).alias("chars"),
     )
+    size = F.size(_starts(chars, shingle_chars))
+    deals = F.least(F.ceil(_PLACED_SHINGLES / size), F.lit(_MOST_DEALS)).cast("int")
     shingles = (
         texts.repartition(*DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
         .select(*LINE_KEY, F.inline(F.array(described)))
         .where(F.length(chars) > 0)
+        .withColumn("deal", F.explode(F.sequence(F.lit(0), deals - 1)))
         .withColumn("start", F.explode(_starts(chars, shingle_chars)))
-        .withColumn("shingle", _shingle(chars, F.col("start"), shingle_chars))
+        .withColumn("shingle", F.xxhash64("deal", _run(chars, F.col("start"), shingle_chars)))
     )
     # Multiplying by an odd number permutes the longs, provided that the product may wrap around.
     chooser = random.Random(0)
     factors = {f"band_{band}": chooser.getrandbits(63) | 1 for band in range(bands)}
     minima = [F.min(F.col("shingle") * factor).alias(name) for name, factor in factors.items()]
     halves = [F.max(half).alias(half) for half in ("high", "low")]
+    by_bin = shingles.groupBy(*LINE_KEY, "deal", F.pmod("shingle", band_rows))
     with settings(texts.sparkSession, {"spark.sql.ansi.enabled": False}):
-        bins = shingles.groupBy(*LINE_KEY, F.pmod("shingle", band_rows)).agg(*halves, *minima)
-    keys = F.array(*map(F.bit_xor, factors))
-    return bins.groupBy(*LINE_KEY).agg(F.struct(*halves).alias("digest"), keys.alias("bands"))
+        bins = by_bin.agg(*halves, *minima)
+    keys = F.array(*map(F.bit_xor, factors)).alias("keys")
+    dealt = bins.groupBy(*LINE_KEY, "deal").agg(*halves, keys)
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("deal", "keys")))["keys"])
+    return dealt.groupBy(*LINE_KEY).agg(F.struct(*halves).alias("digest"), in_order.alias("bands"))
 
 
 def _fixed_width(line: Column) -> Column:
@@ -139,12 +153,12 @@ def _starts(chars: Column, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHAR))
 
 
-def _shingle(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, width * _BYTES_PER_CHAR))
+def _run(chars: Column, start: Column, width: int) -> Column:
+    return F.substring(chars, start, width * _BYTES_PER_CHAR)
 
 
 def _shingles(chars: Column, width: int) -> Column:
-    return F.transform(_starts(chars, width), lambda start: _shingle(chars, start, width))
+    return F.transform(_starts(chars, width), lambda start: F.xxhash64(_run(chars, start, width)))
 
 
 def _lines() -> Column:

@@ -86,7 +86,8 @@ def _stars(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     """`item`, `pivot` and `band_bits`: in which bands the item is in a bucket of that pivot.
 
     The pivot is the member whose buckets are fullest. Among edited copies that is the text they
-    were made from, to which most of them are similar.
+    were made from, to which most of them are similar. Bands that lie 64 apart share a bit, which
+    can only add candidates.
     """
     placed = sketches.select("item", F.posexplode("bands").alias("band", "key"))
     placed = placed.selectExpr("item", "band", "key ^ band AS bucket")

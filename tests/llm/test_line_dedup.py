@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from operator import eq
 
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from gustlake.llm.documents import keyed_texts
 from gustlake.llm.line_dedup import remove_lines, repeated_lines, sql_signatures
 from gustlake.llm.line_sketches import arrow_signatures
 from tests.comparing import assert_rows
@@ -59,6 +62,21 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, capsys, signatures
     assert bool(re.search("Python|Arrow|Pandas", plans)) == (signatures is arrow_signatures)
 
 
+@pytest.mark.parametrize("signatures", [sql_signatures, arrow_signatures])
+def test_lines_of_any_length_share_a_band_right_at_the_threshold(spark, signatures):
+    pairs, chance = 1000, random.Random(0)
+    sizes = [5, 10, 20, 40, 80, 130, 400] * pairs
+    # A line of `size` shingles, and its beginning, which has four fifths of them.
+    lines = ["".join(chance.choices("abcdefghijklmnoé", k=size + 7)) for size in sizes]
+    texts = [f"{line}\n{line[: -size // 5]}" for line, size in zip(lines, sizes)]
+    sketches = signatures(keyed_texts(documents(spark, enumerate(texts))), 8, 16, 5)
+    bands = {(row.doc_id, row.line_no): row.bands for row in sketches.collect()}
+    missed = Counter(
+        size for pair, size in enumerate(sizes) if not any(map(eq, bands[pair, 0], bands[pair, 1]))
+    )
+    assert max(missed.values(), default=0) < pairs / 100, missed
+
+
 def test_no_documents_stay_none(spark):
     docs = documents(spark, [])
     assert remove_lines(docs, repeated_lines(docs)).isEmpty()
