@@ -208,7 +208,7 @@ def deduplicate(namespace: Namespace, options: Options) -> None:
     """Remove from a bronze table the messages or files that it holds twice."""
     table = namespace.table(options.table)
     if options.table == MESSAGE_TABLE:
-        upkeep.deduplicate(table.read(), table)
+        log.info("Removed %d copies", upkeep.deduplicate(table.read(), table))
     else:
         upkeep.deduplicate_files(table)
 

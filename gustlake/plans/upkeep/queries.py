@@ -35,10 +35,8 @@ def bronze_schema_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`hub_bronze` with each message once, and how many copies of it were removed."""
     table = Namespace.fresh(spark, "deduplication").table("bronze")
-    removed = upkeep.deduplicate(read_source(spark, sf_dir, "hub_bronze"), table)
-    kept = table.read()
-    counted = kept.join(removed, list(MESSAGE_KEY), "left").fillna(0, ["removed_copies"])
-    return counted.select(*kept.columns, "removed_copies")
+    upkeep.deduplicate(read_source(spark, sf_dir, "hub_bronze"), table, count_as="removed_copies")
+    return table.read()
 
 
 def file_bronze_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:

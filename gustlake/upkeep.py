@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,15 +74,19 @@ def _arranged_by_day(rows: DataFrame, layout: DayLayout, file_count: int) -> Dat
     return whole_days.union(cut_days).sortWithinPartitions(layout.column, layout.source)
 
 
-def deduplicate(bronze: DataFrame, deduplicated: Table) -> DataFrame:
-    """Write the first stored row of each message; return the `removed_copies` of repeated keys.
+def deduplicate(bronze: DataFrame, deduplicated: Table, count_as: str | None = None) -> int:
+    """Write the first stored row of each message, and return how many rows that removed.
 
-    `bronze` may be read from the very table that is replaced.
+    With `count_as`, each row also keeps the number of its removed copies in that column. `bronze`
+    is read once, and may come from the very table that is replaced.
     """
     layout = deduplicated.layout() if deduplicated.exists() else None
-    deduplicated.replace(first_stored(bronze).drop("copy_count"), layout)
-    copies = bronze.groupBy(*MESSAGE_KEY).agg((F.count("*") - 1).alias("removed_copies"))
-    return copies.where("removed_copies > 0")
+    removed, seen = F.col("copy_count") - 1, Observation()
+    first = first_stored(bronze).observe(seen, F.sum(removed).alias("removed"))
+    if count_as:
+        first = first.withColumn(count_as, removed)
+    deduplicated.replace(first.drop("copy_count"), layout)
+    return seen.get["removed"] or 0
 
 
 def deduplicate_files(table: Table) -> Table:

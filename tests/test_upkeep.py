@@ -40,9 +40,21 @@ def test_every_row_is_either_unified_or_set_aside(spark, tables, namespace):
 def test_deduplicating_in_place_a_second_time_removes_nothing(spark, tables, namespace):
     bronze, table = read_source(spark, tables, "hub_bronze"), namespace.table("bronze")
     table.append(bronze)
-    (removed,) = upkeep.deduplicate(table.read(), table).groupBy().sum("removed_copies").first()
-    assert table.read().count() + removed == bronze.count()
-    assert upkeep.deduplicate(table.read(), table).isEmpty()
+    removed = upkeep.deduplicate(table.read(), table)
+    assert 0 < removed == bronze.count() - table.read().count()
+    assert table.read().columns == bronze.columns
+    assert upkeep.deduplicate(table.read(), table) == 0
+
+
+def test_deduplicating_counts_right_in_a_table_by_day_and_in_an_empty_one(spark, namespace):
+    table = namespace.table("bronze")
+    for _copy in range(3):
+        table.append(message_bronze(spark, [record()] * 2))
+    upkeep.compact(table, upkeep.BY_ENQUEUE_DAY)
+    assert upkeep.deduplicate(table.read(), table) == 4
+    assert (table.read().count(), table.layout()) == (2, upkeep.BY_ENQUEUE_DAY)
+    empty = namespace.table("empty").create(table.schema())
+    assert upkeep.deduplicate(empty.read(), empty) == 0
 
 
 def test_a_backfill_fills_only_nulls_and_keeps_expired_rows(spark, namespace):
