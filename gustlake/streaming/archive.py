@@ -45,7 +45,7 @@ class LogArchive:
             checkpointLocation=self.namespace.checkpoint(self.name).path,
         )
         query.awaitTermination()
-        return batch_reports(query, {})
+        return batch_reports(query)
 
     def read(self) -> DataFrame:
         """The envelopes, byte for byte, with their `archive_day`; a filter on it skips folders."""

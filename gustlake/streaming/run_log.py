@@ -16,6 +16,8 @@ from gustlake.telemetry import INGEST_TS
 
 RUN_LOG_TABLE = "batch_progress"
 
+REPORTS_PER_APPEND = 100
+
 _REPORT = (
     "run_id string, stream_id string, source_kind string, "
     f"batch_id bigint, {LOAD_ID} string, input_rows bigint, trigger_ms bigint"
@@ -23,22 +25,39 @@ _REPORT = (
 
 
 @contextmanager
-def recorded_run(namespace: Namespace, source_kind: str, bronze: Table) -> Iterator[OnReport]:
-    """Take the reports of a run that writes `bronze`, and store them even if the run fails."""
-    reports = []
+def recorded_run(
+    namespace: Namespace,
+    source_kind: str,
+    bronze: Table,
+    reports_per_append: int = REPORTS_PER_APPEND,
+) -> Iterator[OnReport]:
+    """Store the reports of a run that writes `bronze` as it goes on, and the rest however it ends.
+
+    Even a killed process loses no more than `reports_per_append` of them.
+    """
+    run_id, waiting = uuid.uuid4().hex, []
+
+    def take(report: BatchReport) -> None:
+        waiting.append(report)
+        if len(waiting) >= reports_per_append:
+            _append_reports(namespace, run_id, source_kind, bronze, waiting)
+            waiting.clear()
+
     try:
-        yield reports.append
+        yield take
     finally:
-        _record_run(namespace, source_kind, bronze, reports)
+        if waiting:
+            _append_reports(namespace, run_id, source_kind, bronze, waiting)
 
 
-def _record_run(
-    namespace: Namespace, source_kind: str, bronze: Table, reports: Sequence[BatchReport]
+def _append_reports(
+    namespace: Namespace,
+    run_id: str,
+    source_kind: str,
+    bronze: Table,
+    reports: Sequence[BatchReport],
 ) -> None:
-    """Append the reports of one run that wrote `bronze`. `batch_ts` is the stamp of their rows."""
-    if not reports:
-        return
-    run_id = uuid.uuid4().hex
+    """Append consecutive reports of one run. `batch_ts` is the stamp of their rows in `bronze`."""
     rows = [(run_id, stream_of(report.load), source_kind, *report[:4]) for report in reports]
     stamps = (
         bronze.read(with_load_id=True)

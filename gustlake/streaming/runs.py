@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gustlake.session import settings
 from gustlake.sources.file_queue import FILE_COUNT
@@ -52,7 +53,7 @@ class BatchReport(NamedTuple):
     files: int | None
 
 
-# Is told of each finished batch at the end of a run, also of one that fails.
+# Is told of each finished batch before the next one is written, or when the run ends or fails.
 OnReport = Callable[[BatchReport], None]
 
 AnyTable = Table | KeyedTable | ObjectTable
@@ -71,18 +72,27 @@ def drain(
 
     After a failure Spark repeats the unfinished batch with the same rows, and it gets the same load
     id, so tables that are written under that id take it exactly once. Another checkpoint gives
-    other ids. An error raised by `write` or `after_write` reaches the caller as it is. At the end,
-    also of a run that fails, `on_report` is told of each finished batch and the catalog entries of
-    the `outputs` are refreshed.
+    other ids. An error raised by `write` or `after_write` reaches the caller as it is. `on_report`
+    is told of each finished batch as the run goes on. At the end, also of a run that fails, the
+    catalog entries of the `outputs` are refreshed.
     """
     spark = stream.sparkSession
-    stream_id: Future[str] = Future()
-    counted: dict[int, int | None] = {}
+    started: Future[StreamingQuery] = Future()
+    unreported: dict[int, int | None] = {}
+    reports: list[BatchReport] = []
     errors: list[Exception] = []
 
+    def report(progress: StreamingQueryProgress | None) -> None:
+        if _is_batch(progress) and progress.batchId in unreported:
+            reports.append(_batch_report(progress, unreported.pop(progress.batchId)))
+            if on_report:
+                on_report(reports[-1])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
-            counted[batch_id] = write(batch, batch_load_id(stream_id.result(), batch_id))
+            running = started.result()
+            report(running.lastProgress)
+            unreported[batch_id] = write(batch, batch_load_id(running.id, batch_id))
             log.info("Wrote batch %d", batch_id)
             if after_write:
                 after_write(batch_id)
@@ -94,7 +104,7 @@ def drain(
     with settings(spark, _run_settings(checkpoint)):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
         try:
-            stream_id.set_result(query.id)
+            started.set_result(query)
             query.awaitTermination()
         except StreamingQueryException:
             if errors:
@@ -102,9 +112,8 @@ def drain(
             raise
         finally:
             query.stop()
-            reports = batch_reports(query, counted)
-            for report in reports if on_report else ():
-                on_report(report)
+            for progress in query.recentProgress:
+                report(progress)
             for table in outputs:
                 table.register()
     return reports
@@ -147,30 +156,34 @@ def keep_up_to_date(
     drain(stream, checkpoint, write, [table], after_write, output_mode)
 
 
-def batch_reports(query: StreamingQuery, counted: dict[int, int | None]) -> list[BatchReport]:
-    """Log and return the batches that a stopped query finished. Idle triggers are left out."""
-    reports = []
-    for progress in query.recentProgress:
-        if "addBatch" not in progress.durationMs:
-            continue
-        rows = counted.get(progress.batchId)
-        report = BatchReport(
-            batch_id=progress.batchId,
-            load=batch_load_id(query.id, progress.batchId),
-            input_rows=progress.numInputRows if rows is None else rows,
-            trigger_ms=progress.durationMs["triggerExecution"],
-            files=progress.observedMetrics.get(FILE_COUNT, [None])[0],
-        )
-        log.info("Batch %d took %d rows in %d ms", report.batch_id, *report[2:4])
-        reports.append(report)
-    return reports
+def batch_reports(query: StreamingQuery) -> list[BatchReport]:
+    """Log and return those finished batches of a query that Spark still remembers."""
+    return [_batch_report(progress, None) for progress in filter(_is_batch, query.recentProgress)]
+
+
+def _is_batch(progress: StreamingQueryProgress | None) -> bool:
+    """An idle trigger has a progress too, under the id of the batch to come."""
+    return progress is not None and "addBatch" in progress.durationMs
+
+
+def _batch_report(progress: StreamingQueryProgress, counted: int | None) -> BatchReport:
+    """Log and return a finished batch. What its writer `counted` replaces the source's count."""
+    report = BatchReport(
+        batch_id=progress.batchId,
+        load=batch_load_id(str(progress.id), progress.batchId),
+        input_rows=progress.numInputRows if counted is None else counted,
+        trigger_ms=progress.durationMs["triggerExecution"],
+        files=progress.observedMetrics.get(FILE_COUNT, [None])[0],
+    )
+    log.info("Batch %d took %d rows in %d ms", report.batch_id, *report[2:4])
+    return report
 
 
 def _run_settings(checkpoint: Location) -> dict[str, object]:
     cores = checkpoint.spark.sparkContext.defaultParallelism
     everywhere = {
-        # By default Spark forgets all but the last 100 batches.
-        "spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1,
+        # Each batch is reported before the next is written, so Spark need keep only the last few.
+        "spark.sql.streaming.numRecentProgressUpdates": 4,
         # By default each batch starts one task per file just to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # By default each start of a stream gets its own class loader and compiles its code anew.
