@@ -2,18 +2,21 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m + 1 - q (k + 1) of its q-grams with the text, on at most k + 1 neighbouring diagonals. Counting
-shared q-grams in overlapping bands of diagonals thus loses no match, and leaves little to align.
+shared q-grams in overlapping bands of diagonals, in a window that slides over every offset of an
+item, thus loses no match and leaves little to align.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +43,10 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 # These bound a task's memory, whatever a text and the benchmark have in common.
 _CHUNK_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 20
-_REGIONS_AT_ONCE = 1 << 10
+_ANCHORS_AT_ONCE = 1 << 10
+
+# Where a text repeats an item exactly, alignments start at the first character and this far apart.
+_ANCHOR_STRIDE = 16
 
 _SPACE = ord(" ")
 _BETWEEN_TEXTS = 0
@@ -50,29 +56,33 @@ _BETWEEN_TEXTS = 0
 class MatchRule:
     """When an item counts as leaked.
 
-    Case is ignored, and any run of characters other than letters and digits is one space. An item
-    is tiled with equal passages of at least `passage_chars`, with one more across each seam; a
-    short item is one passage. It has leaked if any passage occurs with at most `error_rate` edits
-    per character, as one must if the whole item does. A short passage gets no more edits than leave
-    it one intact q-gram. Items under `min_chars` occur by chance and match nothing.
+    Case is ignored, and any run of characters other than letters and digits is one space. A passage
+    is any stretch of an item, at any offset, of at least `passage_chars`; a shorter item is one
+    passage. An item has leaked if any passage occurs with at most `error_rate` edits per character.
+    A short passage gets no more edits than leave it one intact q-gram. Items under `min_chars`
+    occur by chance and match nothing.
     """
 
     error_rate: float = 0.1
     gram_chars: int = 8
-    passage_chars: int = 96
+    passage_chars: int = 50
     min_chars: int = 20
 
-    def passages(self, length: int) -> list[tuple[int, int]]:
-        """The start and end of each passage of an item."""
+    def passage_sizes(self, length: int) -> range:
+        """The sizes to try for an item. If a longer passage matches, so does one of its halves."""
         if length < max(self.min_chars, self.gram_chars):
-            return []
-        halves = 2 * max(length // self.passage_chars, 1)
-        cuts = [length * half // halves for half in range(halves + 1)]
-        return list(zip(cuts, cuts[2:]))
+            return range(0)
+        return range(min(length, self.passage_chars), min(length + 1, 2 * self.passage_chars))
 
     def edit_budget(self, length: int) -> int:
         return min(int(length * self.error_rate + 1e-9), length // self.gram_chars - 1)
 
+    def shared_grams(self, length: int, gram_chars: int) -> int:
+        """The fewest grams of this size that any match of an item leaves intact."""
+        sizes = self.passage_sizes(length)
+        intact = (size + 1 - gram_chars * (self.edit_budget(size) + 1) for size in sizes)
+        return min(intact, default=0)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -145,42 +155,51 @@ class FoldedTexts:
         origins = np.flatnonzero(stays)
         return cls(chars.take(origins), origins, gaps[:-1] + gap, lengths)
 
-    def locate(self, start: int, end: int) -> tuple[int, int, int]:
-        """The text that a stretch lies in, and its bounds there before folding."""
-        text = int(np.searchsorted(self.starts, self.origins[(start + end) // 2], "right")) - 1
-        first, last = (self.origins[[start, end - 1]] - self.starts[text]).tolist()
-        return text, max(first, 0), min(last + 1, int(self.lengths[text]))
+    def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text that each stretch lies in, and its bounds there before folding."""
+        texts = np.searchsorted(self.starts, self.origins[(starts + ends) // 2], "right") - 1
+        firsts, lasts = self.origins[np.stack([starts, ends - 1])] - self.starts[texts]
+        return texts, np.maximum(firsts, 0), np.minimum(lasts + 1, self.lengths[texts])
 
 
 class PassageIndex:
-    """The passages of some items, and where each q-gram stands in them."""
+    """Some items in a row, and where each q-gram stands in them.
+
+    An anchor is a q-gram that an item and a text share: its offset here and its place in the text.
+    """
 
     def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], rule: MatchRule):
         folded = FoldedTexts.of(texts, gap=1).chars.astype("<u4").tobytes().decode("utf-32-le")
         items = [item.strip() for item in folded.split(chr(_BETWEEN_TEXTS))[1:-1]]
-        passages = [
-            (number, item[start:end])
-            for number, item in enumerate(items)
-            for start, end in rule.passages(len(item))
-        ]
+        lengths = np.fromiter(map(len, items), np.int64, len(items))
+        longest = 2 * rule.passage_chars - 1
         self._item_ids = item_ids
-        self._items = [number for number, _ in passages]
-        self._chars = code_points("".join(passage for _, passage in passages))
-        self._lengths = np.array([len(passage) for _, passage in passages], np.int64)
-        self._starts = offsets_of(self._lengths)[:-1]
-        self._budgets = np.array([rule.edit_budget(size) for size in self._lengths], np.int64)
         self._gram_chars = rule.gram_chars
-        self._needed = self._lengths + 1 - rule.gram_chars * (self._budgets + 1)
+        self._short_chars = rule.gram_chars // 2 + 1
         # No match strays over this many diagonals, or bridges a gap of this many characters.
-        self._drift = int(self._budgets.max(initial=0)) + 1
-
-        counts = self._lengths - rule.gram_chars + 1
-        places = ranges(self._starts, counts)
-        self._slot_bits = min(len(places).bit_length() + 4, 23)
-        slots = self._slots(self._chars)[places]
-        order = np.argsort(slots)
-        self._gram_passages = owners_of(counts)[order].astype(np.int32)
-        self._gram_offsets = (places[order] - self._starts[self._gram_passages]).astype(np.int32)
+        self._drift = rule.edit_budget(longest) + 1
+        # Every passage that matches lies within this many characters of one of its anchors.
+        self._reach = longest + _ANCHOR_STRIDE
+        self._budgets = np.array([rule.edit_budget(size) for size in range(2 * self._reach + 1)])
+
+        self._chars = code_points("".join(items))
+        self._starts = offsets_of(lengths)
+        self._items = owners_of(lengths).astype(np.int32)
+        self._short_grams = self._short_grams_of(self._chars)
+        sizes, kinds = np.unique(lengths, return_inverse=True)
+
+        def per_item(figure: Callable[[int], int]) -> np.ndarray:
+            return np.array([figure(size) for size in sizes.tolist()], np.int64)[kinds]
+
+        self._shortest = per_item(lambda size: rule.passage_sizes(size).start)
+        self._needed = per_item(lambda size: rule.shared_grams(size, self._gram_chars))
+        self._short_needed = per_item(lambda size: rule.shared_grams(size, self._short_chars))
+
+        counts = np.where(self._shortest > 0, lengths - rule.gram_chars + 1, 0)
+        offsets = ranges(self._starts[:-1], counts)
+        self._slot_bits = min(len(offsets).bit_length() + 4, 23)
+        slots = self._slots(self._chars)[offsets]
+        self._gram_offsets = offsets[np.argsort(slots)].astype(np.int32)
         per_slot = np.bincount(slots, minlength=1 << self._slot_bits)
         self._is_used = per_slot > 0
         self._first_grams = offsets_of(per_slot).astype(np.int32)
@@ -189,75 +208,159 @@ class PassageIndex:
         """For each text the list of its leaks. Overlapping passages of an item make one leak."""
         folded = FoldedTexts.of(as_objects(texts), gap=self._drift)
         matches = []
-        for passages, diagonals in self._regions(folded.chars):
-            for passage, start, end, edits in self._align(folded.chars, passages, diagonals):
-                text, start, end = folded.locate(start, end)
-                matches.append((text, self._items[passage], start, end, edits))
+        for anchors in self._anchors(folded.chars):
+            items, starts, ends, edits = self._align(folded.chars, *anchors)
+            owners, starts, ends = folded.locate(starts, ends)
+            matches += _merged(np.column_stack([owners, items, starts, ends, edits]).tolist())
         leaks = [[] for _ in range(len(texts))]
-        previous = None
-        for text, item, start, end, edits in sorted(matches):
-            if (text, item) == previous and start <= leaks[text][-1][2]:
-                _, start, earlier_end, earlier_edits = leaks[text].pop()
-                end, edits = max(end, earlier_end), min(edits, earlier_edits)
+        for text, item, start, end, edits in _merged(matches):
             leaks[text].append((self._item_ids[item], start, end, edits))
-            previous = text, item
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """A short hash of each q-gram. Collisions only add to the counts, so they lose nothing."""
-        count = max(len(chars) - self._gram_chars + 1, 0)
-        hashes = np.zeros(count, np.uint32)
-        for shift in range(self._gram_chars):
-            hashes += chars[shift : shift + count]
-            hashes *= 0x9E3779B1
-        return (hashes >> (32 - self._slot_bits)).astype(np.intp)
-
-    def _regions(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages, and the first diagonals of the bands, that share enough q-grams."""
-        slots = self._slots(chars)
+        return (_gram_hashes(chars, self._gram_chars) >> (32 - self._slot_bits)).astype(np.intp)
+
+    def _short_grams_of(self, chars: np.ndarray) -> np.ndarray:
+        """A hash of each short gram, with room for an anchor's surroundings at both ends."""
+        hashes = (_gram_hashes(chars, self._short_chars) >> 16).astype(np.uint16)
+        return np.pad(hashes, self._reach + self._drift)
+
+    def _anchors(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """Offsets and places of the anchors that pass both counts, some at a time."""
+        slots, short_grams = self._slots(chars), self._short_grams_of(chars)
         places = np.flatnonzero(self._is_used.take(slots))
         slots = slots[places]
         firsts = self._first_grams[slots]
         counts = self._first_grams[slots + 1] - firsts
-        reach = int(self._lengths.max(initial=0)) + self._drift
         for start, stop in even_runs(counts, _HITS_AT_ONCE) if len(places) else ():
             # Runs overlap, so each match has all its hits in the run where it begins.
-            run = slice(start, np.searchsorted(places, places[stop - 1] + reach))
-            grams = ranges(firsts[run], counts[run])
-            diagonals = np.repeat(places[run] + reach, counts[run]) - self._gram_offsets[grams]
-            passages = self._gram_passages[grams].astype(np.int64)
-            strips, hits = tally(passages << 32 | diagonals // self._drift)
-            # A band is a strip of diagonals together with the next one.
-            hits[:-1] += np.where(np.diff(strips) == 1, hits[1:], 0)
-            bands = strips[hits >= self._needed[strips >> 32]]
-            for first in range(0, len(bands), _REGIONS_AT_ONCE):
-                some = bands[first : first + _REGIONS_AT_ONCE]
-                yield some >> 32, (some & 0xFFFFFFFF) * self._drift - reach
-
-    def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> list[list[int]]:
-        """Passage, start, end and edits of each region's best alignment, if it is within budget.
-
-        All regions advance together, a character of their passage at a time. A cell holds its
-        edits times `width`, plus the diagonal on which its alignment began.
+            last = places[stop - 1]
+            run = slice(start, np.searchsorted(places, last + self._reach + self._drift))
+            offsets = self._gram_offsets[ranges(firsts[run], counts[run])]
+            anchors = self._window_starts(offsets, np.repeat(places[run], counts[run]))
+            anchors = anchors[:, (anchors[1] <= last) & ~self._is_inner(chars, *anchors)]
+            kept = [some[:, self._share_short_grams(short_grams, *some)] for some in _some(anchors)]
+            anchors = np.hstack(kept or [anchors])
+            yield from _some(anchors[:, self._is_same_gram(chars, *anchors)])
+
+    def _is_inner(self, chars: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether an anchor shortly before, in the same exact repeat, stands in for each hit."""
+        is_between = (offsets - self._starts[self._items[offsets]]) % _ANCHOR_STRIDE != 0
+        return is_between & (self._chars[offsets - 1] == chars[places - 1])
+
+    def _is_same_gram(
+        self, chars: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Whether more than the hashes agree. A collision beside a leak would widen its bounds."""
+        steps = np.arange(self._gram_chars)[:, None]
+        return (self._chars[offsets + steps] == chars[places + steps]).all(axis=0)
+
+    def _window_starts(self, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The hits that begin a window with enough hits in one band of diagonals.
+
+        Bands are laid out twice, half a band apart, so that every match lies within one of them.
+        """
+        lane_bits = (2 * self._drift - 1).bit_length()
+        offset_bits = (len(self._chars) + self._reach).bit_length()
+        band_width, found = 1 << lane_bits, []
+        for shift in (len(self._chars), len(self._chars) + band_width // 2):
+            diagonals = places - offsets + shift
+            keys = (diagonals >> lane_bits << offset_bits | offsets) << lane_bits
+            keys = np.sort(keys | diagonals & band_width - 1)
+            rows = keys >> lane_bits
+            own = rows & (1 << offset_bits) - 1
+            lasts = np.arange(len(keys)) + self._needed.take(self._items.take(own)) - 1
+            is_full = (lasts < len(keys)) & (rows.take(lasts, mode="clip") - rows < self._reach)
+            keys, own = keys[is_full], own[is_full]
+            diagonals = keys >> (offset_bits + lane_bits) << lane_bits | keys & band_width - 1
+            found.append((diagonals - shift + own) << 32 | own)
+        hits, _ = tally(np.concatenate(found))
+        return np.stack([hits & 0xFFFFFFFF, hits >> 32])
+
+    def _share_short_grams(
+        self, short_grams: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Whether the lemma also holds for shorter grams around each anchor.
+
+        One long word in common has enough q-grams for a short passage, but too few of these.
+        """
+        width, stray = 2 * (self._reach + self._drift), self._drift - 1
+        text = sliding_window_view(short_grams, width)[places].ravel()
+        wanted = sliding_window_view(self._short_grams, width)[offsets].ravel()
+        count = len(text) - 2 * stray
+        is_shared = np.zeros(len(text), bool)
+        for lane in range(2 * stray + 1):
+            is_shared[:count] |= text[lane : lane + count] == wanted[stray : stray + count]
+        shared = np.bitwise_count(np.packbits(is_shared.reshape(-1, width), axis=1)).sum(axis=1)
+        return shared >= self._short_needed[self._items[offsets]]
+
+    def _align(self, chars: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Item, start, end and fewest edits of each anchor that a matching passage runs through.
+
+        Every split of the edits between the two sides is tried. The bounds are those of the match
+        with the most characters, less a q-gram for each edit.
+        """
+        items = self._items[offsets]
+        room_before, room_after = offsets - self._starts[items], self._starts[items + 1] - offsets
+        before, text_before = self._extend(chars, offsets - 1, places - 1, room_before, -1)
+        after, text_after = self._extend(chars, offsets, places, room_after, 1)
+        spent = np.arange(self._drift)
+        left, right = np.nonzero(spent[:, None] + spent < self._drift)
+        sizes, edits = before[left] + after[right], (left + right)[:, None]
+        is_match = (sizes >= self._shortest[items]) & (edits <= self._budgets[sizes])
+        best = np.where(is_match, sizes - edits * self._gram_chars, -1).argmax(axis=0)
+        anchors = np.arange(len(items))
+        starts = np.maximum(places - text_before[left[best], anchors], 0)
+        ends = np.minimum(places + text_after[right[best], anchors], len(chars))
+        fewest = np.where(is_match, edits, self._drift).min(axis=0)
+        return np.stack([items, starts, ends, fewest])[:, is_match.any(axis=0)]
+
+    def _extend(
+        self, chars: np.ndarray, offsets: np.ndarray, places: np.ndarray, room: np.ndarray, way: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By edits and anchor, the most characters of the item that align one way, and the text's.
+
+        All anchors advance together in a banded alignment, a character of their item at a time.
         """
-        width = 4 * self._drift
-        origins = diagonals - self._drift
-        lengths = self._lengths[passages]
-        steps = int(lengths.max())
-        text = chars.take(origins + np.arange(steps + width)[:, None], mode="clip")
-        wanted = self._chars.take(self._starts[passages] + np.arange(steps)[:, None], mode="clip")
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        edit = np.int32(width)
-        insertions = lanes * edit
-        cells = np.repeat(lanes, len(passages), axis=1)
-        for step in range(steps):
-            moved = cells + (text[step : step + width] != wanted[step]) * edit
-            np.minimum(moved[:-1], cells[1:] + edit, out=moved[:-1])
-            moved = np.minimum.accumulate(moved - insertions) + insertions
-            np.copyto(cells, moved, where=step < lengths)
-        edits, first_lanes = np.divmod(cells.min(axis=0), width)
-        ends = origins + lengths + cells.argmin(axis=0)
-        found = np.column_stack([passages, origins + first_lanes, ends, edits])
-        return found[edits <= self._budgets[passages]].tolist()
+        stray, width = self._drift - 1, 2 * self._drift - 1
+        steps = np.arange(self._reach + width)[:, None]
+        text = chars.take(places + way * (steps - stray), mode="clip")
+        wanted = self._chars.take(offsets + way * steps[: self._reach], mode="clip")
+        lanes = np.arange(width) - stray
+        cells = np.empty((self._reach + 1, width, len(places)), np.int16)
+        cells[0] = np.where(lanes < 0, self._drift, lanes)[:, None]
+        insertions = [1 << bit for bit in range(stray.bit_length())]
+        for step, (last, moved) in enumerate(pairwise(cells)):
+            np.add(last, text[step : step + width] != wanted[step], out=moved)
+            np.minimum(moved[:-1], last[1:] + 1, out=moved[:-1])
+            for count in insertions:
+                np.minimum(moved[count:], moved[:-count] + count, out=moved[count:])
+        fewest = cells[1:].min(axis=1)
+        sizes = np.minimum([(fewest <= edits).sum(axis=0) for edits in range(self._drift)], room)
+        return sizes, sizes + lanes[cells[sizes, :, np.arange(len(places))].argmin(axis=2)]
+
+
+def _gram_hashes(chars: np.ndarray, gram_chars: int) -> np.ndarray:
+    count = max(len(chars) - gram_chars + 1, 0)
+    hashes = np.zeros(count, np.uint32)
+    for shift in range(gram_chars):
+        hashes += chars[shift : shift + count]
+        hashes *= 0x9E3779B1
+    return hashes
+
+
+def _merged(matches: list[list[int]]) -> list[list[int]]:
+    """Rows of text, item, start, end and edits, with those that overlap made one."""
+    merged = []
+    for text, item, start, end, edits in sorted(matches):
+        if merged and merged[-1][:2] == [text, item] and start <= merged[-1][3]:
+            *_, start, earlier_end, earlier_edits = merged.pop()
+            end, edits = max(end, earlier_end), min(edits, earlier_edits)
+        merged.append([text, item, start, end, edits])
+    return merged
+
+
+def _some(anchors: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, anchors.shape[1], _ANCHORS_AT_ONCE):
+        yield anchors[:, first : first + _ANCHORS_AT_ONCE]

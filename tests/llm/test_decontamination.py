@@ -23,16 +23,26 @@ from tests.samples import frame
 ITEM = "item_id long, text string"
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+def fewest_edits(item: str, text: str, rule: MatchRule) -> int | None:
+    """The fewest edits of any passage that is within its budget, at every offset and size."""
+    letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1, dtype=np.int16)
+    differs = np.array(list(item), "U1")[:, None] != letters
+    rows, within = np.zeros((len(item), len(text) + 1), np.int16), []
+    for size in range(1, len(item) + 1):
+        rows = rows[: len(item) - size + 1]
+        moved = np.minimum(rows[:, :-1] + differs[size - 1 :], rows[:, 1:] + 1)
+        rows = np.minimum.accumulate(np.hstack([rows[:, :1] + 1, moved]) - steps, axis=1) + steps
+        if size >= min(len(item), rule.passage_chars) and rows.min() <= rule.edit_budget(size):
+            within.append(rows.min())
+    return min(within, default=None)
+
+
+def leaks_of(item: str, texts: list[str]) -> list[list[dict]]:
+    return PassageIndex([1], [item], MatchRule()).leaks(pa.array(texts)).to_pylist()
 
 
 def with_typos(text: str, count: int, chance: random.Random) -> str:
+    # The corrupted text is made up for the tests.
     for _ in range(count):
         place = chance.randrange(len(text))
         new, lost = chance.choice([("x", 0), ("x", 1), ("", 1)])
@@ -59,10 +69,8 @@ def test_the_filter_loses_no_match_and_invents_none(monkeypatch, hits_at_once):
     expected = {}
     for number, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            passages = [item[start:end] for start, end in rule.passages(len(item))]
-            edits = [(fewest_edits(own, text), rule.edit_budget(len(own))) for own in passages]
-            if within := [needed for needed, budget in edits if needed <= budget]:
-                expected[number, item_id] = min(within)
+            if (edits := fewest_edits(item, text, rule)) is not None:
+                expected[number, item_id] = edits
 
     leaks = PassageIndex(range(len(items)), items, rule).leaks(pa.array(texts)).to_pylist()
     found = {
@@ -73,15 +81,38 @@ def test_the_filter_loses_no_match_and_invents_none(monkeypatch, hits_at_once):
     assert found == expected and 20 < len(found) < 55
 
 
+@pytest.mark.parametrize("words", [18, 30, 70])
+@pytest.mark.parametrize("size", [51, 75])
+def test_an_excerpt_is_found_at_every_offset(words, size):
+    item, around = prose(5, words), "0123456789" * 3
+    texts = [around + item[start : start + size] + around for start in range(len(item) - size + 1)]
+    leak = {"item_id": 1, "start": len(around), "end": len(around) + size, "edits": 0}
+    assert texts and leaks_of(item, texts) == [[leak]] * len(texts)
+
+
+def test_an_item_that_has_lost_an_inner_line_is_found():
+    first, inner, last = prose(6, 11), prose(7, 8), prose(8, 11)
+    assert all(leaks_of(f"{first}\n{inner}\n{last}", [f"{prose(9, 30)}\n{first}\n{last}"]))
+
+
+def test_a_long_passage_may_spend_all_its_edits_in_one_place():
+    # Made-up damage that every passage of the least size holds whole, and cannot afford.
+    item = prose(10, 30).replace(" ", "")[:80]
+    within, beyond = (item[:36] + "0" * edits + item[36 + edits :] for edits in (8, 9))
+    leak = {"item_id": 1, "start": 0, "end": 80, "edits": 8}
+    assert leaks_of(item, [within, beyond]) == [[leak], []]
+
+
 def test_leaks_are_located_and_their_documents_go(spark):
     item, essay, filler = prose(1, 25), prose(2, 400), prose(3, 300_000)
     items = [(1, item), (1, item), (None, essay), (3, None), (4, ""), (5, "too short")]
     shouted = item.upper().replace(" ", "!!\n ")
-    clean = [(10, None), (11, ""), (12, item[:60]), (13, "too short"), (None, prose(4, 50))]
+    clean = [(10, None), (11, ""), (12, item[:40]), (13, "too short"), (None, prose(4, 50))]
     leaking = [
         *[(20, item)] * 2,
         (21, f"😀 {shouted}?"),
         (22, f"{filler} {item}"),
+        (23, item[:60]),
         (None, essay[500:800]),
     ]
     docs = documents(spark, [*clean, *leaking])
@@ -90,7 +121,7 @@ def test_leaks_are_located_and_their_documents_go(spark):
     at_the_end = 22, len(filler) + 1, len(filler) + 1 + len(item), 0
     assert_rows(
         leaks.where("item_id = 1").select("doc_id", "start", "end", "edits"),
-        [*[(20, 0, len(item), 0)] * 2, (21, 2, 2 + len(shouted), 0), at_the_end],
+        [*[(20, 0, len(item), 0)] * 2, (21, 2, 2 + len(shouted), 0), at_the_end, (23, 0, 60, 0)],
     )
     assert_rows(drop_contaminated(docs, leaks), with_extras(clean))
     marked = [*((*row, 0, False) for row in clean), *((*row, 1, True) for row in leaking)]
