@@ -9,20 +9,23 @@ item, thus loses no match and leaves little to align.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustlake.llm.documents import DOCUMENT_KEY, join_by_key, keyed_texts
 from gustlake.llm.texts import (
     as_objects,
+    chunks,
     code_points,
     even_runs,
     map_texts,
@@ -32,11 +35,15 @@ from gustlake.llm.texts import (
     tally,
     valid_text,
 )
-from gustlake.storage.intermediate import broadcast_if_small, materialize
+from gustlake.storage.intermediate import broadcast_if_small, materialize, scratch_folder
+from gustlake.storage.locations import Location
 
-# The benchmark goes to the executors in blocks of this size, with one pass over the corpus each.
+# The benchmark is indexed in blocks of about this size, and a task holds one block at a time.
 BLOCK_CHARS = 2 << 20
 
+# A task reads each block once for up to this much text.
+_BYTES_PER_READING = 64 << 20
+
 _LEAK = pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end", "edits")])
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 
@@ -93,7 +100,8 @@ def find_leaks(
     """One row per stretch of a document that matches an item of `benchmark` (`item_id`, `text`).
 
     It has `doc_id`, `text_hash`, `item_id`, the characters `start` to `end` (from 0, the end
-    excluded) and `edits`, the fewest that one of its passages needed. No document is shuffled.
+    excluded) and `edits`, the fewest that one of its passages needed. The documents are read
+    once, however large the benchmark is, and none is shuffled.
 
     Null and empty texts match nothing, and long ones are searched whole. Null ids are passed on.
     Items with the same text all match, and a repeated document is reported each time. If either
@@ -103,13 +111,11 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
     total_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
     blocks = math.ceil(total_chars / block_chars)
-    found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = PassageIndex([item.item_id for item in own], [item.text for item in own], rule)
-        leaks = map_texts(index.leaks, _LEAKS, F.col("text"), _CHUNK_BYTES)
-        found.append(materialize(keyed_texts(docs).select(*DOCUMENT_KEY, F.inline(leaks))))
-    return reduce(DataFrame.union, found)
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    with scratch_folder(docs.sparkSession) as scratch:
+        stored = StoredIndexes.of(items, rule, scratch)
+        leaks = map_texts(stored.leaks, _LEAKS, F.col("text"), _BYTES_PER_READING)
+        return materialize(keyed_texts(docs).select(*DOCUMENT_KEY, F.inline(leaks)))
 
 
 def mark_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -127,6 +133,46 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_by_key(docs, contaminated, "left_anti")
 
 
+@dataclass(frozen=True)
+class StoredIndexes:
+    """The `PassageIndex` of each block of a benchmark, in files that executors write and read."""
+
+    system: arrow_fs.FileSystem
+    paths: list[str]
+
+    @classmethod
+    def of(cls, items: DataFrame, rule: MatchRule, folder: Location) -> StoredIndexes:
+        """Index the rows of `item_id` and `text` by their `block`."""
+        system, root = folder.create().for_tasks()
+
+        def store(block: pa.Table) -> pa.Table:
+            index = PassageIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), rule)
+            # Each attempt has a file of its own, so what a failed one leaves is never read.
+            path = f"{root}/{uuid.uuid4().hex}"
+            with system.open_output_stream(path) as file:
+                file.write(cloudpickle.dumps(index))
+            return pa.table({"path": [path]})
+
+        # Adaptive execution would give all blocks of a few megabytes to one task.
+        dealt = items.repartition(folder.spark.sparkContext.defaultParallelism, "block")
+        files = dealt.groupBy("block").applyInArrow(store, "path string").collect()
+        return cls(system, [file.path for file in files])
+
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text the list of its leaks from all blocks."""
+        leaks = [[] for _ in range(len(texts))]
+        for path in self.paths:
+            for own, found in zip(leaks, self._search(path, texts), strict=True):
+                own.extend(found)
+        return pa.array(leaks, pa.list_(_LEAK))
+
+    def _search(self, path: str, texts: pa.Array) -> Iterator[list[dict]]:
+        with self.system.open_input_file(path) as file:
+            index = cloudpickle.loads(file.read())
+        for chunk in chunks(texts, _CHUNK_BYTES):
+            yield from index.leaks(chunk).to_pylist()
+
+
 @dataclass(frozen=True)
 class FoldedTexts:
     """Texts in one array, as `MatchRule` compares them, with a gap before each and after the last.

@@ -128,6 +128,24 @@ def test_leaks_are_located_and_their_documents_go(spark):
     assert_rows(mark_contaminated(docs, leaks), with_extras(marked))
 
 
+def test_the_documents_are_read_once_however_many_blocks_there_are(spark):
+    rows = [(seed, prose(seed, 30)) for seed in range(12)]
+    everything = 99, "\n".join(text for _, text in rows)
+    docs, rows_read = documents(spark, [*rows, everything]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    leaks = find_leaks(docs, frame(spark, ITEM, rows), block_chars=500)
+
+    expected = [(doc_id, item_id) for item_id, _ in rows for doc_id in (item_id, 99)]
+    assert_rows(leaks.select("doc_id", "item_id"), expected)
+    assert rows_read.value == len(rows) + 1
+
+
 def test_an_empty_table_on_either_side_gives_no_leak(spark):
     rows = [(1, prose(1, 30))]
     assert find_leaks(documents(spark, rows), frame(spark, ITEM, [])).isEmpty()
