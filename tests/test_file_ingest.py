@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from gustlake import upkeep
@@ -30,6 +31,20 @@ def one_record_files(numbers, **changes):
     return {f"unit_{number:05d}.json": line(number, **changes) for number in numbers}
 
 
+@pytest.fixture
+def parsing_jobs(monkeypatch):
+    """The folders to which parsed records are written, one for each job."""
+    write, folders = DataFrameWriter.parquet, []
+
+    def noted(writer, path, **options):
+        if RESCUED_DATA in writer._df.columns:
+            folders.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return folders
+
+
 def test_a_thousand_files_then_a_new_field_then_replay_and_rerun(spark, namespace):
     ingest = FileIngest(namespace)
     land(namespace, one_record_files(range(1000)))
@@ -232,3 +247,26 @@ def test_landing_neither_leaves_its_folder_nor_overwrites(spark, namespace, name
     with pytest.raises(PythonException, match=error):
         land_files(frame(spark, UPLOAD, [(name, "{}", at(0))]), namespace.landing)
     assert (local_path(namespace.landing) / "a.json").read_text() == line()
+
+
+def test_small_batches_share_a_job_but_commit_their_own_files_in_turn(namespace, parsing_jobs):
+    ingest, visible = FileIngest(namespace, columns=RECORD, files_per_batch=2), []
+    land(namespace, one_record_files(range(13)))
+    reports = ingest.run(after_write=lambda _batch: visible.append(ingest.table.read().count()))
+
+    assert len(parsing_jobs) == 2
+    assert visible == [2, 4, 6, 8, 10, 12, 13]
+    assert [(batch.files, batch.input_rows) for batch in reports] == [(2, 2)] * 6 + [(1, 1)]
+    stamps = ingest.table.read().groupBy(INGEST_TS).count().sort(INGEST_TS).collect()
+    assert [rows for _, rows in stamps] == [2] * 6 + [1]
+
+
+def test_an_unreadable_file_holds_up_no_earlier_batch(namespace):
+    ingest = FileIngest(namespace, columns=RECORD, files_per_batch=2)
+    land(namespace, {f"{number}.gz": line(number) for number in range(3)})
+    queue = ingest.queue.refill(2)
+    (last,) = namespace.spark.read.parquet(f"{queue.folder}/*/full=false").select("path").first()
+    (local_path(namespace.landing) / last).write_bytes(b"\x1f\x8b made up, and no archive")
+    with pytest.raises(PythonException):
+        ingest.run()
+    assert ingest.table.read().count() == 2
