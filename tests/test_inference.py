@@ -6,6 +6,7 @@ from hypothesis import example, given
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustlake.functions.json_text import outline, shape
 from gustlake.operators.inference import columns_by_group, infer_schema
 from tests.comparing import assert_rows
 from tests.plain_json import TEXTS, as_object, infer
@@ -73,3 +74,14 @@ def test_a_stored_schema_only_gains_columns(namespace):
     assert reader.versions() == [1, 2]
     assert reader.load().simpleString() == "struct<a:bigint,b:double>"
     assert reader.load(1).names == ["a"]
+
+
+def test_plain_records_share_an_outline_that_no_other_shape_has(spark):
+    plain = [f'{{"id": "T{number}", "x": {number}.5, "n": {number}}}' for number in range(50)]
+    values = ["1", "01", "1.", "1.0", "0.05", "1e2", "9" * 19, '""', '"\t"', '"\\x"', '"\\""']
+    values += ["\x01", '\x01"', "\x01.", '[":", "a"]', '[":"b"a"]', '{"b":1}', '{"b":1,"b":1}']
+    texts = records(spark, plain + [f'{{"a":{value},"z":1}}' for value in values])
+    text = F.col("record")
+    shapes = F.count_distinct(F.nvl(shape(text), F.lit("broken")))
+    groups = texts.groupBy(outline(text)).agg(shapes.alias("shapes"), F.count("*").alias("texts"))
+    assert_rows(groups.agg(F.max("shapes"), F.max("texts")), [(1, 50)])
