@@ -270,3 +270,16 @@ def test_an_unreadable_file_holds_up_no_earlier_batch(namespace):
     with pytest.raises(PythonException):
         ingest.run()
     assert ingest.table.read().count() == 2
+
+
+def test_rows_read_ahead_of_a_stop_stay_hidden_and_are_loaded_once(namespace, parsing_jobs):
+    ingest = FileIngest(namespace, columns=RECORD, files_per_batch=1)
+    land(namespace, one_record_files(range(6)))
+    with pytest.raises(Interruption):
+        ingest.run(after_write=stop_at(1))
+    assert ingest.table.read().count() == 2
+    assert ingest.table.folder.names(hidden=True) == []
+
+    ingest.run()
+    assert len(parsing_jobs) == 2
+    assert_rows(ingest.table.read().select(file_name(SOURCE_FILE)), zip(one_record_files(range(6))))

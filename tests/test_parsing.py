@@ -11,6 +11,7 @@ from hypothesis import example, given
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustlake.functions.json_fit import exact_steps
 from gustlake.functions.times import instant, utc_day, utc_hour
 from gustlake.operators.payloads import (
     encode_messages,
@@ -112,6 +113,16 @@ def test_numbers_keep_their_spelling_as_text_and_when_rescued(spark):
     assert_rows(rows.select(RESCUED_DATA), [(f'{{"y":{text}}}',) for text in numbers])
 
 
+def test_a_number_in_a_text_column_is_parsed_once_if_its_spelling_is_certain(spark):
+    certain = {'{"id": 4.19, "x": 1}': "4.19", '{"id":0}': "0"}
+    doubtful = ['{"id":1.50}', '{"id":-0}', '{"z":{"id":1.5},"id":1.50}']
+    doubtful += ['{"z":{"id":1.5},"\\u0069d":1.50}']
+    rows = numbered(spark, [*certain, *doubtful])
+    for name, step in exact_steps(F.col("record"), StructType.fromDDL(SCHEMA)).items():
+        rows = rows.withColumn(name, step)
+    assert_rows(rows.select("record", "exact.id"), (certain | dict.fromkeys(doubtful)).items())
+
+
 def test_a_message_row_is_its_fields_and_then_its_place_in_the_log(spark):
     rows = parse_messages(envelopes(spark, [envelope(2**40, line(), partition=3)]))
     assert rows.columns == [*FIELDS, *ENVELOPE]
