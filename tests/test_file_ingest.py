@@ -283,3 +283,18 @@ def test_rows_read_ahead_of_a_stop_stay_hidden_and_are_loaded_once(namespace, pa
     ingest.run()
     assert len(parsing_jobs) == 2
     assert_rows(ingest.table.read().select(file_name(SOURCE_FILE)), zip(one_record_files(range(6))))
+
+
+def test_a_new_field_in_a_shared_job_fails_only_its_own_batch(namespace, parsing_jobs):
+    ingest = FileIngest(namespace, hints="id bigint", files_per_batch=2)
+    ingest.schema()
+    land(namespace, {f"{number}.json": '{"id":1}' for number in range(5)})
+    queue = ingest.queue.refill(2)
+    (last,) = namespace.spark.read.parquet(f"{queue.folder}/*/full=false").select("path").first()
+    land(namespace, {last: '{"on":1}'})
+    with pytest.raises(NewColumnsError, match="on"):
+        ingest.run()
+    assert (len(parsing_jobs), ingest.table.read().count()) == (1, 4)
+
+    ingest.run()
+    assert_rows(ingest.table.read().select("id", "on"), [(1, None)] * 4 + [(None, 1)])
