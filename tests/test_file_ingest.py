@@ -15,10 +15,11 @@ from gustlake import upkeep
 from gustlake.functions.text import file_name
 from gustlake.operators.audits import row_counts
 from gustlake.plans.drills import Interruption, stop_at
-from gustlake.sources import landing
+from gustlake.sources import file_queue, landing
 from gustlake.sources.landing import land_files, landed_records, list_files, read_records
 from gustlake.storage.namespace import Namespace
 from gustlake.streaming.file_ingest import FileIngest, NewColumnsError
+from gustlake.streaming.runbook import run_file_path
 from gustlake.streaming.runs import LostCheckpointError
 from gustlake.telemetry import BLADE_PITCH, INGEST_TS, RECORD, RECORD_NO, RESCUED_DATA, SOURCE_FILE
 from tests.comparing import assert_rows
@@ -298,3 +299,12 @@ def test_a_new_field_in_a_shared_job_fails_only_its_own_batch(namespace, parsing
 
     ingest.run()
     assert_rows(ingest.table.read().select("id", "on"), [(1, None)] * 4 + [(None, 1)])
+
+
+def test_tiny_files_get_neither_a_job_per_batch_nor_many_tasks(namespace, parsing_jobs):
+    land(namespace, one_record_files(range(400)))
+    assert run_file_path(namespace) == (400, 400, 0, 0, 400, 400, 400)
+    assert len(parsing_jobs) == 2
+
+    queue = file_queue.FileQueue(namespace.landing, namespace.checkpoint("whole")).refill()
+    assert (queue.folder / "0000000000" / "_tasks").read_text() == "1"
