@@ -20,6 +20,7 @@ from gustlake.operators.merge import missing_rows
 from gustlake.operators.offsets import ENVELOPE_KEY, StoredOffsets
 from gustlake.operators.payloads import parse_messages
 from gustlake.operators.skew import join_per_key
+from gustlake.storage.intermediate import row_bytes
 from gustlake.storage.tables import DayLayout, Table
 from gustlake.telemetry import (
     ENQUEUED_TS,
@@ -35,13 +36,17 @@ BY_LOAD_DAY = DayLayout(LOAD_DAY, INGEST_TS)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# The most that one task sorts, in uncompressed bytes.
+SORT_BYTES_PER_TASK = 384 << 20
+
 
 def compact(
     table: Table, layout: DayLayout | None = None, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> Table:
     """Rewrite a table into files near the target size, by default in the layout that it has.
 
-    With a layout, which later appends follow, rows lie by day and in time order.
+    With a layout, which later appends follow, rows lie by day and in time order. A file then holds
+    no more than one task may sort, so rows that compress well stay below the target.
     """
     layout = layout or table.layout()
     file_count = math.ceil(table.size() / target_file_bytes)
@@ -58,12 +63,17 @@ def _arranged_by_day(rows: DataFrame, layout: DayLayout, file_count: int) -> Dat
     dated = rows.withColumn(layout.column, utc_day(layout.source))
     # One row per calendar day, however large the table is.
     day_number = F.unix_date(layout.column)
-    day_sizes = dict(dated.groupBy(day_number).count().collect())
-    rows_per_file = max(sum(day_sizes.values()) / file_count, 1)
+    days = dated.groupBy(day_number).agg(F.count("*"), F.sum(row_bytes(rows.schema))).collect()
+    day_sizes = {day: size for day, size, _ in days}
+    sorts = math.ceil(sum(in_memory for *_, in_memory in days) / SORT_BYTES_PER_TASK)
+    rows_per_file = max(sum(day_sizes.values()) / max(file_count, sorts), 1)
     large = {day: size for day, size in day_sizes.items() if size > rows_per_file}
     is_large = F.coalesce(day_number.isin(list(large)), F.lit(None in large))
 
-    whole_days = dated.where(~is_large).repartition(len(day_sizes) or 1, layout.column)
+    # Days are numbered, since a hash would send several of them to one task.
+    small = sorted(day_sizes.keys() - large.keys() - {None})
+    task = F.nvl(F.array_position(F.lit(small).cast("array<int>"), day_number), F.lit(0))
+    whole_days = dated.where(~is_large).repartitionById(len(small) + 1, task.cast("int"))
     ranges = math.ceil(sum(large.values()) / rows_per_file) or 1
     cut_days = (
         dated.where(is_large)

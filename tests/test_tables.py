@@ -138,6 +138,21 @@ def test_compaction_splits_even_one_busy_instant(spark, namespace):
     assert len(per_file) == 4
 
 
+def test_compaction_sorts_no_two_days_in_one_task(spark, namespace):
+    table = namespace.table("rows")
+    table.append(frame(spark, "seen timestamp", [(None,), *((at(1440 * n),) for n in range(8))]))
+    files = upkeep.compact(table, BY_DAY).read().inputFiles()
+    assert len({path.rpartition("/part-")[2][:5] for path in files}) == 9
+
+
+def test_compaction_bounds_a_sort_however_well_the_rows_compress(spark, namespace, monkeypatch):
+    monkeypatch.setattr(upkeep, "SORT_BYTES_PER_TASK", 1 << 20)
+    table = namespace.table("rows")
+    table.append(spark.range(4000).selectExpr("timestamp_seconds(id) seen", "repeat('x', 1000) x"))
+    compacted = upkeep.compact(table, BY_DAY).read()
+    assert (compacted.count(), len(compacted.inputFiles())) == (4000, 4)
+
+
 def test_a_scratch_table_is_reset_and_dropped_with_its_checkpoint(spark, namespace):
     scratch = namespace.scratch_table("staging")
     scratch.drop()
