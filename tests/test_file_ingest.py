@@ -308,3 +308,16 @@ def test_tiny_files_get_neither_a_job_per_batch_nor_many_tasks(namespace, parsin
 
     queue = file_queue.FileQueue(namespace.landing, namespace.checkpoint("whole")).refill()
     assert (queue.folder / "0000000000" / "_tasks").read_text() == "1"
+
+
+@pytest.mark.parametrize("padding, jobs", [(0, 1), (5000, 2)])
+def test_a_large_batch_is_not_parsed_in_vain_for_a_plain_new_field(
+    namespace, monkeypatch, parsing_jobs, padding, jobs
+):
+    monkeypatch.setattr(file_queue, "BYTES_PER_TASK", 2048)
+    ingest = FileIngest(namespace, hints="id bigint", files_per_batch=None)
+    ingest.schema()
+    land(namespace, {"a.json": '{"id":1}', "b.json": '{"on":1}' + " " * padding})
+    assert ingest.run_until_loaded().new_columns == ["on"]
+    assert len(parsing_jobs) == jobs
+    assert_rows(ingest.table.read().select("id", "on"), [(1, None), (None, 1)])
