@@ -19,7 +19,7 @@ from gustlake.functions.text import file_name
 from gustlake.functions.times import micros, time_slot, utc_day, utc_hour
 from gustlake.operators.copies import ARRIVAL, READING_KEY
 from gustlake.operators.payloads import message_readings, readings_with_status
-from gustlake.operators.rescue import parse_records
+from gustlake.operators.rescue import parse_fields
 from gustlake.operators.skew import join_per_key
 from gustlake.operators.sliding import Earliest, Latest, Total, with_figures
 from gustlake.operators.timeline import joined_spans, spans
@@ -33,12 +33,12 @@ from gustlake.telemetry import (
     ENQUEUED_TS,
     ENVELOPE,
     MEASURES,
-    RECORD,
     SOURCE_FILE,
     has_plausible_clock,
     has_status,
     if_in_range,
     readings,
+    record_schema,
 )
 
 SESSION_GAP = timedelta(minutes=30)
@@ -128,7 +128,8 @@ def arrival_paths(
     queue = FileQueue(namespace.landing, namespace.checkpoint(name))
     require_checkpoint(queue.folder, namespace.keyed_table(name, READING_KEY), "derive it anew")
     records = queue.refill(files_per_batch).stream()
-    by_file = readings(parse_records(records, RECORD)).select(*READING_KEY, SOURCE_FILE)
+    fields = parse_fields(records, record_schema("device_id", "event_time"))
+    by_file = readings(fields).select(*READING_KEY, SOURCE_FILE)
     by_message = message_readings(envelopes).select(*READING_KEY, ENQUEUED_TS)
     totals = {
         "file_copies": _count_where(F.isnotnull(SOURCE_FILE)),

@@ -19,7 +19,7 @@ from gustlake.operators.payloads import (
     parse_messages,
     readings_with_status,
 )
-from gustlake.operators.rescue import has_new_key, parse_records, rescued_values
+from gustlake.operators.rescue import has_new_key, parse_fields, parse_records, rescued_values
 from gustlake.telemetry import ENVELOPE, FIELDS, OFFSET, RECORD, RESCUED_DATA
 from tests.comparing import assert_rows, rows_of
 from tests.plain_json import TEXTS, as_object, is_same, split
@@ -220,3 +220,14 @@ def test_days_and_hours_are_utc_also_before_1970(spark):
     hour = datetime(1969, 12, 31, 23, tzinfo=UTC)
     times = frame(spark, "at timestamp", [(hour.replace(minute=59, second=59, microsecond=9),)])
     assert_rows(times.select(utc_day("at"), utc_hour("at")), [(hour.date(), hour)])
+
+
+@given(texts=TEXTS)
+@example(texts=EDGE_CASES)
+def test_fields_are_the_same_without_the_rescue(spark, texts):
+    schema = StructType.fromDDL(SCHEMA)
+    parsed = rows_of(parse_fields(numbered(spark, texts), schema))
+    assert len(parsed) == len(texts)
+    for *values, at in parsed:
+        fitting, _ = split(as_object(texts[at]) or {}, schema)
+        assert is_same(values, list(fitting.values())), texts[at]
