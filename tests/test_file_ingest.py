@@ -321,3 +321,31 @@ def test_a_large_batch_is_not_parsed_in_vain_for_a_plain_new_field(
     assert ingest.run_until_loaded().new_columns == ["on"]
     assert len(parsing_jobs) == jobs
     assert_rows(ingest.table.read().select("id", "on"), [(1, None), (None, 1)])
+
+
+@pytest.fixture
+def small_handovers(spark, monkeypatch):
+    """Fails any task whose Python worker is handed more than 2 MB at once."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def guarded(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(batch.nbytes)
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", guarded)
+
+
+def padded_upload(spark, count):
+    text = F.concat(F.lit('{"id":1}\n'), F.repeat(F.lit(" "), 200_000))
+    files = spark.range(count).select(F.col("id").cast("string"), text, F.lit(at(0)))
+    return files.toDF("file_name", "file_text", "modified_ts")
+
+
+def test_landing_holds_only_a_few_files_at_a_time(spark, namespace, small_handovers):
+    land_files(padded_upload(spark, 100), namespace.landing, subfolder=F.lit("1"))
+    assert_rows(list_files(namespace.landing).select("size"), [(200_009,)] * 100)
