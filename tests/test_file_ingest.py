@@ -349,3 +349,10 @@ def padded_upload(spark, count):
 def test_landing_holds_only_a_few_files_at_a_time(spark, namespace, small_handovers):
     land_files(padded_upload(spark, 100), namespace.landing, subfolder=F.lit("1"))
     assert_rows(list_files(namespace.landing).select("size"), [(200_009,)] * 100)
+
+
+def test_a_reload_holds_only_a_few_files_at_a_time(spark, namespace, small_handovers):
+    ingest = FileIngest(namespace)
+    ingest.table.append(frame(spark, f"id bigint, {SOURCE_FILE} string", [(1, "elsewhere/0")]))
+    land_files(padded_upload(spark, 100), namespace.landing)
+    assert_rows(ingest.reload().select("rows_inserted"), [(0,)] + [(1,)] * 99)
