@@ -13,6 +13,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from gustlake.llm.documents import keyed_texts
 from gustlake.llm.line_dedup import remove_lines, repeated_lines, sql_signatures
 from gustlake.llm.line_sketches import arrow_signatures
+from gustlake.llm.queries import deduplicated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, lowest_similar, prose, with_extras
 
@@ -80,3 +81,15 @@ def test_lines_of_any_length_share_a_band_right_at_the_threshold(spark, signatur
 def test_no_documents_stay_none(spark):
     docs = documents(spark, [])
     assert remove_lines(docs, repeated_lines(docs)).isEmpty()
+
+
+def test_a_table_is_deduplicated_without_python_workers(spark, monkeypatch, capsys, tmp_path):
+    documents(spark, [(1, "Home\nfirst"), (2, "Home")]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path)
+    )
+    assert_rows(deduplicated_lines(spark, str(tmp_path)), [(1, "Home\nfirst", 0), (2, "", 1)])
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
