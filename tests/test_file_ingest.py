@@ -262,6 +262,42 @@ def test_small_batches_share_a_job_but_commit_their_own_files_in_turn(namespace,
     assert [rows for _, rows in stamps] == [2] * 6 + [1]
 
 
+def test_a_batch_that_was_read_ahead_starts_no_job(spark, namespace):
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+
+    def count_jobs(_batch):
+        (query,) = spark.streams.active
+        jobs.append(len(tracker.getJobIdsForGroup(query.runId)))
+
+    land(namespace, one_record_files(range(7)))
+    reports = FileIngest(namespace, columns=RECORD, files_per_batch=2).run(after_write=count_jobs)
+    assert [(batch.files, batch.input_rows) for batch in reports] == [(2, 2)] * 3 + [(1, 1)]
+    assert jobs[0] > 0 and jobs == jobs[:1] * 4
+
+
+def test_a_table_of_many_batches_is_listed_by_one_task_per_core(spark, namespace):
+    ingest = FileIngest(namespace, columns=RECORD, files_per_batch=1)
+    land(namespace, one_record_files(range(40)))
+    ingest.run()
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert ingest.table.read().count() == 40
+
+    (listing,) = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
+    assert tracker.getStageInfo(listing).numTasks == spark.sparkContext.defaultParallelism
+
+
+def test_a_checkpoint_that_lost_only_its_queue_skips_no_file(namespace):
+    ingest = FileIngest(namespace, columns=RECORD, files_per_batch=1, skip_loaded=True)
+    land(namespace, one_record_files(range(2)))
+    ingest.run()
+    ingest.queue.folder.rename(namespace.checkpoint("mislaid"))
+    land(namespace, one_record_files([2]))
+
+    assert [batch.batch_id for batch in ingest.run()] == [2, 3, 4]
+    assert_rows(ingest.table.read().select(file_name(SOURCE_FILE)), zip(one_record_files(range(3))))
+
+
 def test_an_unreadable_file_holds_up_no_earlier_batch(namespace):
     ingest = FileIngest(namespace, columns=RECORD, files_per_batch=2)
     land(namespace, {f"{number}.gz": line(number) for number in range(3)})
