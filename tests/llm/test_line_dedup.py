@@ -78,6 +78,22 @@ def test_lines_of_any_length_share_a_band_right_at_the_threshold(spark, signatur
     assert max(missed.values(), default=0) < pairs / 100, missed
 
 
+def test_a_shingle_is_compared_with_one_minimum_and_not_with_one_per_band(spark, capsys):
+    texts = keyed_texts(documents(spark, [(1, prose(1, 50))]))
+    sql_signatures(texts, 8, 16, 5).explain("formatted")
+    plan = capsys.readouterr().out
+    slots = re.findall(r"partial_min\(\S+\) FILTER \(WHERE \(slot\S+ = (\d+)\)", plan)
+    assert sorted(map(int, slots)) == list(range(16)) and plan.count("partial_min(") == 16
+
+
+def test_a_line_is_linked_with_a_much_longer_one_of_nearly_the_same_shingles(spark):
+    chance = random.Random(0)
+    phrases = ["".join(chance.choices("abcdefghijklmnoé", k=size)) for size in range(10, 200, 5)]
+    docs = documents(spark, enumerate(f"{phrase * 2}!\n{phrase * 40}" for phrase in phrases))
+    repeats = repeated_lines(docs).select("doc_id", "line_no", "kept_doc_id", "kept_line_no")
+    assert_rows(repeats, [(doc_id, 1, doc_id, 0) for doc_id in range(len(phrases))])
+
+
 def test_no_documents_stay_none(spark):
     docs = documents(spark, [])
     assert remove_lines(docs, repeated_lines(docs)).isEmpty()
