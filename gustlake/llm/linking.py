@@ -14,14 +14,15 @@ No bucket is capped. Hot keys meet only partial aggregations and joins that Spar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.llm.components import connected_components, relabel
-from gustlake.llm.workspace import Workspace
+from gustlake.llm.workspace import Workspace, shuffle_partitions
+from gustlake.session import settings
 
 # One side of a tile holds about this many shingles. Each member counts as a few more than it has.
 TILE_SHINGLES = 1 << 16
@@ -31,6 +32,11 @@ _SHINGLES_PER_MEMBER = 64
 _PARITY_WORDS = 16
 _COMPARISONS_PER_PARITY = 12
 
+# Band keys are sorted in lots of about this many, and a task holds about so many bytes of them.
+LOT_KEYS = 1 << 16
+_TASK_BYTES = 16 << 20
+_BYTES_PER_KEY = 8
+
 
 def with_leaders(
     sketches: DataFrame,
@@ -39,22 +45,27 @@ def with_leaders(
     threshold: float,
     workspace: Workspace,
     shingles_of: Callable[[Column], Column] = lambda content: content,
+    sketch_settings: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Add `leader`, a struct of the lowest `order` in the row's group; null if it is alone.
 
     `sketches` has the columns of `order`, and the `digest` and `bands` of a set. Rows with a null
     digest take no part. Sets are not stored, since few are ever compared: `fetch` gets `item` and
     `order` of those, and returns `item` and a `content` that `shingles_of` turns into an array of
-    shingle hashes. The result reads the workspace.
+    shingle hashes. `sketch_settings` apply to the session while the sketches are computed. The
+    result reads the workspace.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1: {threshold}")
-    sketches = workspace.keep(sketches.withColumn("item", F.monotonically_increasing_id()))
+    numbered = sketches.withColumn("item", F.monotonically_increasing_id())
+    while_sketching = {"parquet.block.size": _TASK_BYTES, **(sketch_settings or {})}
+    with settings(sketches.sparkSession, while_sketching):
+        sketches, keys = workspace.keep_with_total(numbered, F.array_size("bands"))
     comparable = sketches.where(F.col("digest").isNotNull())
     copies = workspace.lookup(_equal_sets(comparable, workspace))
     originals = comparable.join(copies.where("item != root"), "item", "left_anti")
 
-    stars = workspace.keep(_stars(originals, workspace))
+    stars = workspace.keep(_stars(originals, keys, workspace))
     needed = workspace.lookup(stars.selectExpr("explode(array(item, pivot)) AS item").distinct())
     contents = fetch(sketches.select("item", *order).join(needed, "item", "left_semi"))
     contents = workspace.keep(contents.dropDuplicates(["item"]))
@@ -82,7 +93,7 @@ def _equal_sets(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     return sketches.join(repeated, "digest").select("item", "root")
 
 
-def _stars(sketches: DataFrame, workspace: Workspace) -> DataFrame:
+def _stars(sketches: DataFrame, keys: int, workspace: Workspace) -> DataFrame:
     """`item`, `pivot` and `band_bits`: in which bands the item is in a bucket of that pivot.
 
     The pivot is the member whose buckets are fullest. Among edited copies that is the text they
@@ -91,7 +102,7 @@ def _stars(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     """
     placed = sketches.select("item", F.posexplode("bands").alias("band", "key"))
     placed = placed.selectExpr("item", "band", "key ^ band AS bucket")
-    shared = workspace.lookup(placed.groupBy("bucket").count().where("count > 1"))
+    shared = shared_buckets(placed, keys, workspace)
     centrality = F.sum("count").over(Window.partitionBy("item"))
     members = workspace.keep(placed.join(shared, "bucket").withColumn("centrality", centrality))
     pivot = F.max(F.struct("centrality", "item"))["item"].alias("pivot")
@@ -103,6 +114,40 @@ def _stars(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def shared_buckets(placed: DataFrame, keys: int, workspace: Workspace) -> DataFrame:
+    """Each `bucket` that occurs more than once among about `keys` rows, and its `count`.
+
+    Nearly all occur once, and cost far less in a sorted array than as rows and groups of their
+    own. They are therefore dealt into lots. A lot that a full bucket swells beyond twice its size
+    is counted row by row, so no array grows with the data.
+    """
+    spark, lots = placed.sparkSession, keys // LOT_KEYS + 1
+    dealt = placed.select("bucket", F.pmod(F.xxhash64("bucket"), F.lit(lots)).alias("lot"))
+    with settings(spark, {"spark.sql.codegen.aggregate.map.twolevel.enabled": True}):
+        swollen = workspace.lookup(dealt.groupBy("lot").count().where(f"count > {2 * LOT_KEYS}"))
+    counted = dealt.join(swollen, "lot", "left_semi").groupBy("bucket").count().where("count > 1")
+    repeated = (
+        dealt.join(swollen, "lot", "left_anti")
+        .groupBy("lot")
+        .agg(F.sort_array(F.collect_list("bucket")).alias("keys"))
+        .selectExpr("inline(arrays_zip(keys, slice(keys, 2, size(keys)))) AS (bucket, next)")
+        .where("bucket = next")
+        .groupBy("bucket")
+        .agg((F.count("*") + 1).alias("count"))
+    )
+    partitions = max(shuffle_partitions(spark), keys * _BYTES_PER_KEY // _TASK_BYTES)
+    # Lots are collected on the heap, so what a task reads is bounded on both sides of the shuffle.
+    on_the_heap = {
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": lots + 1,
+        "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    with settings(spark, on_the_heap):
+        return workspace.lookup(repeated.union(counted))
+
+
 def _compare_with_pivots(
     stars: DataFrame, contents: DataFrame, shingles_of: Callable[[Column], Column], threshold: float
 ) -> DataFrame:
@@ -131,6 +176,9 @@ def _links_within_stars(members: DataFrame, threshold: float, workspace: Workspa
     members = members.join(workspace.lookup(_unsettled_stars(members)), "pivot")
     is_crowded = F.col("strays") >= _COMPARISONS_PER_PARITY
     members = members.withColumn("parity", F.when(is_crowded, _parity(F.col("difference"))))
+    # Every pair reads these, which is much cheaper from columns than from an array.
+    words = {f"word_{n}": F.coalesce(F.get("parity", n), F.lit(0)) for n in range(_PARITY_WORDS)}
+    members = members.withColumns(words).drop("parity")
 
     def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
         block = F.pmod(F.xxhash64("item"), F.col(f"{own}s"))
@@ -144,8 +192,8 @@ def _links_within_stars(members: DataFrame, threshold: float, workspace: Workspa
         AND (b.root = b.main_root OR b.root < a.root) AND (a.band_bits & b.band_bits) != 0"""
     )
     sizes = F.expr("a.size + b.size")
-    flipped = (f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS))
-    is_possible = _is_similar(sizes, F.expr(f"coalesce({' + '.join(flipped)}, 0)"), threshold)
+    flipped = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
+    is_possible = _is_similar(sizes, F.expr(flipped), threshold)
     differing = F.expr(
         "size(a.difference) + size(b.difference)"
         " - 2 * size(array_intersect(a.difference, b.difference))"

@@ -109,3 +109,17 @@ def test_a_table_is_deduplicated_without_python_workers(spark, monkeypatch, caps
     )
     assert_rows(deduplicated_lines(spark, str(tmp_path)), [(1, "Home\nfirst", 0), (2, "", 1)])
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_signatures_are_taken_in_slices_and_their_keys_shuffled_in_lots(spark, monkeypatch, capsys):
+    write, before = DataFrameWriter.parquet, spark.conf.getAll
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path)
+    )
+    repeats = repeated_lines(documents(spark, [(1, "Home\nfirst"), (2, "Home")]))
+    assert_rows(repeats.select("doc_id", "line_no"), [(2, 0)])
+    plans = capsys.readouterr().out
+    slices = re.search(r"hashpartitioning\(doc_id\S+ text_hash\S+ (\d+)\), REPARTITION", plans)
+    assert int(slices[1]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "partial_collect_list(bucket" in plans
+    assert spark.conf.getAll == before
